@@ -1,0 +1,32 @@
+"""Small text files kept beside the tables, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The file's text; empty if there is no such file."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return ""
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the file's whole content."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
