@@ -36,9 +36,14 @@ SHORTHAND_CALL = re.compile(r"\$(\w+)\(((?:[^()]|\((?:[^()]|\([^()]*\))*\))*)\)"
 TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def statement_files(more_folders: Iterable[Path] = ()) -> dict[str, Path]:
+    """Every statement's file, by the statement's name."""
+    return {path.stem: path for folder in (*SQL_FOLDERS, *more_folders) for path in folder.glob("*.sql")}
+
+
 def definition(name: str, more_folders: Iterable[Path] = ()) -> str:
     """The named statement as one query, with the statements that it builds on put in front."""
-    files = {path.stem: path for folder in (*SQL_FOLDERS, *more_folders) for path in folder.glob("*.sql")}
+    files = statement_files(more_folders)
     statements: dict[str, str] = {}
 
     def include(wanted: str) -> None:

@@ -37,14 +37,18 @@ def at_mob(ledger: DataFrame, mob: int) -> DataFrame:
     return ledger.where(F.col("mob") == mob)
 
 
+def with_label(ledger: DataFrame, definition: LabelDefinition) -> DataFrame:
+    """Add `label`, which is 0 for unknown days past due, and the definition's name, `label_def`."""
+    return ledger.withColumns({"label": threshold_label("dpd", definition.dpd), "label_def": F.lit(definition.name)})
+
+
 def label_store(ledger: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
     """One label per ledger row at the definition's month on book.
 
     The label is a point observation, dated when it was made: a loan that was late earlier and has
     caught up is 0, and a loan without a row at that month has no label.
     """
-    verdict = {"label": threshold_label("dpd", definition.dpd), "label_def": F.lit(definition.name)}
-    return at_mob(ledger, definition.mob).withColumns(verdict).select(*LABEL_COLUMNS)
+    return with_label(at_mob(ledger, definition.mob), definition).select(*LABEL_COLUMNS)
 
 
 def feature_store(attributes: DataFrame, financials: DataFrame, clickstream: DataFrame) -> DataFrame:

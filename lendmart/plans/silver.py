@@ -37,6 +37,9 @@ UNDERSCORED_NUMBERS = ("age", "annual_income", "num_of_loan", "outstanding_debt"
 # Numbers in which the placeholder means zero.
 ZERO_PLACEHOLDER_NUMBERS = ("changed_credit_limit",)
 
+# Numbers in which null and NaN count as zero.
+LEDGER_NUMBERS = tuple(name for name, kind in LEDGER.declared.items() if kind in ("int", "float"))
+
 
 def number_repairs(feed: Feed) -> dict[str, Column]:
     """The repairs that the feed's numbers get as text, before they are typed."""
@@ -84,18 +87,14 @@ def clean_financials(rows: DataFrame) -> DataFrame:
     return typed.fillna({"type_of_loan": NO_LOAN_TYPES}).withColumns(text_features)
 
 
-def fill_ledger_numbers(typed: DataFrame) -> DataFrame:
-    """Count null and NaN as 0 in the ledger's declared numbers; text and dates are not filled."""
-    return typed.fillna(0, [name for name, kind in LEDGER.declared.items() if kind in ("int", "float")])
-
-
 def clean_loans(rows: DataFrame) -> DataFrame:
     """Type the ledger and derive months on book (`mob`) and days past due (`dpd`).
 
     Days are calendar days, so one installment missed on 1 March is only 28 or 29 days.
     """
     return (
-        fill_ledger_numbers(conform(rows, LEDGER.declared))
+        conform(rows, LEDGER.declared)
+        .fillna(0, list(LEDGER_NUMBERS))
         .withColumns(
             {
                 "mob": delinquency.months_on_book("installment_num"),

@@ -1,2 +1,2 @@
 -- The late ledger rows with their declared types.
-SELECT * FROM typed_ledger WHERE delivery_id IS NOT NULL
+SELECT * EXCLUDE (raw) FROM typed_ledger WHERE delivery_id IS NOT NULL

@@ -1,4 +1,4 @@
--- All ledger deliveries with their declared types.
+-- All ledger deliveries with their declared types; `raw` is the row as delivered.
 SELECT * REPLACE (
     $text(loan_id) AS loan_id,
     $text(customer_id) AS customer_id,
@@ -11,5 +11,5 @@ SELECT * REPLACE (
     $float(overdue_amt) AS overdue_amt,
     $float(balance) AS balance,
     $date(snapshot_date) AS snapshot_date
-)
-FROM ledger_deliveries
+), delivered AS raw
+FROM ledger_deliveries AS delivered

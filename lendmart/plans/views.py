@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,7 @@ class Views:
     spark: SparkSession
     months: Months
     silver: Callable[[Feed], DataFrame]
+    stored_features: DataFrame | None = None
 
     @classmethod
     def of_datamart(cls, mart: Datamart, months: Months = CALENDAR) -> Views:
@@ -53,14 +54,18 @@ class Views:
         return validation.validated_ledger(self.silver(LEDGER))
 
     def validated_features(self) -> DataFrame:
+        if self.stored_features is not None:
+            return self.stored_features
         return validation.validated_features(*self.customer_tables())
 
+    def with_stored_features(self) -> Views:
+        """The same views with the validated features computed once, for jobs that read them twice."""
+        return replace(self, stored_features=materialize(self.validated_features(), "validated-features"))
+
     def labels_with_features(self, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
         """The validated ledger's labels, each with its customer's features at the loan's start."""
-        tables = self.silver_tables()
-        observed = validation.validated_ledger(tables[LEDGER], definition.mob)
-        features = validation.validated_features(*(tables[feed] for feed in CUSTOMER_FEEDS))
-        return training.labels_with_features(gold.label_store(observed, definition), features)
+        observed = validation.validated_ledger(self.silver(LEDGER), definition.mob)
+        return training.labels_with_features(gold.label_store(observed, definition), self.validated_features())
 
     def training_rows(self, features: Sequence[str] = FEATURES) -> DataFrame:
         """The labels that have features, materialized because fitting reads them many times."""
