@@ -19,7 +19,7 @@ from lendmart.months import Months
 from lendmart.operators.conform import select_snapshots
 from lendmart.operators.joins import lookup
 from lendmart.plans import silver
-from lendmart.runtime import in_parallel, materialize
+from lendmart.runtime import materialize, side_by_side
 from lendmart.schemas import Feed
 from lendmart.sources.snapshots import SnapshotTable
 
@@ -115,12 +115,12 @@ class ExportLoad:
         """Write all three tables under the folder, replacing an earlier load, and read the rows back."""
         spark = self.rows.sparkSession
         table = SnapshotTable(spark, f"{folder}/silver", self.rows.columns)
-        writes = [
+        side_by_side(
+            spark,
             lambda: table.replace(self.rows, months),
             lambda: self.rejected_files.write.parquet(f"{folder}/rejected_files", mode="overwrite"),
             lambda: self.malformed_lines.hint("rebalance").write.parquet(f"{folder}/malformed_lines", mode="overwrite"),
-        ]
-        in_parallel(spark, lambda write: write(), writes)
+        )
         return table.read(months)
 
 

@@ -74,3 +74,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`in_parallel` for actions that have nothing in common."""
+    return in_parallel(spark, lambda action: action(), actions)

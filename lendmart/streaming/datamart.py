@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.months import CALENDAR, Months
-from lendmart.operators.conform import is_one_of, select_snapshots
+from lendmart.operators.conform import is_one_of, select_snapshots, with_nulls_for_absent
 from lendmart.plans import corrections, gold, silver
 from lendmart.plans.datamart import Datamart
 from lendmart.schemas import CUSTOMER_FEEDS, FEATURE_STORE_COLUMNS, SNAPSHOT_DATE, Feed
@@ -38,8 +38,9 @@ class BronzeStream:
         return schedule.start(self.spark, writer.options(path=self.path, **csv_files.WRITE_OPTIONS))
 
     def read(self) -> DataFrame:
-        schema = ", ".join(f"{name} {'date' if name == SNAPSHOT_DATE else 'string'}" for name in self.feed.declared)
-        return self.spark.read.schema(schema).options(**READ_OPTIONS["csv"]).csv(self.path).select(*self.feed.declared)
+        in_files = ", ".join(f"{name} string" for name in self.feed.declared if name != SNAPSHOT_DATE)
+        rows = self.spark.read.schema(in_files).options(**READ_OPTIONS["csv"]).csv(self.path)
+        return with_nulls_for_absent(rows, {SNAPSHOT_DATE: "date"}).selectExpr(*self.feed.declared)
 
 
 @dataclass(frozen=True)
