@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.branches import exports
-from lendmart.months import CALENDAR
+from lendmart.months import CALENDAR, Months
 from lendmart.runtime import scratch_folder
 from lendmart.schemas import FINANCIALS
 from lendmart.sources.archive import Archive
@@ -21,7 +21,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.infer_types(Archive(spark, data_dir).branch_lines())
 
 
-def csv_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_files_to_silver(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The silver financials of the acceptable files, as stored beside what was set aside."""
-    load = exports.load_exports(Archive(spark, data_dir).branch_lines(), FINANCIALS, CALENDAR)
-    return load.store(scratch_folder(spark, "branch-financials"), CALENDAR)
+    load = exports.load_exports(Archive(spark, data_dir).branch_lines(), FINANCIALS, months)
+    return load.store(scratch_folder(spark, "branch-financials"), months)

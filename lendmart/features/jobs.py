@@ -1,4 +1,4 @@
-"""Label and feature tables over an archive folder of the raw feeds, for the standard calendar."""
+"""Label and feature tables over `data_dir`: a datamart's root, or an archive of the raw feeds."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.features import borrowers, customers, labels, masking
-from lendmart.months import CALENDAR
+from lendmart.months import CALENDAR, Months
 from lendmart.plans.gold import LabelDefinition
 from lendmart.plans.views import Views
 from lendmart.runtime import scratch_folder
@@ -21,29 +21,30 @@ SECRET_VARIABLE = "LENDMART_MASKING_SECRET"
 def label_definition_grid(
     spark: SparkSession,
     data_dir: str,
+    months: Months = CALENDAR,
     definitions: Sequence[LabelDefinition] = labels.DEFINITION_GRID,
     path: str | None = None,
 ) -> DataFrame:
     """Labels under several definitions of default, stored side by side."""
-    ledger = Views.of_archive(spark, data_dir).silver(LEDGER)
+    ledger = Views.at(spark, data_dir, months).silver(LEDGER)
     return labels.store_label_grid(ledger, definitions, path or scratch_folder(spark, "label-grid"))
 
 
-def ever_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def ever_late_labels(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Whether each loan was ever 30 days late by its sixth month, beside the point label."""
-    return labels.ever_late_labels(Views.of_archive(spark, data_dir).validated_ledger())
+    return labels.ever_late_labels(Views.at(spark, data_dir, months).validated_ledger())
 
 
-def latest_customer_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def latest_customer_features(spark: SparkSession, data_dir: str, months: Months = CALENDAR, path: str | None = None) -> DataFrame:
     """The serving table, one current row per customer, which replaces the previous one at `path`."""
-    latest = customers.latest_customer_features(Views.of_archive(spark, data_dir).validated_features())
+    latest = customers.latest_customer_features(Views.at(spark, data_dir, months).validated_features())
     path = path or scratch_folder(spark, "serving-features")
     latest.write.parquet(path, mode="overwrite")
     return spark.read.schema(latest.schema).parquet(path)
 
 
 def masked_feature_store(
-    spark: SparkSession, data_dir: str, secret: str | None = None, path: str | None = None
+    spark: SparkSession, data_dir: str, months: Months = CALENDAR, secret: str | None = None, path: str | None = None
 ) -> DataFrame:
     """The feature store with a masked and a tokenised SSN in place of name and SSN.
 
@@ -52,27 +53,27 @@ def masked_feature_store(
     secret = secret or os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"pass a secret or set {SECRET_VARIABLE}")
-    masked = masking.mask_personal_data(Views.of_archive(spark, data_dir).feature_store(), secret)
+    masked = masking.mask_personal_data(Views.at(spark, data_dir, months).feature_store(), secret)
     table = SnapshotTable(spark, path or scratch_folder(spark, "masked-features"), masked.columns)
-    table.replace(masked, CALENDAR)
-    return table.read(CALENDAR)
+    table.replace(masked, months)
+    return table.read(months)
 
 
-def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_history(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """When each customer's name, SSN and occupation changed."""
-    return customers.attribute_history(Views.of_archive(spark, data_dir).silver(ATTRIBUTES))
+    return customers.attribute_history(Views.at(spark, data_dir, months).silver(ATTRIBUTES))
 
 
-def clickstream_trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def clickstream_trailing_features(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Each customer's web measures, averaged over the trailing six months."""
-    return customers.clickstream_trailing_features(Views.of_archive(spark, data_dir).silver(CLICKSTREAM))
+    return customers.clickstream_trailing_features(Views.at(spark, data_dir, months).silver(CLICKSTREAM))
 
 
-def borrower_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_history_features(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """For each loan, how its borrower had repaid before it started."""
-    return borrowers.borrower_history_features(Views.of_archive(spark, data_dir).validated_ledger())
+    return borrowers.borrower_history_features(Views.at(spark, data_dir, months).validated_ledger())
 
 
-def affordability_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def affordability_features(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Debt burden ratios per customer and month, with their change and percentile."""
-    return customers.affordability_features(Views.of_archive(spark, data_dir).validated_features())
+    return customers.affordability_features(Views.at(spark, data_dir, months).validated_features())

@@ -1,14 +1,13 @@
 """Casts from feed text that never fail: whatever cannot be read becomes null.
 
 Spark's own casts fall short in both directions. `try_cast` rejects '3.0' as an integer, yet takes
-'1.5f' for a float and '12345-01-01' for a date. So a pattern decides what is readable, and only
-then does Spark convert it. That also spares an exception for each dirty value.
+'1.5f' for a float and '12345-01-01' for a date. So a pattern decides what is readable. Patterns
+cost several times as much as the cast, though, so plainly written values, on which Spark's cast
+and the pattern agree, are recognised without one.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,27 +32,39 @@ def lenient_cast(column: str, kind: str) -> Column:
     - date: year-month-day; an omitted month or day is 1 and a time of day is ignored.
     """
     text = f"CAST({quoted(column)} AS STRING)"
-
-    def matches(pattern: str) -> str:
-        return f"{text} RLIKE " + literal(rf"\A\s*+(?:{pattern})\s*+\z")
-
     if kind == "string":
         return F.expr(f"IF({text} = '', NULL, {text})")
     if kind in INTEGER_TYPES:
-        return F.expr(
-            f"""CASE WHEN {matches(WHOLE_NUMBER)} THEN try_cast(substring_index({text}, '.', 1) AS {kind})
-                     WHEN {matches(BARE_FRACTION)} THEN CAST(0 AS {kind}) END"""
-        )
+        return F.expr(f"try_cast({_integer_text(text)} AS {kind})")
     if kind in FLOATING_TYPES:
-        return F.expr(
-            f"""CAST(CASE WHEN {matches(REAL_NUMBER)} THEN try_cast({text} AS DOUBLE)
-                          WHEN {matches(NOT_A_NUMBER)} THEN {literal(math.nan)} END AS {kind})"""
-        )
+        return F.expr(f"CAST({_double(text)} AS {kind})")
     if kind == "date":
-        return F.expr(f"CASE WHEN {matches(YEAR_MONTH_DAY)} THEN try_cast({text} AS DATE) END")
+        return F.expr(f"try_cast({_date_text(text)} AS DATE)")
     return F.expr(f"try_cast({text} AS {kind})")
 
 
 def number_or(column: str, default: float) -> Column:
     """Read a text column as a double, with `default` for what is null, NaN or unreadable."""
     return F.nanvl(F.coalesce(lenient_cast(column, "double"), F.lit(default)), F.lit(default))
+
+
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE " + literal(rf"\A\s*+(?:{pattern})\s*+\z")
+
+
+def _integer_text(text: str) -> str:
+    return f"""CASE WHEN ltrim('0123456789-', {text}) = '' THEN {text}
+                    WHEN {_matches(text, WHOLE_NUMBER)} THEN substring_index({text}, '.', 1)
+                    WHEN {_matches(text, BARE_FRACTION)} THEN '0' END"""
+
+
+def _double(text: str) -> str:
+    # Among text that starts like a number, only a plain decimal still parses with an exponent added.
+    plain = f"IF({text} >= '-' AND {text} < ':', try_cast(concat({text}, 'e0') AS DOUBLE), NULL)"
+    other = f"CASE WHEN {_matches(text, REAL_NUMBER)} THEN {text} WHEN {_matches(text, NOT_A_NUMBER)} THEN 'NaN' END"
+    return f"coalesce({plain}, try_cast({other} AS DOUBLE))"
+
+
+def _date_text(text: str) -> str:
+    month_start = f"octet_length({text}) = 10 AND endswith({text}, '-01') AND instr({text}, '-') = 5 AND {text} >= '1'"
+    return f"IF({month_start} OR {_matches(text, YEAR_MONTH_DAY)}, {text}, NULL)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import date
 
 
@@ -31,3 +32,12 @@ def finite(expression: str) -> str:
     number = f"CAST({expression} AS DOUBLE)"
     # Spark orders NaN above infinity, so one comparison excludes both.
     return f"IF(abs({number}) < {literal(math.inf)}, {number}, NULL)"
+
+
+def total(terms: Iterable[str]) -> str:
+    """The sum of one or more expressions, nested as a balanced tree because long chains plan slowly."""
+    terms = list(terms)
+    if len(terms) == 1:
+        return f"({terms[0]})"
+    middle = len(terms) // 2
+    return f"({total(terms[:middle])} + {total(terms[middle:])})"

@@ -1 +1 @@
-"""Models on top of the two stores, fitted with MLlib. Only their parameters are ever collected."""
+"""Models on top of the two stores, fitted on the cluster. Only their parameters are ever collected."""

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import literal
 from lendmart.operators.joins import left_join
-from lendmart.operators.quantiles import exact_quantiles
-from lendmart.operators.reshape import feature_values
+from lendmart.operators.quantiles import central_ranges
 from lendmart.runtime import materialize
 from lendmart.schemas import CUSTOMER_KEY, FINANCIALS, NUMERIC_FEATURES
 from lendmart.stats.distributions import feature_correlations
@@ -86,12 +85,10 @@ def financial_anomaly_scores(attributes: DataFrame, financials: DataFrame) -> Da
 
 def _deviations(measures: DataFrame) -> dict[str, str]:
     """SQL for each measure's distance from its median, in units that outliers can't inflate."""
-    cuts = (1, 10, 19)
-    quantiles = exact_quantiles(feature_values(measures, tuple(MEASURES)), ["feature"], 20, cuts).collect()
-    found = {(row.feature, row.cut): row.value for row in quantiles}
+    ranges = central_ranges(measures.drop(*CUSTOMER_KEY))
     deviations = {}
     for name in MEASURES:
-        low, median, high = (found.get((name, cut), 0.0) for cut in cuts)
+        low, median, high = ranges.get(name, (0.0, 0.0, 0.0))
         z = f"({name} - ({literal(median)})) / {literal((high - low) / NORMAL_SPAN or 1.0)}"
         deviations[name] = f"IF(abs({z}) > {literal(MAX_SCORE)}, {literal(MAX_SCORE)}, {z})"
     return deviations
@@ -112,4 +109,5 @@ def _partners(deviations: DataFrame) -> dict[tuple[str, str], float]:
 def _highest(scores: Mapping[str, str]) -> str:
     """SQL for the highest score and its name; 0 and null if all are null."""
     named = (f"named_struct('score', {score}, 'name', {literal(name)})" for name, score in scores.items())
-    return f"array_max(array({', '.join([*named, "named_struct('score', 0D, 'name', string(NULL))"])}))"
+    nothing = "named_struct('score', 0D, 'name', string(NULL))"
+    return f"array_max(array({', '.join([*named, nothing])}))"

@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.sqltext import literal
+from lendmart.functions.sqltext import literal, total
 from lendmart.operators.moments import pairwise_moments
-from lendmart.runtime import local_table, materialize_counted
+from lendmart.runtime import for_iteration, local_table, materialize_counted
 from lendmart.schemas import CLICK_MEASURES
 
 MAX_ITERATIONS = 200
@@ -42,6 +42,7 @@ def clickstream_segments(clickstream: DataFrame, segments: int = 5, seed: int =
     if customers == 0:
         return points.selectExpr("customer_id", "row_count", "1 AS segment", "0D AS distance")
 
+    points = for_iteration(points, customers)
     kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, initSteps=3)
     found = kmeans.fit(points.select(array_to_vector(F.col("point")).alias("features"))).clusterCenters()
     centres, segment_means = _settle(points, sorted(centre.tolist() for centre in found), segments)
@@ -62,13 +63,13 @@ def clickstream_components(clickstream: DataFrame, components: int = 3) -> DataF
         covariance[a, b] = covariance[b, a] = pair.products / (rows_used - 1) if pair.varies else 0.0
 
     loadings = []
-    if total := float(covariance.trace()):
+    if overall := float(covariance.trace()):
         variances, vectors = np.linalg.eigh(covariance)
         for number in range(1, components + 1):
             variance, vector = max(float(variances[-number]), 0.0), vectors[:, -number]
             largest = np.argmax(np.abs(vector) >= np.abs(vector).max() - TIE_TOLERANCE)
             for name, loading in zip(CLICK_MEASURES, vector * np.sign(vector[largest])):
-                loadings.append((number, name, float(loading), variance, variance / total, rows_used))
+                loadings.append((number, name, float(loading), variance, variance / overall, rows_used))
     schema = "component int, feature string, loading double, variance double, variance_share double, rows_used bigint"
     return local_table(clickstream.sparkSession, loadings, schema)
 
@@ -100,5 +101,5 @@ def _assign(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _distances(centres: Centres) -> str:
-    squares = (" + ".join(f"pow(point[{index}] - ({literal(at)}), 2)" for index, at in enumerate(centre)) for centre in centres)
+    squares = (total(f"pow(point[{index}] - ({literal(at)}), 2)" for index, at in enumerate(centre)) for centre in centres)
     return f"array({', '.join(squares)})"

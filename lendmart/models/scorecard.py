@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from lendmart.runtime import local_table
+from lendmart.operators.regression import fit_logistic
+from lendmart.runtime import for_iteration, local_table, materialize
 from lendmart.schemas import NUMERIC_FEATURES
 from lendmart.stats.binning import Bins, weight_of_evidence
 
@@ -28,12 +27,8 @@ def fit_scorecard(labelled: DataFrame, features: Sequence[str] = NUMERIC_FEATURE
         return local_table(spark, [], SCHEMA)
 
     weights = {name: {row.bin: row.woe for row in evidence if row.feature == name} for name in features}
-    encoded = labelled.withColumns({name: bins.encode(name, weights[name]) for name in features})
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(encoded)
-    # MLlib halves its penalty.
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=1_000, tol=1e-10)
-    model = regression.fit(vectors.select("features", "label"))
-
+    encoded = labelled.select("label", *(bins.encode(name, weights[name]).alias(name) for name in features))
     train_rows = sum(row.goods + row.bads for row in evidence if row.feature == features[0])
-    terms = {"intercept": model.intercept, **dict(zip(features, model.coefficients.toArray()))}
+    coefficients = fit_logistic(for_iteration(materialize(encoded, "evidence"), train_rows), features, penalty)
+    terms = dict(zip(["intercept", *features], coefficients))
     return local_table(spark, [(term, float(value), train_rows) for term, value in terms.items()], SCHEMA)

@@ -65,14 +65,16 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     condition: Column | None = None,
+    key_rows: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Left join a table that has few rows per key, on the keys and an optional further condition.
 
-    The keys of `left` are read twice, so materialize it first if it is costly to compute.
+    Finding the hot keys takes a pass over `left`. If that is costly, materialize it first or give
+    `key_rows`, a cheaper table whose keys are about as frequent; the result is the same.
     """
     columns = left.columns + [name for name in table.columns if name not in keys]
-    hot = _hot_keys([left], keys, rows_per_task)
+    hot = _hot_keys([left if key_rows is None else key_rows], keys, rows_per_task)
     if hot is not None:
         left, table = _sliced(left, 0, hot, keys), _sliced(table, None, hot, keys).drop("_slices_0")
         keys = [*keys, "_slice_0"]
@@ -89,18 +91,19 @@ def as_of_join(
     left_date: str,
     history_date: str,
     strictly_before: bool = False,
+    key_rows: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Give each left row the latest history row of its key that is dated on or before it.
 
     `history` has at most one row per key and date, so a key's history is no longer than the
-    calendar. Left rows without such a history row get nulls.
+    calendar. Left rows without such a history row get nulls. `key_rows` is as in `lookup`.
     """
     spans = history.withColumn("_until", F.lead(history_date).over(Window.partitionBy(key).orderBy(history_date)))
     day, since = quoted(left_date), quoted(history_date)
     begun, not_ended = ("<", "<=") if strictly_before else ("<=", "<")
     in_span = F.expr(f"{since} {begun} {day} AND (_until IS NULL OR {day} {not_ended} _until)")
-    return lookup(left, spans, [key], in_span, rows_per_task).drop("_until")
+    return lookup(left, spans, [key], in_span, key_rows, rows_per_task).drop("_until")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

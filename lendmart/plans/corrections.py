@@ -17,7 +17,7 @@ from lendmart.plans import silver
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.runtime import materialize
-from lendmart.schemas import DELIVERY_COLUMNS, FINANCIALS, SNAPSHOT_DATE, Feed
+from lendmart.schemas import DELIVERY_COLUMNS, FINANCIALS, LEDGER, SNAPSHOT_DATE, Feed
 
 DELIVERY_ORDER = tuple(DELIVERY_COLUMNS)
 
@@ -63,6 +63,16 @@ def merge_late_rows(mart: Datamart, feed: Feed, late_rows: DataFrame, months: Mo
     return touched
 
 
+def refresh_labels(
+    mart: Datamart, late_ledger: DataFrame, months: Months, definition: LabelDefinition = STANDARD_LABEL
+) -> list[date]:
+    """Merge late ledger rows into silver and relabel the months they touch."""
+    touched = merge_late_rows(mart, LEDGER, late_ledger, months)
+    if touched:
+        mart.publish_labels(touched, definition)
+    return touched
+
+
 def refresh_features(mart: Datamart, late_financials: DataFrame, months: Months) -> list[date]:
     """Merge late financials into silver and rebuild the feature store for the months they touch."""
     touched = merge_late_rows(mart, FINANCIALS, late_financials, months)

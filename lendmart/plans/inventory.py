@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.functions.sqltext import literal, quoted
+from lendmart.functions.sqltext import literal, quoted, total
 from lendmart.months import Months, month_calendar
 from lendmart.runtime import local_table
 from lendmart.schemas import LABEL_COLUMNS, SNAPSHOT_DATE
@@ -28,7 +28,7 @@ def inventory(spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame],
     tallies = []
     for (layer, name), rows in tables.items():
         place = (literal(layer), literal(name), SNAPSHOT_DATE)
-        nulls = " + ".join(f"CAST({quoted(column)} IS NULL AS INT)" for column in rows.columns)
+        nulls = total(f"CAST({quoted(column)} IS NULL AS INT)" for column in rows.columns)
         labelled = set(LABEL_COLUMNS) <= set(rows.columns)
         tallies.append(rows.selectExpr(*place, "1", nulls, "label" if labelled else "CAST(NULL AS INT)"))
         tallies.append(calendar.selectExpr(*place, "0", "0", "0" if labelled else "CAST(NULL AS INT)"))

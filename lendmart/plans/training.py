@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendmart.operators.joins import as_of_join
-from lendmart.runtime import materialize
+from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition, at_mob, label_store
+from lendmart.plans.validation import validated_ledger
 from lendmart.schemas import FEATURES, SNAPSHOT_DATE
 
 
-def labels_with_features(labels: DataFrame, validated_features: DataFrame) -> DataFrame:
-    """Each label with the features that were known of its customer when the loan started.
+def labels_with_features(
+    ledger: DataFrame, validated_features: DataFrame, definition: LabelDefinition = STANDARD_LABEL
+) -> DataFrame:
+    """The silver ledger's trustworthy labels, with what was known of the customer at the loan's start.
 
     A label is dated when its outcome was seen, so joining the stores on `snapshot_date` would show
     a model the customer as they were after defaulting. Instead the features come from the latest
     row on or before `loan_start_date`, whose date is `feature_date`. Without such a row the label
     stays, with nulls. Names and SSNs are left out.
     """
+    labels = label_store(validated_ledger(ledger, definition.mob), definition)
     history = validated_features.selectExpr("customer_id", f"{SNAPSHOT_DATE} AS feature_date", *FEATURES)
-    return as_of_join(materialize(labels, "labels"), history, "customer_id", "loan_start_date", "feature_date")
+    observed = at_mob(ledger, definition.mob)
+    return as_of_join(labels, history, "customer_id", "loan_start_date", "feature_date", key_rows=observed)

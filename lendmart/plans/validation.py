@@ -21,7 +21,7 @@ from lendmart.operators.dedupe import agreed_rows, collapse_keys, distinct_versi
 from lendmart.operators.joins import left_join
 from lendmart.plans.gold import without_name_clashes
 from lendmart.runtime import in_parallel, materialize
-from lendmart.schemas import CUSTOMER_KEY, DELIVERY_COLUMNS, LOAN_KEY
+from lendmart.schemas import CUSTOMER_KEY, LOAN_KEY
 from lendmart.sources.snapshots import SnapshotTable
 
 
@@ -82,9 +82,6 @@ def validate_features(attributes: DataFrame, financials: DataFrame, clickstream:
 
 
 def _customer_tables(attributes: DataFrame, financials: DataFrame, clickstream: DataFrame) -> list[DataFrame]:
-    attributes, financials, clickstream = (
-        table.drop(*DELIVERY_COLUMNS) for table in (attributes, financials, clickstream)
-    )
     return [attributes, *without_name_clashes(attributes, financials, clickstream)]
 
 

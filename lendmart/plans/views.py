@@ -12,9 +12,10 @@ from lendmart.operators.conform import select_snapshots
 from lendmart.plans import gold, silver, training, validation
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
-from lendmart.runtime import in_parallel, materialize
-from lendmart.schemas import CUSTOMER_FEEDS, FEATURES, FEEDS, LEDGER, LOAN_KEY, Feed
+from lendmart.runtime import in_parallel, materialize, side_by_side
+from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FEATURES, FEEDS, LEDGER, LOAN_KEY, Feed
 from lendmart.sources.archive import Archive
+from lendmart.sources.notes import exists
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,17 @@ class Views:
     silver: Callable[[Feed], DataFrame]
     stored_features: DataFrame | None = None
 
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> Views:
+        """The views of a folder that is either a datamart's root or an archive of raw feeds."""
+        if exists(spark, f"{data_dir}/silver"):
+            return cls.of_datamart(Datamart(spark, data_dir), months)
+        return cls.of_archive(spark, data_dir, months)
+
     @classmethod
     def of_datamart(cls, mart: Datamart, months: Months = CALENDAR) -> Views:
-        """Start from the stored silver tables."""
-        return cls(mart.spark, months, lambda feed: mart.silver(feed).read(months))
+        """Start from the stored silver tables, with any late rows that were merged into them."""
+        return cls(mart.spark, months, lambda feed: mart.silver(feed).read(months).drop(*DELIVERY_COLUMNS))
 
     @classmethod
     def of_archive(cls, spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> Views:
@@ -64,8 +72,8 @@ class Views:
 
     def labels_with_features(self, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
         """The validated ledger's labels, each with its customer's features at the loan's start."""
-        observed = validation.validated_ledger(self.silver(LEDGER), definition.mob)
-        return training.labels_with_features(gold.label_store(observed, definition), self.validated_features())
+        ledger, features = side_by_side(self.spark, lambda: self.silver(LEDGER), self.validated_features)
+        return training.labels_with_features(ledger, features, definition)
 
     def training_rows(self, features: Sequence[str] = FEATURES) -> DataFrame:
         """The labels that have features, materialized because fitting reads them many times."""

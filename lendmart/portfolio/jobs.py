@@ -1,67 +1,65 @@
-"""Portfolio reports over an archive folder of the raw feeds, for the standard calendar."""
+"""Portfolio reports over `data_dir`: a datamart's root, or an archive of the raw feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.months import CALENDAR
+from lendmart.months import CALENDAR, Months
 from lendmart.plans.validation import validated_features
 from lendmart.plans.views import Views
 from lendmart.portfolio import buckets, cohorts, default_rates, exposure, repayment
 from lendmart.runtime import materialize
 
-LAST_MONTH = CALENDAR[-1]
 
-
-def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_curves(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Cohorts of loans compared by how many are, and have ever been, late at each month on book."""
-    return cohorts.vintage_curves(_ledger(spark, data_dir))
+    return cohorts.vintage_curves(_ledger(spark, data_dir, months))
 
 
-def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_survival_curve(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """By loan term, the share of loans that have not yet reached 90 days past due."""
-    return cohorts.default_survival_curve(_ledger(spark, data_dir))
+    return cohorts.default_survival_curve(_ledger(spark, data_dir, months))
 
 
-def delinquency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_buckets(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The book of each month by days-past-due bucket."""
-    return buckets.delinquency_buckets(_ledger(spark, data_dir))
+    return buckets.delinquency_buckets(_ledger(spark, data_dir, months))
 
 
-def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_rates(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """How loans move between the buckets from each month to the next."""
-    return buckets.roll_rates(_ledger(spark, data_dir), LAST_MONTH)
+    return buckets.roll_rates(_ledger(spark, data_dir, months), max(months))
 
 
-def delinquency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_forecast(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Each cohort's open loans projected twelve months ahead through the buckets."""
-    return buckets.delinquency_forecast(_ledger(spark, data_dir), LAST_MONTH)
+    return buckets.delinquency_forecast(_ledger(spark, data_dir, months), max(months))
 
 
-def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_episodes(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Each loan's spells of arrears, with their length, depth and outcome."""
-    return repayment.delinquency_episodes(_ledger(spark, data_dir), LAST_MONTH)
+    return repayment.delinquency_episodes(_ledger(spark, data_dir, months), max(months))
 
 
-def installment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def installment_settlement(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """When every installment was really settled, oldest first."""
-    return repayment.installment_settlement(_ledger(spark, data_dir))
+    return repayment.installment_settlement(_ledger(spark, data_dir, months))
 
 
-def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_exposure(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The ledger rolled up to each customer and month."""
-    return exposure.customer_exposure(_ledger(spark, data_dir))
+    return exposure.customer_exposure(_ledger(spark, data_dir, months))
 
 
-def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_concentration(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """How much of each month's book rests on few borrowers."""
-    return exposure.exposure_concentration(exposure.customer_exposure(_ledger(spark, data_dir)))
+    return exposure.exposure_concentration(exposure.customer_exposure(_ledger(spark, data_dir, months)))
 
 
-def top_overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_overdue_customers(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The hundred customers with the largest arrears each month, with occupation and credit mix."""
-    views = Views.of_archive(spark, data_dir)
+    views = Views.at(spark, data_dir, months)
     top = materialize(exposure.top_overdue(views.validated_ledger()), "top-overdue")
     # A hundred customers a month at most; only their features are validated and shuffled.
     listed = F.broadcast(top.select("customer_id"))
@@ -69,15 +67,15 @@ def top_overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.with_latest_profile(top, validated_features(*tables))
 
 
-def segment_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_default_rates(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The default rate by occupation, credit mix and spending level, with subtotals."""
-    return default_rates.segment_default_rates(Views.of_archive(spark, data_dir).labels_with_features())
+    return default_rates.segment_default_rates(Views.at(spark, data_dir, months).labels_with_features())
 
 
-def loan_type_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_type_default_rates(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The default rate by the loan types, alone and in pairs, that the borrower already held."""
-    return default_rates.loan_type_default_rates(Views.of_archive(spark, data_dir).labels_with_features())
+    return default_rates.loan_type_default_rates(Views.at(spark, data_dir, months).labels_with_features())
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Views.of_archive(spark, data_dir).validated_ledger()
+def _ledger(spark: SparkSession, data_dir: str, months: Months) -> DataFrame:
+    return Views.at(spark, data_dir, months).validated_ledger()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.months import CALENDAR
+from lendmart.months import CALENDAR, Months
 from lendmart.plans.corrections import newest_changes
 from lendmart.plans.views import Views
 from lendmart.quality import feeds, identity, keys, ledger
@@ -13,42 +13,42 @@ from lendmart.schemas import ATTRIBUTES, LEDGER
 from lendmart.sources.archive import Archive
 
 
-def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_rows_report(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Account for every raw row: kept in bronze, or set aside because of its date."""
-    return feeds.dropped_rows_report(Archive(spark, data_dir).feeds(), CALENDAR, scratch_folder(spark, "dropped-rows"))
+    return feeds.dropped_rows_report(Archive(spark, data_dir).feeds(), months, scratch_folder(spark, "dropped-rows"))
 
 
-def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_failure_report(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Missing, repaired and lost values per column and month."""
-    return feeds.cast_failure_report(Archive(spark, data_dir).feeds(), CALENDAR)
+    return feeds.cast_failure_report(Archive(spark, data_dir).feeds(), months)
 
 
-def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_report(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The keys that occur more than once in a silver table."""
-    return keys.duplicate_key_report(Views.of_archive(spark, data_dir).silver_tables())
+    return keys.duplicate_key_report(Views.at(spark, data_dir, months).silver_tables())
 
 
-def feature_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_join_coverage(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """How well financials and clickstream match the attributes each month."""
-    return keys.feature_join_coverage(*Views.of_archive(spark, data_dir).customer_tables(), CALENDAR)
+    return keys.feature_join_coverage(*Views.at(spark, data_dir, months).customer_tables(), months)
 
 
-def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_gaps(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The months missing from each loan's ledger, and whether they cost it its label."""
-    return ledger.ledger_gaps(Views.of_archive(spark, data_dir).silver(LEDGER))
+    return ledger.ledger_gaps(Views.at(spark, data_dir, months).silver(LEDGER))
 
 
-def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_reconciliation(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The ledger values that don't follow from the month before."""
-    return ledger.ledger_reconciliation(Views.of_archive(spark, data_dir).validated_ledger())
+    return ledger.ledger_reconciliation(Views.at(spark, data_dir, months).validated_ledger())
 
 
-def label_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_restatements(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The labels that late ledger rows add, remove or flip."""
-    changes = newest_changes(LEDGER, Archive(spark, data_dir).late_rows(LEDGER), CALENDAR)
-    return ledger.label_restatements(Views.of_archive(spark, data_dir).silver(LEDGER), changes)
+    changes = newest_changes(LEDGER, Archive(spark, data_dir).late_rows(LEDGER), months)
+    return ledger.label_restatements(Views.at(spark, data_dir, months).silver(LEDGER), changes)
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Groups of customer ids that are tied together by shared social security numbers."""
-    return identity.identity_clusters(Views.of_archive(spark, data_dir).silver(ATTRIBUTES))
+    return identity.identity_clusters(Views.at(spark, data_dir, months).silver(ATTRIBUTES))

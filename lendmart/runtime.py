@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 10
+ROWS_PER_ITERATION_TASK = 50_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -59,6 +60,11 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return stored, written.get["row_count"]
 
 
+def for_iteration(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge undersized partitions, since an iterative fit pays for every task in every iteration."""
+    return rows.coalesce(row_count // ROWS_PER_ITERATION_TASK + 1)
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python rows as a DataFrame whose size Spark knows, built without starting a job."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

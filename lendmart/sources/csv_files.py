@@ -34,9 +34,9 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multilin
     return spark.read.options(**READ_OPTIONS).csv(path, inferSchema=infer_types, multiLine=multiline)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the rows as a folder of header CSV files that `read_csv` reads back unchanged."""
-    rows.write.options(**WRITE_OPTIONS).mode(mode).csv(path)
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write a new folder of header CSV files that `read_csv` reads back unchanged; 0 is no file limit."""
+    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def _is_worth_splitting(spark: SparkSession, path: str) -> bool:

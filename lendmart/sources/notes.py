@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The file's text; empty if there is no such file."""
     files, location = _locate(spark, path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -24,6 +26,31 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def files_under(folder: str | Path) -> dict[str, int]:
+    """Every file below the folder, with the time at which it was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def raw_rows(spark: SparkSession, feed: Feed, rows: Iterable[Mapping[str, object]], late: bool = False) -> DataFrame:
     """Feed rows as text; columns that a row leaves out are null."""
     columns = {**(DELIVERY_COLUMNS if late else {}), **dict.fromkeys(feed.declared, "string")}
