@@ -43,7 +43,8 @@ def clickstream_segments(clickstream: DataFrame, segments: int = 5, seed: int =
         return points.selectExpr("customer_id", "row_count", "1 AS segment", "0D AS distance")
 
     points = for_iteration(points, customers)
-    kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, initSteps=3)
+    # MLlib's block solver fails when there are fewer different points than segments.
+    kmeans = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, initSteps=3, solver="row")
     found = kmeans.fit(points.select(array_to_vector(F.col("point")).alias("features"))).clusterCenters()
     centres, segment_means = _settle(points, sorted(centre.tolist() for centre in found), segments)
     return _assign(points, centres).selectExpr(

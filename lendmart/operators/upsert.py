@@ -12,9 +12,10 @@ from lendmart.functions.sqltext import quoted
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the row that comes last by the `order` columns."""
-    whole, rank = (", ".join(map(quoted, names)) for names in (rows.columns, order))
-    newest = F.expr(f"max_by(struct({whole}), struct({rank})) AS _newest")
-    return rows.groupBy(*keys).agg(newest).select("_newest.*")
+    values = [name for name in rows.columns if name not in keys]
+    whole, rank = (", ".join(map(quoted, names)) for names in (values, order))
+    newest = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({whole}), struct({rank})) AS _newest"))
+    return newest.selectExpr(*(quoted(name) if name in keys else f"_newest.{quoted(name)}" for name in rows.columns))
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Data quality reports over an archive folder of the raw feeds, for the standard calendar."""
+"""Data quality reports over `data_dir`, an archive of the raw feeds.
+
+Those that look neither at raw nor at late rows also take a datamart's root.
+"""
 
 from __future__ import annotations
 
