@@ -21,6 +21,7 @@ from lendmart.operators.joins import lookup
 from lendmart.plans import silver
 from lendmart.runtime import materialize, side_by_side
 from lendmart.schemas import Feed
+from lendmart.sources.published import publish
 from lendmart.sources.snapshots import SnapshotTable
 
 
@@ -118,8 +119,8 @@ class ExportLoad:
         side_by_side(
             spark,
             lambda: table.replace(self.rows, months),
-            lambda: self.rejected_files.write.parquet(f"{folder}/rejected_files", mode="overwrite"),
-            lambda: self.malformed_lines.hint("rebalance").write.parquet(f"{folder}/malformed_lines", mode="overwrite"),
+            lambda: publish(self.rejected_files, f"{folder}/rejected_files"),
+            lambda: publish(self.malformed_lines.hint("rebalance"), f"{folder}/malformed_lines"),
         )
         return table.read(months)
 

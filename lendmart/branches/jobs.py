@@ -21,7 +21,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.infer_types(Archive(spark, data_dir).branch_lines())
 
 
-def csv_files_to_silver(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
-    """The silver financials of the acceptable files, as stored beside what was set aside."""
+def csv_files_to_silver(
+    spark: SparkSession, data_dir: str, months: Months = CALENDAR, folder: str | None = None
+) -> DataFrame:
+    """The silver financials of the acceptable files, as stored in `folder` beside what was set aside."""
     load = exports.load_exports(Archive(spark, data_dir).branch_lines(), FINANCIALS, months)
-    return load.store(scratch_folder(spark, "branch-financials"), months)
+    return load.store(folder or scratch_folder(spark, "branch-financials"), months)

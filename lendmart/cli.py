@@ -1,4 +1,4 @@
-"""The command line: fill a datamart, merge late rows into it, or run a report."""
+"""The command line: fill a datamart, merge late rows into it, or run a report or a stream."""
 
 from __future__ import annotations
 
@@ -16,40 +16,59 @@ from lendmart.months import CALENDAR, month_starts, parse_date
 from lendmart.plans import corrections, steps
 from lendmart.plans.datamart import Datamart, run_backfill, run_snapshot
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
+from lendmart.plans.jobs import labels_with_features, validated_features, validated_ledger
 from lendmart.portfolio import jobs as portfolio_jobs
 from lendmart.quality import jobs as quality_jobs
+from lendmart.runtime import apply_session_defaults, temporary_intermediates
 from lendmart.schemas import FEEDS, FINANCIALS, LEDGER, Feed
 from lendmart.stats import jobs as stats_jobs
+from lendmart.streaming.jobs import STREAMS, start_stream
+from lendmart.streaming.outputs import Schedule
 
 REPORT_MODULES = (quality_jobs, feature_jobs, portfolio_jobs, stats_jobs, model_jobs, branch_jobs, steps)
+DATAMART_REPORTS = (validated_ledger, validated_features, labels_with_features)
+
+# Options of `report` that only some jobs take.
+JOB_OPTIONS = {
+    "folder": "where a job that stores tables or models keeps them",
+    "model": "a saved model to score with",
+}
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
     """Every job that the `report` command can run, by name."""
-    return {
-        name: job
+    public = [
+        job
         for module in REPORT_MODULES
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
-    }
+    ]
+    return {job.__name__: job for job in (*DATAMART_REPORTS, *public)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Arguments are checked before Spark starts. The session's settings come from spark-submit."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    given = parser.parse_args(argv)
+    if given.command == "report":
+        for option in JOB_OPTIONS:
+            if getattr(given, option) and option not in _parameters(given.name):
+                parser.error(f"{given.name} takes no --{option}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lendmart").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"lendmart {arguments.command}").getOrCreate()
-    arguments.run(spark, arguments)
+    spark = SparkSession.builder.appName(f"lendmart {given.command}").getOrCreate()
+    apply_session_defaults(spark)
+    given.run(spark, given)
 
 
 def _backfill(spark: SparkSession, given: argparse.Namespace) -> None:
-    stored = run_backfill(spark, _sources(given), given.root, given.start, given.end, given.dpd, given.mob, given.run_id)
-    stored.orderBy("layer", "table_name", "snapshot_date").show(10 * len(month_starts(given.start, given.end)))
+    start, end = given.start, given.end
+    stored = run_backfill(spark, _feeds(given), given.root, start, end, given.dpd, given.mob, given.run_id)
+    stored.orderBy("layer", "table_name", "snapshot_date").show(10 * len(month_starts(start, end)))
 
 
 def _snapshot(spark: SparkSession, given: argparse.Namespace) -> None:
-    run_snapshot(spark, _sources(given), given.root, given.date, given.dpd, given.mob)
+    run_snapshot(spark, _feeds(given), given.root, given.date, given.dpd, given.mob)
 
 
 def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -62,23 +81,35 @@ def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
-    job = reports()[given.name]
-    takes_months = "months" in inspect.signature(job).parameters
-    result = job(spark, given.data, **({"months": month_starts(given.start, given.end)} if takes_months else {}))
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show()
+    options = {"months": month_starts(given.start, given.end), **{name: getattr(given, name) for name in JOB_OPTIONS}}
+    taken = {name: value for name, value in options.items() if name in _parameters(given.name)}
+    with temporary_intermediates(spark):
+        result = reports()[given.name](spark, given.data, **taken)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show()
+
+
+def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
+    schedule, months = Schedule(given.checkpoint, given.interval), month_starts(given.start, given.end)
+    start_stream(spark, given.name, _feeds(given), given.path, schedule, months).awaitTermination()
 
 
-def _sources(given: argparse.Namespace) -> dict[Feed, str]:
-    return {feed: getattr(given, feed.name) for feed in FEEDS}
+def _feeds(given: argparse.Namespace) -> dict[Feed, str]:
+    return {feed: getattr(given, feed.name) for feed in FEEDS if getattr(given, feed.name)}
+
+
+def _parameters(report: str) -> set[str]:
+    return set(inspect.signature(reports()[report]).parameters)
 
 
 def _parser() -> argparse.ArgumentParser:
-    feeds, labels, dates = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    feeds, inboxes, labels, dates = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     for feed in FEEDS:
-        feeds.add_argument(f"--{feed.name.replace('_', '-')}", required=True, metavar="CSV", help="file or folder")
+        flag = f"--{feed.name.replace('_', '-')}"
+        feeds.add_argument(flag, required=True, metavar="CSV", help="file or folder")
+        inboxes.add_argument(flag, metavar="INBOX", help="the folder in which the feed's files arrive")
     labels.add_argument("root", help="the datamart's folder")
     labels.add_argument("--dpd", type=int, default=STANDARD_LABEL.dpd, help="days past due that make a default")
     labels.add_argument("--mob", type=int, default=STANDARD_LABEL.mob, help="month on book at which loans are labelled")
@@ -105,5 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=sorted(reports()), metavar="NAME", help="one of: %(choices)s")
     report.add_argument("data", help="a datamart's folder or an archive of the raw feeds")
     report.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    for option, purpose in JOB_OPTIONS.items():
+        report.add_argument(f"--{option}", help=purpose)
     report.set_defaults(run=_report)
+
+    stream = commands.add_parser("stream", parents=[inboxes, dates], help="keep a table current as files arrive")
+    stream.add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
+    stream.add_argument("path", help="the table's folder; for corrections, the datamart's")
+    stream.add_argument("--checkpoint", required=True, help="the folder in which the stream keeps its progress")
+    stream.add_argument("--interval", help="such as '5 minutes'; without it the stream stops once it has caught up")
+    stream.set_defaults(run=_stream)
     return parser

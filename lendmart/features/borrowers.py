@@ -52,8 +52,9 @@ def borrower_history_features(validated_ledger: DataFrame) -> DataFrame:
         )
     )
     loans = rows.where("opens_loan").select("loan_id", "customer_id", "loan_start_date")
+    sums = ("prior_loans", "prior_late_loans", "prior_paid")
     return (
         as_of_join(loans, records, "customer_id", "loan_start_date", SNAPSHOT_DATE, strictly_before=True)
         .drop(SNAPSHOT_DATE)
-        .withColumns({name: F.expr(f"coalesce({name}, 0)") for name in ("prior_loans", "prior_late_loans", "prior_paid")})
+        .withColumns({name: F.expr(f"coalesce({name}, 0)") for name in sums})
     )

@@ -13,6 +13,7 @@ from lendmart.plans.gold import LabelDefinition
 from lendmart.plans.views import Views
 from lendmart.runtime import scratch_folder
 from lendmart.schemas import ATTRIBUTES, CLICKSTREAM, LEDGER
+from lendmart.sources.published import publish, read_published
 from lendmart.sources.snapshots import SnapshotTable
 
 SECRET_VARIABLE = "LENDMART_MASKING_SECRET"
@@ -23,11 +24,11 @@ def label_definition_grid(
     data_dir: str,
     months: Months = CALENDAR,
     definitions: Sequence[LabelDefinition] = labels.DEFINITION_GRID,
-    path: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Labels under several definitions of default, stored side by side."""
+    """Labels under several definitions of default, stored side by side in `folder`."""
     ledger = Views.at(spark, data_dir, months).silver(LEDGER)
-    return labels.store_label_grid(ledger, definitions, path or scratch_folder(spark, "label-grid"))
+    return labels.store_label_grid(ledger, definitions, folder or scratch_folder(spark, "label-grid"))
 
 
 def ever_late_labels(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
@@ -35,16 +36,18 @@ def ever_late_labels(spark: SparkSession, data_dir: str, months: Months = CALEND
     return labels.ever_late_labels(Views.at(spark, data_dir, months).validated_ledger())
 
 
-def latest_customer_features(spark: SparkSession, data_dir: str, months: Months = CALENDAR, path: str | None = None) -> DataFrame:
-    """The serving table, one current row per customer, which replaces the previous one at `path`."""
+def latest_customer_features(
+    spark: SparkSession, data_dir: str, months: Months = CALENDAR, folder: str | None = None
+) -> DataFrame:
+    """The serving table, one current row per customer, which replaces the previous one in `folder`."""
     latest = customers.latest_customer_features(Views.at(spark, data_dir, months).validated_features())
-    path = path or scratch_folder(spark, "serving-features")
-    latest.write.parquet(path, mode="overwrite")
-    return spark.read.schema(latest.schema).parquet(path)
+    folder = folder or scratch_folder(spark, "serving-features")
+    publish(latest, folder)
+    return read_published(spark, folder)
 
 
 def masked_feature_store(
-    spark: SparkSession, data_dir: str, months: Months = CALENDAR, secret: str | None = None, path: str | None = None
+    spark: SparkSession, data_dir: str, months: Months = CALENDAR, secret: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """The feature store with a masked and a tokenised SSN in place of name and SSN.
 
@@ -54,7 +57,7 @@ def masked_feature_store(
     if not secret:
         raise ValueError(f"pass a secret or set {SECRET_VARIABLE}")
     masked = masking.mask_personal_data(Views.at(spark, data_dir, months).feature_store(), secret)
-    table = SnapshotTable(spark, path or scratch_folder(spark, "masked-features"), masked.columns)
+    table = SnapshotTable(spark, folder or scratch_folder(spark, "masked-features"), masked.columns)
     table.replace(masked, months)
     return table.read(months)
 

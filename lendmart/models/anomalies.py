@@ -19,7 +19,14 @@ FINANCES = tuple(name for name in FINANCIALS.value_columns if name in NUMERIC_FE
 
 # Amounts spread over orders of magnitude, so they are judged on a scale that is logarithmic above
 # about a hundred and linear below, where zero and small debts are common.
-AMOUNTS = ("annual_income", "monthly_inhand_salary", "outstanding_debt", "total_emi_per_month", "amount_invested_monthly", "monthly_balance")
+AMOUNTS = (
+    "annual_income",
+    "monthly_inhand_salary",
+    "outstanding_debt",
+    "total_emi_per_month",
+    "amount_invested_monthly",
+    "monthly_balance",
+)
 AMOUNT_UNIT = 100
 
 MEASURES = {

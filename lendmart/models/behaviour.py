@@ -102,5 +102,7 @@ def _assign(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _distances(centres: Centres) -> str:
-    squares = (total(f"pow(point[{index}] - ({literal(at)}), 2)" for index, at in enumerate(centre)) for centre in centres)
+    squares = (
+        total(f"pow(point[{index}] - ({literal(at)}), 2)" for index, at in enumerate(centre)) for centre in centres
+    )
     return f"array({', '.join(squares)})"

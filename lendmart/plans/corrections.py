@@ -16,7 +16,7 @@ from lendmart.operators.upsert import newest_per_key, upsert
 from lendmart.plans import silver
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
-from lendmart.runtime import materialize
+from lendmart.runtime import materialize, temporary_intermediates
 from lendmart.schemas import DELIVERY_COLUMNS, FINANCIALS, LEDGER, SNAPSHOT_DATE, Feed
 
 DELIVERY_ORDER = tuple(DELIVERY_COLUMNS)
@@ -55,11 +55,12 @@ def merge_late_rows(mart: Datamart, feed: Feed, late_rows: DataFrame, months: Mo
     """
     table = mart.silver(feed)
     table.recover()
-    changes = materialize(newest_changes(feed, late_rows, months), "changes")
-    touched = months_of(changes)
-    if touched:
-        stored = with_nulls_for_absent(table.read(touched), DELIVERY_COLUMNS)
-        table.rewrite(upsert(stored, changes, feed.key, DELIVERY_ORDER), touched)
+    with temporary_intermediates(late_rows.sparkSession):
+        changes = materialize(newest_changes(feed, late_rows, months), "changes")
+        touched = months_of(changes)
+        if touched:
+            stored = with_nulls_for_absent(table.read(touched), DELIVERY_COLUMNS)
+            table.rewrite(upsert(stored, changes, feed.key, DELIVERY_ORDER), touched)
     return touched
 
 

@@ -28,7 +28,7 @@ from lendmart.plans.inventory import inventory
 from lendmart.runtime import in_parallel
 from lendmart.schemas import CUSTOMER_FEEDS, FEATURE_STORE_COLUMNS, FEEDS, LABEL_COLUMNS, LEDGER, Feed
 from lendmart.sources.csv_files import read_csv
-from lendmart.sources.notes import read_note, write_note
+from lendmart.sources.files import read_note, write_note
 from lendmart.sources.snapshots import RowCounts, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -119,7 +119,9 @@ class Datamart:
             self.refine(LEDGER, months)
             self.publish_labels(months, definition)
 
-    def tables(self, layers: Sequence[str] = LAYERS, feeds: Sequence[Feed] = FEEDS) -> dict[tuple[str, str], SnapshotTable]:
+    def tables(
+        self, layers: Sequence[str] = LAYERS, feeds: Sequence[Feed] = FEEDS
+    ) -> dict[tuple[str, str], SnapshotTable]:
         """The tables of the given layers that are built from the given feeds, by layer and name."""
         tables = {("bronze", feed.name): self.bronze(feed) for feed in feeds}
         tables |= {("silver", feed.name): self.silver(feed) for feed in feeds}

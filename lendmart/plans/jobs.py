@@ -1,7 +1,8 @@
 """Datamart jobs over an archive of the raw feeds.
 
 Each takes a session and the archive's folder, builds its tables for the standard calendar under a
-new root in the shared folder, and returns what it finds stored there.
+new root in the shared folder, and returns what it finds stored there. The validated tables and the
+training rows can also be taken from an existing datamart, for any months.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.months import CALENDAR, month_starts
+from lendmart.months import CALENDAR, Months, month_starts
 from lendmart.operators.conform import conform, is_one_of
 from lendmart.plans import corrections, validation
 from lendmart.plans.datamart import Datamart
@@ -143,21 +144,25 @@ def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.with_delivery_id(mart.feature_store.read(CALENDAR))
 
 
-def validated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trustworthy ledger row per loan and month; the others are stored in quarantine."""
-    split = validation.validate_ledger(Views.of_archive(spark, data_dir).silver(LEDGER))
-    return split.store(scratch_folder(spark, "validated-ledger"), CALENDAR)
+def validated_ledger(
+    spark: SparkSession, data_dir: str, months: Months = CALENDAR, folder: str | None = None
+) -> DataFrame:
+    """One trustworthy ledger row per loan and month, stored in `folder` beside the quarantined rows."""
+    split = validation.validate_ledger(Views.at(spark, data_dir, months).silver(LEDGER))
+    return split.store(folder or scratch_folder(spark, "validated-ledger"), months)
 
 
-def validated_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trustworthy feature row per customer and month; the others are stored in quarantine."""
-    split = validation.validate_features(*Views.of_archive(spark, data_dir).customer_tables())
-    return split.store(scratch_folder(spark, "validated-features"), CALENDAR)
+def validated_features(
+    spark: SparkSession, data_dir: str, months: Months = CALENDAR, folder: str | None = None
+) -> DataFrame:
+    """One trustworthy feature row per customer and month, stored in `folder` beside the quarantined rows."""
+    split = validation.validate_features(*Views.at(spark, data_dir, months).customer_tables())
+    return split.store(folder or scratch_folder(spark, "validated-features"), months)
 
 
-def labels_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def labels_with_features(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Each validated label with the features known of its customer when the loan started."""
-    return Views.of_archive(spark, data_dir).labels_with_features()
+    return Views.at(spark, data_dir, months).labels_with_features()
 
 
 def _land_and_refine(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

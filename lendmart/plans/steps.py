@@ -20,7 +20,17 @@ from lendmart.plans import gold, silver
 from lendmart.plans.inventory import inventory
 from lendmart.plans.jobs import new_datamart, restore_silver
 from lendmart.plans.views import Views
-from lendmart.schemas import ATTRIBUTES, CLICKSTREAM, CUSTOMER_KEY, FINANCIALS, LEDGER, LOAN_KEY, LOAN_TYPES, SNAPSHOT_DATE, Feed
+from lendmart.schemas import (
+    ATTRIBUTES,
+    CLICKSTREAM,
+    CUSTOMER_KEY,
+    FINANCIALS,
+    LEDGER,
+    LOAN_KEY,
+    LOAN_TYPES,
+    SNAPSHOT_DATE,
+    Feed,
+)
 from lendmart.sources.archive import Archive
 
 LAST_QUARTER = CALENDAR[-3:]
@@ -191,7 +201,10 @@ def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return Views.of_archive(spark, data_dir).feature_store()
 
 
-def _before_and_after(spark: SparkSession, data_dir: str, feed: Feed, raw: Sequence[str], results: Sequence[str]) -> DataFrame:
+def _before_and_after(
+    spark: SparkSession, data_dir: str, feed: Feed, raw: Sequence[str], results: Sequence[str]
+) -> DataFrame:
     """Clean all the feed's rows, of any date, and keep copies of some raw columns; Spark prunes the rest."""
     copies = {f"raw_{name}": F.col(name) for name in raw}
-    return silver.clean(feed, Archive(spark, data_dir).feed(feed).withColumns(copies)).select(*feed.key, *copies, *results)
+    cleaned = silver.clean(feed, Archive(spark, data_dir).feed(feed).withColumns(copies))
+    return cleaned.select(*feed.key, *copies, *results)

@@ -15,7 +15,7 @@ from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.runtime import in_parallel, materialize, side_by_side
 from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FEATURES, FEEDS, LEDGER, LOAN_KEY, Feed
 from lendmart.sources.archive import Archive
-from lendmart.sources.notes import exists
+from lendmart.sources.files import exists
 
 
 @dataclass(frozen=True)

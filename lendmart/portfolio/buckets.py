@@ -57,11 +57,22 @@ def roll_rates(ledger: DataFrame, last_month: date) -> DataFrame:
     )
 
 
+def transition_matrix(moves: DataFrame) -> np.ndarray:
+    """The monthly chance of going from each of `STATES` to each, from a few rows that count `loans` per move.
+
+    A state that no loan was ever seen to leave keeps its loans.
+    """
+    seen = np.zeros((len(STATES), len(STATES)))
+    for move in moves.collect():
+        seen[STATES.index(move.from_bucket), STATES.index(move.to_bucket)] += move.loans
+    seen += np.diag(seen.sum(axis=1) == 0)
+    return seen / seen.sum(axis=1, keepdims=True)
+
+
 def delinquency_forecast(ledger: DataFrame, last_month: date, horizon: int = 12) -> DataFrame:
     """Each cohort's open loans, projected through the buckets by the roll rates of all months.
 
-    This is a Markov chain: the chances are the same for all cohorts and steps, and a state that no
-    loan was ever seen to leave keeps its loans.
+    This is a Markov chain: the chances are the same for all cohorts and steps.
     """
     is_open = F.col(SNAPSHOT_DATE) == last_month
     counts = (
@@ -75,11 +86,7 @@ def delinquency_forecast(ledger: DataFrame, last_month: date, horizon: int = 12)
     )
     counts = materialize(counts, "bucket-counts")
 
-    moves = np.zeros((len(STATES), len(STATES)))
-    for origin, target, _, loans in counts.where("to_bucket IS NOT NULL").collect():
-        moves[STATES.index(origin), STATES.index(target)] = loans
-    moves += np.diag(moves.sum(axis=1) == 0)
-    step = moves / moves.sum(axis=1, keepdims=True)
+    step = transition_matrix(counts.where("to_bucket IS NOT NULL"))
     chances = [
         (STATES[origin], ahead, STATES[target], float(chance))
         for ahead in range(1, horizon + 1)

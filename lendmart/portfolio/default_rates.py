@@ -24,7 +24,11 @@ def segment_default_rates(labelled: DataFrame, dimensions: Sequence[str] = SEGME
     cells = _tally(labelled.fillna(MISSING_VALUE, list(dimensions)), dimensions)
     return (
         cells.cube(*dimensions)
-        .agg(F.expr("int(grouping_id()) AS rolled_up"), F.expr("sum(loans) AS loans"), F.expr("sum(defaults) AS defaults"))
+        .agg(
+            F.expr("int(grouping_id()) AS rolled_up"),
+            F.expr("sum(loans) AS loans"),
+            F.expr("sum(defaults) AS defaults"),
+        )
         .where("loans > 0")
         .fillna(ALL_VALUES, list(dimensions))
         .selectExpr("rolled_up", *dimensions, "loans", "defaults", "defaults / loans AS default_rate")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendmart.months import CALENDAR, Months
 from lendmart.plans.validation import validated_features
 from lendmart.plans.views import Views
-from lendmart.portfolio import buckets, cohorts, default_rates, exposure, repayment
+from lendmart.portfolio import buckets, cohorts, default_rates, exposure, provisions, repayment
 from lendmart.runtime import materialize
 
 
@@ -37,6 +37,11 @@ def delinquency_forecast(spark: SparkSession, data_dir: str, months: Months = CA
     return buckets.delinquency_forecast(_ledger(spark, data_dir, months), max(months))
 
 
+def expected_credit_loss(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
+    """The provision for each open loan, from its stage, its balance and the observed roll rates."""
+    return provisions.expected_credit_loss(_ledger(spark, data_dir, months), max(months))
+
+
 def delinquency_episodes(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Each loan's spells of arrears, with their length, depth and outcome."""
     return repayment.delinquency_episodes(_ledger(spark, data_dir, months), max(months))

@@ -15,6 +15,7 @@ from lendmart.operators.conform import is_one_of, require_columns, select_snapsh
 from lendmart.plans.silver import number_repairs
 from lendmart.runtime import in_parallel, local_table
 from lendmart.schemas import SNAPSHOT_DATE, Feed
+from lendmart.sources.published import publish
 
 OUTCOMES = ("null_date", "unreadable_date", "out_of_range", "mid_month", "kept")
 
@@ -41,8 +42,7 @@ def dropped_rows_report(feeds: Mapping[Feed, DataFrame], months: Months, folder:
     judged = {feed: with_outcome(rows, months) for feed, rows in feeds.items()}
 
     def set_aside(feed: Feed) -> None:
-        dropped = judged[feed].where("outcome <> 'kept'").hint("rebalance")
-        dropped.write.parquet(f"{folder}/{feed.name}", mode="overwrite")
+        publish(judged[feed].where("outcome <> 'kept'").hint("rebalance"), f"{folder}/{feed.name}")
 
     in_parallel(spark, set_aside, feeds)
     tallies = [

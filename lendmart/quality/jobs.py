@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.months import CALENDAR, Months
 from lendmart.plans.corrections import newest_changes
 from lendmart.plans.views import Views
-from lendmart.quality import feeds, identity, keys, ledger
+from lendmart.quality import feeds, identity, keys, ledger, training
 from lendmart.runtime import scratch_folder
 from lendmart.schemas import ATTRIBUTES, LEDGER
 from lendmart.sources.archive import Archive
 
 
-def dropped_rows_report(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
-    """Account for every raw row: kept in bronze, or set aside because of its date."""
-    return feeds.dropped_rows_report(Archive(spark, data_dir).feeds(), months, scratch_folder(spark, "dropped-rows"))
+def dropped_rows_report(
+    spark: SparkSession, data_dir: str, months: Months = CALENDAR, folder: str | None = None
+) -> DataFrame:
+    """Account for every raw row: kept in bronze, or set aside in `folder` because of its date."""
+    folder = folder or scratch_folder(spark, "dropped-rows")
+    return feeds.dropped_rows_report(Archive(spark, data_dir).feeds(), months, folder)
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
@@ -52,6 +55,16 @@ def label_restatements(spark: SparkSession, data_dir: str, months: Months = CALE
     return ledger.label_restatements(Views.at(spark, data_dir, months).silver(LEDGER), changes)
 
 
+def label_coverage(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
+    """Which loans of each cohort have no label and why, to show whether the labels are biased."""
+    return training.label_coverage(Views.at(spark, data_dir, months).silver(LEDGER), max(months))
+
+
+def feature_staleness(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
+    """How old and how complete the features are that each label is trained on."""
+    return training.feature_staleness(Views.at(spark, data_dir, months).labels_with_features())
+
+
 def identity_clusters(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Groups of customer ids that are tied together by shared social security numbers."""
     return identity.identity_clusters(Views.at(spark, data_dir, months).silver(ATTRIBUTES))

@@ -53,15 +53,18 @@ def ledger_reconciliation(validated_ledger: DataFrame, tolerance: float = 0.5) -
         f"struct({literal(name)} AS check_name, {finite(expected)} AS expected, {finite(column)} AS actual)"
         for name, (column, expected) in ROLL_FORWARD.items()
     )
+    by_loan = Window.partitionBy("loan_id").orderBy(SNAPSHOT_DATE)
     return (
-        validated_ledger.withColumn("previous", F.lag(carried).over(Window.partitionBy("loan_id").orderBy(SNAPSHOT_DATE)))
+        validated_ledger.withColumn("previous", F.lag(carried).over(by_loan))
         .where("add_months(previous.snapshot_date, 1) = snapshot_date")
         .selectExpr(*LOAN_KEY, f"inline(array({checks}))")
         .where(f"abs(actual - expected) > {literal(float(tolerance))}")
     )
 
 
-def label_restatements(ledger: DataFrame, changes: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
+def label_restatements(
+    ledger: DataFrame, changes: DataFrame, definition: LabelDefinition = STANDARD_LABEL
+) -> DataFrame:
     """The labels that merging the changes into the silver ledger adds, removes or flips.
 
     `changes` holds the newest delivery of each key. Only those keys can change, so the merged

@@ -1,11 +1,12 @@
-"""What jobs need from the cluster: shared scratch space and side-by-side Spark actions."""
+"""What jobs need from the cluster: settings, shared scratch space and side-by-side Spark actions."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,14 +15,28 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendmart.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+INTERMEDIATES_PROPERTY = "lendmart.intermediates"
 MAX_PARALLEL_ACTIONS = 10
 ROWS_PER_ITERATION_TASK = 50_000
 
+# The JVM only interprets methods of over 8000 bytes, which Spark generates for wide rows such as a
+# model's inputs. With this limit Spark splits them up instead, and scoring is several times faster.
+SESSION_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def apply_session_defaults(spark: SparkSession) -> None:
+    """Set those of `SESSION_DEFAULTS` that the session leaves open. They change no result."""
+    for name, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -42,15 +57,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `scratch_folder` that is removed when the block succeeds; after a failure it stays."""
+    folder = scratch_folder(spark, purpose)
+    yield folder
+    files, location = locate(spark, folder)
+    files.delete(location, True)
+
+
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes within the block, so results must be stored before it ends.
+
+    It covers this thread and the actions that it runs `in_parallel`, but no other thread's jobs.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(INTERMEDIATES_PROPERTY)
+    with temporary_folder(spark, "intermediates") as folder:
+        context.setLocalProperty(INTERMEDIATES_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(INTERMEDIATES_PROPERTY, outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike `checkpoint()`, it leaves
     Spark a columnar table of known size, so later steps prune columns and choose joins by size.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(INTERMEDIATES_PROPERTY) or shared_folder(spark)
+    path = f"{folder}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:

@@ -1,18 +1,19 @@
-"""Small text files kept beside the tables, on any file system that Spark can reach."""
+"""Paths, and small text notes kept beside the tables, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The file's text; empty if there is no such file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return ""
     stream = files.open(location)
@@ -24,7 +25,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Make `text` the file's whole content."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -32,6 +33,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

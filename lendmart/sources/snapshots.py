@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import literal, quoted
 from lendmart.operators.conform import is_one_of
-from lendmart.runtime import in_parallel, scratch_folder
+from lendmart.runtime import in_parallel, temporary_folder
 from lendmart.schemas import SNAPSHOT_DATE
 from lendmart.sources import csv_files
-from lendmart.sources.notes import read_note, write_note
+from lendmart.sources.files import read_note, write_note
 
 Snapshot = date | str
 RowCounts = dict[Snapshot, int]
@@ -68,11 +68,11 @@ class SnapshotTable:
         Repeating such a run can't repair it, since its input may be gone. So the rows are staged
         first, and a note in the table lets `recover` finish the job after a stop.
         """
-        staged = scratch_folder(self.spark, "rewrite")
-        rows.write.parquet(staged)
-        note = {"staged": staged, "snapshots": [snapshot.isoformat() for snapshot in snapshots]}
-        write_note(self.spark, self._note_path, json.dumps(note))
-        self.recover()
+        with temporary_folder(self.spark, "rewrite") as staged:
+            rows.write.parquet(staged)
+            note = {"staged": staged, "snapshots": [snapshot.isoformat() for snapshot in snapshots]}
+            write_note(self.spark, self._note_path, json.dumps(note))
+            self.recover()
 
     def recover(self) -> None:
         """Finish a `rewrite` that was stopped, if there is one."""

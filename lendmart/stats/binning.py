@@ -60,7 +60,8 @@ class Bins:
         edges, value = self.edges[feature], quoted(feature)
         entries = [literal(float(bin_values.get(number, 0))) for number in range(MISSING_BIN, len(edges) + 1)]
         branches = (f"WHEN {value} <= {literal(edge)} THEN {entry}" for edge, entry in zip(edges, entries[1:]))
-        return F.expr(f"CASE WHEN {finite(value)} IS NULL THEN {entries[0]} {' '.join(branches)} ELSE {entries[-1]} END")
+        missing = f"WHEN {finite(value)} IS NULL THEN {entries[0]}"
+        return F.expr(f"CASE {missing} {' '.join(branches)} ELSE {entries[-1]} END")
 
 
 def feature_drift(
@@ -87,6 +88,7 @@ def feature_drift(
         .agg(F.expr("count(*) AS size"))
     )
     now, before = share("now"), share("before")
+    shift = f"({now} - {before}) * ln({now} / ({before}))"
     return (
         histograms(counts.where(is_one_of(SNAPSHOT_DATE, monitored)), "now", SNAPSHOT_DATE)
         .join(histograms(counts.where(in_baseline), "before"), "feature", "left")
@@ -95,7 +97,7 @@ def feature_drift(
             "feature",
             SNAPSHOT_DATE,
             "bins",
-            f"aggregate(sequence(0, bins - 1), 0D, (psi, bin) -> psi + ({now} - {before}) * ln({now} / ({before}))) AS psi",
+            f"aggregate(sequence(0, bins - 1), 0D, (psi, bin) -> psi + {shift}) AS psi",
         )
     )
 

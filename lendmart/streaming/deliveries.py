@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.functions.casts import lenient_cast
 from lendmart.schemas import SNAPSHOT_DATE, Feed
-from lendmart.streaming.outputs import Schedule, publish, read_published
+from lendmart.sources.published import publish, read_published
+from lendmart.streaming.outputs import Schedule
 
 # Counted from the epoch, so that the session's time zone plays no part.
 UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))"
@@ -29,11 +30,6 @@ class LateDeliveryMonitor:
     spark: SparkSession
     path: str
 
-    SCHEMA = (
-        "table_name string, received_day date, deliveries bigint, undated bigint, "
-        "mean_lag_days double, oldest_snapshot date"
-    )
-
     def start(self, deliveries: Mapping[Feed, DataFrame], schedule: Schedule) -> StreamingQuery:
         dated = (
             rows.select(
@@ -53,7 +49,7 @@ class LateDeliveryMonitor:
                 F.expr("min(snapshot_date) AS oldest_snapshot"),
             )
         )
-        return schedule.for_each_batch(days, "complete", lambda table, _: publish(table, self.path))
+        return schedule.for_each_batch(days, "complete", lambda table, _: publish(table.hint("rebalance"), self.path))
 
     def read(self) -> DataFrame:
-        return read_published(self.spark, self.path, self.SCHEMA)
+        return read_published(self.spark, self.path)

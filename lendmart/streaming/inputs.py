@@ -13,12 +13,14 @@ FILES_PER_BATCH = 10_000
 
 def feed_stream(spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The header CSV files of a feed, as its declared columns in text; another header is an error."""
-    return _reader(spark, dict.fromkeys(feed.declared, "string"), files_per_batch).options(**csv_files.READ_OPTIONS).csv(inbox)
+    columns = dict.fromkeys(feed.declared, "string")
+    return _reader(spark, columns, files_per_batch).options(**csv_files.READ_OPTIONS).csv(inbox)
 
 
 def delivery_stream(spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files of a feed's late rows: its columns in text, with `received_at` and `delivery_id`."""
-    return _reader(spark, {**dict.fromkeys(feed.declared, "string"), **DELIVERY_COLUMNS}, files_per_batch).parquet(inbox)
+    columns = {**dict.fromkeys(feed.declared, "string"), **DELIVERY_COLUMNS}
+    return _reader(spark, columns, files_per_batch).parquet(inbox)
 
 
 def _reader(spark: SparkSession, columns: dict[str, str], files_per_batch: int) -> DataStreamReader:

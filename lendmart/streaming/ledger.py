@@ -15,7 +15,8 @@ from lendmart.operators.upsert import newest_per_key
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition, label_store
 from lendmart.plans.silver import clean_loans
 from lendmart.schemas import LEDGER, LOAN_KEY, SNAPSHOT_DATE
-from lendmart.streaming.outputs import BatchLog, Schedule, publish, read_published
+from lendmart.sources.published import publish, read_published
+from lendmart.streaming.outputs import BatchLog, Schedule
 from lendmart.streaming.state import first_arrivals, once_complete
 
 STANDING = ("mob", "dpd", "balance")
@@ -48,7 +49,8 @@ class LabelStream(LedgerStream):
 
     @property
     def _log(self) -> BatchLog:
-        schema = "loan_id string, customer_id string, label int, label_def string, loan_start_date date, snapshot_date date"
+        schema = """loan_id string, customer_id string, label int, label_def string,
+                    loan_start_date date, snapshot_date date"""
         return BatchLog(self.spark, self.path, schema, [SNAPSHOT_DATE])
 
 
@@ -82,7 +84,8 @@ class LoanStatusStream(LedgerStream):
 
     @property
     def _log(self) -> BatchLog:
-        schema = "loan_id string, last_date date, mob int, dpd int, balance float, worst_dpd int, months_seen int, late_months int"
+        schema = """loan_id string, last_date date, mob int, dpd int, balance float,
+                    worst_dpd int, months_seen int, late_months int"""
         return BatchLog(self.spark, self.path, schema)
 
 
@@ -102,7 +105,7 @@ class DelinquencyTotalsStream(LedgerStream):
         return schedule.for_each_batch(new_rows, "update", self._add_batch)
 
     def read(self) -> DataFrame:
-        return read_published(self.spark, f"{self.path}/totals", self.SCHEMA)
+        return read_published(self.spark, f"{self.path}/totals")
 
     def _add_batch(self, new_rows: DataFrame, batch_id: int) -> None:
         def totals(rows: DataFrame) -> DataFrame:

@@ -68,13 +68,3 @@ class BatchLog:
         """All batches' rows, each with its `batch_id`."""
         schema = StructType.fromDDL(f"{self.schema}, batch_id bigint")
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
-
-
-def publish(rows: DataFrame, path: str) -> None:
-    """Replace a small table of totals as a whole; the old one stays readable until the new is written."""
-    writer = rows.repartition(1).withColumn("edition", F.lit("current")).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="edition")
-
-
-def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).drop("edition")

@@ -20,8 +20,12 @@ MONTHS = [month.isoformat() for month in month_starts("2022-11-01", "2025-02-01"
 
 ODD_VALUES = {
     "int": [None, "", " 7 ", "3.7", "-3.7", ".5", "+4", "8_", "1e2", "err", "-", "2147483647", "2147483648", "007"],
-    "float": [None, "", " 1.5\t", "NaN", "-nan", "Inf", "-infinity", "1e39", "1e-3", "_", "1_0", "1.5f", "0", "-0.0", "-20"],
-    "date": [None, "", "2023-02-30", "01/03/2023", "2023-3", "2024", " 2023-5-1 ", "2024-06-01T10:00", "2023-07-15", "x"],
+    "float": [
+        None, "", " 1.5\t", "NaN", "-nan", "Inf", "-infinity", "1e39", "1e-3", "_", "1_0", "1.5f", "0", "-0.0", "-20"
+    ],
+    "date": [
+        None, "", "2023-02-30", "01/03/2023", "2023-3", "2024", " 2023-5-1 ", "2024-06-01T10:00", "2023-07-15", "x"
+    ],
     "string": [None, "", " ", "_", "None", "_______", 'a "quoted", name', "back\\slash\\", "two\r\nlines", "Zoë 李"],
 }
 
@@ -32,7 +36,9 @@ TEXTS = {
     "payment_of_min_amount": ["Yes", "No"],
     "type_of_loan": [*LOAN_TYPES.values(), "Auto Loan, Payday Loan, and Auto Loan", "auto loan"],
     "credit_history_age": ["7 Years and 3 Months", "12 Years and 0 Months", "5 Years", "1 and", "999999999 and 1"],
-    "payment_behaviour": ["Low_spent_Small_value_payments", "High_spent_Large_value_payments", "a_spent_b_spent_c", "junk"],
+    "payment_behaviour": [
+        "Low_spent_Small_value_payments", "High_spent_Large_value_payments", "a_spent_b_spent_c", "junk"
+    ],
 }
 
 
@@ -53,8 +59,12 @@ def write_odd_archive(folder: Path, size: int = 40, seed: int = 11) -> None:
             late = pa.Table.from_pylist(_late_rows(chance, feed, clean_rows), pa.schema([*extra, *schema]))
             pq.write_table(late, folder / f"{FEED_TABLES[feed]}_late.parquet")
 
-    schema = pa.schema([("line_id", pa.int64()), ("file_name", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())])
-    pq.write_table(pa.Table.from_pylist(_branch_lines(chance, rows[FINANCIALS]), schema), folder / f"{BRANCH_LINES_TABLE}.parquet")
+    schema = pa.schema(
+        [("line_id", pa.int64()), ("file_name", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())]
+    )
+    pq.write_table(
+        pa.Table.from_pylist(_branch_lines(chance, rows[FINANCIALS]), schema), folder / f"{BRANCH_LINES_TABLE}.parquet"
+    )
 
 
 def _customer_rows(chance: random.Random, feed: Feed, visits: list[tuple[str, str]]) -> list[dict]:
@@ -67,7 +77,11 @@ def _customer_rows(chance: random.Random, feed: Feed, visits: list[tuple[str, st
 
     measures = {name: kind for name, kind in feed.declared.items() if name not in feed.key}
     return [
-        {"customer_id": customer, "snapshot_date": month, **{name: value(name, kind) for name, kind in measures.items()}}
+        {
+            "customer_id": customer,
+            "snapshot_date": month,
+            **{name: value(name, kind) for name, kind in measures.items()},
+        }
         for customer, month in visits
         if chance.random() < 0.85
     ]
@@ -78,13 +92,22 @@ def _ledger_rows(chance: random.Random, customers: list[str]) -> list[dict]:
     for number in range(3 * len(customers)):
         # The first customer is a pooled account with a third of the loans.
         customer = customers[0] if number % 3 == 0 else chance.choice(customers)
-        first, tenure, due, overdue = chance.randrange(len(MONTHS) - 3), chance.choice([6, 12]), chance.choice([0.1, 250]), 0
+        first, tenure, due, overdue = chance.randrange(
+            len(MONTHS) - 3
+        ), chance.choice([6, 12]), chance.choice([0.1, 250]), 0
         for installment, month in enumerate(MONTHS[first : first + tenure + 1]):
             paid = chance.choice([due, due, due, 0, due + overdue, 2 * due]) if installment else 0
             overdue += due - paid if installment else 0
-            amounts = {"loan_amt": due * tenure, "due_amt": due if installment else 0, "paid_amt": paid, "overdue_amt": overdue}
+            amounts = {
+                "loan_amt": due * tenure, "due_amt": due if installment else 0, "paid_amt": paid, "overdue_amt": overdue
+            }
             amounts["balance"] = due * (tenure - installment) + overdue
-            row = {"loan_id": f"L{number}", "customer_id": customer, "loan_start_date": MONTHS[first], "snapshot_date": month}
+            row = {
+                "loan_id": f"L{number}",
+                "customer_id": customer,
+                "loan_start_date": MONTHS[first],
+                "snapshot_date": month,
+            }
             row |= {"tenure": str(tenure), "installment_num": str(installment)}
             if chance.random() < 0.93:
                 rows.append(row | {name: f"{amount:.2f}" for name, amount in amounts.items()})
@@ -92,7 +115,10 @@ def _ledger_rows(chance: random.Random, customers: list[str]) -> list[dict]:
 
 
 def _soiled(chance: random.Random, feed: Feed, row: dict, rate: float = 0.04) -> dict:
-    return {name: chance.choice(ODD_VALUES[kind]) if chance.random() < rate else row[name] for name, kind in feed.declared.items()}
+    return {
+        name: chance.choice(ODD_VALUES[kind]) if chance.random() < rate else row[name]
+        for name, kind in feed.declared.items()
+    }
 
 
 def _with_repeats(chance: random.Random, feed: Feed, rows: list[dict]) -> list[dict]:
@@ -106,7 +132,11 @@ def _late_rows(chance: random.Random, feed: Feed, rows: list[dict]) -> list[dict
     resent = [row for row in rows if row["snapshot_date"] >= "2024-03" and chance.random() < 0.4]
     midnight = datetime(2025, 3, 1, tzinfo=timezone.utc)
     return [
-        {"delivery_id": number, "received_at": midnight + timedelta(hours=chance.randrange(-2, 3) * 11), **_soiled(chance, feed, row, 0.15)}
+        {
+            "delivery_id": number,
+            "received_at": midnight + timedelta(hours=chance.randrange(-2, 3) * 11),
+            **_soiled(chance, feed, row, 0.15),
+        }
         for number, row in enumerate(chance.choices(resent, k=2 * len(resent)))
     ]
 
@@ -131,9 +161,14 @@ def _branch_lines(chance: random.Random, rows: list[dict]) -> list[dict]:
     for name, header in headers.items():
         soiled = [_soiled(chance, FINANCIALS, row, 0.02) for row in chance.sample(rows, 12)]
         lines = [line([row.get(column.lower(), "0042") for column in header]) for row in soiled]
-        files[name] = [line(header), *lines, lines[0], "", " ", "a,b", lines[1] + ",x", '"' + lines[2], 'x"y' + lines[3]]
+        files[name] = [
+            line(header), *lines, lines[0], "", " ", "a,b", lines[1] + ",x", '"' + lines[2], 'x"y' + lines[3]
+        ]
     files["bad header.csv"] = ['customer_id,"annual_income', "C1,5"]
     files["header only.csv"] = [line(declared)]
     numbered = [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)]
     numbered.append(("no header.csv", 2, "C1,5"))
-    return [dict(zip(("line_id", "file_name", "line_no", "line_text"), (index, *entry))) for index, entry in enumerate(numbered)]
+    return [
+        dict(zip(("line_id", "file_name", "line_no", "line_text"), (index, *entry)))
+        for index, entry in enumerate(numbered)
+    ]

@@ -55,7 +55,10 @@ def raw_rows(spark: SparkSession, feed: Feed, rows: Iterable[Mapping[str, object
     """Feed rows as text; columns that a row leaves out are null."""
     columns = {**(DELIVERY_COLUMNS if late else {}), **dict.fromkeys(feed.declared, "string")}
     values = [
-        [str(row[name]) if kind == "string" and row.get(name) is not None else row.get(name) for name, kind in columns.items()]
+        [
+            str(row[name]) if kind == "string" and row.get(name) is not None else row.get(name)
+            for name, kind in columns.items()
+        ]
         for row in rows
     ]
     return local_table(spark, values, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
@@ -83,11 +86,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     # Doubles sort last, so that their last digits can't reorder rows that have a key.
     order = sorted(actual.column_names, key=lambda name: actual.schema.field(name).type == pa.float64())
-    got, wanted = (sorted(zip(*(table[name].to_pylist() for name in order)), key=_sort_key) for table in (actual, expected))
+    got, wanted = (
+        sorted(zip(*(table[name].to_pylist() for name in order)), key=_sort_key) for table in (actual, expected)
+    )
     for got_row, wanted_row in zip(got, wanted):
         if got_row != wanted_row:
             differing = {
-                name: (a, b) for name, a, b in zip(order, got_row, wanted_row) if not _close(a, b, actual.schema.field(name).type)
+                name: (a, b) for name, a, b in zip(order, got_row, wanted_row) if not _close(
+                    a, b, actual.schema.field(name).type
+                )
             }
             assert not differing, f"{differing} in {dict(zip(order, wanted_row))}"
 

@@ -67,8 +67,14 @@ def assert_read_like_python(spark, texts, kind):
         ("bigint", {"2147483648.9": 2**31}),
         ("float", {"1.5": 1.5, " -2e1 ": -20.0, ".5": 0.5, "INF": math.inf, "-Infinity": -math.inf, "1e39": math.inf}),
         ("float", dict.fromkeys(["", "1,250.00", "1.5f", "1d", "0x1p3", "1_0", "$5", "n/a", "1e", None])),
-        ("date", {"2023-3-1": date(2023, 3, 1), "2024": date(2024, 1, 1), " 2023-05-01T23:59:59+12:00": date(2023, 5, 1)}),
-        ("date", dict.fromkeys(["2023-02-30", "01/03/2023", "12345-1-01", "+2023-01-01", "0000-01-01", "2023-01 x", None])),
+        (
+            "date",
+            {"2023-3-1": date(2023, 3, 1), "2024": date(2024, 1, 1), " 2023-05-01T23:59:59+12:00": date(2023, 5, 1)},
+        ),
+        (
+            "date",
+            dict.fromkeys(["2023-02-30", "01/03/2023", "12345-1-01", "+2023-01-01", "0000-01-01", "2023-01 x", None]),
+        ),
         ("string", {"": None, " a ": " a ", "007": "007"}),
     ],
 )
@@ -86,7 +92,9 @@ def test_every_short_text_is_read_like_python(spark, kind, alphabet):
 @search(max_examples=5, deadline=None, database=None)
 @given(data=st.data())
 def test_arbitrary_text_is_read_like_python(spark, kind, data):
-    pieces = st.sampled_from(["2023", "-01", "-1", "-13", "9", "0", ".", "-", "+", "e", "T", " ", "\n", "nan", "Inf", "x", "٣"])
+    pieces = st.sampled_from(
+        ["2023", "-01", "-1", "-13", "9", "0", ".", "-", "+", "e", "T", " ", "\n", "nan", "Inf", "x", "٣"]
+    )
     texts = data.draw(st.lists(st.lists(pieces, max_size=5).map("".join), min_size=150, max_size=150))
     assert_read_like_python(spark, texts, kind)
 
@@ -103,6 +111,8 @@ def test_conform_names_the_absent_columns(spark):
         conform(spark.range(1), {"id": "int", "age": "int", "day": "date"})
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash", "${spark.master}", "a\nb", -1.5e-7, math.inf, date(1, 1, 1), None])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash", "${spark.master}", "a\nb", -1.5e-7, math.inf, date(1, 1, 1), None]
+)
 def test_literals_come_back_unchanged(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value

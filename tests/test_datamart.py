@@ -15,10 +15,12 @@ from lendmart.plans import corrections, silver, validation
 from lendmart.plans.datamart import Datamart, ingest, run_backfill, run_snapshot
 from lendmart.plans.jobs import restore_silver
 from lendmart.plans.views import Views
+from lendmart.runtime import shared_folder
 from lendmart.schemas import ATTRIBUTES, CUSTOMER_FEEDS, FEEDS, FINANCIALS, LEDGER
 from lendmart.sources.archive import Archive
 from lendmart.sources.csv_files import write_csv
 from lendmart.sources.snapshots import SnapshotTable
+from lendmart.streaming.ledger import LabelStream
 from tests.support import assert_same_rows, day, files_under, run_sql, tuples
 
 SPRING = month_starts("2024-03-01", "2024-05-01")
@@ -102,7 +104,9 @@ def test_headers_in_any_case_and_undeclared_columns_reach_the_feature_store(spar
     for feed in CUSTOMER_FEEDS:
         values = {name: {"customer_id": "C1", "snapshot_date": "2023-01-01"}.get(name, "1") for name in feed.declared}
         path = tmp_path / f"{feed.name}.csv"
-        path.write_text(f"Branch Code,{','.join(name.title() for name in values)}\n00{len(values)},{','.join(values.values())}\n")
+        path.write_text(
+            f"Branch Code,{','.join(name.title() for name in values)}\n00{len(values)},{','.join(values.values())}\n"
+        )
         assert mart.land(feed, str(path), months) == {months[0]: 1}
     mart.backfill_silver(months, CUSTOMER_FEEDS)
     mart.publish_features(months)
@@ -130,7 +134,9 @@ def test_merging_in_any_batches_gives_the_same_ledger_and_spares_other_months(sp
         touched.update(corrections.merge_late_rows(mart, LEDGER, late.where(batch), CALENDAR))
     merged = corrections.with_delivery_id(mart.silver(LEDGER).read())
     assert_same_rows(merged, run_sql(definition("ledger_upsert"), odd_archive))
-    spared = {path: time for path, time in before.items() if any(str(month) in path for month in set(CALENDAR) - touched)}
+    spared = {
+        path: time for path, time in before.items() if any(str(month) in path for month in set(CALENDAR) - touched)
+    }
     assert spared and spared.items() <= files_under(mart.silver(LEDGER).path).items()
 
 
@@ -140,7 +146,9 @@ def test_a_rerun_for_late_rows_rebuilds_only_their_months(spark, odd_archive, tm
     before = {path: time for path, time in files_under(tmp_path).items() if "snapshot_date=" in path}
     late = archive.late_rows(LEDGER).where("snapshot_date IN ('2024-04-01', '2024-09-01', '2023-07-15')")
     assert corrections.rerun_late_months(mart, archive.feed(LEDGER), late, SPRING) == [day("2024-04-01")]
-    assert {path for path in before if path not in files_under(tmp_path)} == {path for path in before if "2024-04-01" in path}
+    assert {
+        path for path in before if path not in files_under(tmp_path)
+    } == {path for path in before if "2024-04-01" in path}
 
 
 @pytest.mark.parametrize("table", ["ledger", "features"])
@@ -174,3 +182,33 @@ def test_the_command_line_builds_merges_and_reports(spark, sources, odd_archive,
     expected = run_sql(in_spring.format(definition("feature_store_refresh")), odd_archive)
     assert_same_rows(corrections.with_delivery_id(mart.feature_store.read()), expected)
     assert_same_rows(mart.label_store.read(), Views.at(spark, root, SPRING).label_store())
+
+
+def test_a_report_keeps_its_tables_and_leaves_no_intermediates(spark, odd_archive, tmp_path):
+    before = files_under(shared_folder(spark))
+    cli.main(["report", "validated_ledger", odd_archive, "--folder", str(tmp_path)])
+    assert files_under(shared_folder(spark)) == before
+    stored = SnapshotTable(spark, str(tmp_path / "valid"), tuple(LEDGER.silver_columns)).read()
+    assert_same_rows(stored, run_sql(definition("validated_ledger"), odd_archive))
+    with pytest.raises(SystemExit):
+        cli.main(["report", "roll_rates", odd_archive, "--model", str(tmp_path)])
+
+
+def test_the_command_line_runs_streams(spark, sources, odd_archive, tmp_path):
+    def stream(name, path, *inboxes):
+        cli.main(["stream", name, path, *inboxes, "--checkpoint", str(tmp_path / f"{name}-progress")])
+
+    stream("labels", str(tmp_path / "labels"), "--loan-daily", sources[LEDGER])
+    labels = LabelStream(spark, str(tmp_path / "labels")).read()
+    assert_same_rows(labels, run_sql(definition("distinct_labels"), odd_archive))
+
+    mart = restore_silver(spark, odd_archive, [LEDGER])
+    Archive(spark, odd_archive).late_rows(LEDGER).write.parquet(str(tmp_path / "late"))
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    stream("corrections", mart.root, "--loan-daily", str(tmp_path / "late"))
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+    merged = corrections.with_delivery_id(mart.silver(LEDGER).read())
+    assert_same_rows(merged, run_sql(definition("ledger_upsert"), odd_archive))
+
+    with pytest.raises(ValueError, match="no stream 'feature_store' over loan_daily"):
+        stream("feature_store", str(tmp_path / "features"), "--loan-daily", sources[LEDGER])

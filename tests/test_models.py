@@ -14,11 +14,20 @@ from pyspark.sql import functions as F
 from lendmart.definitions import definition
 from lendmart.models import anomalies, behaviour, default, early_warning, jobs, scorecard
 from lendmart.models.preparation import ModelInputs
-from lendmart.models.risk import RiskModel, TrainingSet, ridge
+from lendmart.models.risk import RiskModel, TrainingSet, calibration, ridge
+from lendmart.plans.jobs import restore_silver
 from lendmart.plans.views import Views
 from lendmart.runtime import local_table, materialize
-from lendmart.schemas import ATTRIBUTES, CLICK_MEASURES, CLICKSTREAM, FINANCIALS, NUMERIC_FEATURES
-from tests.support import data_dir, run_sql, tuples
+from lendmart.schemas import (
+    ATTRIBUTES,
+    CLICK_MEASURES,
+    CLICKSTREAM,
+    CUSTOMER_FEEDS,
+    CUSTOMER_KEY,
+    FINANCIALS,
+    NUMERIC_FEATURES,
+)
+from tests.support import assert_same_rows, data_dir, run_sql, tuples
 
 CUTOFF = date(2024, 7, 1)
 SMALL_INPUTS = ModelInputs({"x": "x"}, ["kind"])
@@ -51,13 +60,19 @@ def small_rows(spark, rows):
 def test_holdout_scores_are_accurate_saved_and_blind_to_the_later_rows(spark, labelled, tmp_path):
     scored = default.holdout_scores(labelled, CUTOFF, str(tmp_path / "a")).toPandas().set_index("loan_id").sort_index()
     assert auc(scored.score, scored.label) > 0.72 and abs(scored.score.mean() - scored.label.mean()) < 0.05
-    assert spark.read.parquet(str(tmp_path / "a/evaluation")).first().auc == pytest.approx(auc(scored.score, scored.label))
+    assert spark.read.parquet(str(tmp_path / "a/evaluation")).first().auc == pytest.approx(
+        auc(scored.score, scored.label)
+    )
 
     later = F.col("snapshot_date") >= CUTOFF
-    tampered = labelled.withColumns({name: F.when(later, 1).otherwise(F.col(name)) for name in ("label", "interest_rate")})
+    tampered = labelled.withColumns(
+        {name: F.when(later, 1).otherwise(F.col(name)) for name in ("label", "interest_rate")}
+    )
     default.holdout_scores(tampered.repartition(3), CUTOFF, str(tmp_path / "b"))
     again = RiskModel.load(spark, str(tmp_path / "b/model")).score(labelled.where(later), ["loan_id"])
-    assert again.toPandas().set_index("loan_id").sort_index().score.tolist() == pytest.approx(scored.score.tolist(), abs=1e-6)
+    assert again.toPandas().set_index("loan_id").sort_index().score.tolist() == pytest.approx(
+        scored.score.tolist(), abs=1e-6
+    )
 
 
 def test_the_backtest_trains_each_quarter_on_the_earlier_labels(spark, labelled, tmp_path):
@@ -93,21 +108,58 @@ def test_grades_are_the_deciles_of_each_month(views, model):
     assert (graded.grade == -(-10 * by_month.rank(method="max") // by_month.transform("size"))).all()
 
 
+def test_a_saved_model_scores_without_the_ledger(spark, views, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    root = restore_silver(spark, data_dir("sf0.01"), CUSTOMER_FEEDS).root
+    scored = jobs.customer_batch_scoring(spark, root, folder=str(tmp_path / "out"), model=str(tmp_path / "model"))
+    assert_same_rows(scored.drop("grade"), model.score(views.validated_features(), CUSTOMER_KEY))
+
+
+def test_calibration_matches_brute_force(spark):
+    chance = np.random.default_rng(3)
+    scores = np.concatenate([chance.random(200).round(2), np.full(100, 0.5), [0.0, 1.0]])
+    rows = [("mixed", float(score), int(chance.random() < score)) for score in scores] + [("no defaults", 0.2, 0)]
+    found = calibration(local_table(spark, rows, "book string, score double, label int"), "book").toPandas()
+
+    mixed = pd.DataFrame(rows[:-1], columns=["book", "score", "label"])
+    grades = mixed.groupby((-(-10 * mixed.score.rank(method="max") // len(mixed))).astype(int))
+    defaults = grades.label.sum()
+    expected = {
+        "grade": defaults.index,
+        "loans": grades.size(),
+        "defaults": defaults,
+        "highest_score": grades.score.max(),
+        "mean_score": grades.score.mean(),
+        "default_rate": grades.label.mean(),
+        "captured": defaults[::-1].cumsum()[::-1] / defaults.sum(),
+    }
+    for name, values in expected.items():
+        assert found[found.book == "mixed"].sort_values("grade")[name].tolist() == pytest.approx(list(values))
+    lone = found[found.book == "no defaults"]
+    assert lone.grade.tolist() == [10] and lone.captured.isna().all()
+
+
 def test_reasons_are_the_largest_of_effects_that_add_up_to_the_score(views, model):
     explained = model.explain(views.validated_features(), ["customer_id", "snapshot_date"]).collect()
     expected = []
     for customer, month, score, effects in explained:
-        assert math.log(score / (1 - score)) == pytest.approx(model.head.intercept + sum(effect for effect, _ in effects))
+        assert math.log(score / (1 - score)) == pytest.approx(
+            model.head.intercept + sum(effect for effect, _ in effects)
+        )
         adverse = sorted((entry for entry in effects if entry.effect > 0), reverse=True)[:4]
         expected += [(customer, month, place, entry.feature) for place, entry in enumerate(adverse, start=1)]
     reasons = default.reason_codes(model, views.validated_features())
     assert tuples(reasons, "customer_id", "snapshot_date", "place", "feature") == sorted(expected)
 
 
-@pytest.mark.parametrize("learner", [ridge(1), lambda rows: RandomForestClassifier(numTrees=3, seed=1)], ids=["logistic", "forest"])
+@pytest.mark.parametrize(
+    "learner", [ridge(1), lambda rows: RandomForestClassifier(numTrees=3, seed=1)], ids=["logistic", "forest"]
+)
 def test_odd_values_and_unseen_categories_get_a_score(spark, learner):
     training = [(float(number), "it's ${high}" if number > 50 else "low", int(number > 50)) for number in range(100)]
-    model = TrainingSet.of(small_rows(spark, [*training, (math.nan, None, 0), (1e300, "rare", 1)]), SMALL_INPUTS).fit(learner)
+    model = TrainingSet.of(
+        small_rows(spark, [*training, (math.nan, None, 0), (1e300, "rare", 1)]), SMALL_INPUTS
+    ).fit(learner)
     odd = [(None, None, 0), (math.nan, "new", 1), (-math.inf, "low", 2), (math.inf, "it's ${high}", 3)]
     missing, unseen, low, high = (score for _, score in tuples(model.score(small_rows(spark, odd), ["label"])))
     assert missing == unseen and 0 <= low < 0.1 and 0.9 < high <= 1
@@ -115,7 +167,9 @@ def test_odd_values_and_unseen_categories_get_a_score(spark, learner):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0, 0], 0.0), ([1, 1], 1.0), ([1, 0, 0, 0], 0.25)])
 def test_with_nothing_to_learn_the_score_is_the_rate(spark, tmp_path, labels, score):
-    TrainingSet.of(small_rows(spark, [(1.0, "a", label) for label in labels]), SMALL_INPUTS).fit().save(spark, str(tmp_path))
+    TrainingSet.of(
+        small_rows(spark, [(1.0, "a", label) for label in labels]), SMALL_INPUTS
+    ).fit().save(spark, str(tmp_path))
     explained = RiskModel.load(spark, str(tmp_path)).explain(small_rows(spark, [(5.0, "b", 0)]), [])
     assert tuple(explained.first()) == (pytest.approx(score), [])
 
@@ -146,7 +200,9 @@ def test_early_warnings_are_accurate_and_ignore_later_rows(views):
     assert len(scored) == ledger.where(F.col("snapshot_date") >= CUTOFF).where("overdue_amt <= 0").count()
 
     until_august = F.col("snapshot_date") <= date(2024, 8, 1)
-    earlier = early_warning.early_warning_scores(ledger.where(until_august), features.where(until_august), CUTOFF).toPandas()
+    earlier = early_warning.early_warning_scores(
+        ledger.where(until_august), features.where(until_august), CUTOFF
+    ).toPandas()
     both = earlier.merge(scored, on=["loan_id", "snapshot_date"])
     assert len(both) == len(earlier) and np.allclose(both.score_x, both.score_y, atol=1e-6)
 
@@ -189,11 +245,21 @@ def test_components_are_the_leading_eigenvectors(views):
 def test_anomalies_are_found_alone_and_together(spark):
     chance = np.random.default_rng(3)
     incomes = chance.lognormal(11, 0.5, size=500)
-    people = {f"C{index}": (20 + index % 40, income, income / 12 * chance.normal(1, 0.03)) for index, income in enumerate(incomes)}
+    people = {
+        f"C{index}": (20 + index % 40, income, income / 12 * chance.normal(1, 0.03))
+        for index, income in enumerate(incomes)
+    }
     planted = {"old": (4_107, 6e4, 5e3), "endless": (30, math.inf, 5e3), "mismatched": (30, 1.2e5, 2.5e3)}
-    rows = [(name, date(2023, 1, 1), *values) for name, values in {**people, **planted, "blank": (None, math.nan, None)}.items()]
-    table = local_table(spark, rows, "customer_id string, snapshot_date date, age int, annual_income float, monthly_inhand_salary float")
-    table = table.withColumns({name: F.lit(None).cast("float") for name in anomalies.FINANCES if name not in table.columns})
+    rows = [
+        (name, date(2023, 1, 1), *values)
+        for name, values in {**people, **planted, "blank": (None, math.nan, None)}.items()
+    ]
+    table = local_table(
+        spark, rows, "customer_id string, snapshot_date date, age int, annual_income float, monthly_inhand_salary float"
+    )
+    table = table.withColumns(
+        {name: F.lit(None).cast("float") for name in anomalies.FINANCES if name not in table.columns}
+    )
     found = anomalies.financial_anomaly_scores(table, table).toPandas().set_index("customer_id")
     assert set(found.index[found.is_anomaly]) == set(planted) and found.score["blank"] == 0
     assert list(found.single_feature[["old", "endless"]]) == ["age", "annual_income"]
@@ -209,9 +275,19 @@ def test_every_customer_month_gets_an_anomaly_score(spark, odd_archive):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.default_model_scores, jobs.customer_batch_scoring, jobs.default_reason_codes, jobs.early_warning_scores]
+    "job", [
+        jobs.default_model_scores, jobs.customer_batch_scoring, jobs.default_reason_codes, jobs.early_warning_scores
+    ]
 )
 def test_jobs_cope_with_odd_rows_and_with_none(spark, odd_archive, empty_archive, job):
     scores = job(spark, odd_archive).toPandas().score
     assert len(scores) > 0 and scores.between(0, 1).all()
     assert job(spark, empty_archive).count() == 0
+
+
+def test_the_calibration_job_covers_the_holdout_and_copes_with_no_rows(spark, odd_archive, empty_archive):
+    labels = run_sql(definition("labels_with_features"), odd_archive).to_pandas().dropna(subset="feature_date")
+    assert jobs.default_score_calibration(spark, odd_archive).toPandas().loans.sum() == (
+        labels.snapshot_date >= CUTOFF
+    ).sum()
+    assert jobs.default_score_calibration(spark, empty_archive).count() == 0

@@ -78,7 +78,11 @@ def test_as_of_join_finds_the_latest_earlier_row(spark, strictly_before):
     left = [(chance.choice(["a", "a", "a", "b", "z", None]), chance.choice([*days, None])) for _ in range(400)]
 
     def latest(key, when):
-        earlier = [row[1:] for row in history if row[0] == key and when and (row[1] < when or row[1] == when and not strictly_before)]
+        earlier = [
+            row[1:]
+            for row in history
+            if row[0] == key and when and (row[1] < when or row[1] == when and not strictly_before)
+        ]
         return max(earlier, default=(None, None))
 
     joined = as_of_join(
@@ -93,7 +97,11 @@ def test_as_of_join_finds_the_latest_earlier_row(spark, strictly_before):
 def awkward_numbers(seed, size=1_500):
     """A third are one value; the rest are tightly clustered, huge, tiny, negative or zero."""
     chance = random.Random(seed)
-    draws = [lambda: 42.0, lambda: 1_000 + chance.random() / 100, lambda: chance.choice([0.0, -0.0, 3e38, -3e38, 1e-44, chance.gauss(0, 5)])]
+    draws = [
+        lambda: 42.0,
+        lambda: 1_000 + chance.random() / 100,
+        lambda: chance.choice([0.0, -0.0, 3e38, -3e38, 1e-44, chance.gauss(0, 5)]),
+    ]
     return [float(np.float32(chance.choice(draws)())) for _ in range(size)]
 
 
@@ -113,7 +121,9 @@ def test_standing_counts_the_values_at_or_below(spark):
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     ranked = with_standing(local_table(spark, rows, "month int, value double"), ["month"], "value")
     assert Counter(map(tuple, ranked.collect())) == Counter(
-        (group, value, None, None) if value is None else (group, value, sum(other <= value for other in groups[group]), len(groups[group]))
+        (group, value, None, None) if value is None else (
+            group, value, sum(other <= value for other in groups[group]), len(groups[group])
+        )
         for group, value in rows
     )
 
@@ -122,7 +132,9 @@ def test_separation_equals_counting_all_pairs(spark):
     chance = random.Random(5)
     scored = [(value, int(chance.random() < (0.5 if value > 42 else 0.2))) for value in awkward_numbers(5, size=600)]
     bads, goods = ([value for value, label in scored if label == wanted] for wanted in (1, 0))
-    rows = [("mixed", *row) for row in scored] + [("mixed", None, 1), ("constant", 1.0, 0), ("constant", 1.0, 1), ("good", 1.0, 0)]
+    rows = [("mixed", *row) for row in scored] + [
+        ("mixed", None, 1), ("constant", 1.0, 0), ("constant", 1.0, 1), ("good", 1.0, 0)
+    ]
     found = separation(local_table(spark, rows, "name string, score double, label int"), ["name"], "score", "label")
     auc = np.mean([(bad > good) + (bad == good) / 2 for bad in bads for good in goods])
     ks = max(abs(np.mean(np.array(bads) <= value) - np.mean(np.array(goods) <= value)) for value, _ in scored)
@@ -142,23 +154,36 @@ def test_correlations_use_each_pairs_own_rows_and_survive_large_offsets(spark):
         "holes": np.where(base > 0, chance.normal(size=500), chance.choice([np.nan, np.inf], size=500)),
         "partly_constant": np.where(base > 0, 0.1, base),
     }
-    rows = local_table(spark, np.column_stack(list(columns.values())).tolist(), ", ".join(f"{name} double" for name in columns))
+    rows = local_table(
+        spark, np.column_stack(list(columns.values())).tolist(), ", ".join(f"{name} double" for name in columns)
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         found = tuples(feature_correlations(rows.repartitionByRange(4, "base"), list(columns)))
     assert len(found) == 6
     for a, b, pair_rows, correlation in found:
         both = np.isfinite(columns[a]) & np.isfinite(columns[b])
-        expected = None if (a, b) == ("holes", "partly_constant") else pytest.approx(np.corrcoef(columns[a][both], columns[b][both])[0, 1])
+        expected = None if (a, b) == ("holes", "partly_constant") else pytest.approx(
+            np.corrcoef(columns[a][both], columns[b][both])[0, 1]
+        )
         assert (pair_rows, correlation) == (both.sum(), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle_take_few_steps(spark, monkeypatch):
     chain = [(f"chain{number:04}", f"chain{number + 1:04}") for number in range(1_000)]
     hub = [("hub", f"hub{number}") for number in range(2_000)]
-    cycle = [("cycle1", "cycle2"), ("cycle2", "cycle3"), ("cycle3", "cycle1"), ("cycle2", "cycle1"), ("self", "self"), (None, "x")]
+    cycle = [
+        ("cycle1", "cycle2"),
+        ("cycle2", "cycle3"),
+        ("cycle3", "cycle1"),
+        ("cycle2", "cycle1"),
+        ("self", "self"),
+        (None, "x"),
+    ]
     steps = []
     contract = components._first_neighbours
-    monkeypatch.setattr(components, "_first_neighbours", lambda edges, seed: steps.append(seed) or contract(edges, seed))
+    monkeypatch.setattr(
+        components, "_first_neighbours", lambda edges, seed: steps.append(seed) or contract(edges, seed)
+    )
     found = components.connected_components(local_table(spark, chain + hub + cycle, "a string, b string"))
     members = found.groupBy("component").agg(F.count("*"), F.min("node"), F.max("node")).drop("component")
     assert tuples(members) == [(3, "cycle1", "cycle3"), (1_001, "chain0000", "chain1000"), (2_001, "hub", "hub999")]
@@ -170,7 +195,9 @@ def test_the_regression_ends_where_the_gradient_vanishes(spark, noise):
     chance = np.random.default_rng(7)
     design = chance.normal(size=(400, 4)) * [3, 1, 0.001, 0] + [0, 5, 0, 2]
     label = (design[:, 0] + noise * chance.logistic(size=400) > 4).astype(float)
-    rows = local_table(spark, np.column_stack([label, design]).tolist(), "label double, a double, b double, c double, d double")
+    rows = local_table(
+        spark, np.column_stack([label, design]).tolist(), "label double, a double, b double, c double, d double"
+    )
     intercept, *weights = fit_logistic(rows.repartition(3), list("abcd"), penalty=0.005)
     residual = 1 / (1 + np.exp(-intercept - design @ weights)) - label
     assert abs(residual.mean()) < 1e-6

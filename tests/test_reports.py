@@ -14,14 +14,17 @@ from lendmart.features import jobs as feature_jobs
 from lendmart.features import labels, masking
 from lendmart.months import CALENDAR
 from lendmart.plans.gold import LabelDefinition
+from lendmart.plans.silver import clean_loans
 from lendmart.plans.views import Views
-from lendmart.quality import feeds, identity
+from lendmart.portfolio import provisions
+from lendmart.quality import feeds, identity, training
 from lendmart.runtime import local_table
 from lendmart.schemas import FINANCIALS, LEDGER
 from lendmart.sources.archive import Archive
+from lendmart.sources.published import read_published
 from lendmart.stats import jobs as stats_jobs
 from lendmart.stats import sketches
-from tests.support import assert_same_rows, data_dir, plan_of, run_sql, tuples
+from tests.support import assert_same_rows, data_dir, plan_of, raw_rows, run_sql, tuples
 
 # Made up for the tests.
 SECRET = "not-a-real-secret"
@@ -73,28 +76,32 @@ def test_a_load_records_rejected_files_and_malformed_lines(spark, odd_archive, t
     for _ in range(2):
         stored = load.store(str(tmp_path), CALENDAR)
     assert_same_rows(stored, run_sql(definition("csv_files_to_silver"), odd_archive))
-    assert tuples(spark.read.parquet(str(tmp_path / "rejected_files"))) == [
+    assert tuples(read_published(spark, str(tmp_path / "rejected_files"))) == [
         ("bad header.csv", list(FINANCIALS.declared), []),
         ("lacking.csv", ["customer_id"], []),
         ("no header.csv", list(FINANCIALS.declared), []),
         ("repeating.csv", [], ["annual_income"]),
     ]
-    malformed = spark.read.parquet(str(tmp_path / "malformed_lines")).groupBy("file_name").count()
+    malformed = read_published(spark, str(tmp_path / "malformed_lines")).groupBy("file_name").count()
     assert tuples(malformed) == [("extra.csv", 5), ("plain.csv", 5), ("shuffled.csv", 5)]
 
 
 def test_the_dropped_rows_are_kept_with_their_outcome(spark, odd_archive, tmp_path):
     report = feeds.dropped_rows_report(Archive(spark, odd_archive).feeds([LEDGER]), CALENDAR, str(tmp_path))
-    dropped = spark.read.parquet(str(tmp_path / LEDGER.name))
+    dropped = read_published(spark, str(tmp_path / LEDGER.name))
     assert dropped.columns == [*LEDGER.declared, "outcome"]
-    assert tuples(dropped.groupBy("outcome").count()) == tuples(report.where("outcome <> 'kept'"), "outcome", "row_count")
+    assert tuples(dropped.groupBy("outcome").count()) == tuples(
+        report.where("outcome <> 'kept'"), "outcome", "row_count"
+    )
 
 
 def test_storing_a_label_definition_leaves_the_others(spark, odd_archive, tmp_path):
     ledger = Views.of_archive(spark, odd_archive).silver(LEDGER)
     labels.store_label_grid(ledger, [LabelDefinition(30, 6), LabelDefinition(60, 3)], str(tmp_path))
     labels.store_label_grid(ledger.where("mob <> 3"), [LabelDefinition(60, 3), LabelDefinition(90, 9)], str(tmp_path))
-    assert tuples(spark.read.parquet(str(tmp_path)).select("label_def").distinct()) == [("30dpd_6mob",), ("90dpd_9mob",)]
+    assert tuples(
+        spark.read.parquet(str(tmp_path)).select("label_def").distinct()
+    ) == [("30dpd_6mob",), ("90dpd_9mob",)]
 
 
 def test_the_masked_store_has_the_feature_stores_rows(spark, odd_archive):
@@ -106,7 +113,11 @@ def test_the_masked_store_has_the_feature_stores_rows(spark, odd_archive):
 @pytest.mark.parametrize("secret", [SECRET, SECRET * 10])
 def test_tokens_are_standard_hmacs_and_the_plan_holds_no_key(spark, secret):
     # The names and numbers are made up.
-    people = local_table(spark, [("A", "900-00-0001", 0), ("B", "９00-00-0001", 0), ("C", "None", 1)], "name string, ssn string, no_ssn int")
+    people = local_table(
+        spark,
+        [("A", "900-00-0001", 0), ("B", "９00-00-0001", 0), ("C", "None", 1)],
+        "name string, ssn string, no_ssn int",
+    )
     masked = masking.mask_personal_data(people, secret)
     tokens = [hmac.new(secret.encode(), ssn.encode(), "sha256").hexdigest() for ssn in ("900-00-0001", "９00-00-0001")]
     assert tuples(masked) == [*sorted((0, "***-**-0001", token) for token in tokens), (1, None, None)]
@@ -123,7 +134,14 @@ def test_identity_clusters_follow_chains_but_not_fillers(spark):
     # The numbers are made up.
     chain = [(f"chain{customer:02}", f"900-00-{customer + step:04}") for customer in range(30) for step in (0, 1)]
     crowd = [(f"crowd{customer:03}", "900-11-1111") for customer in range(300)]
-    loners = [("a", "None"), ("b", "None"), ("c", "000-00-0000"), ("d", "000-00-0000"), ("d", "900-22-2222"), (None, "900-22-2222")]
+    loners = [
+        ("a", "None"),
+        ("b", "None"),
+        ("c", "000-00-0000"),
+        ("d", "000-00-0000"),
+        ("d", "900-22-2222"),
+        (None, "900-22-2222"),
+    ]
     clusters = identity.identity_clusters(local_table(spark, chain + crowd + loners, "customer_id string, ssn string"))
     assert tuples(clusters.groupBy("cluster_id", "cluster_size", "cluster_ssns").count()) == [
         ("a", 1, 0, 1),
@@ -169,3 +187,31 @@ def test_heavy_borrowers_stand_out_from_more_customers_than_the_sketch_holds(spa
     for customer_id, estimate, total in found:
         assert total == ledger.dropna().count() and abs(estimate - truth[customer_id]) <= 0.001 * total
     assert sketches.approx_heavy_borrowers(ledger.where("customer_id IS NULL")).collect() == []
+
+
+def test_provisions_follow_the_chance_of_ever_reaching_default(spark):
+    def row(loan, month, missed, mob=1, balance=1000):
+        values = {"installment_num": mob, "tenure": 24, "due_amt": 10, "overdue_amt": 10 * missed, "balance": balance}
+        return {"loan_id": loan, "snapshot_date": CALENDAR[month], **values}
+
+    # Of the late loans, half default within a month and half stay late. One that defaulted is cured.
+    rows = [row("stays", 3, 1), row("stays", 4, 1, mob=20), row("falls", 3, 1), row("falls", 4, 4)]
+    rows += [row("cured", 3, 4), row("cured", 4, 0), row("overpaid", 4, 4, balance=-5), row("ended", 3, 0)]
+    found = provisions.expected_credit_loss(clean_loans(raw_rows(spark, LEDGER, rows)), CALENDAR[4], 0.5)
+    assert tuples(found, "loan_id", "stage", "horizon", "default_chance", "expected_loss") == [
+        ("cured", 1, 12, 0.0, 0.0),
+        ("falls", 3, 23, 1.0, 500.0),
+        ("overpaid", 3, 23, 1.0, 0.0),
+        ("stays", 2, 4, 1 - 0.5**4, 500 * (1 - 0.5**4)),
+    ]
+
+
+def test_every_loan_without_a_label_has_a_reason(spark):
+    seen_at = {"labelled": [5, 6, 6], "too_old": [7], "row_missing": [5, 7], "too_young": [9], "ended_early": [2]}
+    rows = [
+        {"loan_id": loan, "installment_num": 1 if loan == "too_young" else month, "snapshot_date": CALENDAR[month]}
+        for loan, months in [*seen_at.items(), (None, [6])]
+        for month in months
+    ]
+    found = training.label_coverage(clean_loans(raw_rows(spark, LEDGER, rows)), CALENDAR[9])
+    assert tuples(found, "cohort", "outcome", "loans") == [(None, outcome, 1) for outcome in sorted(seen_at)]

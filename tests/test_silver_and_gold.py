@@ -16,7 +16,9 @@ def cleaned(spark, feed, column, values, results):
     """What silver makes of each raw value of one column."""
     rows = raw_rows(spark, feed, [{"customer_id": index, column: value} for index, value in enumerate(values)])
     by_index = {int(index): result for index, *result in tuples(silver.clean(feed, rows), "customer_id", *results)}
-    return {value: tuple(by_index[index]) if len(results) > 1 else by_index[index][0] for index, value in enumerate(values)}
+    return {
+        value: tuple(by_index[index]) if len(results) > 1 else by_index[index][0] for index, value in enumerate(values)
+    }
 
 
 @pytest.mark.parametrize(
@@ -42,7 +44,12 @@ def cleaned(spark, feed, column, values, results):
         (FINANCIALS, "amount_invested_monthly", ["amount_invested_monthly"], {"__900__": 900.0, "_": None}),
         (FINANCIALS, "num_of_delayed_payment", ["num_of_delayed_payment"], {"8_": None, "8": 8}),
         (FINANCIALS, "monthly_balance", ["monthly_balance"], {"__12__": 0.0, "NaN": 0.0, None: 0.0, "12.5": 12.5}),
-        (FINANCIALS, "changed_credit_limit", ["changed_credit_limit"], {"_": 0.0, "1.5": 1.5, "1.5_": None, None: None}),
+        (
+            FINANCIALS,
+            "changed_credit_limit",
+            ["changed_credit_limit"],
+            {"_": 0.0, "1.5": 1.5, "1.5_": None, None: None},
+        ),
         (FINANCIALS, "credit_mix", ["credit_mix"], {"_": "Unknown", "__": "__", None: None}),
         (FINANCIALS, "type_of_loan", ["type_of_loan"], {None: "Not Specified", "": "Not Specified"}),
         (
@@ -103,7 +110,13 @@ def test_delinquency_and_labels(spark):
         ("2023-07-01", "Inf", "Inf", 0, None, None, 0),
     ]
     rows = [
-        {"loan_id": f"{index:02}", "installment_num": "6.0", "snapshot_date": snapshot, "due_amt": due, "overdue_amt": overdue}
+        {
+            "loan_id": f"{index:02}",
+            "installment_num": "6.0",
+            "snapshot_date": snapshot,
+            "due_amt": due,
+            "overdue_amt": overdue,
+        }
         for index, (snapshot, due, overdue, *_) in enumerate(cases)
     ]
     ledger = silver.clean_loans(raw_rows(spark, LEDGER, rows))
@@ -114,22 +127,40 @@ def test_delinquency_and_labels(spark):
 
 def test_the_label_is_a_point_observation(spark):
     def row(loan, mob, overdue):
-        return {"loan_id": loan, "installment_num": mob, "due_amt": 10, "overdue_amt": overdue, "snapshot_date": "2023-08-01"}
+        return {
+            "loan_id": loan,
+            "installment_num": mob,
+            "due_amt": 10,
+            "overdue_amt": overdue,
+            "snapshot_date": "2023-08-01",
+        }
 
     rows = [row("cured", 3, 20), row("cured", 6, 0), row("ended", 5, 20), row("both", 6, 0), row("both", 6, 10)]
     ledger = silver.clean_loans(raw_rows(spark, LEDGER, rows))
     assert tuples(gold.label_store(ledger), "loan_id", "label") == [("both", 0), ("both", 1), ("cured", 0)]
-    assert tuples(gold.label_store(ledger, LabelDefinition(60, 3)), "loan_id", "label", "label_def") == [("cured", 1, "60dpd_3mob")]
+    assert tuples(
+        gold.label_store(ledger, LabelDefinition(60, 3)), "loan_id", "label", "label_def"
+    ) == [("cured", 1, "60dpd_3mob")]
 
 
 def test_attributes_decide_the_feature_rows(spark):
     def table(feed, column, *rows):
-        values = [{"customer_id": who, "snapshot_date": f"2023-{month}-01", column: value} for who, month, value in rows]
+        values = [
+            {"customer_id": who, "snapshot_date": f"2023-{month}-01", column: value} for who, month, value in rows
+        ]
         return silver.clean(feed, raw_rows(spark, feed, values))
 
     store = gold.feature_store(
         table(ATTRIBUTES, "age", ("twice", 1, 1), ("clicks", 1, 2), (None, 1, 3), ("other month", 1, 4)),
-        table(FINANCIALS, "num_of_loan", ("twice", 1, 1), ("twice", 1, 2), (None, 1, 3), ("other month", 2, 4), ("CLICKS", 1, 5)),
+        table(
+            FINANCIALS,
+            "num_of_loan",
+            ("twice", 1, 1),
+            ("twice", 1, 2),
+            (None, 1, 3),
+            ("other month", 2, 4),
+            ("CLICKS", 1, 5),
+        ),
         table(CLICKSTREAM, "fe_1", ("twice", 1, 1), ("twice", 1, 2), ("clicks", 1, 3), ("visitor", 1, 4)),
     )
     assert store.dtypes == list(FEATURE_STORE_COLUMNS.items())

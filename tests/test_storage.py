@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lendmart.months import month_starts
-from lendmart.runtime import in_parallel, local_table, scratch_folder, shared_folder
+from lendmart.runtime import (
+    SESSION_DEFAULTS,
+    apply_session_defaults,
+    in_parallel,
+    local_table,
+    materialize,
+    scratch_folder,
+    shared_folder,
+    temporary_folder,
+    temporary_intermediates,
+)
 from lendmart.sources import csv_files
 from lendmart.sources.csv_files import read_csv, write_csv
+from lendmart.sources.published import publish, read_published
 from lendmart.sources.snapshots import SnapshotTable
 from tests.support import files_under, plan_of, settings, tuples
 
@@ -48,7 +60,9 @@ def test_a_month_without_rows_is_emptied_and_stays_readable(spark, table):
 def test_a_failed_write_changes_nothing(spark, table):
     failing = rows_of(spark, ("a", JANUARY, "y"), ("b", MARCH, "y")).repartition(2)
     with pytest.raises(Exception, match="disk full"):
-        table.replace(failing.withColumn("note", F.expr("IF(id = 'b', raise_error('disk full'), note)")), MONTHS, rebalance=False)
+        table.replace(
+            failing.withColumn("note", F.expr("IF(id = 'b', raise_error('disk full'), note)")), MONTHS, rebalance=False
+        )
     assert tuples(table.read(), "id") == [("old",)] * 3
 
 
@@ -79,7 +93,9 @@ def test_any_text_survives_csv(spark, tmp_path):
     write_csv(rows_of(spark, *rows), str(tmp_path / "feed"))
     table = SnapshotTable(spark, str(tmp_path / "table"), COLUMNS, "csv")
     table.replace(read_csv(spark, str(tmp_path / "feed")), [JANUARY])
-    assert tuples(table.read()) == tuples(rows_of(spark, *[(first or None, month, second or None) for first, month, second in rows]))
+    assert tuples(table.read()) == tuples(
+        rows_of(spark, *[(first or None, month, second or None) for first, month, second in rows])
+    )
 
 
 def test_files_with_windows_line_ends_and_types_can_be_inferred(spark, tmp_path):
@@ -116,3 +132,45 @@ def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda number: done.append(spark.range(6 // number).count()), [0, 1, 2])
     assert sorted(done) == [3, 6]
+
+
+def test_publishing_replaces_only_the_current_edition_and_only_on_success(spark, tmp_path):
+    bystander = tmp_path / "bystander.txt"
+    bystander.write_text("kept")
+    publish(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="disk full"):
+        publish(spark.range(5).selectExpr("IF(id = 4, raise_error('disk full'), id) AS id"), str(tmp_path))
+    assert tuples(read_published(spark, str(tmp_path))) == [(0,), (1,), (2,)]
+
+    publish(spark.range(0), str(tmp_path))
+    emptied = read_published(spark, str(tmp_path))
+    assert (emptied.columns, emptied.count(), bystander.read_text()) == (["id"], 0, "kept")
+
+
+def test_only_a_block_s_own_intermediates_are_removed(spark):
+    def stored_file(_=None) -> Path:
+        return Path(materialize(spark.range(1), "test").inputFiles()[0].removeprefix("file:"))
+
+    before = stored_file()
+    with temporary_intermediates(spark), ThreadPoolExecutor(1) as other_thread:
+        with temporary_intermediates(spark):
+            nested = stored_file()
+        own = [stored_file(), *in_parallel(spark, stored_file, range(2))]
+        foreign = other_thread.submit(stored_file).result()
+        assert not nested.exists() and all(path.exists() for path in own)
+    assert not any(path.exists() for path in own)
+    assert before.exists() and foreign.exists() and stored_file().exists()
+
+
+def test_a_temporary_folder_outlives_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), temporary_folder(spark, "test") as folder:
+        spark.range(1).write.parquet(folder)
+        raise ZeroDivisionError
+    assert spark.read.parquet(folder).count() == 1
+
+
+def test_session_defaults_give_way_to_the_owner_s_settings(spark):
+    chosen = dict.fromkeys(SESSION_DEFAULTS, "12345")
+    with settings(spark, chosen):
+        apply_session_defaults(spark)
+        assert {name: spark.conf.get(name) for name in chosen} == chosen

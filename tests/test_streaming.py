@@ -76,7 +76,9 @@ def test_the_feature_store_stream(spark, odd_archive, tmp_path):
 
 def test_the_correction_stream(spark, odd_archive, tmp_path):
     job = CorrectionStream(restore_silver(spark, odd_archive, [LEDGER]), LEDGER)
-    Deliveries(spark, tmp_path, job, late=True).deliver_in_parts({LEDGER: Archive(spark, odd_archive).late_rows(LEDGER)})
+    Deliveries(spark, tmp_path, job, late=True).deliver_in_parts(
+        {LEDGER: Archive(spark, odd_archive).late_rows(LEDGER)}
+    )
     assert_same_rows(job.read(), run_sql(definition("ledger_upsert"), odd_archive))
 
 
