@@ -14,7 +14,7 @@ from lendmart.features import jobs as feature_jobs
 from lendmart.models import jobs as model_jobs
 from lendmart.months import CALENDAR, month_starts, parse_date
 from lendmart.plans import corrections, steps
-from lendmart.plans.datamart import Datamart, run_backfill, run_snapshot
+from lendmart.plans.datamart import Datamart, ingest, run_backfill, run_snapshot
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.plans.jobs import labels_with_features, validated_features, validated_ledger
 from lendmart.portfolio import jobs as portfolio_jobs
@@ -71,6 +71,15 @@ def _snapshot(spark: SparkSession, given: argparse.Namespace) -> None:
     run_snapshot(spark, _feeds(given), given.root, given.date, given.dpd, given.mob)
 
 
+def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
+    ingest(spark, given.table, given.source, given.root, given.start, given.end)
+
+
+def _relabel(spark: SparkSession, given: argparse.Namespace) -> None:
+    months = month_starts(given.start, given.end)
+    Datamart(spark, given.root).publish_labels(months, LabelDefinition(given.dpd, given.mob))
+
+
 def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
     mart, months = Datamart(spark, given.root), month_starts(given.start, given.end)
     late_rows = spark.read.parquet(given.late_rows)
@@ -127,6 +136,15 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--date", type=parse_date, required=True)
     snapshot.set_defaults(run=_snapshot)
 
+    landing = commands.add_parser("ingest", parents=[dates], help="land one CSV feed in bronze")
+    landing.add_argument("root", help="the datamart's folder")
+    landing.add_argument("--table", required=True, help="the name of the bronze table")
+    landing.add_argument("--source", required=True, metavar="CSV", help="file or folder")
+    landing.set_defaults(run=_ingest)
+
+    relabel = commands.add_parser("relabel", parents=[labels, dates], help="replace the labels of a range of months")
+    relabel.set_defaults(run=_relabel)
+
     merge = commands.add_parser("merge", parents=[labels, dates], help="merge late rows and refresh the gold store")
     merge.add_argument("--feed", choices=[LEDGER.name, FINANCIALS.name], required=True)
     merge.add_argument("--late-rows", required=True, metavar="PARQUET")

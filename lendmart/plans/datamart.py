@@ -26,7 +26,7 @@ from lendmart.plans import gold, silver
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.plans.inventory import inventory
 from lendmart.runtime import in_parallel
-from lendmart.schemas import CUSTOMER_FEEDS, FEATURE_STORE_COLUMNS, FEEDS, LABEL_COLUMNS, LEDGER, Feed
+from lendmart.schemas import CUSTOMER_FEEDS, FEATURE_STORE_COLUMNS, FEEDS, LABEL_COLUMNS, LEDGER, Feed, feed_named
 from lendmart.sources.csv_files import read_csv
 from lendmart.sources.files import read_note, write_note
 from lendmart.sources.snapshots import RowCounts, SnapshotTable
@@ -197,9 +197,11 @@ def run_snapshot(
     Datamart(spark, root).backfill(sources, [parse_date(snapshot_date)], LabelDefinition(dpd, mob))
 
 
-def ingest(spark: SparkSession, feed: Feed, source: Source, root: str, start: str | date, end: str | date) -> DataFrame:
-    """Land one feed for the months from `start` through `end` and return the rows as stored."""
-    months = month_starts(start, end)
+def ingest(
+    spark: SparkSession, table: str, source: Source, root: str, start: str | date, end: str | date
+) -> DataFrame:
+    """Land any feed that has a `snapshot_date` as a bronze table, and return the rows as stored."""
+    feed, months = feed_named(table), month_starts(start, end)
     mart = Datamart(spark, root)
     mart.land(feed, source, months)
     return mart.bronze(feed).read(months)

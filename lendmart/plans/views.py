@@ -13,9 +13,20 @@ from lendmart.plans import gold, silver, training, validation
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.runtime import in_parallel, materialize, side_by_side
-from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FEATURES, FEEDS, LEDGER, LOAN_KEY, Feed
+from lendmart.schemas import (
+    CUSTOMER_FEEDS,
+    DELIVERY_COLUMNS,
+    FEATURES,
+    FEEDS,
+    LEDGER,
+    LOAN_KEY,
+    NUMERIC_FEATURES,
+    SNAPSHOT_DATE,
+    Feed,
+)
 from lendmart.sources.archive import Archive
 from lendmart.sources.files import exists
+from lendmart.sources.snapshots import SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -25,6 +36,7 @@ class Views:
     spark: SparkSession
     months: Months
     silver: Callable[[Feed], DataFrame]
+    gold_features: SnapshotTable | None = None
     stored_features: DataFrame | None = None
 
     @classmethod
@@ -36,8 +48,9 @@ class Views:
 
     @classmethod
     def of_datamart(cls, mart: Datamart, months: Months = CALENDAR) -> Views:
-        """Start from the stored silver tables, with any late rows that were merged into them."""
-        return cls(mart.spark, months, lambda feed: mart.silver(feed).read(months).drop(*DELIVERY_COLUMNS))
+        """Start from the stored tables, with any late rows that were merged into them."""
+        store = mart.feature_store if exists(mart.spark, mart.feature_store.path) else None
+        return cls(mart.spark, months, lambda feed: mart.silver(feed).read(months).drop(*DELIVERY_COLUMNS), store)
 
     @classmethod
     def of_archive(cls, spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> Views:
@@ -56,8 +69,16 @@ class Views:
         return gold.label_store(self.silver(LEDGER), definition)
 
     def feature_store(self) -> DataFrame:
+        """The stored feature store if there is one, or else the join of the silver tables."""
+        if self.gold_features:
+            return self.gold_features.read(self.months).drop(*DELIVERY_COLUMNS)
         return gold.feature_store(*self.customer_tables())
 
+    def numeric_features(self) -> DataFrame:
+        """The feature store's dates and numbers, from storage, for statistics that take several passes."""
+        numbers = self.feature_store().selectExpr(SNAPSHOT_DATE, *NUMERIC_FEATURES)
+        return numbers if self.gold_features else materialize(numbers, "numeric-features")
+
     def validated_ledger(self) -> DataFrame:
         return validation.validated_ledger(self.silver(LEDGER))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -18,7 +19,7 @@ class Feed:
     """A source feed: the columns it must deliver and those that silver derives from them."""
 
     name: str
-    key: tuple[str, str] = field(repr=False)
+    key: tuple[str, ...] = field(repr=False)
     declared: Mapping[str, str] = field(compare=False, repr=False)
     derived: Mapping[str, str] = field(compare=False, repr=False, default_factory=dict)
 
@@ -123,6 +124,14 @@ LEDGER = Feed(
 
 FEEDS = (CLICKSTREAM, ATTRIBUTES, FINANCIALS, LEDGER)
 
+
+def feed_named(name: str) -> Feed:
+    """One of `FEEDS`, or else a feed that declares nothing, which is enough to land it in bronze."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name):
+        raise ValueError(f"a table's name must be a plain folder name, got {name!r}")
+    return next((feed for feed in FEEDS if feed.name == name), Feed(name, key=(), declared={}))
+
+
 # The feeds of the feature store in joining order; the first decides the rows.
 CUSTOMER_FEEDS = (ATTRIBUTES, FINANCIALS, CLICKSTREAM)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Queries start one at a time, since each borrows the session's settings while it does.
+STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -34,14 +38,15 @@ class Schedule:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query; state settings that the session leaves open are set for this query only."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        try:
-            for name, value in unset.items():
-                spark.conf.set(name, value)
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        with STARTING:
+            unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+            try:
+                for name, value in unset.items():
+                    spark.conf.set(name, value)
+                return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+            finally:
+                for name in unset:
+                    spark.conf.unset(name)
 
     def for_each_batch(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
         return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write))

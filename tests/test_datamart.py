@@ -11,7 +11,7 @@ from lendmart import cli
 from lendmart.definitions import definition
 from lendmart.months import CALENDAR, month_starts
 from lendmart.operators.conform import MissingColumnsError
-from lendmart.plans import corrections, silver, validation
+from lendmart.plans import corrections, gold, silver, validation
 from lendmart.plans.datamart import Datamart, ingest, run_backfill, run_snapshot
 from lendmart.plans.jobs import restore_silver
 from lendmart.plans.views import Views
@@ -21,7 +21,7 @@ from lendmart.sources.archive import Archive
 from lendmart.sources.csv_files import write_csv
 from lendmart.sources.snapshots import SnapshotTable
 from lendmart.streaming.ledger import LabelStream
-from tests.support import assert_same_rows, day, files_under, run_sql, tuples
+from tests.support import assert_same_rows, day, files_under, plan_of, run_sql, tuples
 
 SPRING = month_starts("2024-03-01", "2024-05-01")
 
@@ -91,7 +91,7 @@ def test_arguments_are_checked_before_anything_is_read(spark, tmp_path):
         lambda: run_backfill(spark, nowhere, str(tmp_path), "2023-01-01", "2024-12-01", dpd="thirty"),
         lambda: run_backfill(spark, {LEDGER: nowhere[LEDGER]}, str(tmp_path), "2023-01-01", "2024-12-01"),
         lambda: run_snapshot(spark, nowhere, str(tmp_path), "01/02/2023"),
-        lambda: ingest(spark, LEDGER, nowhere[LEDGER], str(tmp_path), "", "2023-01-01"),
+        lambda: ingest(spark, LEDGER.name, nowhere[LEDGER], str(tmp_path), "", "2023-01-01"),
     ):
         with pytest.raises(ValueError):
             run()
@@ -181,7 +181,23 @@ def test_the_command_line_builds_merges_and_reports(spark, sources, odd_archive,
     mart = Datamart(spark, root)
     expected = run_sql(in_spring.format(definition("feature_store_refresh")), odd_archive)
     assert_same_rows(corrections.with_delivery_id(mart.feature_store.read()), expected)
-    assert_same_rows(mart.label_store.read(), Views.at(spark, root, SPRING).label_store())
+    views = Views.at(spark, root, SPRING)
+    assert_same_rows(mart.label_store.read(), views.label_store())
+    assert "Join" not in plan_of(views.feature_store())
+    assert_same_rows(views.feature_store(), gold.feature_store(*views.customer_tables()))
+
+    cli.main(["relabel", root, *dates, "--dpd", "60", "--mob", "3"])
+    assert_same_rows(mart.label_store.read(), views.label_store(gold.LabelDefinition(60, 3)))
+
+
+def test_any_feed_with_a_snapshot_date_can_be_landed(spark, tmp_path):
+    source = tmp_path / "visits.csv"
+    source.write_text("Snapshot_Date,Branch Code\n2024-03-01,007\n2024-03-15,008\n")
+    cli.main(["ingest", str(tmp_path), "--table", "visits", "--source", str(source), "--start", "2024-03-01"])
+    stored = SnapshotTable(spark, str(tmp_path / "bronze" / "visits"), format="csv").read()
+    assert [row.asDict() for row in stored.collect()] == [{"Branch Code": "007", "snapshot_date": SPRING[0]}]
+    with pytest.raises(ValueError, match="plain folder name"):
+        ingest(spark, "../gold", str(source), str(tmp_path), *SPRING[:2])
 
 
 def test_a_report_keeps_its_tables_and_leaves_no_intermediates(spark, odd_archive, tmp_path):
