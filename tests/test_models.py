@@ -291,3 +291,11 @@ def test_the_calibration_job_covers_the_holdout_and_copes_with_no_rows(spark, od
         labels.snapshot_date >= CUTOFF
     ).sum()
     assert jobs.default_score_calibration(spark, empty_archive).count() == 0
+
+
+def test_the_backtest_job_scores_every_odd_label_of_the_last_year(spark, odd_archive, empty_archive):
+    labels = run_sql(definition("labels_with_features"), odd_archive).to_pandas().dropna(subset="feature_date")
+    scored = jobs.default_model_backtest(spark, odd_archive).toPandas()
+    assert sorted(scored.loan_id) == sorted(labels[labels.snapshot_date >= date(2024, 1, 1)].loan_id)
+    assert scored.score.between(0, 1).all()
+    assert jobs.default_model_backtest(spark, empty_archive).count() == 0

@@ -180,9 +180,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle_take_few_steps(spark, monk
         (None, "x"),
     ]
     steps = []
-    contract = components._first_neighbours
+    first_neighbours = components._first_neighbours
     monkeypatch.setattr(
-        components, "_first_neighbours", lambda edges, seed: steps.append(seed) or contract(edges, seed)
+        components, "_first_neighbours", lambda edges, seed: steps.append(seed) or first_neighbours(edges, seed)
     )
     found = components.connected_components(local_table(spark, chain + hub + cycle, "a string, b string"))
     members = found.groupBy("component").agg(F.count("*"), F.min("node"), F.max("node")).drop("component")

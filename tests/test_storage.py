@@ -174,3 +174,13 @@ def test_session_defaults_give_way_to_the_owner_s_settings(spark):
     with settings(spark, chosen):
         apply_session_defaults(spark)
         assert {name: spark.conf.get(name) for name in chosen} == chosen
+
+
+def test_a_large_month_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    month = F.when(F.col("id") < 10, JANUARY).otherwise(FEBRUARY)
+    rows = spark.range(0, 40_000, numPartitions=8).select(F.xxhash64("id").alias("id"), month.alias("snapshot_date"))
+    table = SnapshotTable(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
+        assert table.replace(rows, [JANUARY, FEBRUARY]) == {JANUARY: 10, FEBRUARY: 39_990}
+    assert len(table.read([JANUARY]).inputFiles()) == 1
+    assert len(table.read([FEBRUARY]).inputFiles()) >= 4
