@@ -45,7 +45,8 @@ def map_column(
     replaced = {name.lower() for name in added.names}
     kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in replaced]
     sent = kept if source in kept else [*kept, source]
-    inputs = rows.select(*map(quoted, sent))
+    # Columns go by number meanwhile, because `mapInArrow` fails on names that need quoting.
+    inputs = rows.select(*(F.col(quoted(name)).alias(f"_{place}") for place, name in enumerate(sent)))
     schema = StructType([*inputs.schema.fields[: len(kept)], *added.fields])
     place, width, names = sent.index(source), len(kept), schema.names
 
@@ -53,7 +54,7 @@ def map_column(
         for part in slices(batches, place):
             yield pa.RecordBatch.from_arrays([*part.columns[:width], *compute(part.column(place))], names)
 
-    return map_batches(inputs, run, schema)
+    return map_batches(inputs, run, schema).toDF(*kept, *added.names)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
