@@ -43,8 +43,8 @@ ANOMALY_SCORE = 6.0
 # Weaker pairs say too little about each other; stronger ones would turn rounding into anomalies.
 MIN_CORRELATION, MAX_CORRELATION = 0.3, 0.995
 
-# Stands in for the deviation of an infinite value.
-MAX_SCORE = 1e6
+# Stands in for the deviation of an infinite value. No 32-bit number is that far out.
+INFINITE_SCORE = 1e100
 
 
 def financial_anomaly_scores(attributes: DataFrame, financials: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def _deviations(measures: DataFrame) -> dict[str, str]:
     for name in MEASURES:
         low, median, high = ranges.get(name, (0.0, 0.0, 0.0))
         z = f"({name} - ({literal(median)})) / {literal((high - low) / NORMAL_SPAN or 1.0)}"
-        deviations[name] = f"IF(abs({z}) > {literal(MAX_SCORE)}, {literal(MAX_SCORE)}, {z})"
+        deviations[name] = f"IF(abs({z}) = {literal(math.inf)}, {literal(INFINITE_SCORE)}, {z})"
     return deviations
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import math
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from lendmart.definitions import definition
-from lendmart.models import anomalies, behaviour, default, early_warning, jobs, scorecard
+from lendmart.models import anomalies, behaviour, default, early_warning, fairness, jobs, scorecard
 from lendmart.models.preparation import ModelInputs
-from lendmart.models.risk import RiskModel, TrainingSet, calibration, ridge
+from lendmart.models.risk import Ridge, RiskModel, TrainingSet, calibration
 from lendmart.plans.jobs import restore_silver
 from lendmart.plans.views import Views
 from lendmart.runtime import local_table, materialize
@@ -101,6 +104,56 @@ def test_selection_saves_the_candidate_with_the_best_mean_auc(spark, labelled, t
     assert auc(scored.score, scored.label) > 0.72
 
 
+def test_the_selection_job_runs_with_its_own_candidates_and_its_winner_can_be_reloaded(spark, labelled, tmp_path):
+    results = jobs.default_model_selection(spark, data_dir("sf0.01"), folder=str(tmp_path)).toPandas()
+    assert results.groupby("candidate").size().to_dict() == dict.fromkeys(default.CANDIDATES, 3)
+    assert results.mean_auc.min() > 0.65 and results.log_loss.between(0.2, 0.6).all()
+    assert set(results[results.selected].mean_auc) == {results.mean_auc.max()} and results.mean_auc.max() > 0.72
+    scored = RiskModel.load(spark, str(tmp_path / "model")).score(labelled, ["label"]).toPandas()
+    assert auc(scored.score, scored.label) > 0.72
+
+
+def test_a_second_run_into_a_folder_replaces_model_and_evaluation_together(spark, tmp_path):
+    rows = [(f"L{n}", date(2024, n % 12 + 1, 1), float(n), "a", int(n > 50)) for n in range(100)]
+    labelled = local_table(spark, rows, "loan_id string, snapshot_date date, x double, kind string, label int")
+    for cutoff in (CUTOFF, date(2024, 10, 1)):
+        default.holdout_scores(labelled, cutoff, str(tmp_path), SMALL_INPUTS)
+    stored = json.loads((tmp_path / "model" / "model.json").read_text())
+    assert [row["cutoff"] for row in stored["evaluation"]] == [str(cutoff)]
+    assert tuples(spark.read.parquet(str(tmp_path / "evaluation")), "cutoff") == [(cutoff,)]
+
+    forest = TrainingSet.of(labelled, SMALL_INPUTS).fit(lambda rows: RandomForestClassifier(numTrees=2, seed=1))
+    for _ in range(2):
+        forest.save(spark, str(tmp_path / "model"))
+    assert RiskModel.load(spark, str(tmp_path / "model")).score(labelled, []).count() == 100
+
+
+def test_ridge_finds_the_weights_that_mllib_finds(spark):
+    rows = [(n * 1e4, "abc"[n % 3], int(n * 7 % 100 < n)) for n in range(100)]
+    training = TrainingSet.of(small_rows(spark, rows), SMALL_INPUTS)
+    vectors = training.prepared.withColumn("features", array_to_vector(F.col("features")))
+    expected, found = LogisticRegression(regParam=0.2, tol=1e-12).fit(vectors), training.fit(Ridge(20)).head
+    assert [found.intercept, *found.weights] == pytest.approx([expected.intercept, *expected.coefficients], rel=1e-3)
+
+
+def test_what_a_model_leaves_out_is_recorded_and_can_be_taken_in(spark):
+    rows = small_rows(spark, [(float(n == 0), "rare" if n == 0 else "ab"[n % 2], n % 2) for n in range(100)])
+    assert TrainingSet.of(rows, SMALL_INPUTS).preparation.left_out == {"x": 1.0, "kind": 0.01}
+    everything = TrainingSet.of(rows, replace(SMALL_INPUTS, min_category_share=0.01, tail_percent=0)).preparation
+    assert (everything.left_out, len(everything.entries)) == ({}, 4)
+
+
+def test_approval_rates_by_age(spark):
+    rows = [(0.1, 0, 29), (0.2, 1, 18), (0.7, 0, 30), (0.7, 0, 44), (0.9, 0, 30), (0.8, 1, None)]
+    scored = local_table(spark, [*rows, *[(0.3, 1, 121)] * 4], "score double, label int, age int")
+    assert tuples(fairness.approval_by_age(scored, 70).drop("mean_score")) == [
+        ("18-29", 2, 1, 2, 1.0, 0.0, 1.0),
+        ("30-44", 3, 0, 2, 2 / 3, 1 / 3, 2 / 3),
+        ("unknown", 5, 5, 4, 0.8, None, 0.8),
+    ]
+    assert fairness.approval_by_age(scored.limit(0)).isEmpty()
+
+
 def test_grades_are_the_deciles_of_each_month(views, model):
     graded = default.grade_customers(model, views.validated_features()).toPandas()
     by_month = graded.groupby("snapshot_date").score
@@ -153,7 +206,7 @@ def test_reasons_are_the_largest_of_effects_that_add_up_to_the_score(views, mode
 
 
 @pytest.mark.parametrize(
-    "learner", [ridge(1), lambda rows: RandomForestClassifier(numTrees=3, seed=1)], ids=["logistic", "forest"]
+    "learner", [Ridge(1), lambda rows: RandomForestClassifier(numTrees=3, seed=1)], ids=["logistic", "forest"]
 )
 def test_odd_values_and_unseen_categories_get_a_score(spark, learner):
     training = [(float(number), "it's ${high}" if number > 50 else "low", int(number > 50)) for number in range(100)]
