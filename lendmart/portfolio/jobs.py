@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendmart.months import CALENDAR, Months
 from lendmart.plans.validation import validated_features
 from lendmart.plans.views import Views
-from lendmart.portfolio import buckets, cohorts, default_rates, exposure, provisions, repayment
+from lendmart.portfolio import buckets, cohorts, default_rates, exposure, movements, provisions, repayment
 from lendmart.runtime import materialize
 
 
@@ -42,6 +42,11 @@ def expected_credit_loss(spark: SparkSession, data_dir: str, months: Months = CA
     return provisions.expected_credit_loss(_ledger(spark, data_dir, months), max(months))
 
 
+def loan_book_movements(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
+    """The bridge from each month's book to the next: new lending, repayments, and the ways in which loans leave."""
+    return movements.loan_book_movements(_ledger(spark, data_dir, months), min(months), max(months))
+
+
 def delinquency_episodes(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """Each loan's spells of arrears, with their length, depth and outcome."""
     return repayment.delinquency_episodes(_ledger(spark, data_dir, months), max(months))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.delinquency import DEFAULT_DPD, LATE_DPD, dpd_bucket
 from lendmart.functions.sqltext import finite
-from lendmart.portfolio.buckets import STATES, bucket_moves, transition_matrix
-from lendmart.runtime import local_table
+from lendmart.portfolio.buckets import ABSENT, STATES, bucket_moves, transition_matrix
+from lendmart.runtime import materialize
 from lendmart.schemas import SNAPSHOT_DATE
 
 DEFAULTED = STATES.index("90+")
@@ -19,9 +20,14 @@ DEFAULTED = STATES.index("90+")
 # The ledger shows no recoveries, so the share of a defaulted balance that is lost is an assumption.
 LOSS_GIVEN_DEFAULT = 0.6
 
-# Months ahead: the least in which a missed installment becomes a default, the most for a sound
-# loan, and the most for any loan, beyond which its term is taken for corrupt.
-SHORTEST_HORIZON, SOUND_HORIZON, LONGEST_HORIZON = 3, 12, 120
+# Months ahead: the least in which a missed installment becomes a default, and the most for a sound loan.
+SHORTEST_HORIZON, SOUND_HORIZON = 3, 12
+
+# A loan with more months left than this is flagged, but provided for like any other.
+LONGEST_PLAUSIBLE_TERM = 600
+
+# Enough for the difference of any two 32-bit numbers.
+HORIZON_BITS = 33
 
 
 def expected_credit_loss(
@@ -30,30 +36,64 @@ def expected_credit_loss(
     """The provision for each loan that is open in the last month: exposure times chance of default times loss.
 
     Stage 1 loans are under 30 days past due and provided for up to a year ahead. Stage 2 loans are
-    late, or of unknown standing, and provided for over their remaining term. Stage 3 loans have
-    defaulted. The chance of reaching 90 days past due follows from the roll rates of all months. A
-    negative or infinite balance is no exposure.
+    late, or of unknown standing, and provided for over their remaining term, however long;
+    `implausible_term` marks those that should be checked. Stage 3 loans have defaulted. The chance
+    of reaching 90 days past due follows from `observed_moves`. A negative or infinite balance is no exposure.
     """
     observed = F.col(SNAPSHOT_DATE)
-    moves = bucket_moves(ledger.where(observed <= last_month)).where(observed < last_month)
+    ledger = ledger.where(observed <= last_month).select(
+        "loan_id", "customer_id", SNAPSHOT_DATE, "tenure", "mob", "dpd", "balance"
+    )
+    ledger = materialize(ledger, "ledger")
+    moves = observed_moves(ledger).where(observed < last_month)
     step = transition_matrix(moves.groupBy("from_bucket", "to_bucket").agg(F.expr("count(*) AS loans")))
     # A default counts even if the loan is cured later.
     step[DEFAULTED] = np.eye(len(STATES))[DEFAULTED]
-    chances = [
-        (state, months, float(chance))
-        for months in range(SHORTEST_HORIZON, LONGEST_HORIZON + 1)
-        for state, chance in zip(STATES, np.linalg.matrix_power(step, months)[:, DEFAULTED])
-    ]
-    chances = local_table(ledger.sparkSession, chances, "bucket string, horizon int, default_chance double")
 
     remaining = f"greatest(bigint(tenure) - mob, {SHORTEST_HORIZON})"
-    return (
+    loans = (
         ledger.where(observed == last_month)
         .withColumn("bucket", dpd_bucket())
         .withColumn("stage", F.expr(f"CASE WHEN dpd >= {DEFAULT_DPD} THEN 3 WHEN dpd < {LATE_DPD} THEN 1 ELSE 2 END"))
-        .withColumn("horizon", F.expr(f"int(least({remaining}, IF(stage = 1, {SOUND_HORIZON}, {LONGEST_HORIZON})))"))
+        .withColumn("horizon", F.expr(f"IF(stage = 1, least({remaining}, {SOUND_HORIZON}), {remaining})"))
+        .withColumn("implausible_term", F.expr(f"{remaining} > {LONGEST_PLAUSIBLE_TERM}"))
         .withColumn("exposure", F.expr(f"greatest({finite('balance')}, 0D)"))
-        .join(F.broadcast(chances), ["bucket", "horizon"])
-        .select("loan_id", "customer_id", "bucket", "stage", "horizon", "exposure", "default_chance")
+    )
+    state = F.array_position(F.lit(list(STATES)), F.col("bucket")).cast("int")
+    chance = F.element_at(_chances_of_default(step, F.col("horizon")), state)
+    chances = loans.select("bucket", "horizon").distinct().withColumn("default_chance", chance)
+    return (
+        loans.join(materialize(chances, "chances"), ["bucket", "horizon"])
+        .select("loan_id", "customer_id", "bucket", "stage", "horizon", "implausible_term", "exposure", "default_chance")
         .withColumn("expected_loss", F.col("exposure") * F.col("default_chance") * loss_given_default)
     )
+
+
+def observed_moves(ledger: DataFrame) -> DataFrame:
+    """The `bucket_moves` that say something about risk. A loan that ends before its term counts as gone.
+
+    Reaching the end of the term is left out, because the horizon already ends there. So is the
+    month before a gap in the ledger, whose outcome nobody saw.
+    """
+    comes_back = F.lead(SNAPSHOT_DATE).over(Window.partitionBy("loan_id").orderBy(SNAPSHOT_DATE)).isNotNull()
+    moves = bucket_moves(ledger).withColumn("comes_back", comes_back)
+    return moves.where(f"to_bucket <> '{ABSENT}' OR (mob < tenure AND NOT comes_back)").drop("comes_back")
+
+
+def _chances_of_default(step: np.ndarray, months: Column) -> Column:
+    """From each state, the chance of having defaulted after any number of months, by repeated squaring."""
+    powers = [step]
+    while len(powers) < HORIZON_BITS:
+        squared = powers[-1] @ powers[-1]
+        powers.append(squared / squared.sum(axis=1, keepdims=True))
+    powers = F.from_json(F.lit(json.dumps(np.array(powers).tolist())), "array<array<array<double>>>")
+
+    def times(matrix: Column, chances: Column) -> Column:
+        products = F.transform(matrix, lambda row: F.zip_with(row, chances, lambda move, chance: move * chance))
+        return F.transform(products, lambda row: F.aggregate(row, F.lit(0.0), lambda total, term: total + term))
+
+    return F.aggregate(
+        F.filter(powers, lambda _, bit: F.getbit(months, bit) == 1),
+        F.from_json(F.lit(json.dumps(np.eye(len(STATES))[DEFAULTED].tolist())), "array<double>"),
+        lambda chances, matrix: times(matrix, chances),
+    )

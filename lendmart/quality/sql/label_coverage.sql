@@ -8,7 +8,8 @@ WITH loans AS (
     GROUP BY loan_id
 )
 SELECT cohort,
-       CASE WHEN loan_id IN (SELECT loan_id FROM gold_label_store WHERE loan_id IS NOT NULL) THEN 'labelled'
+       CASE WHEN loan_id IN (SELECT loan_id FROM validated_ledger WHERE mob = 6) THEN 'labelled'
+            WHEN loan_id IN (SELECT loan_id FROM gold_label_store WHERE loan_id IS NOT NULL) THEN 'quarantined'
             WHEN rows_before = 0 THEN 'too_old'
             WHEN rows_after > 0 THEN 'row_missing'
             WHEN last_seen = DATE '2024-12-01' THEN 'too_young'

@@ -11,23 +11,26 @@ from lendmart.functions.delinquency import is_late
 from lendmart.functions.sqltext import literal
 from lendmart.months import month_number
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
+from lendmart.plans.validation import validated_ledger
 from lendmart.schemas import CLICK_MEASURES
 
 
 def label_coverage(ledger: DataFrame, last_month: date, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
     """Each cohort's loans in the silver ledger, by whether they have a label and if not, why.
 
-    A loan is 'labelled', 'too_old' if it is first seen after the label's month on book,
-    'row_missing' if it is seen before and after, 'too_young' if it is still open in the last month,
-    and otherwise 'ended_early'. `late_rate` is the share that was ever late. Where it differs
-    between the outcomes, the labels are a biased sample of the book.
+    A loan is 'labelled' if training sees it, 'quarantined' if its rows at the label's month on book
+    are in conflict, 'too_old' if it is first seen after that month, 'row_missing' if it is seen
+    before and after, 'too_young' if it is still open in the last month, and otherwise 'ended_early'.
+    `late_rate` is the share that was ever late. Where it differs between the outcomes, the labels
+    are a biased sample of the book.
     """
     mob = definition.mob
-    outcome = f"""CASE WHEN bool_or(mob = {mob}) THEN 'labelled'
+    outcome = f"""CASE WHEN bool_or(mob = {mob}) THEN 'quarantined'
                        WHEN min(mob) > {mob} THEN 'too_old'
                        WHEN max(mob) > {mob} THEN 'row_missing'
                        WHEN max(snapshot_date) = {literal(last_month)} THEN 'too_young'
                        ELSE 'ended_early' END"""
+    trusted = validated_ledger(ledger, mob).select("loan_id", F.lit("labelled").alias("trusted")).distinct()
     return (
         ledger.where("loan_id IS NOT NULL")
         .groupBy("loan_id")
@@ -36,7 +39,8 @@ def label_coverage(ledger: DataFrame, last_month: date, definition: LabelDefinit
             F.expr(outcome).alias("outcome"),
             F.bool_or(is_late("dpd", definition.dpd)).alias("late"),
         )
-        .groupBy("cohort", "outcome")
+        .join(trusted, "loan_id", "left")
+        .groupBy("cohort", F.coalesce("trusted", "outcome").alias("outcome"))
         .agg(F.expr("count(*) AS loans"), F.expr("count_if(late) AS late_loans"))
         .withColumn("late_rate", F.expr("late_loans / loans"))
     )

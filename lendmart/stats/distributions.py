@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.functions.sqltext import finite, literal, quoted
 from lendmart.operators.moments import pairwise_moments
 from lendmart.operators.quantiles import exact_quantiles
 from lendmart.operators.ranks import separation
@@ -19,20 +20,21 @@ from lendmart.schemas import NUMERIC_FEATURES, SNAPSHOT_DATE
 def feature_profile(store: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Missing values, range, mean, spread and exact median of each feature in each month.
 
-    The median is the lower one, so it is a value that occurs. The store is read three times.
+    The median is the lower one, so it is a value that occurs. It takes two passes over the values;
+    the other measures come from one wide aggregate, of which only a row per month is unpivoted.
     """
     values = feature_values(store, features, [SNAPSHOT_DATE])
     groups = ["feature", SNAPSHOT_DATE]
     medians = exact_quantiles(values, groups, parts=2, cuts=[1]).selectExpr(*groups, "value AS median_value")
-    summary = values.groupBy(*groups).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(value IS NULL) AS missing"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-        F.expr("avg(value) AS mean_value"),
-        F.expr("stddev_samp(value) AS stddev_value"),
+    summaries = (
+        f"""struct({literal(name)} AS feature, count(*) AS row_count, count(*) - count({value}) AS missing,
+                   min({value}) AS min_value, max({value}) AS max_value,
+                   avg({value}) AS mean_value, stddev_samp({value}) AS stddev_value)"""
+        for name, value in zip(features, map(quoted, features))
     )
-    return summary.join(medians, groups, "left")
+    numbers = store.selectExpr(SNAPSHOT_DATE, *(f"{finite(quoted(name))} AS {quoted(name)}" for name in features))
+    by_month = numbers.groupBy(SNAPSHOT_DATE).agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
+    return by_month.selectExpr(SNAPSHOT_DATE, "inline(summaries)").join(medians, groups, "left")
 
 
 def feature_rank_power(labelled: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:

@@ -16,6 +16,7 @@ from lendmart.months import CALENDAR
 from lendmart.plans.gold import LabelDefinition
 from lendmart.plans.silver import clean_loans
 from lendmart.plans.views import Views
+from lendmart.portfolio import jobs as portfolio_jobs
 from lendmart.portfolio import provisions
 from lendmart.quality import feeds, identity, training
 from lendmart.runtime import local_table
@@ -23,6 +24,7 @@ from lendmart.schemas import FINANCIALS, LEDGER
 from lendmart.sources.archive import Archive
 from lendmart.sources.published import read_published
 from lendmart.stats import jobs as stats_jobs
+from lendmart.stats import jobs as stats_jobs
 from lendmart.stats import sketches
 from tests.support import assert_same_rows, data_dir, plan_of, raw_rows, run_sql, tuples
 
@@ -206,12 +208,45 @@ def test_provisions_follow_the_chance_of_ever_reaching_default(spark):
     ]
 
 
+def test_maturity_and_gaps_don_t_lower_provisions_and_no_term_is_cut_short(spark):
+    def row(loan, month, missed=1, mob=1, tenure=24):
+        values = {"installment_num": mob, "tenure": tenure, "due_amt": 10, "overdue_amt": 10 * missed, "balance": 100}
+        return {"loan_id": loan, "snapshot_date": CALENDAR[month], **values}
+
+    # Of 200 late loans that are followed for a month, one defaults and the others stay late.
+    rows = [row(n, month, 4 if (n, month) == (0, 4) else 1) for n in range(200) for month in (3, 4)]
+    rows += [row(f"matures {n}", 3, mob=24) for n in range(50)] + [row("gap", 0), row("gap", 4)]
+    rows += [row("mortgage", 4, tenure=361), row("corrupt", 4, tenure=2**31 - 1, mob=-9)]
+    found = provisions.expected_credit_loss(clean_loans(raw_rows(spark, LEDGER, rows)), CALENDAR[4])
+    named = found.where("loan_id IN ('1', 'mortgage', 'corrupt')")
+    assert tuples(named, "loan_id", "horizon", "implausible_term", "default_chance") == [
+        ("1", 23, False, pytest.approx(1 - 0.995**23)),
+        ("corrupt", 2**31 + 8, True, pytest.approx(1)),
+        ("mortgage", 360, False, pytest.approx(1 - 0.995**360)),
+    ]
+
+
+def test_each_month_opens_with_the_balance_that_the_one_before_closed_with(spark, odd_archive):
+    bridge = portfolio_jobs.loan_book_movements(spark, odd_archive).groupBy("snapshot_date")
+    months = tuples(bridge.sum("opening_balance", "closing_balance"))
+    assert [opening for _, opening, _ in months[1:]] == pytest.approx([closing for *_, closing in months[:-1]], nan_ok=True)
+
+
+def test_drift_needs_months_beyond_its_baseline(spark, odd_archive):
+    with pytest.raises(ValueError, match="leaves none"):
+        stats_jobs.feature_drift(spark, odd_archive, CALENDAR[:12])
+    found = stats_jobs.feature_drift(spark, odd_archive, CALENDAR[:12], baseline_months=10)
+    assert tuples(found.select("snapshot_date").distinct()) == [(CALENDAR[10],), (CALENDAR[11],)]
+
+
 def test_every_loan_without_a_label_has_a_reason(spark):
     seen_at = {"labelled": [5, 6, 6], "too_old": [7], "row_missing": [5, 7], "too_young": [9], "ended_early": [2]}
+    seen_at["quarantined"] = [6]
     rows = [
         {"loan_id": loan, "installment_num": 1 if loan == "too_young" else month, "snapshot_date": CALENDAR[month]}
         for loan, months in [*seen_at.items(), (None, [6])]
         for month in months
     ]
+    rows.append({"loan_id": "quarantined", "installment_num": 6, "balance": 1, "snapshot_date": CALENDAR[6]})
     found = training.label_coverage(clean_loans(raw_rows(spark, LEDGER, rows)), CALENDAR[9])
     assert tuples(found, "cohort", "outcome", "loans") == [(None, outcome, 1) for outcome in sorted(seen_at)]
