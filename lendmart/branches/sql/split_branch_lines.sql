@@ -1,6 +1,6 @@
 -- Each non-empty line's fields, null if it is badly quoted, beside the fields of its file's header.
 WITH split AS (
-    SELECT file_name, line_no,
+    SELECT file_name, line_no, line_text,
            CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)*')
                 THEN list_transform(
                     regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^,"]*),', 1),

@@ -1,4 +1,4 @@
-"""The command line: fill a datamart, merge late rows into it, or run a report or a stream."""
+"""The command line: fill, rebuild, correct or purge a datamart, or run a report or a stream."""
 
 from __future__ import annotations
 
@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.branches import jobs as branch_jobs
 from lendmart.features import jobs as feature_jobs
 from lendmart.models import jobs as model_jobs
-from lendmart.months import CALENDAR, month_starts, parse_date
-from lendmart.plans import corrections, steps
-from lendmart.plans.datamart import Datamart, ingest, run_backfill, run_snapshot
+from lendmart.months import MonthRange, MonthsFrom, month_starts, parse_date
+from lendmart.plans import corrections, retention, silver, steps
+from lendmart.plans.datamart import FEATURE_STORE, LABEL_STORE, Datamart, ingest, ingest_files, run_backfill, run_snapshot
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.plans.jobs import labels_with_features, validated_features, validated_ledger
 from lendmart.portfolio import jobs as portfolio_jobs
 from lendmart.quality import jobs as quality_jobs
 from lendmart.runtime import apply_session_defaults, temporary_intermediates
-from lendmart.schemas import FEEDS, FINANCIALS, LEDGER, Feed
+from lendmart.schemas import FEEDS, FINANCIALS, LEDGER, Feed, feed_named
+from lendmart.sources.csv_files import CsvFiles
 from lendmart.stats import jobs as stats_jobs
 from lendmart.streaming.jobs import STREAMS, start_stream
 from lendmart.streaming.outputs import Schedule
@@ -30,8 +31,11 @@ DATAMART_REPORTS = (validated_ledger, validated_features, labels_with_features)
 
 # Options of `report` that only some jobs take.
 JOB_OPTIONS = {
-    "folder": "where a job that stores tables or models keeps them",
-    "model": "a saved model to score with",
+    "folder": (str, "where a job that stores tables or models keeps them"),
+    "model": (str, "a saved model to score with"),
+    "baseline_months": (int, "how many of the first months drift is measured against"),
+    "test_quarters": (int, "in how many of the last quarters models are tested"),
+    "min_category_share": (float, "the share of training rows below which a model ignores a category's value"),
 }
 
 
@@ -52,8 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = parser.parse_args(argv)
     if given.command == "report":
         for option in JOB_OPTIONS:
-            if getattr(given, option) and option not in _parameters(given.name):
-                parser.error(f"{given.name} takes no --{option}")
+            if getattr(given, option) is not None and option not in _parameters(given.name):
+                parser.error(f"{given.name} takes no {_flag(option)}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lendmart").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"lendmart {given.command}").getOrCreate()
@@ -72,26 +76,37 @@ def _snapshot(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
-    ingest(spark, given.table, given.source, given.root, given.start, given.end)
+    land = ingest_files if given.trace else ingest
+    land(spark, given.table, CsvFiles(given.source, given.multiline), given.root, given.start, given.end)
 
 
-def _relabel(spark: SparkSession, given: argparse.Namespace) -> None:
-    months = month_starts(given.start, given.end)
-    Datamart(spark, given.root).publish_labels(months, LabelDefinition(given.dpd, given.mob))
+def _silver(spark: SparkSession, given: argparse.Namespace) -> None:
+    feeds = [feed_named(name) for name in given.feed or ()] or FEEDS
+    Datamart(spark, given.root).backfill_silver(month_starts(given.start, given.end), feeds, given.strip_underscores)
 
 
-def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
+def _gold(spark: SparkSession, given: argparse.Namespace) -> None:
     mart, months = Datamart(spark, given.root), month_starts(given.start, given.end)
-    late_rows = spark.read.parquet(given.late_rows)
-    if given.feed == LEDGER.name:
-        corrections.refresh_labels(mart, late_rows, months, LabelDefinition(given.dpd, given.mob))
-    else:
-        corrections.refresh_features(mart, late_rows, months)
+    if given.store != FEATURE_STORE:
+        mart.publish_labels(months, LabelDefinition(given.dpd, given.mob))
+    if given.store != LABEL_STORE:
+        mart.publish_features(months)
+
+
+def _purge(spark: SparkSession, given: argparse.Namespace) -> None:
+    remaining = retention.purge(Datamart(spark, given.root), given.cutoff)
+    remaining.groupBy("layer", "table_name").sum("row_count", "erased_rows").orderBy("layer", "table_name").show()
+
+
+def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
+    mart, late_rows = Datamart(spark, given.root), spark.read.parquet(given.late_rows)
+    definition = LabelDefinition(given.dpd, given.mob)
+    corrections.refresh_gold(mart, feed_named(given.feed), late_rows, _open_range(given), definition)
 
 
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
     options = {"months": month_starts(given.start, given.end), **{name: getattr(given, name) for name in JOB_OPTIONS}}
-    taken = {name: value for name, value in options.items() if name in _parameters(given.name)}
+    taken = {name: value for name, value in options.items() if value is not None and name in _parameters(given.name)}
     with temporary_intermediates(spark):
         result = reports()[given.name](spark, given.data, **taken)
         if given.output:
@@ -101,12 +116,23 @@ def _report(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
-    schedule, months = Schedule(given.checkpoint, given.interval), month_starts(given.start, given.end)
-    start_stream(spark, given.name, _feeds(given), given.path, schedule, months).awaitTermination()
+    schedule, definition = Schedule(given.checkpoint, given.interval), LabelDefinition(given.dpd, given.mob)
+    late = {feed: path for feed in (LEDGER, FINANCIALS) if (path := getattr(given, f"late_{feed.name}"))}
+    query = start_stream(spark, given.name, _feeds(given), given.path, schedule, _open_range(given), late, definition)
+    query.awaitTermination()
 
 
-def _feeds(given: argparse.Namespace) -> dict[Feed, str]:
-    return {feed: getattr(given, feed.name) for feed in FEEDS if getattr(given, feed.name)}
+def _feeds(given: argparse.Namespace) -> dict[Feed, CsvFiles]:
+    paths = {feed: getattr(given, feed.name) for feed in FEEDS}
+    return {feed: CsvFiles(path, feed.name in given.multiline) for feed, path in paths.items() if path}
+
+
+def _open_range(given: argparse.Namespace) -> MonthRange:
+    return month_starts(given.start, given.end) if given.end else MonthsFrom(given.start)
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _parameters(report: str) -> set[str]:
@@ -114,38 +140,64 @@ def _parameters(report: str) -> set[str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    feeds, inboxes, labels, dates = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    for feed in FEEDS:
-        flag = f"--{feed.name.replace('_', '-')}"
-        feeds.add_argument(flag, required=True, metavar="CSV", help="file or folder")
-        inboxes.add_argument(flag, metavar="INBOX", help="the folder in which the feed's files arrive")
-    labels.add_argument("root", help="the datamart's folder")
+    feeds, inboxes, root, labels, dates, open_dates = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    feed_names = [feed.name for feed in FEEDS]
+    for name in feed_names:
+        feeds.add_argument(_flag(name), required=True, metavar="CSV", help="file or folder")
+        inboxes.add_argument(_flag(name), metavar="INBOX", help="the folder in which the feed's files arrive")
+    for group in (feeds, inboxes):
+        purpose = "the feeds whose quoted values may span lines"
+        group.add_argument("--multiline", nargs="+", default=(), choices=feed_names, metavar="FEED", help=purpose)
+    root.add_argument("root", help="the datamart's folder")
     labels.add_argument("--dpd", type=int, default=STANDARD_LABEL.dpd, help="days past due that make a default")
     labels.add_argument("--mob", type=int, default=STANDARD_LABEL.mob, help="month on book at which loans are labelled")
-    dates.add_argument("--start", type=parse_date, default=CALENDAR[0], help="a day in the first month")
-    dates.add_argument("--end", type=parse_date, default=CALENDAR[-1], help="a day in the last month")
+    for group in (dates, open_dates):
+        group.add_argument("--start", type=parse_date, required=True, help="a day in the first month")
+    dates.add_argument("--end", type=parse_date, required=True, help="a day in the last month")
+    open_dates.add_argument("--end", type=parse_date, help="a day in the last month; without it there is no last")
 
     parser = argparse.ArgumentParser(prog="lendmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    backfill = commands.add_parser("backfill", parents=[labels, feeds, dates], help="build a range of months")
+    backfill = commands.add_parser("backfill", parents=[root, labels, feeds, dates], help="build a range of months")
     backfill.add_argument("--run-id", help="repeat with the same id to skip the tables that are finished")
     backfill.set_defaults(run=_backfill)
 
-    snapshot = commands.add_parser("snapshot", parents=[labels, feeds], help="build one snapshot date")
+    snapshot = commands.add_parser("snapshot", parents=[root, labels, feeds], help="build one snapshot date")
     snapshot.add_argument("--date", type=parse_date, required=True)
     snapshot.set_defaults(run=_snapshot)
 
-    landing = commands.add_parser("ingest", parents=[dates], help="land one CSV feed in bronze")
-    landing.add_argument("root", help="the datamart's folder")
+    landing = commands.add_parser("ingest", parents=[root, dates], help="land one CSV feed in bronze")
     landing.add_argument("--table", required=True, help="the name of the bronze table")
     landing.add_argument("--source", required=True, metavar="CSV", help="file or folder")
+    landing.add_argument("--multiline", action="store_true", help="quoted values may span lines")
+    landing.add_argument("--trace", action="store_true", help="keep file names and account for every line")
     landing.set_defaults(run=_ingest)
 
-    relabel = commands.add_parser("relabel", parents=[labels, dates], help="replace the labels of a range of months")
-    relabel.set_defaults(run=_relabel)
-
-    merge = commands.add_parser("merge", parents=[labels, dates], help="merge late rows and refresh the gold store")
+    refine = commands.add_parser("silver", parents=[root, dates], help="rebuild silver from stored bronze")
+    refine.add_argument("--feed", nargs="+", choices=feed_names, help="by default all four")
+    refine.add_argument(
+        "--strip-underscores",
+        nargs="+",
+        default=(),
+        choices=sorted(silver.NUMBERS),
+        metavar="COLUMN",
+        help="further numbers that lose their underscores before they are typed",
+    )
+    refine.set_defaults(run=_silver)
+
+    stores = commands.add_parser("gold", parents=[root, labels, dates], help="rebuild gold from stored silver")
+    stores.add_argument("--store", choices=[LABEL_STORE, FEATURE_STORE], help="by default both")
+    stores.set_defaults(run=_gold)
+
+    relabel = commands.add_parser("relabel", parents=[root, labels, dates], help="replace the labels of some months")
+    relabel.set_defaults(run=_gold, store=LABEL_STORE)
+
+    purge = commands.add_parser("purge", parents=[root], help="erase former customers from all tables")
+    purge.add_argument("--cutoff", type=parse_date, required=True, help="who has a row from this day on, or owes, stays")
+    purge.set_defaults(run=_purge)
+
+    merge = commands.add_parser("merge", parents=[root, labels, open_dates], help="merge late rows and refresh gold")
     merge.add_argument("--feed", choices=[LEDGER.name, FINANCIALS.name], required=True)
     merge.add_argument("--late-rows", required=True, metavar="PARQUET")
     merge.set_defaults(run=_merge)
@@ -154,13 +206,15 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=sorted(reports()), metavar="NAME", help="one of: %(choices)s")
     report.add_argument("data", help="a datamart's folder or an archive of the raw feeds")
     report.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
-    for option, purpose in JOB_OPTIONS.items():
-        report.add_argument(f"--{option}", help=purpose)
+    for option, (kind, purpose) in JOB_OPTIONS.items():
+        report.add_argument(_flag(option), type=kind, help=purpose)
     report.set_defaults(run=_report)
 
-    stream = commands.add_parser("stream", parents=[inboxes, dates], help="keep a table current as files arrive")
+    stream = commands.add_parser("stream", parents=[inboxes, labels, open_dates], help="keep tables current")
     stream.add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
-    stream.add_argument("path", help="the table's folder; for corrections, the datamart's")
+    stream.add_argument("path", help="the table's folder; for datamart, bronze and corrections, the datamart's")
+    for feed in (LEDGER, FINANCIALS):
+        stream.add_argument(_flag(f"late_{feed.name}"), metavar="INBOX", help="where Parquet files of late rows arrive")
     stream.add_argument("--checkpoint", required=True, help="the folder in which the stream keeps its progress")
     stream.add_argument("--interval", help="such as '5 minutes'; without it the stream stops once it has caught up")
     stream.set_defaults(run=_stream)

@@ -1,4 +1,4 @@
-"""Strict splitting of single CSV lines.
+"""Strict splitting of CSV text into records, and of records into fields.
 
 Spark's `from_csv` needs to know the number of fields and forgives stray quotes, so it can't tell
 which lines to distrust. The patterns never backtrack, so a line of any length takes linear time.
@@ -16,6 +16,17 @@ UNQUOTED = r'[^,"]*+'
 FIELD = rf'(?:"{INSIDE_QUOTES}"|{UNQUOTED})'
 WELL_FORMED_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
 FIELD_TEXT_AND_COMMA = rf'\G"?+((?<="){INSIDE_QUOTES}|{UNQUOTED})"?+,'
+FIELD_WITHIN_RECORD = rf'(?:"{INSIDE_QUOTES}"|[^,"\r\n]*+)'
+
+
+def split_csv_records(text: Column, width: Column) -> Column:
+    """The records of a text whose quoted values may span lines, without their line ends.
+
+    A record spans lines only if that makes it well-formed with `width` fields. Otherwise its first
+    line is taken alone, so a broken quote costs no other line.
+    """
+    whole = F.concat(F.lit(f"{FIELD_WITHIN_RECORD}(?:,{FIELD_WITHIN_RECORD}){{"), (width - 1).cast("string"), F.lit("}"))
+    return F.regexp_extract_all(text, F.concat(F.lit(r"\G("), whole, F.lit(r"|[^\r\n]*+)(?:[\r\n]++|\z)")), 1)
 
 
 def split_csv_line(column: str) -> Column:

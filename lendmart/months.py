@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,33 @@ from lendmart.functions.sqltext import literal, quoted
 Months = Sequence[date]
 
 
+@dataclass(frozen=True)
+class MonthsFrom:
+    """Every first of a month from the month of `start` on, without an end. Streams and merges can take it."""
+
+    start: date
+
+
+MonthRange = Months | MonthsFrom
+
+
+def is_in_range(column: str, months: MonthRange) -> Column:
+    """Whether the date is exactly one of the months."""
+    if isinstance(months, MonthsFrom):
+        return F.expr(f"{quoted(column)} >= {literal(months.start.replace(day=1))} AND day({quoted(column)}) = 1")
+    return F.expr(f"{quoted(column)} IN ({', '.join(map(literal, months))})" if months else "false")
+
+
+def months_due(months: MonthRange, seen: Months) -> list[date]:
+    """The months that a table should have: all of a closed range, or of an open one those up to the last seen.
+
+    Months in the future count only if they are seen, so that one absurd date can't add thousands.
+    """
+    if not isinstance(months, MonthsFrom):
+        return list(months)
+    return sorted({*month_starts(months.start, min(max(seen, default=months.start), date.today())), *seen})
+
+
 def parse_date(value: str | date) -> date:
     """Read a job's date argument, raising ValueError unless it is a real year-month-day."""
     if isinstance(value, date):
@@ -40,5 +68,5 @@ def month_number(column: str) -> Column:
     return F.expr(f"year({quoted(column)}) * 12 + month({quoted(column)})")
 
 
-# The months that jobs cover unless they are given others.
+# The months that the jobs over an archive cover unless they are given others.
 CALENDAR = month_starts("2023-01-01", "2024-12-01")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.casts import lenient_cast
 from lendmart.functions.sqltext import literal, quoted
-from lendmart.months import Months
+from lendmart.months import MonthRange, is_in_range
 from lendmart.schemas import SNAPSHOT_DATE
 
 
@@ -53,9 +53,9 @@ def is_one_of(column: str, values: Iterable) -> Column:
     return F.expr(f"{quoted(column)} IN ({listed})" if listed else "false")
 
 
-def select_snapshots(rows: DataFrame, months: Months) -> DataFrame:
+def select_snapshots(rows: DataFrame, months: MonthRange) -> DataFrame:
     """Read `snapshot_date` as a date and keep the rows dated exactly on one of the given days.
 
     Dates are matched, not bucketed: a row from the middle of a month belongs to no snapshot.
     """
-    return conform(rows, {SNAPSHOT_DATE: "date"}).where(is_one_of(SNAPSHOT_DATE, months))
+    return conform(rows, {SNAPSHOT_DATE: "date"}).where(is_in_range(SNAPSHOT_DATE, months))

@@ -10,14 +10,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lendmart.months import Months
+from lendmart.months import MonthRange, Months
 from lendmart.operators.conform import select_snapshots, with_nulls_for_absent
 from lendmart.operators.upsert import newest_per_key, upsert
 from lendmart.plans import silver
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
-from lendmart.runtime import materialize, temporary_intermediates
-from lendmart.schemas import DELIVERY_COLUMNS, FINANCIALS, LEDGER, SNAPSHOT_DATE, Feed
+from lendmart.runtime import materialize, side_by_side, temporary_intermediates
+from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FINANCIALS, LEDGER, SNAPSHOT_DATE, Feed
 
 DELIVERY_ORDER = tuple(DELIVERY_COLUMNS)
 
@@ -41,31 +41,40 @@ def rerun_late_months(
     return touched
 
 
-def newest_changes(feed: Feed, late_rows: DataFrame, months: Months) -> DataFrame:
+def newest_changes(feed: Feed, late_rows: DataFrame, months: MonthRange) -> DataFrame:
     """Clean the late rows of the given months and keep the newest delivery of each non-null key."""
     changes = silver.clean(feed, select_snapshots(late_rows, months)).dropna(subset=list(feed.key))
     return newest_per_key(changes, feed.key, DELIVERY_ORDER)
 
 
-def merge_late_rows(mart: Datamart, feed: Feed, late_rows: DataFrame, months: Months) -> list[date]:
+def merge_late_rows(mart: Datamart, feed: Feed, late_rows: DataFrame, months: MonthRange) -> list[date]:
     """Merge late rows into the feed's silver table and return the months that were rewritten.
 
     Merged rows keep their `received_at` and `delivery_id`, so a delivery never overwrites a newer
-    one, however the deliveries are batched, ordered or repeated.
+    one, however the deliveries are batched, ordered or repeated. They are also kept as delivered,
+    so that rebuilding silver applies them again. A month that was never loaded holds just its
+    late rows. Erased customers are skipped.
     """
     table = mart.silver(feed)
     table.recover()
     with temporary_intermediates(late_rows.sparkSession):
-        changes = materialize(newest_changes(feed, late_rows, months), "changes")
+        delivered = materialize(mart.erasures.skip(select_snapshots(late_rows, months)), "deliveries")
+        changes = materialize(newest_changes(feed, delivered, months), "changes")
         touched = months_of(changes)
         if touched:
+            table.add_empty(changes, touched)
             stored = with_nulls_for_absent(table.read(touched), DELIVERY_COLUMNS)
-            table.rewrite(upsert(stored, changes, feed.key, DELIVERY_ORDER), touched)
+            side_by_side(
+                mart.spark,
+                # A repeat stores the deliveries twice, which changes no result.
+                lambda: mart.deliveries(feed).add(delivered),
+                lambda: table.rewrite(upsert(stored, changes, feed.key, DELIVERY_ORDER), touched),
+            )
     return touched
 
 
 def refresh_labels(
-    mart: Datamart, late_ledger: DataFrame, months: Months, definition: LabelDefinition = STANDARD_LABEL
+    mart: Datamart, late_ledger: DataFrame, months: MonthRange, definition: LabelDefinition = STANDARD_LABEL
 ) -> list[date]:
     """Merge late ledger rows into silver and relabel the months they touch."""
     touched = merge_late_rows(mart, LEDGER, late_ledger, months)
@@ -74,14 +83,27 @@ def refresh_labels(
     return touched
 
 
-def refresh_features(mart: Datamart, late_financials: DataFrame, months: Months) -> list[date]:
+def refresh_features(mart: Datamart, late_financials: DataFrame, months: MonthRange) -> list[date]:
     """Merge late financials into silver and rebuild the feature store for the months they touch."""
     touched = merge_late_rows(mart, FINANCIALS, late_financials, months)
-    if touched:
-        mart.publish_features(touched)
+    # A month that the other feeds haven't reached yet has no feature rows to refresh.
+    unloaded = {month for feed in CUSTOMER_FEEDS for month in mart.silver(feed).absent(touched)}
+    if ready := [month for month in touched if month not in unloaded]:
+        mart.publish_features(ready)
     return touched
 
 
+def refresh_gold(
+    mart: Datamart, feed: Feed, late_rows: DataFrame, months: MonthRange, definition: LabelDefinition = STANDARD_LABEL
+) -> list[date]:
+    """Merge late ledger rows or financials, and refresh the gold store that is built from them."""
+    if feed == LEDGER:
+        return refresh_labels(mart, late_rows, months, definition)
+    if feed == FINANCIALS:
+        return refresh_features(mart, late_rows, months)
+    raise ValueError(f"{feed.name} has no late deliveries")
+
+
 def with_delivery_id(rows: DataFrame) -> DataFrame:
     """Rows of a merged table with `delivery_id` last: null where no late row was merged."""
     return with_nulls_for_absent(rows, DELIVERY_COLUMNS).drop("received_at")

@@ -4,6 +4,9 @@
     <root>/silver/<feed>/snapshot_date=<day>/    Parquet: repaired and typed
     <root>/gold/<store>/snapshot_date=<day>/     Parquet: label_store and feature_store
 
+Beside these ten tables lie the late rows that were merged (`deliveries`), the lines that could not
+be landed (`quarantine`) and the ids of erased customers (`erased`).
+
 Each step reads its input once for the whole range of months, replaces exactly those months and
 returns the number of rows that each received.
 """
@@ -13,21 +16,36 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from lendmart.months import Months, month_starts, parse_date
-from lendmart.operators.conform import select_snapshots
+from lendmart.functions.casts import lenient_cast
+from lendmart.functions.sqltext import quoted
+from lendmart.months import Months, is_in_range, month_starts, parse_date
+from lendmart.operators.conform import select_snapshots, with_nulls_for_absent
+from lendmart.operators.upsert import newest_per_key, upsert
 from lendmart.plans import gold, silver
+from lendmart.plans.erasures import Erasures
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.plans.inventory import inventory
 from lendmart.runtime import in_parallel
-from lendmart.schemas import CUSTOMER_FEEDS, FEATURE_STORE_COLUMNS, FEEDS, LABEL_COLUMNS, LEDGER, Feed, feed_named
-from lendmart.sources.csv_files import read_csv
+from lendmart.schemas import (
+    CUSTOMER_FEEDS,
+    DELIVERY_COLUMNS,
+    FEATURE_STORE_COLUMNS,
+    FEEDS,
+    LABEL_COLUMNS,
+    LEDGER,
+    SNAPSHOT_DATE,
+    Feed,
+    feed_named,
+)
+from lendmart.sources.csv_files import CsvFiles, read_records
 from lendmart.sources.files import read_note, write_note
 from lendmart.sources.snapshots import RowCounts, SnapshotTable
 
@@ -36,9 +54,10 @@ log = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "gold")
 LABEL_STORE = "label_store"
 FEATURE_STORE = "feature_store"
+OFF_CALENDAR, LANDED = "off_calendar", "landed"
 
-# A feed is given as the path of its header CSV files, or as rows that are already loaded.
-Source = str | DataFrame
+# A feed is given as header CSV files, just their path if no value spans lines, or as loaded rows.
+Source = CsvFiles | str | DataFrame
 Steps = Mapping[str, Callable[[], RowCounts]]
 
 
@@ -63,15 +82,68 @@ class Datamart:
     def feature_store(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/gold/{FEATURE_STORE}", tuple(FEATURE_STORE_COLUMNS))
 
-    def land(self, feed: Feed, source: Source, months: Months) -> RowCounts:
-        """Bronze: store the feed's rows that are dated on one of the months, without cleaning them."""
-        rows = read_csv(self.spark, source) if isinstance(source, str) else source
-        return _logged(self.bronze(feed), select_snapshots(rows, months), months)
+    def deliveries(self, feed: Feed) -> SnapshotTable:
+        """The feed's late rows that were merged, uncleaned, so that rebuilding silver keeps them."""
+        return SnapshotTable(self.spark, f"{self.root}/deliveries/{feed.name}", tuple(feed.declared))
+
+    def quarantine(self, feed: Feed) -> SnapshotTable:
+        """The `file_name`, `outcome` and `raw_line` of what was not landed, by the `load`'s range of months."""
+        return SnapshotTable(self.spark, f"{self.root}/quarantine/{feed.name}", partition="load")
+
+    @property
+    def erasures(self) -> Erasures:
+        return Erasures(self.spark, f"{self.root}/erased")
+
+    def land(self, feed: Feed, source: Source, months: Months, traced: bool = False) -> RowCounts:
+        """Bronze: store the feed's rows that are dated on one of the months, without cleaning them.
 
-    def refine(self, feed: Feed, months: Months) -> RowCounts:
-        """Silver: clean the feed's bronze snapshots. Files map to files, so nothing is shuffled."""
-        rows = silver.clean(feed, self.bronze(feed).read(months))
-        return _logged(self.silver(feed), rows, months, rebalance=False)
+        Malformed lines of CSV files, and the lines of files with a wrong header, go to quarantine.
+        Only then are the files read a second time. `traced` accounts for every line: landed rows
+        keep their `file_name`, and lines of other dates are quarantined too. Erased customers are skipped.
+        """
+        if isinstance(source, DataFrame):
+            return _logged(self.bronze(feed), self.erasures.skip(select_snapshots(source, months)), months)
+        files = CsvFiles(source) if isinstance(source, str) else source
+        read, seen = read_records(self.spark, files, tuple(feed.declared) or (SNAPSHOT_DATE,)), Observation()
+        sound = read.records.observe(seen, F.count("_fault").alias("faults")).where("_fault IS NULL")
+        rows = sound.selectExpr(*map(quoted, read.columns), *["_file AS file_name"][:traced])
+        counts = _logged(self.bronze(feed), self.erasures.skip(select_snapshots(rows, months)), months)
+        if not months:
+            return counts
+
+        # Spark drops the count of faults along with a plan that turns out to be empty.
+        quarantine, load = self.quarantine(feed), load_name(months)
+        if traced or not any(counts.values()) or seen.get["faults"] or not quarantine.absent([load]):
+            dated = read.records.withColumn("_date", lenient_cast(SNAPSHOT_DATE, "date"))
+            off_calendar = F.lit(traced) & ~is_in_range("_date", months).eqNullSafe(True)
+            aside = replace(read, records=dated).without_headers(F.col("_fault").isNotNull() | off_calendar)
+            aside = aside.selectExpr(
+                "_file AS file_name", f"coalesce(_fault, '{OFF_CALENDAR}') AS outcome", "_line AS raw_line"
+            )
+            lines = quarantine.replace(self.erasures.skip_lines(aside).withColumn("load", F.lit(load)), [load])[load]
+            log.log(logging.WARNING if lines else logging.INFO, "%s: %d lines set aside", quarantine.folder(load), lines)
+        return counts
+
+    def landed_lines(self, feed: Feed, months: Months) -> DataFrame:
+        """What became of every line of a `traced` load: its `file_name`, `outcome`, and `raw_line` or values."""
+        landed = self.bronze(feed).read(months).withColumn("outcome", F.lit(LANDED))
+        aside = self.quarantine(feed).read([load_name(months)]).drop("load")
+        return aside.unionByName(landed, allowMissingColumns=True)
+
+    def refine(self, feed: Feed, months: Months, also_underscored: Collection[str] = ()) -> RowCounts:
+        """Silver: clean the feed's bronze snapshots, and let the newest merged delivery replace its key.
+
+        Without deliveries, files map to files and nothing is shuffled.
+        """
+        rows = silver.clean(feed, self.bronze(feed).read(months), also_underscored)
+        deliveries = self.deliveries(feed)
+        corrected = sorted(set(months) - set(deliveries.absent(months)))
+        if corrected:
+            changes = silver.clean(feed, deliveries.read(corrected), also_underscored).dropna(subset=list(feed.key))
+            order = tuple(DELIVERY_COLUMNS)
+            stored = with_nulls_for_absent(rows, DELIVERY_COLUMNS)
+            rows = upsert(stored, newest_per_key(changes, feed.key, order), feed.key, order)
+        return _logged(self.silver(feed), rows, months, rebalance=bool(corrected))
 
     def publish_labels(self, months: Months, definition: LabelDefinition = STANDARD_LABEL) -> RowCounts:
         """Gold: label the silver ledger. A month holds one definition; earlier labels are replaced."""
@@ -85,8 +157,10 @@ class Datamart:
     def backfill_bronze(self, sources: Mapping[Feed, Source], months: Months) -> None:
         self._run(self._bronze_steps(sources, months))
 
-    def backfill_silver(self, months: Months, feeds: Sequence[Feed] = FEEDS) -> None:
-        self._run(self._silver_steps(months, feeds))
+    def backfill_silver(
+        self, months: Months, feeds: Sequence[Feed] = FEEDS, also_underscored: Collection[str] = ()
+    ) -> None:
+        self._run(self._silver_steps(months, feeds, also_underscored))
 
     def backfill_gold(self, months: Months, definition: LabelDefinition = STANDARD_LABEL) -> None:
         self._run(self._gold_steps(months, definition))
@@ -132,16 +206,20 @@ class Datamart:
         return {(layer, name): table for (layer, name), table in tables.items() if layer in layers}
 
     def inventory(self, months: Months, layers: Sequence[str] = LAYERS, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        """Count the rows, null cells and defaults that are stored, per table and month."""
+        """Count the rows, null cells and defaults that are stored, per table and month.
+
+        The columns that tell which delivery made a merged row don't count.
+        """
         tables = self.tables(layers, feeds) if months else {}
-        stored = in_parallel(self.spark, lambda table: table.read(months), tables.values())
+        stored = in_parallel(self.spark, lambda table: table.read(months).drop(*DELIVERY_COLUMNS), tables.values())
         return inventory(self.spark, dict(zip(tables, stored)), months)
 
     def _bronze_steps(self, sources: Mapping[Feed, Source], months: Months) -> Steps:
         return {f"bronze.{feed.name}": partial(self.land, feed, source, months) for feed, source in sources.items()}
 
-    def _silver_steps(self, months: Months, feeds: Sequence[Feed]) -> Steps:
-        return {f"silver.{feed.name}": partial(self.refine, feed, months) for feed in feeds}
+    def _silver_steps(self, months: Months, feeds: Sequence[Feed], also_underscored: Collection[str] = ()) -> Steps:
+        rule = {"also_underscored": also_underscored} if also_underscored else {}
+        return {f"silver.{feed.name}": partial(self.refine, feed, months, **rule) for feed in feeds}
 
     def _gold_steps(self, months: Months, definition: LabelDefinition) -> Steps:
         return {
@@ -207,6 +285,30 @@ def ingest(
     return mart.bronze(feed).read(months)
 
 
+def ingest_files(
+    spark: SparkSession, table: str, files: CsvFiles, root: str, start: str | date, end: str | date
+) -> DataFrame:
+    """Land another system's CSV files in bronze, and return what became of every line, as stored.
+
+    The folder `reports/<table>` receives the number of lines of each file and outcome.
+    """
+    feed, months = feed_named(table), month_starts(start, end)
+    if not months:
+        raise ValueError(f"there is no month from {start} to {end}")
+    mart = Datamart(spark, root)
+    mart.land(feed, files, months, traced=True)
+    lines = mart.landed_lines(feed, months)
+    report = lines.groupBy("file_name", "outcome").agg(F.count("*").alias("lines"))
+    loads = SnapshotTable(spark, f"{root}/reports/{feed.name}", partition="load")
+    loads.replace(report.withColumn("load", F.lit(load_name(months))), [load_name(months)])
+    return lines.select("file_name", "outcome", "raw_line", *feed.declared) if feed.declared else lines
+
+
+def load_name(months: Months) -> str:
+    """Names a load by its range, so that repeating it replaces what it set aside before."""
+    return f"{min(months)}_to_{max(months)}"
+
+
 def _logged(table: SnapshotTable, rows: DataFrame, months: Months, rebalance: bool = True) -> RowCounts:
     counts = table.replace(rows, months, rebalance)
     for month, count in counts.items():

@@ -7,13 +7,13 @@ training rows can also be taken from an existing datamart, for any months.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.months import CALENDAR, Months, month_starts
+from lendmart.months import CALENDAR, Months, month_starts, parse_date
 from lendmart.operators.conform import conform, is_one_of
-from lendmart.plans import corrections, validation
+from lendmart.plans import corrections, retention, validation
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import LabelDefinition
 from lendmart.plans.views import Views
@@ -144,6 +144,27 @@ def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.with_delivery_id(mart.feature_store.read(CALENDAR))
 
 
+def cleaning_rule_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    also_underscored: Collection[str] = ("monthly_inhand_salary", "num_of_delayed_payment", "monthly_balance"),
+) -> DataFrame:
+    """The feature store after more of the financials' numbers came to lose their underscores.
+
+    Silver financials are rebuilt from stored bronze, and then the store from stored silver.
+    """
+    mart = _full_datamart(spark, data_dir)
+    mart.backfill_silver(CALENDAR, [FINANCIALS], also_underscored)
+    mart.publish_features(CALENDAR)
+    return mart.feature_store.read(CALENDAR)
+
+
+def customer_retention_purge(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """What each table and month holds, and has lost, after erasing those who were last customers before the cutoff."""
+    first_kept = parse_date(cutoff)
+    return retention.purge(_full_datamart(spark, data_dir), first_kept)
+
+
 def validated_ledger(
     spark: SparkSession, data_dir: str, months: Months = CALENDAR, folder: str | None = None
 ) -> DataFrame:
@@ -165,6 +186,12 @@ def labels_with_features(spark: SparkSession, data_dir: str, months: Months = CA
     return Views.at(spark, data_dir, months).labels_with_features()
 
 
+def _full_datamart(spark: SparkSession, data_dir: str) -> Datamart:
+    mart = new_datamart(spark)
+    mart.backfill(Archive(spark, data_dir).feeds(), CALENDAR)
+    return mart
+
+
 def _land_and_refine(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     mart = new_datamart(spark)
     mart.land(feed, Archive(spark, data_dir).feed(feed), CALENDAR)

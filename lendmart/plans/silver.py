@@ -6,6 +6,8 @@ a range of months can be cleaned at once. Undeclared columns pass through.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 
 from lendmart.functions import delinquency
@@ -13,7 +15,7 @@ from lendmart.functions.casts import number_or
 from lendmart.functions.cleaning import replace_sentinel, sentinel_flag, strip_text, valid_or
 from lendmart.functions.text import duration_months, extract_fields, multi_hot
 from lendmart.operators.conform import conform, require_columns
-from lendmart.schemas import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, LOAN_TYPES, SNAPSHOT_DATE, Feed
+from lendmart.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LEDGER, LOAN_TYPES, SNAPSHOT_DATE, Feed
 
 # The source systems' placeholders, and what silver stores for a value that is not known.
 NO_OCCUPATION = "_______"
@@ -34,6 +36,8 @@ PAYMENT_BEHAVIOUR_PARTS = {
 # Numbers from which stray underscores are removed. In all others they make the value unreadable.
 UNDERSCORED_NUMBERS = ("age", "annual_income", "num_of_loan", "outstanding_debt", "amount_invested_monthly")
 
+NUMBERS = {name for feed in FEEDS for name, kind in feed.declared.items() if kind in ("int", "float")}
+
 # Numbers in which the placeholder means zero.
 ZERO_PLACEHOLDER_NUMBERS = ("changed_credit_limit",)
 
@@ -114,6 +118,12 @@ CLEANERS = {
 }
 
 
-def clean(feed: Feed, rows: DataFrame) -> DataFrame:
-    """Clean raw or bronze rows by the rules of their feed."""
-    return CLEANERS[feed](rows)
+def clean(feed: Feed, rows: DataFrame, also_underscored: Collection[str] = ()) -> DataFrame:
+    """Clean raw or bronze rows by the rules of their feed.
+
+    `also_underscored` names further numbers that lose their underscores; those of other feeds are ignored.
+    """
+    if unknown := set(also_underscored) - NUMBERS:
+        raise ValueError(f"not numbers of any feed: {', '.join(sorted(unknown))}")
+    stripped = {name: strip_text(name, "_") for name in also_underscored if name in feed.declared}
+    return CLEANERS[feed](rows.withColumns(stripped) if stripped else rows)

@@ -1,14 +1,35 @@
-"""Header CSV files, read and written so that text survives exactly."""
+"""Header CSV files, read so that every line is accounted for and written so that text survives exactly.
+
+Spark's CSV parser guesses one kind of line end per file and lets an unclosed quote swallow the
+lines after it. So files from other systems are read as lines of text, which are then split
+strictly. The same bytes give the same records whatever the size of the file.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import re
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lendmart.functions.csv_text import WELL_FORMED_LINE, split_csv_line, split_csv_records
+from lendmart.functions.sqltext import quoted
+from lendmart.operators.conform import MissingColumnsError
+from lendmart.runtime import in_parallel, local_table
+from lendmart.sources.files import first_line
 
 # Quotes are escaped by doubling, and a backslash is an ordinary character.
 DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A file whose header differs from the others' fails the read instead of shifting its columns.
-READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false"}
+# For the files that `WRITE_OPTIONS` made. One whose header differs fails the read instead of shifting its columns.
+READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "lineSep": "\n"}
 
 # Spark's writer trims values unless it is told not to.
 WRITE_OPTIONS = {
@@ -18,31 +39,145 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-# Files up to this size are read by one task each in any case.
-SPLIT_BYTES = 128 * 1024 * 1024
+BYTE_ORDER_MARK = "﻿"
+REJECTED_FILE, MALFORMED = "rejected_file", "malformed"
+
+# A file's plain path from its URI in `_path`; `_path_key` is the same for the driver's listing.
+PATH_KEY = r"url_decode(replace(regexp_replace(_path, '^[^/]*:(//[^/]*)?', ''), '+', '%2B'))"
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """A feed's header CSV file, or folder of files, in UTF-8. Lines may end in LF, CRLF or CR, in any mix.
+
+    `multiline` declares that quoted values may span lines. Each file is then held in memory by one
+    task, so such a feed must come in files of moderate size; other files are split among tasks.
+    """
+
+    path: str
+    multiline: bool = False
+
+
+@dataclass(frozen=True)
+class CsvRecords:
+    """All non-empty records of some files, and the names of the files that were rejected.
+
+    `records` has the `columns` as text, empty being null, and `_file`, `_line`, `_is_header` and
+    `_fault`. The fault is null, `REJECTED_FILE` or `MALFORMED`. Headers are still among the records.
+    """
+
+    records: DataFrame
+    columns: Sequence[str]
+    rejected_files: Sequence[str]
+
+    def without_headers(self, wanted: Column) -> DataFrame:
+        """The wanted records below the headers. A later line that repeats its file's header stays."""
+        same_line = Window.partitionBy("_file", "_line").orderBy("_is_header")
+        numbered = self.records.where(wanted).withColumn("_copy", F.row_number().over(same_line))
+        return numbered.where("NOT _is_header OR _copy > 1").drop("_copy")
+
 
+def read_records(spark: SparkSession, files: CsvFiles, declared: Sequence[str]) -> CsvRecords:
+    """Read each file by its own header, in which case and order don't matter.
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multiline: bool | None = None) -> DataFrame:
-    """Read a feed's header CSV file, or folder of files, as text columns.
+    A file is rejected unless it has every declared column exactly once; if all are, that is an
+    error. Other columns pass through, and are null for the files that lack them. A record is
+    malformed if it has a stray or unclosed quote or another number of fields than its header.
+    The driver reads only the first line of each file.
+    """
+    texts = spark.read.text(files.path, wholetext=files.multiline)
+    paths = sorted(texts.inputFiles())
+    lines = in_parallel(spark, lambda path: first_line(spark, unquote(path)).removeprefix(BYTE_ORDER_MARK), paths)
+    names = {line: _header_names(line) for line in lines}
+    accepted = {line: header for line, header in names.items() if _has_each_once(header, declared)}
+    if any(lines) and not accepted:
+        raise MissingColumnsError(f"no file at {files.path} has each of these columns once: {', '.join(declared)}")
+    spelled = {name.lower(): name for name in declared}
+    for header in accepted.values():
+        spelled |= {name.lower(): name for name in header if name and name.lower() not in spelled}
+
+    def layout(line: str) -> tuple[str, bool, int, list[int]]:
+        places = {name.lower(): place for place, name in reversed(list(enumerate(names[line])))}
+        return line, line in accepted, max(len(names[line]), 1), [places.get(name, -1) for name in spelled]
+
+    texts = texts.selectExpr("value", "_metadata.file_path AS _path", "_metadata.file_name AS _file")
+    if len(names) > 1:
+        # One row per file, as in the listing that the driver already holds.
+        schema = "_key string, _header string, _accepted boolean, _width int, _places array<int>"
+        layouts = local_table(spark, [(_path_key(path), *layout(line)) for path, line in zip(paths, lines)], schema)
+        texts = texts.withColumn("_key", F.expr(PATH_KEY)).join(F.broadcast(layouts), "_key", "left")
+    else:
+        line, is_accepted, width, places = layout(lines[0]) if lines else ("", False, 1, [-1] * len(spelled))
+        constants = {"_header": line, "_accepted": is_accepted, "_width": width, "_places": places}
+        texts = texts.withColumns({name: F.lit(value) for name, value in constants.items()})
+
+    fault = f"CASE WHEN _accepted IS NOT TRUE THEN '{REJECTED_FILE}' WHEN _is_malformed THEN '{MALFORMED}' END"
+    columns = tuple(spelled.values())
+    records = split_records(texts, files.multiline).selectExpr(
+        *(f"nullif(get(_fields, _places[{place}]), '') AS {quoted(name)}" for place, name in enumerate(columns)),
+        "url_decode(replace(_file, '+', '%2B')) AS _file",
+        "_line",
+        f"_line IN (_header, concat('{BYTE_ORDER_MARK}', _header)) AS _is_header",
+        f"{fault} AS _fault",
+    )
+    rejected = [_path_key(path) for path, line in zip(paths, lines) if line not in accepted]
+    return CsvRecords(records, columns, rejected)
+
+
+def split_records(texts: DataFrame, multiline: bool) -> DataFrame:
+    """For lines or whole files in `value`, each record's `_line`, `_fields` and whether it `_is_malformed`.
+
+    `_width` is the number of fields that a record should have. This works on streams too.
+    """
+    whole_text = F.expr(f"IF(startswith(value, '{BYTE_ORDER_MARK}'), substring(value, 2), value)")
+    line = F.explode(split_csv_records(whole_text, F.col("_width"))) if multiline else F.col("value")
+    return (
+        texts.withColumn("_line", line)
+        .where("_line <> ''")
+        # Produced by a generator, so that Spark does not repeat the split in each filter that uses it.
+        .withColumn("_fields", F.explode(F.array(split_csv_line("_line"))))
+        .withColumn("_is_malformed", F.expr("coalesce(array_size(_fields) <> _width, true)"))
+    )
 
-    Inferring types costs a pass over the data and drops leading zeros, so the datamart never asks
-    for it. `multiline` says whether quoted values may span lines, which keeps Spark from splitting
-    a file among tasks; left open, large files are checked for such values first.
+
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multiline: bool = False) -> DataFrame:
+    """The rows of header CSV files as text columns. A malformed record fails the job that reads them.
+
+    A line that repeats the header is skipped. Inferring types costs a pass over the data and
+    drops leading zeros, so the datamart never asks for it.
+    """
+    read = read_records(spark, CsvFiles(path, multiline), ())
+    sound = F.expr("_fault IS NULL OR raise_error(concat('malformed record in ', _file)) IS NULL")
+    if read.rejected_files:
+        raise MissingColumnsError(f"{read.rejected_files[0]} has no readable header")
+    rows = read.records.where(sound).where("NOT _is_header").select(*map(quoted, read.columns))
+    if not infer_types:
+        return rows
+    inferred = spark.read.options(**DIALECT).csv(path, inferSchema=True, multiLine=multiline).dtypes
+    typed = {name: F.col(quoted(name)).try_cast(kind) for name, kind in inferred if name in rows.columns}
+    return rows.withColumns(typed)
+
+
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> CsvFiles:
+    """Write a new folder of header CSV files that read back unchanged; 0 is no file limit.
+
+    The result declares whether any value spans lines.
     """
-    if multiline is None:
-        multiline = not _is_worth_splitting(spark, path)
-    return spark.read.options(**READ_OPTIONS).csv(path, inferSchema=infer_types, multiLine=multiline)
+    breaks = (F.col(quoted(name)).cast("string").contains(end) for name in rows.columns for end in "\r\n")
+    seen = Observation()
+    observed = rows.observe(seen, F.count_if(reduce(or_, breaks)).alias("multiline"))
+    observed.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
+    return CsvFiles(path, seen.get["multiline"] > 0)
+
+
+def _path_key(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Write a new folder of header CSV files that `read_csv` reads back unchanged; 0 is no file limit."""
-    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
+def _header_names(line: str) -> list[str]:
+    return next(csv.reader([line])) if line and re.fullmatch(WELL_FORMED_LINE.removesuffix(r"\z"), line) else []
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large and every line closes the quotes that it opens."""
-    largest = spark.read.format("binaryFile").load(path).selectExpr("max(length)").first()[0]
-    if (largest or 0) <= SPLIT_BYTES:
-        return False
-    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+def _has_each_once(header: Sequence[str], declared: Sequence[str]) -> bool:
+    uses = Counter(name.lower() for name in header)
+    return bool(header) and all(uses[name.lower()] == 1 for name in declared)

@@ -11,6 +11,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what the folder holds; none if there is no such folder."""
+    files, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in files.listStatus(location)) if files.exists(location) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, where nothing is yet, on the same file system."""
+    files, old = locate(spark, source)
+    _, new = locate(spark, target)
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed, without its line end."""
+    files, location = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(files.getConf())
+    codec, stream = codecs.getCodec(location), files.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        characters = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        return getattr(spark._jvm, "java.io.BufferedReader")(characters).readLine() or ""
+    finally:
+        stream.close()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The file's text; empty if there is no such file."""
     files, location = locate(spark, path)

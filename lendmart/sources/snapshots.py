@@ -15,15 +15,21 @@ from lendmart.operators.conform import is_one_of
 from lendmart.runtime import in_parallel, temporary_folder
 from lendmart.schemas import SNAPSHOT_DATE
 from lendmart.sources import csv_files
-from lendmart.sources.files import read_note, write_note
+from lendmart.sources.files import move, names_in, read_note, write_note
 
-Snapshot = date | str
+Snapshot = date | str | int
 RowCounts = dict[Snapshot, int]
 
 # Months may differ in their undeclared columns, so Parquet schemas are merged.
-READ_OPTIONS = {"csv": {**csv_files.READ_OPTIONS, "lineSep": "\n"}, "parquet": {"mergeSchema": "true"}}
+READ_OPTIONS = {"csv": csv_files.READ_OPTIONS, "parquet": {"mergeSchema": "true"}}
 WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "parquet": {}}
 
+FROM_TEXT = {"date": date.fromisoformat, "int": int}
+
+# A snapshot is compacted once appends have left it this many files.
+MAX_APPENDED_FILES = 200
+APPENDED_PREFIX = "batch-"
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -62,7 +68,7 @@ class SnapshotTable:
         self.recover()
         return self._write(rows, snapshots, rebalance)
 
-    def rewrite(self, rows: DataFrame, snapshots: Sequence[date]) -> None:
+    def rewrite(self, rows: DataFrame, snapshots: Sequence[Snapshot]) -> None:
         """`replace` for rows that are computed from the very snapshots they replace.
 
         Repeating such a run can't repair it, since its input may be gone. So the rows are staged
@@ -70,7 +76,7 @@ class SnapshotTable:
         """
         with temporary_folder(self.spark, "rewrite") as staged:
             rows.write.parquet(staged)
-            note = {"staged": staged, "snapshots": [snapshot.isoformat() for snapshot in snapshots]}
+            note = {"staged": staged, "snapshots": [str(snapshot) for snapshot in snapshots]}
             write_note(self.spark, self._note_path, json.dumps(note))
             self.recover()
 
@@ -79,10 +85,56 @@ class SnapshotTable:
         text = read_note(self.spark, self._note_path)
         if text:
             note = json.loads(text)
-            snapshots = [date.fromisoformat(snapshot) for snapshot in note["snapshots"]]
-            self._write(self.spark.read.parquet(note["staged"]), snapshots, rebalance=True)
+            self._write(self.spark.read.parquet(note["staged"]), note["snapshots"], rebalance=True)
             write_note(self.spark, self._note_path, "")
 
+    def add(self, rows: DataFrame) -> None:
+        """Add the rows to their snapshots, for tables in which a row does no harm twice."""
+        self.recover()
+        writer = self._writer(rows.hint("rebalance", self.partition)).mode("append")
+        writer.partitionBy(self.partition).save(self.path)
+
+    def append(self, rows: DataFrame, writer: str, batch_id: int) -> None:
+        """Add the rows to their snapshots exactly once, however often the batch is stopped and repeated.
+
+        Each `writer` numbers its batches in rising order. A batch is written to a hidden folder,
+        noted, and then moved in file by file, so a repeat only has to finish the moves. Readers
+        never see a row twice, and the files lie where `replace` would put them.
+        """
+        self.recover()
+        journal = f"{self.path}/_appends/{writer}"
+        noted = json.loads(read_note(self.spark, f"{journal}/last.json") or '{"batch_id": -1}')
+        if noted["batch_id"] < batch_id:
+            staging = self._writer(rows.hint("rebalance", self.partition)).option("partitionOverwriteMode", "static")
+            staging.partitionBy(self.partition).save(f"{journal}/staged")
+            write_note(self.spark, f"{journal}/last.json", json.dumps({"batch_id": batch_id}))
+
+        def move_in(folder: str) -> bool:
+            for name in names_in(self.spark, f"{journal}/staged/{folder}"):
+                move(self.spark, f"{journal}/staged/{folder}/{name}", f"{self.path}/{folder}/{APPENDED_PREFIX}{name}")
+            names = names_in(self.spark, f"{self.path}/{folder}")
+            return sum(name.startswith(APPENDED_PREFIX) for name in names) >= MAX_APPENDED_FILES
+
+        folders = [name for name in names_in(self.spark, f"{journal}/staged") if "=" in name]
+        are_full = in_parallel(self.spark, move_in, folders)
+        crowded = [folder.partition("=")[2] for folder, is_full in zip(folders, are_full) if is_full]
+        if crowded:
+            self.rewrite(self.read(crowded), crowded)
+
+    def snapshots(self) -> list[str]:
+        """The stored snapshots, as their folders spell them."""
+        prefix = f"{self.partition}="
+        return [name.removeprefix(prefix) for name in names_in(self.spark, self.path) if name.startswith(prefix)]
+
+    def absent(self, snapshots: Sequence[Snapshot]) -> list[Snapshot]:
+        """Those of the snapshots that were never written."""
+        stored = set(self.snapshots())
+        return [snapshot for snapshot in snapshots if str(snapshot) not in stored]
+
+    def add_empty(self, rows: DataFrame, snapshots: Sequence[Snapshot]) -> None:
+        """Make those of the snapshots readable that were never written, as empty ones with the rows' columns."""
+        self._write_empty(rows, self.absent(snapshots))
+
     def folder(self, snapshot: Snapshot) -> str:
         return f"{self.path}/{self.partition}={snapshot}"
 
@@ -93,21 +145,26 @@ class SnapshotTable:
     def _write(self, rows: DataFrame, snapshots: Sequence[Snapshot], rebalance: bool) -> RowCounts:
         if not snapshots:
             return {}
-        wanted = rows.where(is_one_of(self.partition, snapshots))
+        kind = rows.schema[self.partition].dataType.simpleString()
+        snapshots_as_stored = [FROM_TEXT.get(kind, str)(str(snapshot)) for snapshot in snapshots]
+        wanted = rows.where(is_one_of(self.partition, snapshots_as_stored))
         if rebalance:
             wanted = wanted.hint("rebalance", self.partition)
         written = Observation()
-        tallies = ", ".join(f"count_if({quoted(self.partition)} = {literal(snapshot)})" for snapshot in snapshots)
+        tallies = ", ".join(f"count_if({quoted(self.partition)} = {literal(value)})" for value in snapshots_as_stored)
         writer = self._writer(wanted.observe(written, F.expr(f"array({tallies}) AS row_counts")))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).save(self.path)
         counts = dict(zip(snapshots, written.get["row_counts"]))
 
         # A dynamic overwrite leaves a snapshot's old rows in place when there are no new ones.
-        nothing = rows.drop(self.partition).limit(0)
-        empty = [snapshot for snapshot, count in counts.items() if count == 0]
-        in_parallel(self.spark, lambda snapshot: self._writer(nothing).save(self.folder(snapshot)), empty)
+        self._write_empty(rows, [snapshot for snapshot, count in counts.items() if count == 0])
         return counts
 
+    def _write_empty(self, rows: DataFrame, snapshots: Sequence[Snapshot]) -> None:
+        if snapshots:
+            nothing = self.spark.createDataFrame([], rows.drop(self.partition).schema).limit(0)
+            in_parallel(self.spark, lambda snapshot: self._writer(nothing).save(self.folder(snapshot)), snapshots)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.format).options(**READ_OPTIONS[self.format])
 

@@ -1,46 +1,99 @@
-"""Streaming counterparts of the datamart's own steps."""
+"""Streaming counterparts of the datamart's own steps. They write the tables that batch runs read.
+
+A table has one writer at a time, so stop a stream before a batch run replaces its months.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmart.months import CALENDAR, Months
-from lendmart.operators.conform import is_one_of, select_snapshots, with_nulls_for_absent
-from lendmart.plans import corrections, gold, silver
+from lendmart.months import CALENDAR, MonthRange, months_due
+from lendmart.operators.conform import select_snapshots
+from lendmart.plans import corrections, silver
 from lendmart.plans.datamart import Datamart
-from lendmart.schemas import CUSTOMER_FEEDS, FEATURE_STORE_COLUMNS, SNAPSHOT_DATE, Feed
-from lendmart.sources import csv_files
-from lendmart.sources.snapshots import READ_OPTIONS, SnapshotTable
-from lendmart.streaming.outputs import BatchLog, Schedule
+from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
+from lendmart.runtime import in_parallel, materialize, side_by_side, temporary_intermediates
+from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FEEDS, LEDGER, SNAPSHOT_DATE, Feed
+from lendmart.sources.snapshots import SnapshotTable
+from lendmart.streaming.outputs import Schedule
 
 
 @dataclass(frozen=True)
 class BronzeStream:
-    """Appends a feed's rows to their bronze month as they arrive, so late rows need no rerun.
-
-    Spark's file sink lists the committed files in the table's `_spark_metadata`, which readers
-    follow. So the table belongs to this stream, and batch runs must not write to it.
-    """
+    """Appends a feed's rows to their bronze month as they arrive, so late rows need no rerun."""
 
-    spark: SparkSession
-    path: str
+    mart: Datamart
     feed: Feed
-    months: Months = CALENDAR
+    months: MonthRange = CALENDAR
 
     def start(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
-        writer = select_snapshots(rows, self.months).writeStream.format("csv").partitionBy(SNAPSHOT_DATE)
-        return schedule.start(self.spark, writer.options(path=self.path, **csv_files.WRITE_OPTIONS))
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            table = self.mart.bronze(self.feed)
+            table.append(self.mart.erasures.skip(batch), schedule.query_id(self.mart.spark), batch_id)
+            table.add_empty(batch, months_due(self.months, _stored_months(table)))
+
+        return schedule.for_each_batch(select_snapshots(rows, self.months), "append", add_batch)
+
+    def read(self) -> DataFrame:
+        return self.mart.bronze(self.feed).read()
+
+
+@dataclass(frozen=True)
+class DatamartStream:
+    """Keeps all ten tables current while feed files and late deliveries arrive, in any order.
+
+    A batch appends its rows to bronze and to the stored deliveries, exactly once. Silver and gold
+    follow from those two, and are rebuilt for the months in which a table's inputs got rows. So a
+    batch that failed anywhere is mended by running it again.
+    """
+
+    mart: Datamart
+    months: MonthRange = CALENDAR
+    definition: LabelDefinition = STANDARD_LABEL
+
+    def start(
+        self, feeds: Mapping[Feed, DataFrame], deliveries: Mapping[Feed, DataFrame], schedule: Schedule
+    ) -> StreamingQuery:
+        inputs = [Input(self.mart.bronze(feed), feed, tuple(feed.declared)) for feed in FEEDS]
+        inputs += [Input(self.mart.deliveries(feed), feed, (*feed.declared, *DELIVERY_COLUMNS)) for feed in deliveries]
+        streams = [select_snapshots(rows, self.months) for rows in (*map(feeds.get, FEEDS), *deliveries.values())]
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            arrived = _append_all(self.mart, inputs, batch, schedule.query_id(self.mart.spark), batch_id)
+            self._refresh(batch, arrived)
+
+        return schedule.for_each_batch(_side_by_side_in_one(streams), "append", apply_batch)
 
     def read(self) -> DataFrame:
-        in_files = ", ".join(f"{name} string" for name in self.feed.declared if name != SNAPSHOT_DATE)
-        rows = self.spark.read.schema(in_files).options(**READ_OPTIONS["csv"]).csv(self.path)
-        return with_nulls_for_absent(rows, {SNAPSHOT_DATE: "date"}).selectExpr(*self.feed.declared)
+        """The rows, null cells and defaults that each table holds in each month."""
+        return self.mart.inventory(months_due(self.months, _stored_months(self.mart.label_store)))
+
+    def _refresh(self, batch: DataFrame, arrived: Mapping[Feed, set[date]]) -> None:
+        mart = self.mart
+        due = months_due(self.months, sorted(set().union(*arrived.values())))
+
+        def stale(table: SnapshotTable, feeds: Sequence[Feed]) -> list[date]:
+            return sorted(set(table.absent(due)).union(*(arrived[feed] for feed in feeds)))
+
+        def refine(feed: Feed) -> None:
+            mart.bronze(feed).add_empty(batch.select(*feed.declared), due)
+            if months := stale(mart.silver(feed), [feed]):
+                mart.refine(feed, months)
+
+        in_parallel(mart.spark, refine, FEEDS)
+        labels, features = stale(mart.label_store, [LEDGER]), stale(mart.feature_store, CUSTOMER_FEEDS)
+        side_by_side(
+            mart.spark,
+            lambda: labels and mart.publish_labels(labels, self.definition),
+            lambda: features and mart.publish_features(features),
+        )
 
 
 @dataclass(frozen=True)
@@ -48,56 +101,88 @@ class FeatureStoreStream:
     """Keeps a feature store current from three feeds that arrive independently and out of order.
 
     A streaming outer join would have to give up on a match after a watermark, and could not take
-    back a row that it published with nulls. So each batch logs its cleaned rows under
-    `<path>/arrivals`, and the months that it touches are joined again into `<path>/store`.
+    back a row that it published with nulls. So each batch appends its cleaned rows to the silver
+    tables of a datamart at `path`, and just the months that it touches are read and joined again.
     """
 
     spark: SparkSession
     path: str
-    months: Months = CALENDAR
+    months: MonthRange = CALENDAR
 
     def start(self, feeds: Mapping[Feed, DataFrame], schedule: Schedule) -> StreamingQuery:
-        tagged = (
-            silver.clean(feed, select_snapshots(feeds[feed], self.months)).withColumn("feed", F.lit(feed.name))
-            for feed in CUSTOMER_FEEDS
-        )
-        arrivals = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
-        return schedule.for_each_batch(arrivals, "append", self._apply_batch)
+        mart = Datamart(self.spark, self.path)
+        inputs = [Input(mart.silver(feed), feed, tuple(feed.silver_columns)) for feed in CUSTOMER_FEEDS]
+        streams = [silver.clean(feed, select_snapshots(feeds[feed], self.months)) for feed in CUSTOMER_FEEDS]
 
-    def read(self) -> DataFrame:
-        return self._store.read(self.months)
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            arrived = _append_all(mart, inputs, batch, schedule.query_id(self.spark), batch_id)
+            touched = set().union(*arrived.values())
+            months = sorted(touched.union(mart.feature_store.absent(months_due(self.months, sorted(touched)))))
+            in_parallel(self.spark, lambda one: one.table.add_empty(batch.select(*one.columns), months), inputs)
+            if months:
+                mart.publish_features(months)
 
-    def _apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        schema = ", ".join(f"{name} {kind}" for name, kind in {**FEATURE_STORE_COLUMNS, "feed": "string"}.items())
-        log = BatchLog(self.spark, f"{self.path}/arrivals", schema, [SNAPSHOT_DATE])
-        log.append(arrivals, batch_id)
-        logged = log.read()
-        # The first batch writes all months, so that those without rows are readable too.
-        touched = corrections.months_of(logged.where(F.col("batch_id") == batch_id)) if batch_id else self.months
-        current = logged.where(is_one_of(SNAPSHOT_DATE, touched))
-        tables = (current.where(F.col("feed") == feed.name).selectExpr(*feed.silver_columns) for feed in CUSTOMER_FEEDS)
-        self._store.replace(gold.feature_store(*tables), touched)
+        return schedule.for_each_batch(_side_by_side_in_one(streams), "append", apply_batch)
 
-    @property
-    def _store(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/store", tuple(FEATURE_STORE_COLUMNS))
+    def read(self) -> DataFrame:
+        return Datamart(self.spark, self.path).feature_store.read()
 
 
 @dataclass(frozen=True)
 class CorrectionStream:
-    """Merges a feed's late deliveries into its stored silver table, batch by batch.
+    """Merges a feed's late deliveries into its stored silver table and refreshes its gold store, batch by batch.
 
     The table remembers which delivery made each row, so a replayed or older one changes nothing.
     """
 
     mart: Datamart
     feed: Feed
-    months: Months = CALENDAR
+    months: MonthRange = CALENDAR
+    definition: LabelDefinition = STANDARD_LABEL
 
     def start(self, deliveries: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.for_each_batch(
-            deliveries, "append", lambda batch, _: corrections.merge_late_rows(self.mart, self.feed, batch, self.months)
-        )
+        def apply_batch(batch: DataFrame, _: int) -> None:
+            corrections.refresh_gold(self.mart, self.feed, batch, self.months, self.definition)
+
+        return schedule.for_each_batch(deliveries, "append", apply_batch)
 
     def read(self) -> DataFrame:
-        return corrections.with_delivery_id(self.mart.silver(self.feed).read(self.months))
+        return corrections.with_delivery_id(self.mart.silver(self.feed).read())
+
+
+@dataclass(frozen=True)
+class Input:
+    """One of the streams that share a query: the table that it is appended to, its feed and its columns."""
+
+    table: SnapshotTable
+    feed: Feed
+    columns: Sequence[str]
+
+
+def _side_by_side_in_one(streams: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all streams, each with the number of its `input`."""
+    tagged = (rows.withColumn("input", F.lit(number)) for number, rows in enumerate(streams))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
+
+
+def _append_all(
+    mart: Datamart, inputs: Sequence[Input], batch: DataFrame, query_id: str, batch_id: int
+) -> dict[Feed, set[date]]:
+    """Append each input's rows to its table, and return the months in which each feed got rows."""
+    arrived: dict[Feed, set[date]] = {one.feed: set() for one in inputs}
+    with temporary_intermediates(mart.spark):
+        batch = materialize(mart.erasures.skip(batch), "batch")
+        present = batch.select("input", SNAPSHOT_DATE).distinct().collect()
+        for number, month in present:
+            arrived[inputs[number].feed].add(month)
+
+        def append(number: int) -> None:
+            rows = batch.where(F.col("input") == number).select(*inputs[number].columns)
+            inputs[number].table.append(rows, query_id, batch_id)
+
+        in_parallel(mart.spark, append, {number for number, _ in present})
+    return arrived
+
+
+def _stored_months(table: SnapshotTable) -> list[date]:
+    return [date.fromisoformat(month) for month in table.snapshots()]

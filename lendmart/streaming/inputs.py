@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lendmart.schemas import DELIVERY_COLUMNS, Feed
-from lendmart.sources import csv_files
+from lendmart.functions.sqltext import literal
+from lendmart.schemas import DELIVERY_COLUMNS, SNAPSHOT_DATE, Feed
+from lendmart.sources.csv_files import CsvFiles, split_records
 
 FILES_PER_BATCH = 10_000
 
 
-def feed_stream(spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The header CSV files of a feed, as its declared columns in text; another header is an error."""
-    columns = dict.fromkeys(feed.declared, "string")
-    return _reader(spark, columns, files_per_batch).options(**csv_files.READ_OPTIONS).csv(inbox)
+def feed_stream(
+    spark: SparkSession, feed: Feed, inbox: CsvFiles | str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The header CSV files of a feed, as its declared columns in text. They are split as in batch runs.
+
+    A malformed record, or a header that isn't the declared columns in their order, fails the batch
+    and names the file. Once that is mended in place, a restart goes on without any loss.
+    """
+    files = CsvFiles(inbox) if isinstance(inbox, str) else inbox
+    names = tuple(feed.declared)
+    texts = _reader(spark, {"value": "string"}, files_per_batch).text(files.path, wholetext=files.multiline)
+    texts = texts.selectExpr("value", "_metadata.file_path AS _path", f"{len(names)} AS _width")
+    # Only a header has the name of the date column as a field. The first test is the cheap one.
+    lowered = "transform(_fields, field -> lower(field))"
+    is_header = f"contains(lower(_line), '{SNAPSHOT_DATE}') AND array_contains({lowered}, '{SNAPSHOT_DATE}')"
+    is_row = f"""CASE WHEN _is_malformed THEN raise_error(concat('malformed record in ', _path))
+                      WHEN NOT ({is_header}) THEN true
+                      WHEN {lowered} = array({', '.join(map(literal, names))}) THEN false
+                      ELSE raise_error(concat('unexpected header in ', _path)) END"""
+    rows = split_records(texts, files.multiline).where(F.expr(is_row))
+    return rows.selectExpr(*(f"nullif(_fields[{place}], '') AS {name}" for place, name in enumerate(names)))
 
 
 def delivery_stream(spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

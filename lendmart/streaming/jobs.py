@@ -7,49 +7,61 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmart.months import CALENDAR, Months
+from lendmart.months import MonthRange
 from lendmart.plans.datamart import Datamart
-from lendmart.schemas import CUSTOMER_FEEDS, LEDGER, Feed
-from lendmart.streaming.datamart import BronzeStream, CorrectionStream, FeatureStoreStream
+from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
+from lendmart.schemas import CUSTOMER_FEEDS, FEEDS, LEDGER, Feed
+from lendmart.sources.csv_files import CsvFiles
+from lendmart.streaming.datamart import BronzeStream, CorrectionStream, DatamartStream, FeatureStoreStream
 from lendmart.streaming.deliveries import LateDeliveryMonitor
 from lendmart.streaming.inputs import delivery_stream, feed_stream
 from lendmart.streaming.ledger import ArrearsAlertStream, DelinquencyTotalsStream, LabelStream, LoanStatusStream
 from lendmart.streaming.outputs import Schedule
 
 LEDGER_STREAMS = {
-    "labels": LabelStream,
     "loan_status": LoanStatusStream,
     "delinquency_totals": DelinquencyTotalsStream,
     "arrears_alerts": ArrearsAlertStream,
 }
 
-# These read Parquet files of late rows; all others read header CSV files.
-DELIVERY_STREAMS = ("corrections", "late_deliveries")
-
-STREAMS = ("bronze", "feature_store", *LEDGER_STREAMS, *DELIVERY_STREAMS)
+STREAMS = ("datamart", "bronze", "feature_store", "labels", *LEDGER_STREAMS, "corrections", "late_deliveries")
 
 
 def start_stream(
     spark: SparkSession,
     name: str,
-    inboxes: Mapping[Feed, str],
+    inboxes: Mapping[Feed, CsvFiles | str],
     path: str,
     schedule: Schedule,
-    months: Months = CALENDAR,
+    months: MonthRange,
+    late_inboxes: Mapping[Feed, str] | None = None,
+    definition: LabelDefinition = STANDARD_LABEL,
 ) -> StreamingQuery:
-    """Start one of `STREAMS` to keep the table at `path` current; for 'corrections' that is a datamart."""
-    source = delivery_stream if name in DELIVERY_STREAMS else feed_stream
-    streams = {feed: source(spark, feed, inbox) for feed, inbox in inboxes.items()}
-    if name in LEDGER_STREAMS and set(streams) == {LEDGER}:
-        return LEDGER_STREAMS[name](spark, path, months).start(streams[LEDGER], schedule)
-    if name == "feature_store" and set(streams) == set(CUSTOMER_FEEDS):
-        return FeatureStoreStream(spark, path, months).start(streams, schedule)
-    if name == "late_deliveries" and streams:
-        return LateDeliveryMonitor(spark, path).start(streams, schedule)
-    if name in ("bronze", "corrections") and len(streams) == 1:
-        ((feed, rows),) = streams.items()
-        if name == "bronze":
-            return BronzeStream(spark, path, feed, months).start(rows, schedule)
-        return CorrectionStream(Datamart(spark, path), feed, months).start(rows, schedule)
-    given = ", ".join(feed.name for feed in inboxes) or "no feed"
+    """Start one of `STREAMS` to keep the table at `path` current.
+
+    For 'datamart', 'bronze' and 'corrections', the path is a datamart's. The `inboxes` receive
+    header CSV files, and the `late_inboxes` Parquet files of late rows.
+    """
+    mart = Datamart(spark, path)
+    feeds = {feed: feed_stream(spark, feed, inbox) for feed, inbox in inboxes.items()}
+    late = {feed: delivery_stream(spark, feed, inbox) for feed, inbox in (late_inboxes or {}).items()}
+    if name == "datamart" and set(feeds) == set(FEEDS):
+        return DatamartStream(mart, months, definition).start(feeds, late, schedule)
+    if not late:
+        if name == "labels" and set(feeds) == {LEDGER}:
+            return LabelStream(spark, path, months, definition).start(feeds[LEDGER], schedule)
+        if name in LEDGER_STREAMS and set(feeds) == {LEDGER}:
+            return LEDGER_STREAMS[name](spark, path, months).start(feeds[LEDGER], schedule)
+        if name == "feature_store" and set(feeds) == set(CUSTOMER_FEEDS):
+            return FeatureStoreStream(spark, path, months).start(feeds, schedule)
+        if name == "bronze" and len(feeds) == 1:
+            ((feed, rows),) = feeds.items()
+            return BronzeStream(mart, feed, months).start(rows, schedule)
+    elif not feeds:
+        if name == "late_deliveries":
+            return LateDeliveryMonitor(spark, path).start(late, schedule)
+        if name == "corrections" and len(late) == 1:
+            ((feed, rows),) = late.items()
+            return CorrectionStream(mart, feed, months, definition).start(rows, schedule)
+    given = ", ".join([*(feed.name for feed in feeds), *(f"late {feed.name}" for feed in late)]) or "no feed"
     raise ValueError(f"there is no stream {name!r} over {given}")

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.functions.delinquency import LATE_DPD, dpd_bucket
-from lendmart.months import CALENDAR, Months
-from lendmart.operators.conform import is_one_of, select_snapshots
-from lendmart.operators.upsert import newest_per_key
+from lendmart.months import CALENDAR, MonthRange, is_in_range, months_due
+from lendmart.operators.conform import select_snapshots
+from lendmart.plans.corrections import months_of
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition, label_store
 from lendmart.plans.silver import clean_loans
-from lendmart.schemas import LEDGER, LOAN_KEY, SNAPSHOT_DATE
+from lendmart.runtime import materialize, temporary_intermediates
+from lendmart.schemas import LABEL_COLUMNS, LEDGER, LOAN_KEY, SNAPSHOT_DATE
 from lendmart.sources.published import publish, read_published
+from lendmart.sources.snapshots import SnapshotTable
 from lendmart.streaming.outputs import BatchLog, Schedule
-from lendmart.streaming.state import first_arrivals, once_complete
+from lendmart.streaming.state import first_arrivals
 
 STANDING = ("mob", "dpd", "balance")
 
@@ -28,7 +30,7 @@ class LedgerStream:
 
     spark: SparkSession
     path: str
-    months: Months = CALENDAR
+    months: MonthRange = CALENDAR
 
     def cleaned(self, rows: DataFrame) -> DataFrame:
         return clean_loans(select_snapshots(rows, self.months))
@@ -42,16 +44,22 @@ class LabelStream(LedgerStream):
 
     def start(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
         labels = first_arrivals(label_store(self.cleaned(rows), self.definition))
-        return schedule.for_each_batch(labels, "update", self._log.append)
+
+        def add_batch(new_labels: DataFrame, batch_id: int) -> None:
+            with temporary_intermediates(self.spark):
+                # Stored even if the batch is already in the table, since Spark updates its state by running it.
+                new_labels = materialize(new_labels, "labels")
+                self._table.append(new_labels, schedule.query_id(self.spark), batch_id)
+                self._table.add_empty(new_labels, months_due(self.months, months_of(new_labels)))
+
+        return schedule.for_each_batch(labels, "append", add_batch)
 
     def read(self) -> DataFrame:
-        return self._log.read().drop("batch_id")
+        return self._table.read()
 
     @property
-    def _log(self) -> BatchLog:
-        schema = """loan_id string, customer_id string, label int, label_def string,
-                    loan_start_date date, snapshot_date date"""
-        return BatchLog(self.spark, self.path, schema, [SNAPSHOT_DATE])
+    def _table(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path, LABEL_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -59,9 +67,12 @@ class LoanStatusStream(LedgerStream):
     """Each loan's current standing and worst record so far.
 
     Every measure is a maximum or a set of months, so order and repeats can't matter, and a late row
-    for an older month never displaces the standing. A batch writes only the loans it touches.
+    for an older month never displaces the standing. The table has one row per loan and is split into
+    `buckets` by loan id; a batch rewrites only those that it touches. Their number can't change later.
     """
 
+    buckets: int = 16
+
     def start(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
         status = (
             self.cleaned(rows)
@@ -76,17 +87,29 @@ class LoanStatusStream(LedgerStream):
                 F.expr(f"size(collect_set(IF(dpd >= {LATE_DPD}, snapshot_date, NULL))) AS late_months"),
             )
         )
-        return schedule.for_each_batch(status, "update", self._log.append)
+        bucket = F.expr(f"int(pmod(xxhash64(loan_id), {self.buckets}))")
+        return schedule.for_each_batch(status.withColumn("bucket", bucket), "update", self._apply_batch)
 
     def read(self) -> DataFrame:
-        """One row per loan, as of the last batch that touched it."""
-        return newest_per_key(self._log.read(), ["loan_id"], ["batch_id"]).drop("batch_id")
+        return self._table.read().drop("bucket")
+
+    def _apply_batch(self, changed: DataFrame, _: int) -> None:
+        self._table.recover()
+        with temporary_intermediates(self.spark):
+            changed = materialize(changed, "status")
+            touched = [row.bucket for row in changed.select("bucket").distinct().collect()]
+            if len(self._table.absent(touched)) == len(touched):
+                self._table.replace(changed, touched)
+            else:
+                self._table.add_empty(changed, touched)
+                unchanged = self._table.read(touched).join(changed, "loan_id", "left_anti")
+                self._table.rewrite(changed.unionByName(unchanged), touched)
+            # So that a table without any loan is readable too.
+            self._table.add_empty(changed, [0])
 
     @property
-    def _log(self) -> BatchLog:
-        schema = """loan_id string, last_date date, mob int, dpd int, balance float,
-                    worst_dpd int, months_seen int, late_months int"""
-        return BatchLog(self.spark, self.path, schema)
+    def _table(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path, partition="bucket")
 
 
 @dataclass(frozen=True)
@@ -100,9 +123,8 @@ class DelinquencyTotalsStream(LedgerStream):
     SCHEMA = "snapshot_date date, bucket string, row_count bigint, balance double, overdue_amt double"
 
     def start(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
-        # The other silver columns follow from these, so the state need not hold them.
         new_rows = first_arrivals(self.cleaned(rows).select(*LEDGER.declared, "dpd"))
-        return schedule.for_each_batch(new_rows, "update", self._add_batch)
+        return schedule.for_each_batch(new_rows, "append", self._add_batch)
 
     def read(self) -> DataFrame:
         return read_published(self.spark, f"{self.path}/totals")
@@ -122,7 +144,8 @@ class ArrearsAlertStream(LedgerStream):
     """Alerts, once, for each month that ends a run of `run_months` months in arrears.
 
     A month in arrears counts towards the alerts of itself and the next months. An alert is appended
-    in the batch that brings the last of its months, in whatever order they come.
+    in the batch that brings the last of its months, in whatever order they come. The stored
+    alerts are the record of which have been raised.
     """
 
     run_months: int = 3
@@ -133,11 +156,19 @@ class ArrearsAlertStream(LedgerStream):
             .where("loan_id IS NOT NULL AND overdue_amt > 0")
             .selectExpr(*LOAN_KEY, f"explode(sequence(0, {self.run_months - 1})) AS months_before")
             .withColumn(SNAPSHOT_DATE, F.add_months(SNAPSHOT_DATE, "months_before"))
-            .where(is_one_of(SNAPSHOT_DATE, self.months))
+            .where(is_in_range(SNAPSHOT_DATE, self.months))
         )
-        alerts = once_complete(evidence, LOAN_KEY, [f"months_before = {months}" for months in range(self.run_months)])
-        alerts = alerts.withColumn("since_date", F.add_months(SNAPSHOT_DATE, 1 - self.run_months))
-        return schedule.for_each_batch(alerts, "update", self.log.append)
+        parts = (f"bool_or(months_before = {months})" for months in range(self.run_months))
+        runs = evidence.groupBy(*LOAN_KEY).agg(F.expr(f"{' AND '.join(parts)} AS complete")).where("complete")
+        alerts = runs.select(*LOAN_KEY, F.add_months(SNAPSHOT_DATE, 1 - self.run_months).alias("since_date"))
+        return schedule.for_each_batch(alerts, "update", self._raise_new)
+
+    def _raise_new(self, alerts: DataFrame, batch_id: int) -> None:
+        with temporary_intermediates(self.spark):
+            if batch_id:
+                raised = self.log.read().where(F.col("batch_id") < batch_id)
+                alerts = materialize(alerts, "alerts").join(raised, list(LOAN_KEY), "left_anti")
+            self.log.append(alerts, batch_id)
 
     def read(self) -> DataFrame:
         return self.log.read().drop("batch_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lendmart.functions.sqltext import quoted
+from lendmart.sources.files import read_note
 
 # State grows with the number of loans, so it is kept on disk rather than in the executors' heap.
 STATE_SETTINGS = {
@@ -48,6 +50,10 @@ class Schedule:
                 for name in unset:
                     spark.conf.unset(name)
 
+    def query_id(self, spark: SparkSession) -> str:
+        """The id that a started query keeps across restarts, and that a new checkpoint changes."""
+        return json.loads(read_note(spark, f"{self.checkpoint}/metadata"))["id"]
+
     def for_each_batch(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
         return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write))
 

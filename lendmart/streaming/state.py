@@ -1,37 +1,22 @@
-"""Emit a key once, in the batch that completes it."""
+"""State that tells new rows from resent ones."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import quoted
 
 
-def once_complete(stream: DataFrame, keys: Sequence[str], parts: Sequence[str]) -> DataFrame:
-    """Each key in the first batch by which every SQL condition in `parts` was met by one of its rows.
-
-    Write it in update mode. The state remembers when each part first came and when the key last
-    did; they coincide only in the completing batch. A batch's time is in the checkpoint, so a
-    replay decides the same way.
-    """
-    arrivals = [f"min(IF({part}, _batch_time, NULL))" for part in parts]
-    all_arrived = " AND ".join(f"{arrival} IS NOT NULL" for arrival in arrivals)
-    one_is_new = " OR ".join(f"{arrival} = max(_batch_time)" for arrival in arrivals)
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*map(quoted, keys))
-        .agg(F.expr(f"{all_arrived} AND ({one_is_new}) AS _completed"))
-        .where("_completed")
-        .drop("_completed")
-    )
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each different row once, null being equal to null. Write it in update mode.
+    """Each different row once, null being equal to null, NaN to NaN and 0 to -0.
 
-    Unlike `dropDuplicates` this is an aggregate, so a flood of copies shrinks before the shuffle.
+    The state holds a SHA-256 digest per row instead of the row, and no clock plays a part.
     """
-    return once_complete(stream, stream.columns, ["true"])
+    # Adding zero turns -0 into 0.
+    values = (
+        (F.col(quoted(name)) + 0 if kind in ("float", "double") else F.col(quoted(name))).alias(name)
+        for name, kind in stream.dtypes
+    )
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    return stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")

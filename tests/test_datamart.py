@@ -11,27 +11,26 @@ from lendmart import cli
 from lendmart.definitions import definition
 from lendmart.months import CALENDAR, month_starts
 from lendmart.operators.conform import MissingColumnsError
-from lendmart.plans import corrections, gold, silver, validation
-from lendmart.plans.datamart import Datamart, ingest, run_backfill, run_snapshot
+from lendmart.plans import corrections, gold, retention, silver, validation
+from lendmart.plans.datamart import Datamart, ingest, ingest_files, run_backfill, run_snapshot
 from lendmart.plans.jobs import restore_silver
 from lendmart.plans.views import Views
 from lendmart.runtime import shared_folder
 from lendmart.schemas import ATTRIBUTES, CUSTOMER_FEEDS, FEEDS, FINANCIALS, LEDGER
 from lendmart.sources.archive import Archive
-from lendmart.sources.csv_files import write_csv
+from lendmart.sources.csv_files import CsvFiles, write_csv
 from lendmart.sources.snapshots import SnapshotTable
 from lendmart.streaming.ledger import LabelStream
-from tests.support import assert_same_rows, day, files_under, plan_of, run_sql, tuples
+from tests.support import assert_same_rows, day, files_under, plan_of, raw_rows, run_sql, tuples
 
 SPRING = month_starts("2024-03-01", "2024-05-01")
+ALL_MONTHS = ["--start", str(CALENDAR[0]), "--end", str(CALENDAR[-1])]
 
 
 @pytest.fixture(scope="module")
 def sources(spark, odd_archive, tmp_path_factory):
     folder = tmp_path_factory.mktemp("feeds")
-    for feed, rows in Archive(spark, odd_archive).feeds().items():
-        write_csv(rows, str(folder / feed.name))
-    return {feed: str(folder / feed.name) for feed in FEEDS}
+    return {feed: write_csv(rows, str(folder / feed.name)) for feed, rows in Archive(spark, odd_archive).feeds().items()}
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +40,12 @@ def built(spark, sources, tmp_path_factory):
     return mart
 
 
+def feed_arguments(sources):
+    paths = [part for feed, files in sources.items() for part in (f"--{feed.name.replace('_', '-')}", files.path)]
+    multiline = [feed.name for feed, files in sources.items() if files.multiline]
+    return [*(["--multiline", *multiline] if multiline else []), *paths]
+
+
 def assert_same_tables(mart, other, months):
     for name, table in mart.tables().items():
         assert_same_rows(table.read(months), other.tables()[name].read(months))
@@ -168,7 +173,7 @@ def test_valid_and_quarantined_rows_together_are_the_whole_table(spark, odd_arch
 
 def test_the_command_line_builds_merges_and_reports(spark, sources, odd_archive, tmp_path):
     root, dates = str(tmp_path / "mart"), ["--start", "2024-03-01", "--end", "2024-05-01"]
-    feeds = [part for feed, path in sources.items() for part in (f"--{feed.name.replace('_', '-')}", path)]
+    feeds = feed_arguments(sources)
     cli.main(["backfill", root, *feeds, "--start", "2024-03-01", "--end", "2024-04-01"])
     cli.main(["snapshot", root, *feeds, "--date", "2024-05-01"])
     cli.main(["report", "delinquency_buckets", root, *dates, "--output", str(tmp_path / "buckets")])
@@ -193,7 +198,7 @@ def test_the_command_line_builds_merges_and_reports(spark, sources, odd_archive,
 def test_any_feed_with_a_snapshot_date_can_be_landed(spark, tmp_path):
     source = tmp_path / "visits.csv"
     source.write_text("Snapshot_Date,Branch Code\n2024-03-01,007\n2024-03-15,008\n")
-    cli.main(["ingest", str(tmp_path), "--table", "visits", "--source", str(source), "--start", "2024-03-01"])
+    cli.main(["ingest", str(tmp_path), "--table", "visits", "--source", str(source), *ALL_MONTHS])
     stored = SnapshotTable(spark, str(tmp_path / "bronze" / "visits"), format="csv").read()
     assert [row.asDict() for row in stored.collect()] == [{"Branch Code": "007", "snapshot_date": SPRING[0]}]
     with pytest.raises(ValueError, match="plain folder name"):
@@ -202,29 +207,126 @@ def test_any_feed_with_a_snapshot_date_can_be_landed(spark, tmp_path):
 
 def test_a_report_keeps_its_tables_and_leaves_no_intermediates(spark, odd_archive, tmp_path):
     before = files_under(shared_folder(spark))
-    cli.main(["report", "validated_ledger", odd_archive, "--folder", str(tmp_path)])
+    cli.main(["report", "validated_ledger", odd_archive, *ALL_MONTHS, "--folder", str(tmp_path)])
     assert files_under(shared_folder(spark)) == before
     stored = SnapshotTable(spark, str(tmp_path / "valid"), tuple(LEDGER.silver_columns)).read()
     assert_same_rows(stored, run_sql(definition("validated_ledger"), odd_archive))
     with pytest.raises(SystemExit):
-        cli.main(["report", "roll_rates", odd_archive, "--model", str(tmp_path)])
+        cli.main(["report", "roll_rates", odd_archive, *ALL_MONTHS, "--model", str(tmp_path)])
 
 
 def test_the_command_line_runs_streams(spark, sources, odd_archive, tmp_path):
     def stream(name, path, *inboxes):
-        cli.main(["stream", name, path, *inboxes, "--checkpoint", str(tmp_path / f"{name}-progress")])
+        cli.main(["stream", name, path, *inboxes, *ALL_MONTHS, "--checkpoint", str(tmp_path / f"{name}-progress")])
 
-    stream("labels", str(tmp_path / "labels"), "--loan-daily", sources[LEDGER])
+    stream("labels", str(tmp_path / "labels"), *feed_arguments({LEDGER: sources[LEDGER]}))
     labels = LabelStream(spark, str(tmp_path / "labels")).read()
     assert_same_rows(labels, run_sql(definition("distinct_labels"), odd_archive))
 
     mart = restore_silver(spark, odd_archive, [LEDGER])
     Archive(spark, odd_archive).late_rows(LEDGER).write.parquet(str(tmp_path / "late"))
     scratch = set(Path(shared_folder(spark)).iterdir())
-    stream("corrections", mart.root, "--loan-daily", str(tmp_path / "late"))
+    stream("corrections", mart.root, "--late-loan-daily", str(tmp_path / "late"))
     assert set(Path(shared_folder(spark)).iterdir()) == scratch
     merged = corrections.with_delivery_id(mart.silver(LEDGER).read())
     assert_same_rows(merged, run_sql(definition("ledger_upsert"), odd_archive))
+    corrected = [day(month) for month in mart.label_store.snapshots()]
+    assert corrected
+    assert_same_rows(mart.label_store.read(), gold.label_store(mart.silver(LEDGER).read(corrected)))
 
     with pytest.raises(ValueError, match="no stream 'feature_store' over loan_daily"):
-        stream("feature_store", str(tmp_path / "features"), "--loan-daily", sources[LEDGER])
+        stream("feature_store", str(tmp_path / "features"), "--loan-daily", sources[LEDGER].path)
+
+
+@pytest.mark.parametrize("command", [["silver", "x"], ["gold", "x"], ["ingest", "x", "--table", "t", "--source", "s"]])
+def test_no_command_assumes_a_range(command):
+    for dates in ([], ["--start", "2024-01-01"], ["--end", "2024-01-01"]):
+        with pytest.raises(SystemExit):
+            cli.main([*command, *dates])
+
+
+def test_a_merge_without_an_end_keeps_rows_of_any_later_month(spark, tmp_path):
+    late = {"loan_id": "L", "installment_num": 6, "snapshot_date": "2025-07-01", "delivery_id": 1}
+    rows = raw_rows(spark, LEDGER, [late], late=True).withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    rows.write.parquet(str(tmp_path / "late"))
+    mart = Datamart(spark, str(tmp_path / "mart"))
+    cli.main(["merge", mart.root, "--start", "2024-01-01", "--feed", LEDGER.name, "--late-rows", str(tmp_path / "late")])
+    assert tuples(mart.label_store.read(), "loan_id", "snapshot_date") == [("L", day("2025-07-01"))]
+
+
+def test_every_line_of_another_system_s_files_is_accounted_for(spark, tmp_path):
+    header, row = ",".join(ATTRIBUTES.declared), "C1,Ann,30,,Chef,2024-03-01"
+    # Made up, and deliberately corrupted for the test.
+    files = {
+        "good.csv": f'\ufeff{header.upper()}\r\n{row}\nC2,"Bo,30,,,2024-03-01\r\n{row}\n\nC3,,,,,2024-03-02',
+        "lacking.csv": "customer_id,snapshot_date\nC4,2024-03-01\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    mart, source = Datamart(spark, str(tmp_path / "mart")), CsvFiles(str(tmp_path / "in"))
+    for _ in range(2):
+        lines = ingest_files(spark, ATTRIBUTES.name, source, mart.root, *SPRING[:2])
+    assert tuples(lines, "file_name", "outcome", "raw_line", "name") == [
+        *[("good.csv", "landed", None, "Ann")] * 2,
+        ("good.csv", "malformed", 'C2,"Bo,30,,,2024-03-01', None),
+        ("good.csv", "off_calendar", "C3,,,,,2024-03-02", None),
+        ("lacking.csv", "rejected_file", "C4,2024-03-01", None),
+    ]
+    assert tuples(spark.read.parquet(f"{mart.root}/reports/attributes"), "outcome", "lines")[0] == ("landed", 2)
+
+    assert mart.land(ATTRIBUTES, source, SPRING[:1]) == {SPRING[0]: 2}
+    assert tuples(mart.quarantine(ATTRIBUTES).read(["2024-03-01_to_2024-03-01"]), "outcome") == [
+        ("malformed",),
+        ("rejected_file",),
+    ]
+    with pytest.raises(MissingColumnsError):
+        mart.land(ATTRIBUTES, str(tmp_path / "in" / "lacking.csv"), SPRING[:1])
+    assert mart.bronze(ATTRIBUTES).read(SPRING[:1]).count() == 2
+
+
+def test_a_changed_rule_is_applied_from_stored_tables_and_keeps_merged_rows(spark, tmp_path):
+    def financials(customer, payments, **more):
+        return {"customer_id": customer, "num_of_delayed_payment": payments, "snapshot_date": SPRING[0], **more}
+
+    mart, dates = Datamart(spark, str(tmp_path)), ["--start", "2024-03-01", "--end", "2024-03-01"]
+    feeds = {feed: raw_rows(spark, feed, []) for feed in FEEDS}
+    feeds[FINANCIALS] = raw_rows(spark, FINANCIALS, [financials("A", "8_", monthly_balance="__12__"), financials("B", 1)])
+    feeds[ATTRIBUTES] = raw_rows(spark, ATTRIBUTES, [financials("A", 0), financials("B", 0)])
+    mart.backfill(feeds, SPRING[:1])
+    late = raw_rows(spark, FINANCIALS, [financials("B", "_2", delivery_id=1)], late=True)
+    corrections.refresh_features(mart, late.withColumn("received_at", F.timestamp_seconds(F.lit(0))), SPRING)
+    others = {path: time for path, time in files_under(tmp_path).items() if "financials" not in path and "feature" not in path}
+
+    def rebuilt(*rule):
+        cli.main(["silver", mart.root, *rule, "--feed", FINANCIALS.name, *dates])
+        cli.main(["gold", mart.root, "--store", "feature_store", *dates])
+        return tuples(mart.feature_store.read(), "customer_id", "num_of_delayed_payment", "monthly_balance")
+
+    assert rebuilt("--strip-underscores", "num_of_delayed_payment", "monthly_balance") == [("A", 8, 12), ("B", 2, 0)]
+    assert rebuilt() == [("A", None, 0), ("B", None, 0)]
+    assert others.items() <= files_under(tmp_path).items()
+
+
+def test_a_purge_erases_former_customers_everywhere_and_for_good(spark, tmp_path):
+    def row(customer, month, loan=None, balance=0):
+        values = {"customer_id": customer, "loan_id": loan, "balance": balance, "installment_num": 6}
+        return {**values, "name": f"name of {customer}", "snapshot_date": SPRING[month]}
+
+    rows = [row("gone", 0, "A", 5), row(" GONE ", 1, "A"), row("owes", 0, "B", 5), row("owes", 1, "C")]
+    rows += [row("back", 0), row("Back", 2), row(None, 0), row(" ", 0)]
+    feeds = {feed: write_csv(raw_rows(spark, feed, rows), str(tmp_path / feed.name)) for feed in FEEDS}
+    header = ",".join(ATTRIBUTES.declared)
+    (tmp_path / ATTRIBUTES.name / "broken.csv").write_text(f'{header}\ngone,"name of gone\nback,"name of back\n')
+    mart = Datamart(spark, str(tmp_path / "mart"))
+    mart.backfill(feeds, SPRING)
+    untouched = {path: time for path, time in files_under(mart.root).items() if f"snapshot_date={SPRING[2]}" in path}
+
+    expected = [(SPRING[0], 4, 1), (SPRING[1], 1, 1), (SPRING[2], 1, 0)]
+    assert tuples(retention.purge(mart, SPRING[2]), "snapshot_date", "row_count", "erased_rows") == sorted(expected * 10)
+    assert untouched.items() <= files_under(mart.root).items() and tuples(mart.erasures.read()) == [("GONE",)]
+    assert tuples(mart.quarantine(ATTRIBUTES).read(), "raw_line") == [('back,"name of back',)]
+    mart.backfill(feeds, SPRING)
+    assert not any(b"of gone" in Path(path).read_bytes().lower() for path in files_under(mart.root))
+    again = retention.purge(mart, SPRING[2]).groupBy().sum("row_count", "erased_rows")
+    assert tuples(again) == [(60, 0)]

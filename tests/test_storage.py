@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -20,8 +21,9 @@ from lendmart.runtime import (
     temporary_folder,
     temporary_intermediates,
 )
-from lendmart.sources import csv_files
-from lendmart.sources.csv_files import read_csv, write_csv
+from lendmart.sources import snapshots
+from lendmart.sources.csv_files import CsvFiles, read_csv, read_records, write_csv
+from lendmart.sources.files import move
 from lendmart.sources.published import publish, read_published
 from lendmart.sources.snapshots import SnapshotTable
 from tests.support import files_under, plan_of, settings, tuples
@@ -90,9 +92,9 @@ def test_any_text_survives_csv(spark, tmp_path):
     letters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "0", "é", "﻿", " ", "😀", "\0"]
     texts = [["".join(chance.choices(letters, k=chance.randrange(5))) for _ in range(2)] for _ in range(3_000)]
     rows = [(first, JANUARY, second) for first, second in [*texts, ["id", "note"], ["x" * 100_000, ""]]]
-    write_csv(rows_of(spark, *rows), str(tmp_path / "feed"))
+    files = write_csv(rows_of(spark, *rows), str(tmp_path / "feed"))
     table = SnapshotTable(spark, str(tmp_path / "table"), COLUMNS, "csv")
-    table.replace(read_csv(spark, str(tmp_path / "feed")), [JANUARY])
+    table.replace(read_csv(spark, files.path, multiline=files.multiline), [JANUARY])
     assert tuples(table.read()) == tuples(
         rows_of(spark, *[(first or None, month, second or None) for first, month, second in rows])
     )
@@ -104,20 +106,58 @@ def test_files_with_windows_line_ends_and_types_can_be_inferred(spark, tmp_path)
     assert read_csv(spark, str(tmp_path / "feed.csv"), infer_types=True).dtypes == [("id", "int"), ("amount", "double")]
 
 
-def test_files_whose_headers_differ_are_not_silently_misread(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,note\n1,x\n")
-    (tmp_path / "b.csv").write_text("note,id\ny,2\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+def test_files_whose_headers_differ_are_each_read_by_their_own(spark, tmp_path):
+    (tmp_path / "a b+%.csv").write_text("id,note\n1,x\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"NOTE,id,more\ny,2,z\n"))
+    assert tuples(read_csv(spark, str(tmp_path)), "id", "note", "more") == [("1", "x", None), ("2", "y", "z")]
+    (tmp_path / "c.csv").write_text('id,note\n3,"open\n')
+    with pytest.raises(Exception, match="malformed record in c.csv"):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize(("last_note", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, last_note, is_split):
-    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1_000)
-    (tmp_path / "feed.csv").write_text("id,note\n" + "1,x\n" * 2_000 + f"2,{last_note}\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv(spark, str(tmp_path / "feed.csv"))
-        assert (rows.rdd.getNumPartitions() > 1, rows.count()) == (is_split, 2_001)
+@pytest.mark.parametrize("split_bytes", ["1000", "128m"])
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_broken_line_costs_no_other_whatever_the_line_ends_and_the_size(spark, tmp_path, multiline, split_bytes):
+    # Deliberately corrupted for the test.
+    broken = ['a,"unclosed', 'b,str"ay', "c", "d,too,many"]
+    good = "".join(f'{n},"x, ""y"""' + ("\n", "\r\n", "\r")[n % 3] for n in range(500))
+    text = "\ufeffid,note\r\n" + "".join(f"{good}{line}\n\n" for line in broken) + 'e,"two\r\nlines"\r\nid,note'
+    (tmp_path / "feed.csv").write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = read_records(spark, CsvFiles(str(tmp_path), multiline), ["id", "note"])
+        assert (read.records.rdd.getNumPartitions() > 1) == (split_bytes == "1000" and not multiline)
+        records = read.without_headers(F.lit(True))
+        sound = tuples(records.where("_fault IS NULL"), "id", "note")
+        faulty = tuples(records.where("_fault IS NOT NULL"), "_line")
+    spanning = [("e", "two\r\nlines")] if multiline else []
+    assert sound == sorted([(str(n), 'x, "y"') for n in range(500)] * 4 + spanning + [("id", "note")])
+    assert [line for (line,) in faulty] == sorted(broken + ([] if multiline else ['e,"two', 'lines"']))
+
+
+def test_a_batch_is_appended_once_however_it_is_stopped_and_repeated(spark, table, monkeypatch):
+    batch = rows_of(spark, *[("new", month, "y") for month in MONTHS])
+
+    def fail_for_march(spark, source, target):
+        if str(MARCH) in source:
+            raise OSError("stopped")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(snapshots, "move", fail_for_march)
+        table.append(batch, "stream", 0)
+    assert table.read().count() == 5
+    for _ in range(2):
+        table.append(batch, "stream", 0)
+    assert tuples(table.read(), "id") == [("new",)] * 3 + [("old",)] * 3
+
+
+def test_a_month_of_many_appended_files_is_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_APPENDED_FILES", 3)
+    others = files_under(table.folder(JANUARY))
+    for batch_id in range(3):
+        table.append(rows_of(spark, (str(batch_id), MARCH, "y")), "stream", batch_id)
+    assert tuples(table.read([MARCH]), "id") == [("0",), ("1",), ("2",), ("old",)]
+    assert len(table.read([MARCH]).inputFiles()) == 1 and files_under(table.folder(JANUARY)) == others
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):

@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendmart.definitions import definition
+from lendmart.months import CALENDAR, MonthsFrom, month_starts
+from lendmart.plans.datamart import Datamart
 from lendmart.plans.jobs import restore_silver
-from lendmart.schemas import CUSTOMER_FEEDS, FINANCIALS, LEDGER
+from lendmart.schemas import CUSTOMER_FEEDS, FEEDS, FINANCIALS, LEDGER
 from lendmart.sources.archive import Archive
-from lendmart.sources.csv_files import write_csv
-from lendmart.streaming.datamart import BronzeStream, CorrectionStream, FeatureStoreStream
+from lendmart.sources.csv_files import CsvFiles, write_csv
+from lendmart.streaming.datamart import BronzeStream, CorrectionStream, DatamartStream, FeatureStoreStream
 from lendmart.streaming.deliveries import LateDeliveryMonitor
 from lendmart.streaming.inputs import delivery_stream, feed_stream
+from lendmart.streaming.jobs import start_stream
 from lendmart.streaming.ledger import ArrearsAlertStream, DelinquencyTotalsStream, LabelStream, LoanStatusStream
 from lendmart.streaming.outputs import STATE_SETTINGS, Schedule
-from tests.support import assert_same_rows, day, raw_rows, run_sql, tuples
+from tests.support import assert_same_rows, day, files_under, raw_rows, run_sql, tuples
 
 
 class Deliveries:
@@ -44,8 +47,13 @@ class Deliveries:
                 self._run(tables)
 
     def _run(self, feeds) -> None:
-        source = delivery_stream if self.late else feed_stream
-        streams = {feed: source(self.spark, feed, str(self.folder / "inbox" / feed.name / "*")) for feed in feeds}
+        inboxes = {feed: str(self.folder / "inbox" / feed.name / "*") for feed in feeds}
+        streams = {
+            feed: delivery_stream(self.spark, feed, inbox)
+            if self.late
+            else feed_stream(self.spark, feed, CsvFiles(inbox, multiline=True))
+            for feed, inbox in inboxes.items()
+        }
         rows = streams if len(streams) > 1 else streams[LEDGER]
         self.job.start(rows, Schedule(str(self.folder / "checkpoint"))).awaitTermination()
 
@@ -53,7 +61,7 @@ class Deliveries:
 @pytest.mark.parametrize(
     ("make_job", "statement"),
     [
-        (lambda spark, path: BronzeStream(spark, path, LEDGER), "bronze_ledger"),
+        (lambda spark, path: BronzeStream(Datamart(spark, path), LEDGER), "bronze_ledger"),
         (LabelStream, "distinct_labels"),
         (LoanStatusStream, "loan_status"),
         (DelinquencyTotalsStream, "delinquency_totals"),
@@ -66,6 +74,9 @@ def test_ledger_streams(spark, odd_archive, tmp_path, make_job, statement):
     Deliveries(spark, tmp_path, job).deliver_in_parts(Archive(spark, odd_archive).feeds([LEDGER]))
     assert_same_rows(job.read(), run_sql(definition(statement), odd_archive))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    if statement == "bronze_ledger":
+        job.mart.refine(LEDGER, CALENDAR)
+        assert_same_rows(job.mart.silver(LEDGER).read(), run_sql(definition("silver_loans"), odd_archive))
 
 
 def test_the_feature_store_stream(spark, odd_archive, tmp_path):
@@ -102,3 +113,61 @@ def test_an_alert_is_raised_once_in_the_batch_that_completes_it(spark, tmp_path)
         (5, day("2023-03-01"), 2),
         (6, day("2023-04-01"), 3),
     ]
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_loans(spark, tmp_path):
+    job = LoanStatusStream(spark, str(tmp_path / "table"), buckets=4)
+    deliveries = Deliveries(spark, tmp_path, job)
+    deliveries.deliver({LEDGER: raw_rows(spark, LEDGER, [{"loan_id": n, "snapshot_date": "2023"} for n in range(40)])})
+    before = set(job.read().inputFiles())
+    deliveries.deliver({LEDGER: raw_rows(spark, LEDGER, [{"loan_id": 7, "snapshot_date": "2024"}])})
+    assert (len(before), len(before & set(job.read().inputFiles()))) == (4, 3)
+    assert tuples(spark.read.parquet(job.path).groupBy("months_seen").count()) == [(1, 39), (2, 1)]
+
+
+def test_a_malformed_file_fails_its_batch_until_it_is_mended(spark, tmp_path):
+    mart, file = Datamart(spark, str(tmp_path / "mart")), tmp_path / "inbox" / "a.csv"
+    file.parent.mkdir()
+    header, row = ",".join(LEDGER.declared), f"L{',' * 10}2025-02-01"
+
+    def run(text):
+        file.write_text(text)
+        schedule, months = Schedule(str(tmp_path / "checkpoint")), MonthsFrom(day("2024-12-15"))
+        start_stream(spark, "bronze", {LEDGER: str(file.parent)}, mart.root, schedule, months).awaitTermination()
+
+    with pytest.raises(Exception, match="malformed record in .*a.csv"):
+        run(f'{header}\n"{row}\n')
+    with pytest.raises(Exception, match="unexpected header in .*a.csv"):
+        run(f"{header.replace('tenure', 'term')}\n{row}\n")
+    run(f"{header.upper()}\r\n{row}\n")
+    stored = mart.bronze(LEDGER).read(month_starts("2024-12-01", "2025-02-01"))
+    assert tuples(stored, "loan_id", "snapshot_date") == [("L", day("2025-02-01"))]
+
+
+def test_the_datamart_stream_survives_a_failed_batch_and_leaves_quiet_months_alone(spark, odd_archive, tmp_path):
+    archive, mart = Archive(spark, odd_archive), Datamart(spark, str(tmp_path / "mart"))
+    feeds, late = archive.feeds(), {feed: archive.late_rows(feed) for feed in (LEDGER, FINANCIALS)}
+
+    class FailsInGold(Datamart):
+        def publish_labels(self, *_):
+            raise RuntimeError("stopped")
+
+    def run(target, part, feed_rows, late_rows):
+        for feed in FEEDS:
+            write_csv(feeds[feed].where(feed_rows), f"{tmp_path}/{feed.name}/{part}")
+        for feed, rows in late.items():
+            rows.where(late_rows).write.parquet(f"{tmp_path}/late/{feed.name}/{part}")
+        inboxes = {feed: CsvFiles(f"{tmp_path}/{feed.name}/*", multiline=True) for feed in FEEDS}
+        streams = {feed: feed_stream(spark, feed, inbox) for feed, inbox in inboxes.items()}
+        changes = {feed: delivery_stream(spark, feed, f"{tmp_path}/late/{feed.name}/*") for feed in late}
+        DatamartStream(target).start(streams, changes, Schedule(str(tmp_path / "checkpoint"))).awaitTermination()
+
+    # All corrections come before April's feed rows, which they must replace all the same.
+    in_april = "snapshot_date <=> '2024-04-01'"
+    with pytest.raises(Exception, match="stopped"):
+        run(FailsInGold(spark, mart.root), 0, f"NOT {in_april}", "true")
+    run(mart, 1, "false", "false")
+    quiet = {path: time for path, time in files_under(mart.root).items() if "snapshot_date=2024-03" in path}
+    run(mart, 2, in_april, "false")
+    assert quiet.items() <= files_under(mart.root).items()
+    assert_same_rows(DatamartStream(mart).read(), run_sql(definition("corrected_inventory"), odd_archive))
