@@ -82,13 +82,15 @@ def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(INTERMEDIATES_PROPERTY, outer)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike `checkpoint()`, it leaves
     Spark a columnar table of known size, so later steps prune columns and choose joins by size.
+    A stream's batch should name the job's own session as `reader`, because that of a stateful
+    query has adaptive execution turned off.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = spark.sparkContext.getLocalProperty(INTERMEDIATES_PROPERTY) or shared_folder(spark)
     path = f"{folder}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path)

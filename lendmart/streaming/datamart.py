@@ -171,7 +171,7 @@ def _append_all(
     """Append each input's rows to its table, and return the months in which each feed got rows."""
     arrived: dict[Feed, set[date]] = {one.feed: set() for one in inputs}
     with temporary_intermediates(mart.spark):
-        batch = materialize(mart.erasures.skip(batch), "batch")
+        batch = materialize(mart.erasures.skip(batch), "batch", mart.spark)
         present = batch.select("input", SNAPSHOT_DATE).distinct().collect()
         for number, month in present:
             arrived[inputs[number].feed].add(month)

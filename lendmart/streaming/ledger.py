@@ -48,7 +48,7 @@ class LabelStream(LedgerStream):
         def add_batch(new_labels: DataFrame, batch_id: int) -> None:
             with temporary_intermediates(self.spark):
                 # Stored even if the batch is already in the table, since Spark updates its state by running it.
-                new_labels = materialize(new_labels, "labels")
+                new_labels = materialize(new_labels, "labels", self.spark)
                 self._table.append(new_labels, schedule.query_id(self.spark), batch_id)
                 self._table.add_empty(new_labels, months_due(self.months, months_of(new_labels)))
 
@@ -96,7 +96,7 @@ class LoanStatusStream(LedgerStream):
     def _apply_batch(self, changed: DataFrame, _: int) -> None:
         self._table.recover()
         with temporary_intermediates(self.spark):
-            changed = materialize(changed, "status")
+            changed = materialize(changed, "status", self.spark)
             touched = [row.bucket for row in changed.select("bucket").distinct().collect()]
             if len(self._table.absent(touched)) == len(touched):
                 self._table.replace(changed, touched)
@@ -167,7 +167,7 @@ class ArrearsAlertStream(LedgerStream):
         with temporary_intermediates(self.spark):
             if batch_id:
                 raised = self.log.read().where(F.col("batch_id") < batch_id)
-                alerts = materialize(alerts, "alerts").join(raised, list(LOAN_KEY), "left_anti")
+                alerts = materialize(alerts, "alerts", self.spark).join(raised, list(LOAN_KEY), "left_anti")
             self.log.append(alerts, batch_id)
 
     def read(self) -> DataFrame:

@@ -132,7 +132,9 @@ def test_ridge_finds_the_weights_that_mllib_finds(spark):
     rows = [(n * 1e4, "abc"[n % 3], int(n * 7 % 100 < n)) for n in range(100)]
     training = TrainingSet.of(small_rows(spark, rows), SMALL_INPUTS)
     vectors = training.prepared.withColumn("features", array_to_vector(F.col("features")))
-    expected, found = LogisticRegression(regParam=0.2, tol=1e-12).fit(vectors), training.fit(Ridge(20)).head
+    # MLlib divides its variances by 99 rows instead of 100.
+    expected = LogisticRegression(regParam=20 / 100 * 99 / 100, tol=1e-12).fit(vectors)
+    found = training.fit(Ridge(20)).head
     assert [found.intercept, *found.weights] == pytest.approx([expected.intercept, *expected.coefficients], rel=1e-3)
 
 
