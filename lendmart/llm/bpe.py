@@ -34,11 +34,15 @@ SHORT_WORD_BYTES = 96
 NO_MERGE = np.iinfo(np.int32).max
 
 # The one way of preparing text that is supported, as a tokenizer file states it.
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 # Anything outside Latin, Greek, Cyrillic, common punctuation, kana, Han and Hangul. Libraries
 # differ on such characters by their Unicode version, so those texts are split by `tokenizers`.
-UNSETTLED_CHARACTER = regex.compile("[^\x00-ԯḀ-⁯　-ヿ一-龥가-힣]")
+UNSETTLED_CHARACTER = regex.compile("[^\x00-\u052f\u1e00-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]")
 
 
 @dataclass(frozen=True)

@@ -123,7 +123,8 @@ def fit(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     sample = _sample(labelled, sizes, max_documents, seed)
-    return train(as_bytes(sample["excerpt"].combine_chunks()), sample["lang"].to_pylist(), filters_per_width, steps, seed)
+    excerpts = as_bytes(sample["excerpt"].combine_chunks())
+    return train(excerpts, sample["lang"].to_pylist(), filters_per_width, steps, seed)
 
 
 def train(texts: Sequence[bytes], labels: Sequence[str], filters_per_width: int, steps: int, seed: int) -> ByteConvNet:

@@ -100,7 +100,13 @@ def mix(
 
 
 def _placed(
-    documents: DataFrame, weights: Weights, id_column: str, source_column: str, block_rows: int, dry_share: float, seed: int
+    documents: DataFrame,
+    weights: Weights,
+    id_column: str,
+    source_column: str,
+    block_rows: int,
+    dry_share: float,
+    seed: int,
 ) -> DataFrame:
     """Each row as the struct `document`, followed by its place in the schedule."""
     if block_rows < 1 or not 0 <= dry_share < 1:

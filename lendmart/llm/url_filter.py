@@ -125,9 +125,8 @@ def _events(urls: DataFrame, hosts: DataFrame) -> DataFrame:
     points = urls.selectExpr(cell("pmod(draw, spread)"), "key", f"{URL} AS kind", "page", "host", "path")
     # A top-level domain's rules can fit in any cell.
     copies = hosts.selectExpr("*", f"explode(sequence(0, IF(labels = 1, {cells}, spread) - 1)) AS offset")
-    ends = copies.selectExpr(
-        cell("offset"), "rules", f"stack(2, key, {OPEN}, concat(left(key, length(key) - 1), '/'), {CLOSE}) AS (key, kind)"
-    )
+    beyond = "concat(left(key, length(key) - 1), '/')"
+    ends = copies.selectExpr(cell("offset"), "rules", f"stack(2, key, {OPEN}, {beyond}, {CLOSE}) AS (key, kind)")
     return points.unionByName(ends, allowMissingColumns=True)
 
 

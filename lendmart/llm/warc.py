@@ -22,7 +22,7 @@ from lendmart.llm import warc_format
 from lendmart.llm.batches import BATCH_BYTES, map_batches, slices
 from lendmart.llm.salting import per_salt, salted, salts_seen, with_group_facts
 from lendmart.runtime import in_parallel, materialize
-from lendmart.sources.files import locate
+from lendmart.sources.files import move, names_in
 
 RECORD_SCHEMA = (
     "archive string, record_id string, record_type string, page_id bigint, url string, date string, "
@@ -163,14 +163,8 @@ def _members(records: DataFrame, stamp: str, content_type: str, level: int) -> D
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that were just committed to the new folder the usual ending."""
-    files, location = locate(spark, folder)
-
-    def rename(name: str) -> None:
-        if not files.rename(location.suffix(f"/{name}.txt"), location.suffix(f"/{name}.warc.gz")):
-            raise OSError(f"could not rename {name}.txt in {folder}")
-
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    in_parallel(spark, rename, [name.removesuffix(".txt") for name in names if name.endswith(".txt")])
+    stems = [f"{folder}/{name.removesuffix('.txt')}" for name in names_in(spark, folder) if name.endswith(".txt")]
+    in_parallel(spark, lambda stem: move(spark, f"{stem}.txt", f"{stem}.warc.gz"), stems)
 
 
 def _described(archive: str, fields: dict[str, str], block: bytes, with_payload: bool) -> dict:
@@ -190,6 +184,8 @@ def _described(archive: str, fields: dict[str, str], block: bytes, with_payload:
         return record
     payload = warc_format.payload_of(fields, block)
     digest = warc_format.base32_sha1(payload)
-    if stated.startswith("sha1:") and len(record["payload_digest"]) == len(digest) and record["payload_digest"] != digest:
+    is_comparable = stated.startswith("sha1:") and len(stated) == len(f"sha1:{digest}")
+    if is_comparable and record["payload_digest"] != digest:
         raise ValueError(f"the payload of record {record['record_id']} contradicts its digest")
-    return record | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload if with_payload else None}
+    measured = {"payload_digest": digest, "payload_bytes": len(payload)}
+    return record | measured | {"payload": payload if with_payload else None}

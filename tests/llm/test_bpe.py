@@ -31,14 +31,14 @@ def assert_like_the_library(texts: list[str]) -> None:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text() | st.text("aAeΣς'stll 1\ńİ!<|>"), max_size=5))
+@given(st.lists(st.text() | st.text("aAeΣς'stll 1\n\u0301İ!<|>"), max_size=5))
 def test_any_text_is_encoded_like_the_library_does(texts):
     assert_like_the_library(texts)
 
 
 def test_every_character_that_is_split_here_behaves_as_in_the_library():
     settled = [chr(point) for point in range(0xD800) if not bpe.UNSETTLED_CHARACTER.match(chr(point))]
-    assert_like_the_library([f"a{character}1{character}!{character}́" for character in settled])
+    assert_like_the_library([f"a{character}1{character}!{character}\u0301" for character in settled])
 
 
 def test_special_tokens_contractions_and_long_words():

@@ -48,7 +48,8 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
     given["labels"].withColumns(flipped).write.parquet(str(tmp_path / "labels.parquet"))
     given["documents"].write.parquet(str(tmp_path / "documents.parquet"))
     for job in (jobs.quality_scores, jobs.toxicity_scores):
-        before, after = (dict(tuples(job(spark, folder), "doc_id", "score")) for folder in (data_dir("sf0.001"), tmp_path))
+        results = job(spark, data_dir("sf0.001")), job(spark, str(tmp_path))
+        before, after = (dict(tuples(scored, "doc_id", "score")) for scored in results)
         assert after == pytest.approx(before, abs=1e-6)
 
 
@@ -82,7 +83,8 @@ def test_an_insult_is_found_anywhere_in_a_long_text(spark):
     texts = [f"{prose(chance)} {chance.choice(INSULTS) if label else ''} {prose(chance)}" for label in toxic]
     model = toxicity.fit(documents(spark, list(enumerate(texts))), labels_of(spark, toxic, "toxic"), max_labels=250)
     filler = "ka " * (toxicity.STRETCH_CHARACTERS // 3)
-    tried = [prose(chance), "", filler, f"{prose(chance)} GRUBWIT!", f"{filler[:-3]} snorkfang", f"{filler * 3}blightface"]
+    tried = [prose(chance), "", filler]
+    tried += [f"{prose(chance)} GRUBWIT!", f"{filler[:-3]} snorkfang", f"{filler * 3}blightface"]
     assert list(model.chances(tried) >= toxicity.THRESHOLD) == [False] * 3 + [True] * 3
     assert model.ratios.max() > 3
 

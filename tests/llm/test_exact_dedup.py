@@ -49,7 +49,8 @@ def test_copies_are_combined_locally_then_per_salt_then_globally(spark):
 
 
 def test_a_group_is_copied_to_exactly_its_salts(spark):
-    rows = salted(spark.range(3_000).selectExpr("id", "IF(id < 2500, -1, id DIV 2 + id % 2 * (id % 3) * 9999) AS k"), "id")
+    one_large_group_and_small_ones = "IF(id < 2500, -1, id DIV 2 + id % 2 * (id % 3) * 9999) AS k"
+    rows = salted(spark.range(3_000).selectExpr("id", one_large_group_and_small_ones), "id")
     copies = per_salt(rows.groupBy("k").agg(salts_seen()))
     assert tuples(copies) == tuples(rows.select("k", "salt").distinct())
     assert copies.where("k = -1").count() == SALTS

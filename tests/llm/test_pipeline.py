@@ -19,7 +19,8 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     planted = [*junk, *texts[:10], *(f"{text} One more sentence." for text in texts[10:20])]
     rows = [(n, text, "en", "big" if n % 5 else "small", len(text)) for n, text in enumerate([*texts, *planted])]
     docs = local_table(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
-    docs.selectExpr("doc_id", "int(doc_id NOT BETWEEN 200 AND 259) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = docs.selectExpr("doc_id", "int(doc_id NOT BETWEEN 200 AND 259) AS quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     kept, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:

@@ -44,7 +44,8 @@ def test_the_sweep_finds_the_rule_that_trying_all_finds(spark):
         ]
         return (max(fitting)[3], max(fitting)[2]) if fitting else (None, "block")
 
-    found = judge(pages(spark, [f"http://{host}{path}" for host, path in urls]), rule_table(spark, rules), default="block")
+    listed = pages(spark, [f"http://{host}{path}" for host, path in urls])
+    found = judge(listed, rule_table(spark, rules), default="block")
     assert tuples(found, "page_id", "rule", "verdict") == [(n, *decided(*url)) for n, url in enumerate(urls)]
 
 

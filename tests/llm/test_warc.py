@@ -27,7 +27,8 @@ def resolved(spark, folder):
 def test_the_job_returns_the_rows_of_its_statement(spark, tmp_path):
     given = jobs.table(spark, data_dir("sf0.001"), "pages")
     copies = given.where("page_id < 9").withColumn("page_id", F.col("page_id") * 1_000 - 3_500)
-    given.union(copies).union(pages(spark, [(-1, None, None), (-2, "", "")])).toPandas().to_parquet(tmp_path / "pages.parquet")
+    empty = pages(spark, [(-1, None, None), (-2, "", "")])
+    given.union(copies).union(empty).toPandas().to_parquet(tmp_path / "pages.parquet")
     assert_same_rows(jobs.archived_pages(spark, str(tmp_path)), run_sql(definitions.ARCHIVED_PAGES, str(tmp_path)))
 
 
@@ -72,7 +73,8 @@ def test_another_writer_s_revisits_are_resolved_by_digest(spark, tmp_path):
         return warc_format.record_bytes(fields, b"HTTP/1.1 200 OK\n\n" + stored)
 
     (tmp_path / "a.warc").write_bytes(record("response", 1, b"x", b"x") + record("request", 2, b"", b""))
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record("revisit", 3, b"x", b"") + record("revisit", 4, b"y", b"")))
+    revisits = record("revisit", 3, b"x", b"") + record("revisit", 4, b"y", b"")
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(revisits))
     found = tuples(resolved(spark, tmp_path), "record_id", "payload", "payload_bytes")
     assert found == [("<urn:1>", b"x", 1), ("<urn:3>", b"x", 1), ("<urn:4>", None, None)]
 
