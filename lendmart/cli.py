@@ -14,7 +14,15 @@ from lendmart.features import jobs as feature_jobs
 from lendmart.models import jobs as model_jobs
 from lendmart.months import MonthRange, MonthsFrom, month_starts, parse_date
 from lendmart.plans import corrections, retention, silver, steps
-from lendmart.plans.datamart import FEATURE_STORE, LABEL_STORE, Datamart, ingest, ingest_files, run_backfill, run_snapshot
+from lendmart.plans.datamart import (
+    FEATURE_STORE,
+    LABEL_STORE,
+    Datamart,
+    ingest,
+    ingest_files,
+    run_backfill,
+    run_snapshot,
+)
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.plans.jobs import labels_with_features, validated_features, validated_ledger
 from lendmart.portfolio import jobs as portfolio_jobs
@@ -194,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     relabel.set_defaults(run=_gold, store=LABEL_STORE)
 
     purge = commands.add_parser("purge", parents=[root], help="erase former customers from all tables")
-    purge.add_argument("--cutoff", type=parse_date, required=True, help="who has a row from this day on, or owes, stays")
+    purge.add_argument("--cutoff", type=parse_date, required=True, help="those with a row since, or a debt, stay")
     purge.set_defaults(run=_purge)
 
     merge = commands.add_parser("merge", parents=[root, labels, open_dates], help="merge late rows and refresh gold")

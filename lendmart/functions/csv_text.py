@@ -25,8 +25,8 @@ def split_csv_records(text: Column, width: Column) -> Column:
     A record spans lines only if that makes it well-formed with `width` fields. Otherwise its first
     line is taken alone, so a broken quote costs no other line.
     """
-    whole = F.concat(F.lit(f"{FIELD_WITHIN_RECORD}(?:,{FIELD_WITHIN_RECORD}){{"), (width - 1).cast("string"), F.lit("}"))
-    return F.regexp_extract_all(text, F.concat(F.lit(r"\G("), whole, F.lit(r"|[^\r\n]*+)(?:[\r\n]++|\z)")), 1)
+    record = rf"\G({FIELD_WITHIN_RECORD}(?:,{FIELD_WITHIN_RECORD}){{%d}}|[^\r\n]*+)(?:[\r\n]++|\z)"
+    return F.regexp_extract_all(text, F.format_string(record, width - 1), 1)
 
 
 def split_csv_line(column: str) -> Column:

@@ -121,7 +121,8 @@ class Datamart:
                 "_file AS file_name", f"coalesce(_fault, '{OFF_CALENDAR}') AS outcome", "_line AS raw_line"
             )
             lines = quarantine.replace(self.erasures.skip_lines(aside).withColumn("load", F.lit(load)), [load])[load]
-            log.log(logging.WARNING if lines else logging.INFO, "%s: %d lines set aside", quarantine.folder(load), lines)
+            if lines:
+                log.warning("%s: %d lines set aside", quarantine.folder(load), lines)
         return counts
 
     def landed_lines(self, feed: Feed, months: Months) -> DataFrame:

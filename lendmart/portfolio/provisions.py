@@ -40,10 +40,8 @@ def expected_credit_loss(
     `implausible_term` marks those that should be checked. Stage 3 loans have defaulted. The chance
     of reaching 90 days past due follows from `observed_moves`. A negative or infinite balance is no exposure.
     """
-    observed = F.col(SNAPSHOT_DATE)
-    ledger = ledger.where(observed <= last_month).select(
-        "loan_id", "customer_id", SNAPSHOT_DATE, "tenure", "mob", "dpd", "balance"
-    )
+    observed, ids = F.col(SNAPSHOT_DATE), ("loan_id", "customer_id")
+    ledger = ledger.where(observed <= last_month).select(*ids, SNAPSHOT_DATE, "tenure", "mob", "dpd", "balance")
     ledger = materialize(ledger, "ledger")
     moves = observed_moves(ledger).where(observed < last_month)
     step = transition_matrix(moves.groupBy("from_bucket", "to_bucket").agg(F.expr("count(*) AS loans")))
@@ -64,7 +62,7 @@ def expected_credit_loss(
     chances = loans.select("bucket", "horizon").distinct().withColumn("default_chance", chance)
     return (
         loans.join(materialize(chances, "chances"), ["bucket", "horizon"])
-        .select("loan_id", "customer_id", "bucket", "stage", "horizon", "implausible_term", "exposure", "default_chance")
+        .select(*ids, "bucket", "stage", "horizon", "implausible_term", "exposure", "default_chance")
         .withColumn("expected_loss", F.col("exposure") * F.col("default_chance") * loss_given_default)
     )
 
@@ -88,12 +86,12 @@ def _chances_of_default(step: np.ndarray, months: Column) -> Column:
         powers.append(squared / squared.sum(axis=1, keepdims=True))
     powers = F.from_json(F.lit(json.dumps(np.array(powers).tolist())), "array<array<array<double>>>")
 
-    def times(matrix: Column, chances: Column) -> Column:
+    def advanced(chances: Column, matrix: Column) -> Column:
         products = F.transform(matrix, lambda row: F.zip_with(row, chances, lambda move, chance: move * chance))
         return F.transform(products, lambda row: F.aggregate(row, F.lit(0.0), lambda total, term: total + term))
 
     return F.aggregate(
         F.filter(powers, lambda _, bit: F.getbit(months, bit) == 1),
         F.from_json(F.lit(json.dumps(np.eye(len(STATES))[DEFAULTED].tolist())), "array<double>"),
-        lambda chances, matrix: times(matrix, chances),
+        advanced,
     )

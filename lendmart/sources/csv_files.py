@@ -39,7 +39,7 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 REJECTED_FILE, MALFORMED = "rejected_file", "malformed"
 
 # A file's plain path from its URI in `_path`; `_path_key` is the same for the driver's listing.

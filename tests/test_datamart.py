@@ -30,7 +30,8 @@ ALL_MONTHS = ["--start", str(CALENDAR[0]), "--end", str(CALENDAR[-1])]
 @pytest.fixture(scope="module")
 def sources(spark, odd_archive, tmp_path_factory):
     folder = tmp_path_factory.mktemp("feeds")
-    return {feed: write_csv(rows, str(folder / feed.name)) for feed, rows in Archive(spark, odd_archive).feeds().items()}
+    feeds = Archive(spark, odd_archive).feeds()
+    return {feed: write_csv(rows, str(folder / feed.name)) for feed, rows in feeds.items()}
 
 
 @pytest.fixture(scope="module")
@@ -250,7 +251,7 @@ def test_a_merge_without_an_end_keeps_rows_of_any_later_month(spark, tmp_path):
     rows = raw_rows(spark, LEDGER, [late], late=True).withColumn("received_at", F.timestamp_seconds(F.lit(0)))
     rows.write.parquet(str(tmp_path / "late"))
     mart = Datamart(spark, str(tmp_path / "mart"))
-    cli.main(["merge", mart.root, "--start", "2024-01-01", "--feed", LEDGER.name, "--late-rows", str(tmp_path / "late")])
+    cli.main(["merge", mart.root, "--start", "2024-01-01", "--feed", LEDGER.name, "--late-rows", f"{tmp_path}/late"])
     assert tuples(mart.label_store.read(), "loan_id", "snapshot_date") == [("L", day("2025-07-01"))]
 
 
@@ -291,12 +292,14 @@ def test_a_changed_rule_is_applied_from_stored_tables_and_keeps_merged_rows(spar
 
     mart, dates = Datamart(spark, str(tmp_path)), ["--start", "2024-03-01", "--end", "2024-03-01"]
     feeds = {feed: raw_rows(spark, feed, []) for feed in FEEDS}
-    feeds[FINANCIALS] = raw_rows(spark, FINANCIALS, [financials("A", "8_", monthly_balance="__12__"), financials("B", 1)])
+    underscored = financials("A", "8_", monthly_balance="__12__")
+    feeds[FINANCIALS] = raw_rows(spark, FINANCIALS, [underscored, financials("B", 1)])
     feeds[ATTRIBUTES] = raw_rows(spark, ATTRIBUTES, [financials("A", 0), financials("B", 0)])
     mart.backfill(feeds, SPRING[:1])
     late = raw_rows(spark, FINANCIALS, [financials("B", "_2", delivery_id=1)], late=True)
     corrections.refresh_features(mart, late.withColumn("received_at", F.timestamp_seconds(F.lit(0))), SPRING)
-    others = {path: time for path, time in files_under(tmp_path).items() if "financials" not in path and "feature" not in path}
+    rebuilt_tables = (mart.silver(FINANCIALS).path, mart.feature_store.path)
+    others = {path: time for path, time in files_under(tmp_path).items() if not path.startswith(rebuilt_tables)}
 
     def rebuilt(*rule):
         cli.main(["silver", mart.root, *rule, "--feed", FINANCIALS.name, *dates])
@@ -323,7 +326,8 @@ def test_a_purge_erases_former_customers_everywhere_and_for_good(spark, tmp_path
     untouched = {path: time for path, time in files_under(mart.root).items() if f"snapshot_date={SPRING[2]}" in path}
 
     expected = [(SPRING[0], 4, 1), (SPRING[1], 1, 1), (SPRING[2], 1, 0)]
-    assert tuples(retention.purge(mart, SPRING[2]), "snapshot_date", "row_count", "erased_rows") == sorted(expected * 10)
+    remaining = retention.purge(mart, SPRING[2])
+    assert tuples(remaining, "snapshot_date", "row_count", "erased_rows") == sorted(expected * 10)
     assert untouched.items() <= files_under(mart.root).items() and tuples(mart.erasures.read()) == [("GONE",)]
     assert tuples(mart.quarantine(ATTRIBUTES).read(), "raw_line") == [('back,"name of back',)]
     mart.backfill(feeds, SPRING)

@@ -228,8 +228,8 @@ def test_maturity_and_gaps_don_t_lower_provisions_and_no_term_is_cut_short(spark
 
 def test_each_month_opens_with_the_balance_that_the_one_before_closed_with(spark, odd_archive):
     bridge = portfolio_jobs.loan_book_movements(spark, odd_archive).groupBy("snapshot_date")
-    months = tuples(bridge.sum("opening_balance", "closing_balance"))
-    assert [opening for _, opening, _ in months[1:]] == pytest.approx([closing for *_, closing in months[:-1]], nan_ok=True)
+    _, openings, closings = zip(*tuples(bridge.sum("opening_balance", "closing_balance")))
+    assert openings[1:] == pytest.approx(closings[:-1], nan_ok=True)
 
 
 def test_drift_needs_months_beyond_its_baseline(spark, odd_archive):
