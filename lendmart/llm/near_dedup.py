@@ -4,12 +4,12 @@ Two texts are linked if they share a bucket and are similar enough; a class is a
 links. No bucket is capped and none is expanded into all its pairs:
 
 1. Texts with the same words become one node.
-2. Each node is aligned with the first node that it shares a bucket with. That gathers a group of
-   copies of any size with one alignment per member.
-3. Buckets that still hold several classes are worked off in passes. A node that shares too few
-   shingles with other classes to be similar to any of them leaves, which clears the buckets made
-   by boilerplate in linear time. Some pivots of each bucket are aligned with its nodes of other
-   classes and leave too. Their number grows with every pass, so the passes are few.
+2. Each node is aligned with a few pivots: the first nodes of its buckets that it meets most often.
+   That gathers a group of copies of any size with a few alignments per member.
+3. In the buckets that still hold several classes, a node leaves if it shares too few shingles with
+   other classes to be similar to any of them. That clears boilerplate in linear time.
+4. What is left of a bucket is searched exhaustively, in cells of bounded size. A cell gives back
+   only the links that join classes, and a bucket's main class is never compared with itself.
 
 Every step is stored in the shared folder, so a lost executor costs only its running tasks.
 """
@@ -17,7 +17,6 @@ Every step is stored in the shared folder, so a lost executor costs only its run
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +26,26 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import quoted
 from lendmart.llm.batches import as_bytes, as_lists, as_texts, map_batches, map_column, slices
-from lendmart.llm.order_minhash import OrderMinHash, allowed_edits, are_similar, occurrence_labelled, word_hashes
+from lendmart.llm.order_minhash import (
+    OrderMinHash,
+    allowed_edits,
+    are_similar,
+    joining_pairs,
+    occurrence_labelled,
+    word_hashes,
+)
 from lendmart.llm.salting import per_salt, salted, salts_seen, with_group_facts
 from lendmart.operators.components import connected_components
 from lendmart.runtime import materialize, materialize_counted
 
 THRESHOLD = 0.8
-PIVOT_GROWTH = 8
+PIVOTS = 4
+
+# A cell holds two slices of a bucket, each of about this many shingles or texts at most.
+SLICE_SHINGLES = 500_000
+SLICE_TEXTS = 500
+
+MIXED = "min(class) < max(class) AS mixed"
 
 
 def near_duplicates(
@@ -89,48 +101,62 @@ def drop_near_duplicates(
 def _classes(members: DataFrame, texts: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
     """The smallest linked node, as `class`, of each node that shares a bucket."""
     words = materialize(_words(texts.join(members.select("node").distinct(), "node", "semi")), "words")
-    classes = words.selectExpr("node", "node AS class").distinct()
-    pairs = members.where("first < node").groupBy("node").agg(F.min("first").alias("pivot"))
-    pairs = pairs.selectExpr("*", "node AS class", "pivot AS pivot_class")
-
-    for done in count():
-        classes = _merged(classes, _links(pairs, words, threshold, sketch))
-        members, remaining = _unsettled(members.select("bucket", "node").join(classes, "node"))
-        if not remaining:
-            break
-        present = members.select("node", "class").distinct()
-        words = materialize(words.select("node", "words").join(present, "node"), "words")
-        members, remaining = _unsettled(members.join(_linkable(words, threshold, sketch), "node", "semi"))
-        if not remaining:
-            break
-        is_pivot = F.expr(f"node = first OR pmod(xxhash64(node, {done}), size) < {PIVOT_GROWTH ** (done + 1)}")
-        pairs, members = _pivot_pairs(members, members.where(is_pivot)), members.where(~is_pivot)
-
+    gathered = connected_components(_pivot_links(members, words, threshold, sketch))
+    classes = members.select("node").distinct().join(gathered, "node", "left")
+    classes = materialize(classes.selectExpr("node", "coalesce(component, node) AS class"), "classes")
+
+    facts = (MIXED, "min_by(class, node) AS main")
+    unsettled = with_group_facts(members.join(classes, "node"), "bucket", "node", *facts, having="mixed")
+    unsettled, remaining = materialize_counted(unsettled.select("bucket", "node", "class", "main"), "members")
+    if remaining:
+        words = materialize(words.join(unsettled.select("node", "class").distinct(), "node"), "words")
+        linkable = materialize(_linkable(words, threshold, sketch), "linkable")
+        cells = _cells(unsettled.join(linkable, "node"), words.join(linkable, "node", "semi").drop("class"))
+        classes = _merged(classes, _cell_links(cells, threshold, sketch))
     smallest = with_group_facts(classes, "class", "node", "min(node) AS smallest")
     return smallest.selectExpr("node", "smallest AS class")
 
 
-def _unsettled(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets that hold more than one class, and how many they are."""
-    facts = ("min(class) < max(class) AS mixed", "min(node) AS first", "count(*) AS size")
-    mixed = with_group_facts(members.select("bucket", "node", "class"), "bucket", "node", *facts, having="mixed")
-    return materialize_counted(mixed.drop("mixed"), "members")
+def _cells(members: DataFrame, words: DataFrame) -> DataFrame:
+    """The members with their `words` and `slice`, each in every cell (`low`, `high`) that its slice is part of.
 
-
-def _pivot_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each pivot with the members of its bucket that belong to another class, every pair once."""
-    members = salted(members.select("bucket", "node", "class"), "node")
-    pivots = pivots.selectExpr("bucket", "node AS pivot", "class AS pivot_class")
-    pivots = per_salt(pivots.join(members.groupBy("bucket").agg(salts_seen()), "bucket"))
+    A bucket that fits one slice is one cell. Otherwise the slices of its main class come after the
+    others, and only cells with one of the others exist.
+    """
+    load = f"greatest(shingles, {SLICE_SHINGLES // SLICE_TEXTS})"
+    facts = (MIXED, f"sum({load}) AS whole", f"sum(IF(class = main, 0, {load})) AS others")
+    sliced = with_group_facts(members, "bucket", "node", *facts, having="mixed").selectExpr(
+        "bucket",
+        "node",
+        "class",
+        f"whole > {SLICE_SHINGLES} AS is_cut",
+        "is_cut AND class = main AS is_main",
+        f"IF(is_cut, ceil(others / {SLICE_SHINGLES}), 1) AS other_slices",
+        f"IF(is_cut, ceil((whole - others) / {SLICE_SHINGLES}), 0) AS main_slices",
+        "IF(is_main, other_slices + pmod(xxhash64(node), main_slices), pmod(xxhash64(node), other_slices)) AS slice",
+    )
+    partners = "explode(sequence(0, other_slices + IF(is_main, 0, main_slices) - 1)) AS partner"
     return (
-        members.join(pivots, ["bucket", "salt"])
-        .where("class <> pivot_class")
-        .selectExpr("inline(array(IF(pivot < node, struct(node, pivot, class, pivot_class), "
-                    "struct(pivot AS node, node AS pivot, pivot_class AS class, class AS pivot_class))))")
-        .distinct()
+        materialize(sliced, "slices")
+        .join(words, "node")
+        .selectExpr("bucket", "class", "words", "slice", partners)
+        .selectExpr("* EXCEPT (partner)", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
     )
 
 
+def _cell_links(cells: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
+    """Pairs of classes `a` and `b` that connect all that is linked within each cell."""
+
+    def search(cell: pa.Table) -> pa.Table:
+        classes, in_slice = cell["class"].to_numpy(), cell["slice"].to_numpy()
+        shingles = [sketch.shingles(np.frombuffer(value, np.uint32)) for value in cell["words"].to_pylist()]
+        sides = (in_slice == cell[end][0].as_py() for end in ("low", "high"))
+        a, b = classes[joining_pairs(shingles, classes, *sides, threshold)].T
+        return pa.table({"a": a, "b": b})
+
+    return cells.groupBy("bucket", "low", "high").applyInArrow(search, "a long, b long")
+
+
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links).toDF("class", "merged")
     classes = salted(classes, "node")
@@ -155,8 +181,8 @@ def _words(texts: DataFrame) -> DataFrame:
     return map_column(texts, "text", compute, "words binary", keep=["node"])
 
 
-def _links(pairs: DataFrame, words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
-    """The classes `a` and `b` of the pairs that the alignment confirms."""
+def _pivot_links(members: DataFrame, words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
+    """The nodes `a` and their pivots `b` that the alignment confirms. One meeting makes no pivot."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,26 +193,30 @@ def _links(pairs: DataFrame, words: DataFrame, threshold: float, sketch: OrderMi
             similar = [are_similar(a, b, threshold) for a, b in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    words = words.select("node", "words")
-    pairs = salted(materialize(pairs, "pairs"), "node")
+    meetings = "transform(array_distinct(firsts), pivot -> struct(-size(filter(firsts, x -> x = pivot)) AS n, pivot))"
+    chosen = f"explode(slice(array_sort(filter({meetings}, met -> met.n < -1)), 1, {PIVOTS}).pivot) AS pivot"
+    # A node has one bucket per band, which bounds the list.
+    firsts = members.where("first < node").groupBy("node").agg(F.collect_list("first").alias("firsts"))
+    pairs = salted(materialize(firsts.selectExpr("node", chosen), "pairs"), "node")
     pivots = pairs.groupBy("pivot").agg(salts_seen()).join(words.toDF("pivot", "pivot_words"), "pivot")
     both = pairs.join(per_salt(pivots), ["pivot", "salt"]).join(words, "node")
-    return map_batches(both.selectExpr("class AS a", "pivot_class AS b", "words", "pivot_words"), align, "a long, b long")
+    return map_batches(both.selectExpr("node AS a", "pivot AS b", "words", "pivot_words"), align, "a long, b long")
 
 
 def _linkable(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
-    """The nodes that share enough of their shingles with other classes to be similar to one of their nodes."""
+    """The nodes that share enough with other classes to be similar to one of their nodes, and how many `shingles`."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "words"):
             texts = (np.frombuffer(value, np.uint32) for value in as_bytes(part["words"]))
             shingles = [occurrence_labelled(sketch.shingles(text)) for text in texts]
-            sizes = [len(hashes) for hashes in shingles]
-            needed = [size - allowed_edits(size, threshold) for size in sizes]
+            sizes = np.array([len(hashes) for hashes in shingles])
+            needed = sizes - allowed_edits(sizes, threshold)
             owners = {"node": part["node"].to_numpy(), "class": part["class"].to_numpy(), "needed": needed}
             columns = {name: np.repeat(values, sizes) for name, values in owners.items()}
             yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(shingles).view(np.int64), **columns})
 
     shingles = map_batches(words, spell_out, "shingle long, node long, class long, needed long")
-    shared = with_group_facts(shingles, "shingle", "node", "min(class) < max(class) AS mixed", having="mixed")
-    return shared.groupBy("node").agg(F.expr("count(*) >= min(needed) AS enough")).where("enough").select("node")
+    shared = with_group_facts(shingles, "shingle", "node", MIXED, having="mixed")
+    by_node = shared.groupBy("node").agg(F.count("*").alias("shingles"), F.min("needed").alias("needed"))
+    return by_node.where("shingles >= needed").drop("needed")

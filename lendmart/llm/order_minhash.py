@@ -8,6 +8,7 @@ the edit distance", 2019, and Ukkonen, "Algorithms for approximate string matchi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -85,20 +86,53 @@ class OrderMinHash:
         return names.view(np.int64)
 
 
-def allowed_edits(length: int, threshold: float) -> int:
-    """The most edits that leave a sequence of this length at least `threshold` similar."""
-    return int((1 - threshold) * length + 1e-9)
+def allowed_edits(lengths: np.ndarray | int, threshold: float) -> np.ndarray:
+    """The most edits that leave sequences of these lengths at least `threshold` similar."""
+    return np.floor((1 - threshold) * lengths + 1e-9).astype(np.int64)
 
 
 def are_similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
     """Whether two shingle sequences have at least the given similarity."""
     longer = max(len(a), len(b))
-    limit = allowed_edits(longer, threshold)
+    limit = int(allowed_edits(longer, threshold))
     # Every shingle without a counterpart costs an edit, which rules most pairs out cheaply.
     shared = np.intersect1d(occurrence_labelled(a), occurrence_labelled(b), assume_unique=True)
     return longer - len(shared) <= limit and banded_distance(a, b, limit) is not None
 
 
+def joining_pairs(
+    texts: Sequence[np.ndarray], classes: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Similar pairs of a left and a right shingle sequence, just enough to join all classes that such pairs join.
+
+    The two sides are the same or disjoint. Only sequences of classes that are still apart, and with
+    enough shingles in common, are aligned.
+    """
+    pairs, classes, rights = [], classes.copy(), np.flatnonzero(is_right)
+    if not len(rights):
+        return np.empty((0, 2), np.int64)
+    sizes = np.array([len(text) for text in texts])
+    distinct, numbers = np.unique(np.concatenate([occurrence_labelled(text) for text in texts]), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum(sizes)[:-1])
+    of_rights, starts = np.concatenate([numbers[right] for right in rights]), np.cumsum(sizes[rights]) - sizes[rights]
+    marks = np.zeros(len(distinct), np.int32)
+    for left in np.flatnonzero(is_left):
+        is_open = (classes[rights] != classes[left]) & ((rights > left) | ~is_right[left])
+        if not is_open.any():
+            continue
+        marks[numbers[left]] = 1
+        shared = np.add.reduceat(marks[of_rights], starts)
+        marks[numbers[left]] = 0
+        longer = np.maximum(sizes[rights], sizes[left])
+        limits = allowed_edits(longer, threshold)
+        for place in np.flatnonzero(is_open & (longer - shared <= limits)):
+            right, limit = rights[place], int(limits[place])
+            if classes[right] != classes[left] and banded_distance(texts[left], texts[right], limit) is not None:
+                pairs.append((left, right))
+                classes[classes == classes[right]] = classes[left]
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
+
 def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
     """The edit distance of two sequences, or None if it exceeds `limit`.
 
