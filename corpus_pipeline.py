@@ -21,8 +21,9 @@ DRY_SHARE = 0.1
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the folder's `labels` of these documents."""
-    return quality.keep_good(docs, jobs.quality_model(spark, sf_dir, quality.document_statistics(docs)))
+    """Drop what a classifier rejects that has learned from the folder's `documents` and their `labels`."""
+    statistics = quality.document_statistics(jobs.table(spark, sf_dir, "documents"))
+    return quality.keep_good(docs, jobs.quality_model(spark, sf_dir, statistics))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, weighted by the square root of their size, and drop the surplus of large ones."""
+    """Interleave the sources, weighted by the square root of their size, and drop the surplus of large ones.
+
+    The rows come in the order of the mix, which is that of the stored files' names.
+    """
     return mixing.mix(docs, mixing.tempered_weights(docs), dry_share=DRY_SHARE)
 
 

@@ -21,6 +21,7 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     docs = local_table(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     labels = docs.selectExpr("doc_id", "int(doc_id NOT BETWEEN 200 AND 259) AS quality")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     kept, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
