@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as feed files arrive.
 
-None sets a watermark: a row counts however late it comes, and state is bounded by the calendar
-instead. Each job returns its started query. Restarted with the same checkpoint, it neither loses
-nor doubles a row, because every batch is written so that writing it again changes nothing.
+None sets a watermark: a row counts however late it comes, so state grows with the range of months
+and is kept on disk. Each job returns its started query. Restarted with the same checkpoint, it
+neither loses nor doubles a row, because every batch is written so that writing it again changes nothing.
 """
