@@ -15,6 +15,7 @@ from lendmart.functions.casts import number_or
 from lendmart.functions.cleaning import replace_sentinel, sentinel_flag, strip_text, valid_or
 from lendmart.functions.text import duration_months, extract_fields, multi_hot
 from lendmart.operators.conform import conform, require_columns
+from lendmart.runtime import apply_session_defaults
 from lendmart.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LEDGER, LOAN_TYPES, SNAPSHOT_DATE, Feed
 
 # The source systems' placeholders, and what silver stores for a value that is not known.
@@ -125,5 +126,6 @@ def clean(feed: Feed, rows: DataFrame, also_underscored: Collection[str] = ()) -
     """
     if unknown := set(also_underscored) - NUMBERS:
         raise ValueError(f"not numbers of any feed: {', '.join(sorted(unknown))}")
+    apply_session_defaults(rows.sparkSession)
     stripped = {name: strip_text(name, "_") for name in also_underscored if name in feed.declared}
     return CLEANERS[feed](rows.withColumns(stripped) if stripped else rows)
