@@ -13,7 +13,7 @@ from lendmart.branches import jobs as branch_jobs
 from lendmart.features import jobs as feature_jobs
 from lendmart.models import jobs as model_jobs
 from lendmart.months import MonthRange, MonthsFrom, month_starts, parse_date
-from lendmart.plans import corrections, retention, silver, steps
+from lendmart.plans import corrections, retention, silver, steps, validated
 from lendmart.plans.datamart import (
     FEATURE_STORE,
     LABEL_STORE,
@@ -101,6 +101,13 @@ def _gold(spark: SparkSession, given: argparse.Namespace) -> None:
         mart.publish_features(months)
 
 
+def _validate(spark: SparkSession, given: argparse.Namespace) -> None:
+    with temporary_intermediates(spark):
+        stored = validated.refresh(Datamart(spark, given.root), month_starts(given.start, given.end))
+    for name, months in stored.items():
+        print(f"{name}: {len(months)} months validated")
+
+
 def _purge(spark: SparkSession, given: argparse.Namespace) -> None:
     remaining = retention.purge(Datamart(spark, given.root), given.cutoff)
     remaining.groupBy("layer", "table_name").sum("row_count", "erased_rows").orderBy("layer", "table_name").show()
@@ -201,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     relabel = commands.add_parser("relabel", parents=[root, labels, dates], help="replace the labels of some months")
     relabel.set_defaults(run=_gold, store=LABEL_STORE)
 
+    validate = commands.add_parser("validate", parents=[root, dates], help="store the tables that reports start from")
+    validate.set_defaults(run=_validate)
+
     purge = commands.add_parser("purge", parents=[root], help="erase former customers from all tables")
     purge.add_argument("--cutoff", type=parse_date, required=True, help="those with a row since, or a debt, stay")
     purge.set_defaults(run=_purge)

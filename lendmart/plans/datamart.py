@@ -5,7 +5,7 @@
     <root>/gold/<store>/snapshot_date=<day>/     Parquet: label_store and feature_store
 
 Beside these ten tables lie the late rows that were merged (`deliveries`), the lines that could not
-be landed (`quarantine`) and the ids of erased customers (`erased`).
+be landed (`quarantine`), the ids of erased customers (`erased`) and what reports start from (`validated`).
 
 Each step reads its input once for the whole range of months, replaces exactly those months and
 returns the number of rows that each received.

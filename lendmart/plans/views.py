@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.months import CALENDAR, Months
 from lendmart.operators.conform import select_snapshots
-from lendmart.plans import gold, silver, training, validation
+from lendmart.plans import gold, silver, training, validated, validation
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.runtime import in_parallel, materialize, side_by_side
@@ -37,6 +37,7 @@ class Views:
     months: Months
     silver: Callable[[Feed], DataFrame]
     gold_features: SnapshotTable | None = None
+    mart: Datamart | None = None
     stored_features: DataFrame | None = None
 
     @classmethod
@@ -50,7 +51,11 @@ class Views:
     def of_datamart(cls, mart: Datamart, months: Months = CALENDAR) -> Views:
         """Start from the stored tables, with any late rows that were merged into them."""
         store = mart.feature_store if exists(mart.spark, mart.feature_store.path) else None
-        return cls(mart.spark, months, lambda feed: mart.silver(feed).read(months).drop(*DELIVERY_COLUMNS), store)
+
+        def stored_silver(feed: Feed) -> DataFrame:
+            return mart.silver(feed).read(months).drop(*DELIVERY_COLUMNS)
+
+        return cls(mart.spark, months, stored_silver, store, mart)
 
     @classmethod
     def of_archive(cls, spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> Views:
@@ -80,11 +85,15 @@ class Views:
         return numbers if self.gold_features else materialize(numbers, "numeric-features")
 
     def validated_ledger(self) -> DataFrame:
+        if self.mart:
+            return validated.ledger_store(self.mart).read(self.months)
         return validation.validated_ledger(self.silver(LEDGER))
 
     def validated_features(self) -> DataFrame:
         if self.stored_features is not None:
             return self.stored_features
+        if self.mart:
+            return validated.feature_store(self.mart).read(self.months)
         return validation.validated_features(*self.customer_tables())
 
     def with_stored_features(self) -> Views:

@@ -11,7 +11,7 @@ from lendmart import cli
 from lendmart.definitions import definition
 from lendmart.months import CALENDAR, month_starts
 from lendmart.operators.conform import MissingColumnsError
-from lendmart.plans import corrections, gold, retention, silver, validation
+from lendmart.plans import corrections, gold, retention, silver, validated, validation
 from lendmart.plans.datamart import Datamart, ingest, ingest_files, run_backfill, run_snapshot
 from lendmart.plans.jobs import restore_silver
 from lendmart.plans.views import Views
@@ -323,6 +323,7 @@ def test_a_purge_erases_former_customers_everywhere_and_for_good(spark, tmp_path
     (tmp_path / ATTRIBUTES.name / "broken.csv").write_text(f'{header}\ngone,"name of gone\nback,"name of back\n')
     mart = Datamart(spark, str(tmp_path / "mart"))
     mart.backfill(feeds, SPRING)
+    validated.refresh(mart, SPRING)
     untouched = {path: time for path, time in files_under(mart.root).items() if f"snapshot_date={SPRING[2]}" in path}
 
     expected = [(SPRING[0], 4, 1), (SPRING[1], 1, 1), (SPRING[2], 1, 0)]
