@@ -1,19 +1,21 @@
 """Allow and block rules for URLs, matched by a sort-merge range join in built-in functions only.
 
 With its labels reversed, a host and all its subdomains form one interval of keys: `example.net`
-covers everything from `net.example.` up to `net.example/`. Such intervals nest or are disjoint.
-URLs and the ends of the intervals are sorted together, and one sweep keeps the stack of open
-intervals. Each URL takes the longest rule on the stack that its path starts with.
-
-The sweep runs in many independent cells. A domain has one cell, or several if it holds many of
-the URLs, and its rules are copied to each. So neither table is broadcast or sorted as a whole.
+covers all that starts with `net.example.`. A host's key followed by a path is such a prefix too.
+These intervals nest or are disjoint. URLs and the ends of the intervals are sorted together and
+swept twice: the stack of open hosts gives a URL the hosts above it that have rules, and under each
+of those the top of the stack of open paths is the longest rule that fits.
+
+The sweeps run in many independent cells, after one shuffle. A domain has one cell, or several if it
+holds many of the URLs, and its rules are copied to each. So neither table is broadcast or sorted as
+a whole, and a URL costs the same however many rules its host has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import literal, quoted
@@ -28,6 +30,12 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # At one key, an interval opens before the URLs and closes before them too, as its end is excluded.
 CLOSE, OPEN, URL = -1, 1, 2
 
+# UTF-8 has no such byte, so it sorts after every way of continuing a prefix.
+BEYOND = "X'FF'"
+
+# Stands between a host's key and a path. Neither part of a URL can hold it.
+PATH_MARK = "#"
+
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; empty if there is none."""
@@ -56,8 +64,6 @@ def judge(
     block. Without one, the rule is null and the verdict is `default`. So it is for a null URL or
     one without `://`, whose host and path are empty. Rules without a host are ignored, and a null
     path fits every path. Repeated rows stay, and an empty table gives no rows.
-
-    The rules may be many, but those of one host are held together and are tried one by one.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
@@ -68,12 +74,11 @@ def judge(
         host_of(url).alias("host"),
         path_of(url).alias("path"),
     )
-    urls, hosts = _keyed(urls), materialize(_keyed(_rules_by_host(rules)), "rules")
-    # A stack holds at most one interval for each length that hosts have.
-    deepest = hosts.agg(F.count_distinct("labels")).first()[0]
-    swept = _sweep(_events(urls, hosts), max(deepest, 1))
+    rules = materialize(_keyed(_distinct_rules(rules)), "rules")
+    # The stack of hosts holds at most one for each number of labels that hosts have.
+    deepest = rules.agg(F.count_distinct("labels")).first()[0]
+    best = _sweep_paths(_sweep_hosts(_events(_keyed(urls), rules), max(deepest, 1)))
 
-    best = swept.select("*", F.expr("array_max(filter(active, rule -> startswith(path, rule.path))) AS best"))
     own = [name for name in pages.columns if name.lower() not in ("host", "path", "rule", "verdict")]
     return best.select(
         *(F.col("page")[name].alias(name) for name in own),
@@ -88,8 +93,8 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER_CASE, UPPER_CASE.lower())
 
 
-def _rules_by_host(rules: DataFrame) -> DataFrame:
-    """Each host's `rules`, as structs that sort by precedence."""
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One `rule` for each host and path, as a struct that sorts by precedence."""
     verdict = F.when(F.col("verdict").isin(*VERDICTS), F.col("verdict")).otherwise(
         F.raise_error(F.lit(f"a rule's verdict must be one of {VERDICTS}"))
     )
@@ -97,7 +102,7 @@ def _rules_by_host(rules: DataFrame) -> DataFrame:
         verdict.alias("verdict"), _lower_ascii(F.col("host")).alias("host"), F.expr("coalesce(path, '') AS path")
     )
     rule = "struct(length(host) + length(path) AS length, length(host) AS host_length, verdict, host, path)"
-    return tidy.groupBy("host").agg(F.expr(f"collect_set({rule}) AS rules"))
+    return tidy.groupBy("host", "path").agg(F.max("verdict").alias("verdict")).selectExpr("host", f"{rule} AS rule")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -110,36 +115,71 @@ def _keyed(rows: DataFrame) -> DataFrame:
     )
 
 
-def _events(urls: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The URLs and both ends of every interval, each in the cells where it is needed."""
+def _events(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The URLs and both ends of the intervals of hosts and rules, each in the cells where it is needed."""
     cells = CELLS_PER_PARTITION * int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A domain gets as many cells as its URLs would fill, so fewer than `cells` domains get several.
     sizes = materialize(urls.groupBy("domain").count(), "domains")
     total = sizes.agg(F.sum("count")).first()[0] or 1
     crowded = sizes.selectExpr("domain", f"int(ceil(count / {total} * {cells})) AS spread").where("spread > 1")
-    urls, hosts = (rows.join(F.broadcast(crowded), "domain", "left").fillna({"spread": 1}) for rows in (urls, hosts))
+    hosts = rules.select("key", "labels", "domain").distinct()
+    intervals = rules.drop("host").unionByName(hosts, allowMissingColumns=True)
+    urls, intervals = (
+        rows.join(F.broadcast(crowded), "domain", "left").fillna({"spread": 1}) for rows in (urls, intervals)
+    )
 
     def cell(offset: str) -> str:
         return f"pmod(pmod(xxhash64(domain), {cells}) + {offset}, {cells}) AS cell"
 
-    points = urls.selectExpr(cell("pmod(draw, spread)"), "key", f"{URL} AS kind", "page", "host", "path")
+    points = urls.selectExpr(cell("pmod(draw, spread)"), "binary(key) AS key", f"{URL} AS kind", "page", "host", "path")
     # A top-level domain's rules can fit in any cell.
-    copies = hosts.selectExpr("*", f"explode(sequence(0, IF(labels = 1, {cells}, spread) - 1)) AS offset")
-    beyond = "concat(left(key, length(key) - 1), '/')"
-    ends = copies.selectExpr(cell("offset"), "rules", f"stack(2, key, {OPEN}, {beyond}, {CLOSE}) AS (key, kind)")
-    return points.unionByName(ends, allowMissingColumns=True)
+    copies = intervals.selectExpr(
+        "*",
+        f"binary(IF(rule IS NULL, key, concat(key, '{PATH_MARK}', rule.path))) AS prefix",
+        f"explode(sequence(0, IF(labels = 1, {cells}, spread) - 1)) AS offset",
+    )
+    both_ends = f"stack(2, prefix, {OPEN}, concat(prefix, {BEYOND}), {CLOSE}) AS (key, kind)"
+    return points.unionByName(copies.selectExpr(cell("offset"), "rule", both_ends), allowMissingColumns=True)
+
+
+def _so_far(*within: str) -> WindowSpec:
+    return Window.partitionBy("cell", *within).orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _sweep(events: DataFrame, deepest: int) -> DataFrame:
-    """The URLs with their `active` rules. Level n of the stack is the interval that last opened at depth n."""
-    so_far = Window.partitionBy("cell").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    events = events.withColumn("depth", F.sum(F.expr(f"IF(kind = {URL}, 0, kind)")).over(so_far))
+def _sweep_hosts(events: DataFrame, deepest: int) -> DataFrame:
+    """The ends of the rules, and each URL once under every host on its stack, keyed by that host and its path.
+
+    Level n of the stack is the host that last opened at depth n. Only a URL's first row holds its `page`.
+    """
+    is_host = f"kind <> {URL} AND rule IS NULL"
+    events = events.withColumn("depth", F.sum(F.expr(f"IF({is_host}, kind, 0)")).over(_so_far()))
     levels = (
-        F.last(F.expr(f"IF(kind = {OPEN} AND depth = {level}, rules, NULL)"), ignorenulls=True).over(so_far)
+        F.last(F.expr(f"IF({is_host} AND kind = {OPEN} AND depth = {level}, key, NULL)"), True).over(_so_far())
         for level in range(1, deepest + 1)
     )
+    active = f"IF(kind = {URL}, slice(stack, 1, int(depth)), NULL)"
     return (
         events.withColumn("stack", F.array(*levels))
+        .where(f"NOT ({is_host})")
+        .selectExpr("*", f"posexplode_outer({active}) AS (level, above)")
+        .selectExpr(
+            *("cell", "kind", "rule", "host", "path"),
+            f"IF(kind = {URL}, concat(above, binary(concat('{PATH_MARK}', path))), key) AS key",
+            "IF(level > 0, NULL, page) AS page",
+        )
+    )
+
+
+def _sweep_paths(events: DataFrame) -> DataFrame:
+    """Each `page` with the `best` of the rules that top the stack under its hosts.
+
+    The top of the stack is the rule that last opened at the present depth.
+    """
+    top = F.last(F.expr(f"IF(kind = {OPEN}, rule, NULL)"), True).over(_so_far("depth"))
+    return (
+        events.withColumn("depth", F.sum(F.expr(f"IF(kind = {URL}, 0, kind)")).over(_so_far()))
+        .withColumn("top", top)
         .where(f"kind = {URL}")
-        .selectExpr("page", "host", "path", "flatten(slice(stack, 1, int(depth))) AS active")
+        .withColumn("best", F.max("top").over(Window.partitionBy("cell", "host", "path")))
+        .where("page IS NOT NULL")
     )

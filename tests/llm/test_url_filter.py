@@ -49,6 +49,25 @@ def test_the_sweep_finds_the_rule_that_trying_all_finds(spark):
     assert tuples(found, "page_id", "rule", "verdict") == [(n, *decided(*url)) for n, url in enumerate(urls)]
 
 
+def test_a_host_may_have_any_number_of_nested_rules(spark):
+    many = spark.range(3_000).selectExpr("IF(id % 2 = 0, 'block', 'allow') AS verdict", "'/' || id AS path")
+    deep = spark.range(1, 300).selectExpr("'block' AS verdict", "'/' || repeat('é', int(id)) AS path")
+    rules = many.union(deep).withColumn("host", F.lit("big.example"))
+    rules = rules.unionByName(rule_table(spark, [("block", "a.big.example", "/1"), ("allow", "big.example#", "")]))
+    expected = {
+        "http://big.example/2999x": ("big.example/2999", "allow"),
+        "http://big.example/300008": ("big.example/300", "block"),
+        "http://a.big.example/123": ("a.big.example/1", "block"),
+        "http://a.big.example/1235": ("big.example/1235", "allow"),
+        f"http://big.example/{'é' * 200}/x": (f"big.example/{'é' * 200}", "block"),
+        "http://big.example/x": (None, "allow"),
+    }
+    found = judge(pages(spark, list(expected)), rules)
+    plan = plan_of(found)
+    assert "collect_" not in plan and plan.count("Arguments: hashpartitioning(cell") == 1
+    assert {row.url: (row.rule, row.verdict) for row in found.collect()} == expected
+
+
 def test_odd_rows(spark):
     expected = {
         None: ("", "", None),
