@@ -22,8 +22,8 @@ INTERMEDIATES_PROPERTY = "lendmart.intermediates"
 MAX_PARALLEL_ACTIONS = 10
 ROWS_PER_ITERATION_TASK = 50_000
 
-# The JVM only interprets methods of over 8000 bytes, which Spark generates for a feed's casts or a
-# model's inputs. With this limit Spark splits them up instead, and they run several times faster.
+# The JVM only interprets methods of over 8000 bytes, which Spark generates for a wide feed's casts
+# or a model's inputs. With this limit Spark splits them up instead, and they run several times faster.
 SESSION_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 Item = TypeVar("Item")
