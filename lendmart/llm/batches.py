@@ -71,6 +71,25 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.
             start = stop
 
 
+def gathered(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """The rows regrouped into tables whose text `column` has at most `size` bytes, or is one longer value.
+
+    A row counts `ITEMS_PER_ROW` bytes more than it has, which bounds the rows of a table too.
+    """
+    held, room = [], size
+    for batch in batches:
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ITEMS_PER_ROW
+        while len(lengths):
+            fitting = max(int(np.searchsorted(np.cumsum(lengths), room, side="right")), 0 if held else 1)
+            held.append(batch.slice(0, fitting))
+            batch, room, lengths = batch.slice(fitting), room - lengths[:fitting].sum(), lengths[fitting:]
+            if len(lengths):
+                yield pa.Table.from_batches(held)
+                held, room = [], size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The values of a string or binary column; null is empty."""
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.llm import bpe, language, mixing, quality, toxicity, url_filter, warc
+from lendmart.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    language,
+    mixing,
+    quality,
+    search,
+    toxicity,
+    url_filter,
+    warc,
+)
 from lendmart.llm.exact_dedup import exact_duplicates
 from lendmart.llm.near_dedup import near_duplicates
 from lendmart.runtime import materialize, scratch_folder
@@ -103,5 +114,31 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_duplicates(table(spark, sf_dir, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of `benchmark` items, of which items, and where."""
+    windows = decontamination.benchmark_windows(table(spark, sf_dir, "benchmark"))
+    return decontamination.contamination(table(spark, sf_dir, "documents"), windows, keep=["doc_id"]).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(array_sort(CAST(items AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+        "array_join(transform(spans, span -> concat(span.start, '-', span.end)), ',') AS character_spans",
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, of those that occur 100 times or more."""
+    return collocations.collocations(collocations.frequent_phrases(table(spark, sf_dir, "documents")))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each `benchmark` item best by BM25."""
+    items = table(spark, sf_dir, "benchmark")
+    index = search.with_pairs(search.build_index(table(spark, sf_dir, "documents")), items)
+    return search.search(index, items).withColumnRenamed("query_id", "item_id")
+
+
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")

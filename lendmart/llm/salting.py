@@ -7,7 +7,9 @@ small one costs nothing extra, and no pass is needed to find the large groups fi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # One per bit of a long. Adaptive execution can split each salt's share further.
@@ -40,3 +42,13 @@ def with_group_facts(rows: DataFrame, key: str, spread_by: str, *facts: str, hav
     rows = salted(rows, spread_by)
     groups = rows.groupBy(key).agg(salts_seen(), *map(F.expr, facts)).where(having)
     return rows.join(per_salt(groups), [key, "salt"]).drop("salt")
+
+
+def first_per_group(rows: DataFrame, key: str, spread_by: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """Each group's first `count` rows in the order, with their `rank` from 1. Each salt is cut down first."""
+
+    def first(candidates: DataFrame, *keys: str) -> DataFrame:
+        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return ranked.where(F.col("rank") <= count)
+
+    return first(first(salted(rows, spread_by), key, "salt").drop("salt"), key)
