@@ -1,61 +1,67 @@
 """Interleaving sources so that every stretch of the mix has the target weights, by Pfair scheduling.
 
-Each source is shuffled and cut into blocks. With a share w of the weight, its block k is released
-at slot floor(k / w) and due before slot ceil((k + 1) / w). Every slot goes to the released block
-with the earliest deadline, which keeps each source less than one block from its share at all
-times (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
-
-With whole-number weights the schedule repeats after as many slots as they add up to. So one period
-is worked out, and every row finds its slot from its rank in its source. Only built-in functions run.
+Each source is shuffled and cut into blocks. With a share w of the mix, its block k is released at
+slot floor(k / w) and due before slot ceil((k + 1) / w). Every slot goes to the released block with
+the earliest deadline, which keeps each source less than one block from its share at all times
+(Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
+
+A source that is too small for its weight doesn't end the mix. It gives all it has, spread evenly,
+and the others share the rest by their exact weights. Only built-in functions run, and neither the
+number of sources nor the weights are bounded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import literal, quoted
+from lendmart.llm.pfair import assign_slots
 from lendmart.runtime import materialize
 
-# These bound the schedule that is broadcast; exceeding them is an error.
-MAX_SOURCES = 1_000
-MAX_PERIOD = 100_000
+log = logging.getLogger(__name__)
 
 # A source is ranked in 2 ** SHARD_BITS independent parts, however large it is.
 SHARD_BITS = 10
+DEADLINES_PER_CELL = 1 << 12
 
-Weights = Mapping[str | None, int]
-
-# A source waits while its next block is unreleased. One of them never does, as the shares add up to 1.
-NEXT_TURN = """array_min(transform(weights, (weight, source) -> struct(
-    state.served[source] * period DIV weight > slot AS waits,
-    ((state.served[source] + 1) * period + weight - 1) DIV weight AS deadline,
-    source AS source)))"""
+# Weights count in millionths, and are multiplied as whole numbers of this type.
+WEIGHT_UNITS = 1_000_000
+WHOLE = "decimal(38, 0)"
 
-PERIOD_TURNS = f"""aggregate(
-    sequence(0L, period - 1),
-    struct(array_repeat(0L, size(weights)) AS served, CAST(array() AS array<int>) AS turns),
-    (state, slot) -> transform(array({NEXT_TURN}.source), chosen -> struct(
-        transform(state.served, (blocks, source) -> blocks + IF(source = chosen, 1, 0)) AS served,
-        array_append(state.turns, chosen) AS turns))[0],
-    state -> state.turns)"""
+# By source, or as a table with the columns `source` and `weight`.
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def tempered_weights(
-    documents: DataFrame, source_column: str = "source", temperature: float = 2.0, largest: int = 100
-) -> dict[str | None, int]:
-    """Weights that follow each source's rows to the power 1 / `temperature`, so that none dominates.
+@dataclass(frozen=True)
+class Length:
+    """How long a mix is. Whatever the other sources have beyond their share of it is surplus.
 
-    The largest source gets `largest` and every other at least 1. Null is a source like any other.
+    It goes on until the sources that it has used up hold more than `dry_share` of all rows, and
+    until it has at least `min_kept` of all rows.
     """
-    source = F.col(quoted(source_column)).cast("string").alias("source")
-    sizes = dict(documents.groupBy(source).count().limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")
-    most = max(sizes.values(), default=1)
-    return {name: max(1, round(largest * (size / most) ** (1 / temperature))) for name, size in sizes.items()}
+
+    dry_share: float = 0.1
+    min_kept: float = 0.5
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.dry_share < 1 and 0 <= self.min_kept <= 1):
+            raise ValueError("dry_share and min_kept are shares, and dry_share must be below 1")
+
+
+# The longest mix in which every source has its full weight.
+STRICT = Length(0, 0)
+
+
+def tempered_weights(documents: DataFrame, source_column: str = "source", temperature: float = 2.0) -> DataFrame:
+    """Each `source`, null too, with its rows to the power 1 / `temperature` as `weight`, so that none dominates."""
+    sizes = documents.groupBy(F.col(quoted(source_column)).alias("source")).count()
+    return sizes.select("source", F.pow("count", 1 / temperature).alias("weight"))
 
 
 def schedule(
@@ -64,22 +70,20 @@ def schedule(
     id_column: str = "doc_id",
     source_column: str = "source",
     block_rows: int = 4,
-    dry_share: float = 0.0,
+    length: Length = Length(),
     seed: int = 0,
 ) -> DataFrame:
     """Every row with its `target_share`, `block`, `release`, `deadline`, `slot`, `position` and `in_mix`.
 
-    Reading the rows by `position` gives the mix. It ends at the first slot that a source can't
-    fill; the rows from there on are surplus, and are not `in_mix`. So that a tiny source need not
-    end it, sources with together up to `dry_share` of the weight may run dry before; their slots
-    are skipped. A source's last block may be short.
+    Reading the rows by `position` gives the mix, followed by the surplus, which is not `in_mix`.
+    A source's last block may be short.
 
     Null is a source like any other. A source without rows is left out of the weights. Rows of a
     source without a positive weight are not in the mix, and their other new columns are null.
     Equal deadlines go to the source whose name sorts first. Rows that share an id, or have none,
     take neighbouring places in any order. An empty table gives no rows.
     """
-    added = _placed(documents, weights, id_column, source_column, block_rows, dry_share, seed)
+    added = _placed(documents, weights, id_column, source_column, block_rows, length, seed)
     replaced = set(added.columns) - {"document"}
     own = [name for name in documents.columns if name.lower() not in replaced]
     return added.select(*(F.col("document")[name].alias(name) for name in own), *added.columns[1:])
@@ -91,102 +95,122 @@ def mix(
     id_column: str = "doc_id",
     source_column: str = "source",
     block_rows: int = 4,
-    dry_share: float = 0.0,
+    length: Length = Length(),
     seed: int = 0,
 ) -> DataFrame:
     """The rows that `schedule` puts in the mix, in its order and with just their own columns."""
-    placed = _placed(documents, weights, id_column, source_column, block_rows, dry_share, seed)
+    placed = _placed(documents, weights, id_column, source_column, block_rows, length, seed)
     return placed.where("in_mix").orderBy("position").select("document.*")
 
 
+def source_report(scheduled: DataFrame, source_column: str = "source") -> DataFrame:
+    """For each source of a `schedule`: its `target_share`, its `rows_in_mix` and its `rows_left_out`."""
+    counts = F.expr("count_if(in_mix) AS rows_in_mix"), F.expr("count_if(NOT in_mix) AS rows_left_out")
+    return scheduled.groupBy(quoted(source_column), "target_share").agg(*counts)
+
+
 def _placed(
     documents: DataFrame,
     weights: Weights,
     id_column: str,
     source_column: str,
     block_rows: int,
-    dry_share: float,
+    length: Length,
     seed: int,
 ) -> DataFrame:
     """Each row as the struct `document`, followed by its place in the schedule."""
-    if block_rows < 1 or not 0 <= dry_share < 1:
-        raise ValueError("blocks need at least one row, and dry_share must be at least 0 and below 1")
-    if len(weights) > MAX_SOURCES or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError(f"give at most {MAX_SOURCES} weights, as whole numbers of 0 or more")
-    names = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
-    draw = F.xxhash64(F.lit(seed), quoted(id_column))
+    if block_rows < 1:
+        raise ValueError("blocks need at least one row")
+    weights, draw = _weight_table(documents.sparkSession, weights), F.xxhash64(F.lit(seed), quoted(id_column))
     rows = documents.select(
         F.struct("*").alias("document"),
-        _number_of(F.col(quoted(source_column)).cast("string"), names).alias("source"),
+        _source_key(F.col(quoted(source_column))),
         draw.alias("draw"),
         F.shiftright(draw, 64 - SHARD_BITS).alias("shard"),
     )
-    # At most MAX_SOURCES + 1 times 2 ** SHARD_BITS rows.
-    shards = materialize(rows.groupBy("source", "shard").count(), "shards")
-    sizes = dict(shards.where("source >= 0").groupBy("source").agg(F.sum("count")).collect())
-    turns = materialize(_period(documents.sparkSession, {n: int(weights[names[n]]) for n in sorted(sizes)}), "turns")
-    blocks = {source: -(-size // block_rows) for source, size in sizes.items()}
-    end = _end_of_mix(turns, blocks, dry_share)
-
-    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = shards.select("source", "shard", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("source", "shard").orderBy("draw")) - 1
-    ranked = rows.withColumn("within", within).join(offsets, ["source", "shard"])
-    ranked = ranked.selectExpr("document", "source", "before + within AS rank", f"rank DIV {block_rows} AS block")
-    return _with_slots(ranked, turns).selectExpr(
-        "document",
-        "weight / period AS target_share",
-        "IF(slot IS NULL, NULL, block) AS block",
-        "block * period DIV weight AS release",
-        "((block + 1) * period + weight - 1) DIV weight AS deadline",
-        "slot",
-        f"slot * {block_rows} + rank % {block_rows} AS position",
-        f"coalesce(slot < {end}, false) AS in_mix",
+    ranks = _numbered(rows.drop("document"), ["source"], ["shard"], ["draw"]).drop("draw")
+    ranks = materialize(ranks.withColumn("block", F.expr(f"rank DIV {block_rows}")), "ranks")
+    sizes = ranks.groupBy("source").agg(F.count("*").alias("rows"), F.expr("max(block) + 1 AS blocks"))
+    sources = _with_rates(materialize(sizes.join(weights, "source"), "sources"), block_rows, length)
+    blocks = _scheduled(ranks.where(f"rank % {block_rows} = 0").select("source", "block"), sources)
+
+    position = f"slot * {block_rows} + rank % {block_rows} AS position"
+    place = f"struct(target_share, block, release, deadline, slot, {position}, in_mix) AS place"
+    places = ranks.join(blocks, ["source", "block"]).selectExpr("source", "shard", "within", place)
+    # A row meets its place in the shuffle that ranks it, so that the texts need no second one.
+    ranking = Window.partitionBy("source", "shard").orderBy(F.asc_nulls_last("draw"))
+    return (
+        rows.unionByName(places, allowMissingColumns=True)
+        .withColumn("within", F.coalesce("within", F.row_number().over(ranking) - 1))
+        .withColumn("place", F.max("place").over(Window.partitionBy("source", "shard", "within")))
+        .where("draw IS NOT NULL")
+        .select("document", "place.*")
+        .fillna(False, ["in_mix"])
     )
 
 
-def _number_of(source: Column, names: list[str | None]) -> Column:
-    """The source's place among the names, or -1."""
-    listed = F.expr(f"CAST(array({', '.join(map(literal, names))}) AS array<string>)")
-    of_null = names.index(None) if None in names else -1
-    return F.coalesce(F.array_position(listed, source) - 1, F.lit(of_null)).cast("int")
-
-
-def _period(spark: SparkSession, weights: Mapping[int, int]) -> DataFrame:
-    """One row per slot of a period: its `offset`, whose `source` it is, and that source's how-manieth `turn`."""
-    period = sum(weights.values())
-    if period > MAX_PERIOD:
-        raise ValueError(f"the weights add up to more than {MAX_PERIOD}; scale them down")
-    given = spark.range(1 if weights else 0, numPartitions=1).selectExpr(
-        f"CAST(array({', '.join(map(str, weights))}) AS array<int>) AS sources",
-        f"CAST(array({', '.join(map(str, weights.values()))}) AS array<bigint>) AS weights",
-        f"{period}L AS period",
+def _source_key(source: Column) -> Column:
+    """A `source` that is never null, and that sorts by name with null last."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("~")).alias("source")
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if not isinstance(weights, DataFrame):
+        if not all(0 <= weight < math.inf for weight in weights.values()):
+            raise ValueError("weights must be numbers of 0 or more")
+        pairs = (f"({literal(name)}, {literal(float(weight))})" for name, weight in [*weights.items(), ("", 0)])
+        weights = spark.sql(f"VALUES {', '.join(pairs)}").toDF("source", "weight")
+    units = F.expr(f"CAST(greatest(1, sum(weight) * {WEIGHT_UNITS}D) AS {WHOLE}) AS weight")
+    return weights.where("weight > 0").groupBy(_source_key(F.col("source"))).agg(units)
+
+
+def _numbered(rows: DataFrame, group: Sequence[str], cell: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's place from 0 `within` its cell, and its `rank` in its group. No task sorts more than a cell."""
+    keys = [*group, *cell]
+    earlier = Window.partitionBy(*group).orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(keys).count().select(*keys, F.sum("count").over(earlier).alias("before"))
+    ranked = rows.withColumn("within", F.row_number().over(Window.partitionBy(keys).orderBy(*order)) - 1)
+    return ranked.join(offsets, keys).withColumn("rank", F.expr("coalesce(before, 0) + within")).drop("before")
+
+
+def _with_rates(sources: DataFrame, block_rows: int, length: Length) -> DataFrame:
+    """Add `rate` and `unit`: the mix has room for rate / unit of a source's blocks, which is at most all."""
+    running_dry = Window.orderBy("dry_at")
+    # Sources that are used up at the same moment are one row here.
+    moments = (
+        sources.groupBy(F.expr("blocks / double(weight) AS dry_at"))
+        .agg(F.sum("rows"), F.expr("sum(double(weight))"), F.expr("min(struct(blocks, weight))"))
+        .toDF("dry_at", "rows", "weights", "last")
+        .withColumns({f"dry_{name}": F.sum(name).over(running_dry) for name in ("rows", "weights")})
+        .withColumns({f"all_{name}": F.sum(name).over(Window.partitionBy()) for name in ("rows", "weights")})
+        .withColumn("kept", F.expr(f"dry_rows + greatest(0, {block_rows} * dry_at * (all_weights - dry_weights))"))
     )
-    return given.selectExpr("*", f"posexplode({PERIOD_TURNS}) AS (offset, chosen)").selectExpr(
-        "sources[chosen] AS source",
-        "weights[chosen] AS weight",
-        "period",
-        "offset",
-        "row_number() OVER (PARTITION BY chosen ORDER BY offset) - 1 AS turn",
+    long_enough = f"dry_rows > {length.dry_share}D * all_rows AND kept >= {length.min_kept}D * all_rows"
+    end = moments.where(long_enough).orderBy("dry_at").first()
+    if end:
+        log.info("the mix takes about %d of %d rows; source_report tells whose are left out", end.kept, end.all_rows)
+    blocks, weight = (f"CAST({number} AS {WHOLE})" for number in (end.last if end else (1, 1)))
+    return sources.selectExpr("*", f"least(weight * {blocks}, blocks * {weight}) AS rate", f"{weight} AS unit")
+
+
+def _scheduled(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each block's `target_share`, `release`, `deadline`, `slot` and `in_mix`. The surplus is spread evenly too."""
+    sources = sources.selectExpr("*", "(rate + unit - 1) DIV unit AS quota", "blocks - quota AS spare")
+    sums = sources.agg(*map(F.sum, ("rate", "quota", "spare"))).first()
+    rates, quotas, spares = (f"CAST({total or 0} AS {WHOLE})" for total in sums)
+    windows = blocks.join(sources, "source").selectExpr(
+        "source",
+        "block",
+        f"double(rate) / double({rates}) AS target_share",
+        f"{rates} DIV unit AS whole_slots",
+        f"({rates} + unit - 1) DIV unit AS end_of_mix",
+        "block >= quota AS is_spare",
+        f"IF(is_spare, ({quotas} * spare + (block - quota) * {spares}) DIV spare, block * {rates} DIV rate) AS release",
+        f"""1 + IF(is_spare, ({quotas} * spare + (block - quota + 1) * {spares} - 1) DIV spare,
+                             ((block + 1) * {rates} - 1) DIV rate) AS deadline""",
+        f"deadline DIV {DEADLINES_PER_CELL} AS cell",
     )
-
-
-def _with_slots(blocks: DataFrame, turns: DataFrame) -> DataFrame:
-    """Add `weight`, `period` and `slot` to rows with a `source` and a `block`."""
-    shares = turns.where("turn = 0").select("source", "weight", "period")
-    return (
-        blocks.join(F.broadcast(shares), "source", "left")
-        .withColumn("turn", F.expr("block % weight"))
-        .join(F.broadcast(turns.select("source", "turn", "offset")), ["source", "turn"], "left")
-        .withColumn("slot", F.expr("(block DIV weight) * period + offset"))
-    )
-
-
-def _end_of_mix(turns: DataFrame, blocks: Mapping[int, int], dry_share: float) -> int:
-    """The slot at which sources with more than `dry_share` of the weight have run out of blocks."""
-    if not blocks:
-        return 0
-    first_missing = ", ".join(f"({source}, {block}L)" for source, block in blocks.items())
-    missing = turns.sparkSession.sql(f"VALUES {first_missing}").toDF("source", "block")
-    dry = _with_slots(missing, turns).selectExpr("slot", "sum(weight) OVER (ORDER BY slot) / period AS share")
-    return dry.where(F.col("share") > dry_share).agg(F.min("slot")).first()[0]
+    ranked = _numbered(windows, [], ["is_spare", "cell"], ["deadline", "source"]).withColumnRenamed("rank", "priority")
+    jobs = materialize(ranked.drop("within"), "blocks")
+    slots = materialize(assign_slots(jobs, (sums[1] or 0) + (sums[2] or 0)), "slots")
+    return jobs.join(slots, "priority").withColumn("in_mix", F.expr("slot < whole_slots OR deadline <= end_of_mix"))

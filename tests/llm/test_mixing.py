@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from lendmart.llm import jobs, mixing
+from lendmart.llm import jobs, mixing, pfair
 from lendmart.runtime import local_table
 from tests.llm.corpus import odd_documents
 from tests.support import data_dir, plan_of, tuples
@@ -26,10 +27,19 @@ def earliest_deadline_first(weights: dict[str, int], slots: int) -> list[str]:
     return order
 
 
+def assert_never_a_block_off(order, shares):
+    """A source is furthest behind just before its turn, and furthest ahead just after."""
+    served = Counter()
+    for slot, name in enumerate(order):
+        assert slot * shares[name] - 1 < served[name] < (slot + 1) * shares[name]
+        served[name] += 1
+    assert all(len(order) * share - 1 < served[name] for name, share in shares.items())
+
+
 @pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 1}, {"hot": 12, **dict.fromkeys("abcdefghij", 1)}])
 def test_the_mix_is_the_earliest_deadline_schedule_and_never_a_block_off(spark, weights):
     corpus = corpus_of(spark, dict.fromkeys(weights, 90))
-    rows = mixing.schedule(corpus, weights, block_rows=2).orderBy("position").collect()
+    rows = mixing.schedule(corpus, weights, block_rows=2, length=mixing.STRICT).orderBy("position").collect()
     assert len({row.position for row in rows}) == corpus.count()
     assert all(row.release <= row.slot < row.deadline for row in rows)
 
@@ -38,22 +48,39 @@ def test_the_mix_is_the_earliest_deadline_schedule_and_never_a_block_off(spark,
     order = [row.source for row in in_mix[::2]]
     expected = earliest_deadline_first(weights, len(order) + 1)
     assert order == expected[:-1] and order.count(expected[-1]) == 45
-    for slots in range(1, len(order) + 1):
-        for name, weight in weights.items():
-            assert abs(order[:slots].count(name) - Fraction(slots * weight, sum(weights.values()))) < 1
-    mixed = mixing.mix(corpus.repartition(3), weights, block_rows=2)
+    assert_never_a_block_off(order, {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()})
+    mixed = mixing.mix(corpus.repartition(3), weights, block_rows=2, length=mixing.STRICT)
     assert [tuple(row) for row in mixed.collect()] == [(row.doc_id, row.source) for row in in_mix]
 
 
-def test_a_tiny_source_may_run_dry_without_ending_the_mix(spark):
-    corpus, weights = corpus_of(spark, {"a": 200, "b": 100, "tiny": 1}), {"a": 10, "b": 10, "tiny": 1, "absent": 9}
-    assert mixing.mix(corpus, weights, block_rows=1).count() < 45
-    tolerant = mixing.mix(corpus, weights, block_rows=1, dry_share=0.1)
-    assert tuples(tolerant.groupBy("source").count()) == [("a", 101), ("b", 100), ("tiny", 1)]
+def test_the_schedule_is_the_same_when_it_is_worked_out_in_many_stretches(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "STRETCH_BITS", 6)
+    chance = random.Random(1)
+    sizes = {"hot": 701, **{f"s{n}": int(1.12 ** chance.randrange(40)) for n in range(70)}}
+    found = mixing.mix(corpus_of(spark, sizes), {name: size / 8 for name, size in sizes.items()}, block_rows=1)
+    assert [row.source for row in found.collect()] == earliest_deadline_first(sizes, sum(sizes.values()))
+
+
+def test_tiny_sources_are_taken_whole_and_cost_the_others_nothing(spark):
+    strays = {f"stray{n}": 1 for n in range(12)}
+    corpus, weights = corpus_of(spark, {"a": 200, "b": 100, **strays}), {"a": 10, "b": 10, "absent": 9, **strays}
+    report = mixing.source_report(mixing.schedule(corpus, weights, block_rows=1))
+    expected = [("a", 100 / 212, 100, 100), ("b", 100 / 212, 100, 0), *((name, 1 / 212, 1, 0) for name in strays)]
+    assert tuples(report) == sorted(expected)
+
+
+def test_thousands_of_sources_keep_the_bound_and_at_least_half_of_the_corpus(spark):
+    sizes = {"hot": 20_000, "warm": 1_000, **{f"s{n}": 1 + n % 3 for n in range(5_000)}}
+    corpus = corpus_of(spark, sizes)
+    rows = mixing.schedule(corpus, mixing.tempered_weights(corpus)).toPandas().sort_values("position")
+    assert rows.in_mix.all() and rows.position.is_unique and len(rows) == sum(sizes.values())
+    order = list(rows.drop_duplicates("slot").source)
+    assert_never_a_block_off(order, {name: Fraction(-(-size // 4), len(order)) for name, size in sizes.items()})
 
 
 def test_tempered_weights_lift_the_small_sources(spark):
-    assert mixing.tempered_weights(corpus_of(spark, {"a": 400, "b": 100, None: 1})) == {"a": 100, "b": 50, None: 5}
+    weights = mixing.tempered_weights(corpus_of(spark, {"a": 400, "b": 100, None: 1}))
+    assert tuples(weights) == [(None, 1), ("a", 20), ("b", 10)]
 
 
 def test_the_job_places_every_document_without_python(spark):
@@ -70,6 +97,6 @@ def test_odd_rows(spark):
     assert Counter(row.source for row in found if row.in_mix) == {None: 4, "web": 2}
     assert mixing.mix(corpus, mixing.tempered_weights(corpus)).dtypes == corpus.dtypes
     assert mixing.mix(corpus, {}).isEmpty() and mixing.schedule(corpus.limit(0), {"web": 1}).isEmpty()
-    for weights in ({"web": -1}, {"web": 0.5}, {"web": mixing.MAX_PERIOD + 1}):
+    for weights in ({"web": -1}, {"web": float("nan")}, {"web": float("inf")}):
         with pytest.raises(ValueError, match="weights"):
             mixing.schedule(corpus, weights)
