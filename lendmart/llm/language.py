@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from lendmart.functions.sqltext import quoted
 from lendmart.llm.adam import Adam
 from lendmart.llm.batches import as_bytes, as_texts, map_column
+from lendmart.runtime import materialize_counted
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1_000
 
 WINDOW_BYTES = 96
 FILTER_WIDTHS = (1, 2, 3, 5)
@@ -31,7 +31,6 @@ SPAN = max(FILTER_WIDTHS)
 EMBEDDING_SIZE = 8
 PADDING = 256
 
-EXCERPT_CHARACTERS = 500
 WINDOWS_PER_BATCH = 64
 LEARNING_RATE = 0.02
 
@@ -113,18 +112,16 @@ def fit(
 ) -> ByteConvNet:
     """Train on the driver, on a sample of at most `max_documents` rows that have a language and a letter.
 
-    Every language gets an equal part of the sample and of the training windows. A sampled text
-    gives one excerpt of `EXCERPT_CHARACTERS`, from anywhere in it. The sample follows from the
-    texts alone, not from their order. Without any such row, the network knows no language.
+    Every language gets an equal part of the sample and of the training windows. Executors draw
+    those from anywhere in the whole texts, about as many as the `steps` use. The sample follows from
+    the texts alone, not from their order. Without any such row, the network knows no language.
     """
     labelled = documents.selectExpr(f"{quoted(text_column)} AS text", f"string({quoted(language_column)}) AS lang")
     labelled = labelled.where("lang IS NOT NULL")
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    sample = _sample(labelled, sizes, max_documents, seed)
-    excerpts = as_bytes(sample["excerpt"].combine_chunks())
-    return train(excerpts, sample["lang"].to_pylist(), filters_per_width, steps, seed)
+    sample = _sample(labelled, max_documents, steps * WINDOWS_PER_BATCH, seed)
+    windows = sample["windows"].combine_chunks()
+    labels = sample["lang"].take(windows.value_parent_indices()).to_pylist()
+    return train(as_bytes(windows.flatten()), labels, filters_per_width, steps, seed)
 
 
 def train(texts: Sequence[bytes], labels: Sequence[str], filters_per_width: int, steps: int, seed: int) -> ByteConvNet:
@@ -174,16 +171,21 @@ def identify(
     return map_column(documents, text_column, compute, "lang_pred string, score double", keep)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], most: int, seed: int) -> pa.Table:
-    """At most `most` different excerpts with their language. Rows beyond a language's part leave in the scan."""
-    rates = [F.lit(item) for name, size in sizes.items() for item in (name, most / len(sizes) / size)]
-    rate = F.create_map(*rates)[F.col("lang")] if sizes else F.lit(0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 40)) / (1 << 40)
-    start = f"1 + pmod(xxhash64(text, {seed}), greatest(1, length(text) - {EXCERPT_CHARACTERS - 1}))"
-    excerpt = F.expr(f"substring(text, int({start}), {EXCERPT_CHARACTERS}) AS excerpt")
-    drawn = labelled.where(draw < rate).select("lang", excerpt, (draw / rate).alias("order"))
-    drawn = drawn.where(F.col("excerpt").rlike(r"\p{L}")).distinct()
-    return drawn.orderBy("order", "lang", "excerpt").limit(most).toArrow()
+def _sample(labelled: DataFrame, most: int, windows: int, seed: int) -> pa.Table:
+    """At most `most` different texts' `lang` and `windows`. Rows beyond a language's part leave in the scan."""
+    sizes, languages = materialize_counted(labelled.groupBy("lang").count(), "languages")
+    texts_each, windows_each = (f"{total / max(languages, 1)}D" for total in (most, windows))
+    drawn = labelled.join(sizes, "lang").selectExpr(
+        "*",
+        f"xxhash64({seed}, text) AS draw",
+        f"pmod(draw, {1 << 40}) / {1 << 40} * count / {texts_each} AS turn",
+        f"greatest(1, octet_length(text) - {WINDOW_BYTES - 1}) AS places",
+        f"least(places, ceil({windows_each} / least(count, {texts_each}))) AS wanted",
+    )
+    window = f"substring(binary(text), int(1 + pmod(xxhash64(draw, number), places)), {WINDOW_BYTES})"
+    chosen = drawn.where((F.col("turn") < 1) & F.col("text").rlike(r"\p{L}"))
+    cut = chosen.selectExpr("turn", "lang", f"transform(sequence(1, wanted), number -> {window}) AS windows")
+    return cut.distinct().orderBy("turn", "lang").limit(most).toArrow()
 
 
 def _kernel_mask(filters_per_width: int) -> np.ndarray:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import quoted
-from lendmart.llm.adam import Adam
 from lendmart.llm.batches import as_texts, map_column, slices, summed
+from lendmart.llm.lbfgs import minimise
 from lendmart.runtime import materialize
 
 THRESHOLD = 0.5
@@ -30,7 +30,8 @@ STRETCH_CHARACTERS = 1 << 18
 
 # The least likelihood-ratio statistic of a kept n-gram. Chance reaches it about once in 10,000.
 MIN_EVIDENCE = 15.0
-FIT_STEPS = 400
+FIT_PASSES = 40
+FIT_TOLERANCE = 1e-3
 
 # By code point, lower-cased letters and digits as themselves and all else in the basic plane as a space.
 FOLDED = np.array([point if chr(point).isalnum() else ord(" ") for point in range(1 << 16)], np.uint32)
@@ -90,16 +91,15 @@ def fit(
     text_column: str = "text",
     label_column: str = "toxic",
     max_labels: int = 40_000,
-    max_ngrams: int = 2_000,
     penalty: float = 3.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the whole texts of a random sample of at most `max_labels` labels of 0 or 1.
 
-    That bound is what lets the labels be broadcast, so no text is shuffled, and the regression on
-    at most `max_ngrams` n-grams run on the driver. A null text is the empty text. An id with both
-    labels counts as toxic. Without labelled documents every text scores nearly 0, and with labels
-    of one kind nearly as that kind.
+    That bound is what lets the labels be broadcast, so no text is shuffled. Every n-gram with enough
+    evidence is fitted, and the regression's gradients are summed on the executors. A null text is
+    the empty text. An id with both labels counts as toxic. Without labelled documents every text
+    scores nearly 0, and with labels of one kind nearly as that kind.
     """
     known = labels.selectExpr(f"{quoted(id_column)} AS id", f"double({quoted(label_column)}) AS label")
     known = known.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
@@ -108,7 +108,7 @@ def fit(
     examples = texts.join(F.broadcast(sample), "id")
 
     counts = summed(examples.select("text", "label"), (2, (1 << HASH_BITS) + 1), _count_documents)
-    hashes, ratios = _telling_ngrams(counts[:, :-1], counts[:, -1], max_ngrams)
+    hashes, ratios = _telling_ngrams(counts[:, :-1], counts[:, -1])
     vocabulary = Vocabulary(hashes)
 
     def compute(column: pa.Array) -> list[pa.Array]:
@@ -116,8 +116,9 @@ def fit(
 
     # Texts with the same n-grams are one weighted example, and most texts have none.
     found = map_column(examples, "text", compute, "ngrams array<int>", ["label"])
-    patterns = found.groupBy("ngrams").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic")).toArrow()
-    return ToxicityModel(vocabulary, ratios, *_regression(patterns, ratios, penalty))
+    patterns = found.groupBy("ngrams").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    fitted = _regression(materialize(patterns, "patterns"), ratios, counts[:, [*hashes, -1]], penalty)
+    return ToxicityModel(vocabulary, ratios, fitted[:-1], float(fitted[-1]))
 
 
 def score(
@@ -142,32 +143,44 @@ def _count_documents(counts: np.ndarray, batch: pa.RecordBatch) -> None:
             counts[label, -1] += 1
 
 
-def _telling_ngrams(counts: np.ndarray, texts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_ngrams(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that go with one label beyond chance, and their naive Bayes log-count ratios."""
     seen = np.flatnonzero(counts.sum(axis=0) > 1)
     counts = counts[:, seen]
     cells = np.stack([counts, texts[:, None] - counts])
     expected = cells.sum(axis=1, keepdims=True) * texts[:, None] / max(texts.sum(), 1)
     evidence = 2 * (cells * np.log(np.maximum(cells, 1) / np.maximum(expected, 1e-12))).sum(axis=(0, 1))
-    best = np.argsort(-evidence, kind="stable")[:most]
-    kept = np.sort(best[evidence[best] >= MIN_EVIDENCE])
+    kept = np.flatnonzero(evidence >= MIN_EVIDENCE)
     clean_share, toxic_share = (counts[:, kept] + 1) / (texts[:, None] + 2)
     return seen[kept], np.log(toxic_share / clean_share)
 
 
-def _regression(patterns: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept of least log loss plus `penalty` times half the squared weights, by Adam."""
-    ngrams = patterns["ngrams"].combine_chunks()
-    rows, columns = ngrams.value_parent_indices().to_numpy(), ngrams.flatten().to_numpy()
-    texts, toxic = patterns["texts"].to_numpy(), patterns["toxic"].to_numpy()
-    values = np.append(np.zeros(len(ratios)), np.log((toxic.sum() + 1e-3) / (texts.sum() - toxic.sum() + 1)))
-    optimiser = Adam([values])
-    for step in range(FIT_STEPS):
-        log_odds = values[-1] + np.bincount(rows, (ratios * values[:-1])[columns], len(texts))
-        errors = texts * _logistic(log_odds) - toxic
-        slopes = ratios * np.bincount(columns, errors[rows], len(ratios)) + penalty * values[:-1]
-        optimiser.step([np.append(slopes, errors.sum())], rate=0.05 * (1 - step / FIT_STEPS))
-    return values[:-1], float(values[-1])
+def _regression(patterns: DataFrame, ratios: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights, and then the intercept, of least log loss plus `penalty` times half the squared weights.
+
+    `counts` holds, for each label, the texts with each n-gram and then all its texts.
+    """
+    penalties = np.append(np.full(len(ratios), penalty), 0)
+
+    def loss_and_slopes(values: np.ndarray) -> tuple[float, np.ndarray]:
+        def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+            rows, columns = batch["ngrams"].value_parent_indices().to_numpy(), batch["ngrams"].flatten().to_numpy()
+            texts, toxic = batch["texts"].to_numpy(), batch["toxic"].to_numpy()
+            log_odds = values[-1] + np.bincount(rows, (ratios * values[:-1])[columns], len(texts))
+            errors = texts * _logistic(log_odds) - toxic
+            sums[:-2] += ratios * np.bincount(columns, errors[rows], len(ratios))
+            sums[-2:] += errors.sum(), texts @ np.logaddexp(0, log_odds) - toxic @ log_odds
+
+        sums = summed(patterns, (len(values) + 1,), add)
+        return sums[-1] + penalties @ values**2 / 2, sums[:-1] + penalties * values
+
+    clean, toxic = counts[:, -1]
+    start = np.append(np.zeros(len(ratios)), np.log((toxic + 1e-3) / (clean + 1)))
+    if not len(ratios):
+        return start if clean or not toxic else np.log([1e3 * toxic])
+    # Near the end most texts are told apart safely, so that about one in a hundred still bends the loss.
+    curvatures = penalties + np.append(ratios, 1) ** 2 * counts.sum(axis=0) / 100
+    return minimise(loss_and_slopes, start, 1 / curvatures, FIT_PASSES, FIT_TOLERANCE)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendmart.llm import jobs, language, quality, toxicity
+from lendmart.llm.lbfgs import minimise
 from lendmart.runtime import local_table
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import data_dir, tuples
@@ -46,8 +48,9 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
     flips = {"quality": jobs.QUALITY_HOLDOUT, "toxic": jobs.TOXICITY_HOLDOUT}
     flipped = {name: F.abs(jobs.held_out(*fold).cast("int") - F.col(name)) for name, fold in flips.items()}
     given["labels"].withColumns(flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    given["documents"].write.parquet(str(tmp_path / "documents.parquet"))
-    for job in (jobs.quality_scores, jobs.toxicity_scores):
+    leaked = F.when(jobs.held_out(*jobs.LANGUAGE_HOLDOUT), "leak").otherwise(F.col("lang"))
+    given["documents"].withColumn("lang", leaked).write.parquet(str(tmp_path / "documents.parquet"))
+    for job in (jobs.quality_scores, jobs.toxicity_scores, jobs.language_predictions):
         results = job(spark, data_dir("sf0.001")), job(spark, str(tmp_path))
         before, after = (dict(tuples(scored, "doc_id", "score")) for scored in results)
         assert after == pytest.approx(before, abs=1e-6)
@@ -89,6 +92,75 @@ def test_an_insult_is_found_anywhere_in_a_long_text(spark):
     assert model.ratios.max() > 3
 
 
+def test_every_telling_ngram_is_fitted_with_the_ratio_of_plain_counts(spark):
+    chance = random.Random(5)
+    toxic = np.arange(200) % 4 == 0
+    # Made up: a long rant that half of the toxic texts share, so that thousands of n-grams tell.
+    rant = "".join(chance.choices("qwxyjh ", k=900))
+    texts = [f"{prose(chance, 2)} {(rant, 'Grubwit!')[n % 8 > 0] if label else ''}" for n, label in enumerate(toxic)]
+    model = toxicity.fit(documents(spark, list(enumerate(texts))), labels_of(spark, map(int, toxic), "toxic"))
+
+    def hashed(ngram: str) -> int:
+        value = 0
+        for character in ngram:
+            value = (value ^ value >> 15 ^ ord(character)) * int(toxicity.HASH_MULTIPLIER) % 2**32
+        return value >> 32 - toxicity.HASH_BITS
+
+    def ngrams(text: str) -> set[int]:
+        folded = "".join(character if character.isalnum() else " " for character in f" {text.lower()} ")
+        return {hashed(folded[n : n + size]) for size in range(3, 8) for n in range(len(folded) - size + 1)}
+
+    held = [ngrams(text) for text in texts]
+    counts = Counter((ngram, label) for own, label in zip(held, toxic) for ngram in own)
+    ratios = {}
+    for ngram in sorted(set().union(*held)):
+        cells = np.array([[counts[ngram, n], size - counts[ngram, n]] for n, size in ((False, 150), (True, 50))])
+        expected = np.outer(cells.sum(axis=1), cells.sum(axis=0)) / 200
+        if 2 * cells[cells > 0] @ np.log(cells[cells > 0] / expected[cells > 0]) >= toxicity.MIN_EVIDENCE:
+            ratios[ngram] = np.log((cells[1, 0] + 1) / 52 / ((cells[0, 0] + 1) / 152))
+    assert len(ratios) > 3_000 and dict(zip(model.vocabulary.hashes, model.ratios)) == pytest.approx(ratios)
+
+    design = np.array([[ratio * (ngram in own) for ngram, ratio in ratios.items()] for own in held])
+    assert model.chances(texts) == pytest.approx(1 / (1 + np.exp(-model.intercept - design @ model.weights)))
+    assert list(model.chances(texts) >= toxicity.THRESHOLD) == list(toxic)
+
+
+def test_the_minimiser_finds_the_least_squares_solution():
+    chance = np.random.default_rng(6)
+    design, target = chance.normal(size=(40, 8)) * np.geomspace(1, 30, 8), chance.normal(size=40)
+
+    def loss_and_slopes(values):
+        errors = design @ values - target
+        return errors @ errors / 2, errors @ design
+
+    found = minimise(loss_and_slopes, np.zeros(8), np.ones(8), passes=80, tolerance=1e-14)
+    assert found == pytest.approx(np.linalg.lstsq(design, target)[0], abs=1e-5)
+
+
+def test_the_network_s_chances_are_those_of_plain_windows_and_convolution():
+    network = language.train([b"abcabc cab", "xyzzy é".encode()], ["a", "x"], filters_per_width=2, steps=9, seed=0)
+    text, size = "abc " * 30 + "xyzzy é " * 11, language.WINDOW_BYTES
+    data, total = [*text.encode(), *[language.PADDING] * 2 * size], np.zeros(2)
+    for start in range(0, len(text.encode()), size):
+        pooled = []
+        for number, width in enumerate(np.repeat(language.FILTER_WIDTHS, 2)):
+            kernel = network.kernel[:, number].reshape(language.SPAN, -1)[:width]
+            responses = [(network.embedding[data[n : n + width]] * kernel).sum() for n in range(start, start + size)]
+            pooled.append(max(0, max(responses) + network.kernel_bias[number]))
+        odds = np.exp(np.array(pooled) @ network.dense + network.dense_bias)
+        total += odds / odds.sum() * min(size, len(text.encode()) - start)
+    (name,), (score,) = network.identify([text])
+    assert name == network.languages[total.argmax()] and score == pytest.approx(total.max() / total.sum(), abs=1e-5)
+
+
+def test_training_windows_come_from_all_over_a_long_text(spark):
+    chance = random.Random(7)
+    passages = {name: [prose(chance, 40, (own,)) for own in syllables] for name, syllables in LANGUAGES.items()}
+    corpus = local_table(spark, [(" ".join(own), name) for name, own in passages.items()], "text string, lang string")
+    names, scores = language.fit(corpus, steps=150).identify([*passages["north"], *passages["south"]])
+    assert names == ["north"] * 6 + ["south"] * 6 and min(scores) > 0.9
+
+
 def test_the_network_s_gradients_are_the_slopes_of_its_loss():
     chance = np.random.default_rng(3)
     network = language.train([b"abcabc", b"xyzzy"], ["a", "x"], filters_per_width=2, steps=3, seed=0)
