@@ -47,6 +47,14 @@ def quality_model(spark: SparkSession, sf_dir: str, statistics: DataFrame) -> qu
     return quality.fit(statistics, table(spark, sf_dir, "labels").where(~held_out(*QUALITY_HOLDOUT)))
 
 
+def sampled_quality_model(spark: SparkSession, sf_dir: str, max_labels: int = 40_000) -> quality.QualityModel:
+    """The same from a random sample of at most `max_labels`, which is broadcast so that only its texts are measured."""
+    known = table(spark, sf_dir, "labels").where(~held_out(*QUALITY_HOLDOUT) & F.col("quality").isin(0, 1))
+    sample = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labels), "labels")
+    labelled = table(spark, sf_dir, "documents").join(F.broadcast(sample), "doc_id", "semi")
+    return quality.fit(quality.document_statistics(labelled), sample)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, and whether that suffices to keep it."""
     statistics = materialize(quality.document_statistics(table(spark, sf_dir, "documents")), "statistics")

@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lendmart.llm import jobs
+from lendmart.llm import jobs, quality
 from lendmart.runtime import local_table, materialize
 from tests.llm.corpus import odd_documents, prose
 from tests.support import data_dir, tuples
@@ -37,13 +38,44 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     assert docs.where((F.col("n_tokens") > 0) & F.col("decoded").endswith(".</w>")).count() == len(kept["bpe"])
 
 
-@pytest.mark.parametrize("rows", [0, 13], ids=["empty", "odd"])
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
-def test_every_stage_takes_odd_rows(spark, stage, rows):
-    docs = odd_documents(spark).limit(rows)
+def test_every_stage_takes_an_empty_table(spark, stage):
+    docs = odd_documents(spark).limit(0)
     result = dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir("sf0.001"))
-    assert result.count() <= rows
-    assert result.dtypes == docs.dtypes or stage == "bpe"
+    assert result.isEmpty() and (result.dtypes == docs.dtypes or stage == "bpe")
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        ("exact_dedup", [1, 2, 3, 4, 4, 6, 7, 8]),
+        ("near_dedup", [None, None, 0, 3, 4, 4, 5, 5, 7, 8]),
+        ("mixing", [None, None, 0, 1, 2, 3, 4, 4, 5, 5, 6, 7, 8]),
+    ],
+)
+def test_the_odd_rows_that_a_stage_keeps(spark, stage, ids):
+    docs = odd_documents(spark)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir("sf0.001"))
+    rows = tuples(result)
+    assert result.dtypes == docs.dtypes and [row[0] for row in rows] == ids and set(rows) <= set(tuples(docs))
+
+
+def test_the_quality_stage_judges_each_odd_row_by_its_text(spark):
+    docs, model = odd_documents(spark), jobs.sampled_quality_model(spark, data_dir("sf0.001"))
+    rows = tuples(docs)
+    chances = model.chances(np.array([quality.text_statistics(row[1] or "") for row in rows]))
+    result = corpus_pipeline.keep_good_quality(spark, docs, data_dir("sf0.001"))
+    assert result.dtypes == docs.dtypes
+    assert tuples(result) == [row for row, chance in zip(rows, chances) if chance >= quality.THRESHOLD]
+
+
+def test_the_last_stage_keeps_every_odd_row_and_replaces_clashing_columns(spark):
+    docs = odd_documents(spark).withColumns(dict.fromkeys(["token_ids", "Decoded", "n_tokens"], F.lit("mine")))
+    result = corpus_pipeline.tokenize(spark, docs, data_dir("sf0.001"))
+    assert sorted(map(str.lower, result.columns)) == sorted(name.lower() for name in docs.columns if name != "text")
+    rows = tuples(result, "doc_id", "n_tokens", "decoded")
+    assert [row[:1] for row in rows] == tuples(docs, "doc_id")
+    assert rows[2:6] == [(0, 0, ""), (1, 0, ""), (2, 0, ""), (3, 1, "7</w>")]
 
 
 def test_a_run_keeps_most_of_a_corpus(spark):
