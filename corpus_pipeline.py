@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the documents' own columns. No stage fails on null columns, empty or very
-long texts, repeated rows or an empty table; each operator states what it makes of them.
+All but the last return the documents' own columns, whatever they are named. Texts of any length are
+taken whole, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -15,37 +15,43 @@ from lendmart.llm.exact_dedup import drop_exact_duplicates
 from lendmart.llm.near_dedup import drop_near_duplicates
 from lendmart.runtime import materialize
 
-# Sources with together this much of the weight may run dry before the mix ends, so that a source
-# of a few documents can't cut the whole corpus short.
-DRY_SHARE = 0.1
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the folder's `documents` and their `labels`."""
-    statistics = quality.document_statistics(jobs.table(spark, sf_dir, "documents"))
-    return quality.keep_good(docs, jobs.quality_model(spark, sf_dir, statistics))
+    """Drop what a classifier rejects that has learned from the folder's `documents` and their `labels`.
+
+    Each row is judged by its text alone, null being empty, so repeated rows stay or go together.
+    """
+    return quality.keep_good(docs, jobs.sampled_quality_model(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id. A null text is the empty text."""
+    """Of identical texts, keep one row with the largest id. A null text is the empty text, and a null id the least."""
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the smallest id."""
+    """Of each class of near duplicates, keep the document with the smallest id.
+
+    Null, empty and blank texts are one class. Rows that share an id stay or go together, and rows without one stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, weighted by the square root of their size, and drop the surplus of large ones.
 
-    The rows come in the order of the mix, which is that of the stored files' names.
+    Tiny sources are taken whole and don't shorten the mix, which has about half of the rows or
+    more. They come in the order of the mix, which is that of the stored files' names. Null is a
+    source like any other, every repeated row counts, and texts play no part.
     """
-    return mixing.mix(docs, mixing.tempered_weights(docs), dry_share=DRY_SHARE)
+    return mixing.mix(docs, mixing.tempered_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, what they are `decoded` to, and `n_tokens`."""
+    """Replace each text by its `token_ids`, what they are `decoded` to, and `n_tokens`.
+
+    These replace any columns of the same names. A null text has no tokens, and repeated rows stay.
+    """
     vocabulary = bpe.WordBpe.load()
     encoded = bpe.encode(docs, vocabulary, keep=[name for name in docs.columns if name != "text"])
     return bpe.decode(encoded, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
