@@ -4,12 +4,14 @@ Spark's adaptive skew handling can split only the left side of a left join, and
 the join shares its shuffle with another join, an aggregate or a window. So these joins count the
 rows per key first. If no key is hot they are plain joins. Otherwise each side of a hot key is cut
 into slices, and every combination of slices is joined as a key of its own.
+
+Stored tables note their frequent keys as they are written, which spares `left_join` that count.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lendmart.functions.sqltext import quoted
+from lendmart.operators.conform import is_one_of
 from lendmart.runtime import local_table
 
 # A key is hot when it makes one task join more rows than this.
@@ -35,29 +38,29 @@ def left_join(
     tables: Sequence[DataFrame],
     keys: Sequence[str],
     rows_per_task: int = ROWS_PER_TASK,
+    frequent: Collection[int] | None = None,
 ) -> DataFrame:
     """Left join each table to `left` on the keys; any side may repeat a key any number of times.
 
     Null keys match nothing and repeated keys multiply. The columns are those of `left`, in their
     order, and then those of each table without the keys.
+
+    `frequent` holds the `xxhash64` of those values of the first key that any side has many rows of.
+    If there are none, no job runs before the join; otherwise just their rows are counted. The
+    result is the same whatever it holds.
     """
     columns = left.columns + [name for table in tables for name in table.columns if name not in keys]
     tables = [table.dropna(subset=list(keys)) for table in tables]
-    hot = _hot_keys([left, *tables], keys, rows_per_task)
-    if hot is None:
-        joined = reduce(lambda rows, table: rows.join(table, list(keys), "left"), tables, left)
+    if frequent is None:
+        joined = _joined(left, tables, keys, _hot_keys([left, *tables], keys, rows_per_task))
         return joined.selectExpr(*map(quoted, columns))
 
-    sides = range(len(tables) + 1)
-    sliced_keys = [*keys, *(f"_slice_{side}" for side in sides)]
-    # A fixed number of partitions, because small inputs can still multiply into a large output.
-    joined = _sliced(left, 0, hot, keys).repartition(_shuffle_partitions(left), *sliced_keys)
-    for side, table in enumerate(tables, start=1):
-        sliced = _sliced(table, side, hot, keys).drop(*(f"_slices_{other}" for other in sides))
-        joined = joined.join(sliced.withColumn(f"_found_{side}", F.lit(True)), sliced_keys, "left")
-        # A sliced table does have rows for the key, so an empty slice must not yield a row of nulls.
-        joined = joined.where(f"_found_{side} OR _slices_{side} = 1")
-    return joined.selectExpr(*map(quoted, columns))
+    has_key = F.col(quoted(keys[0])).isNotNull()
+    hashed = (side.withColumn("_hash", F.xxhash64(quoted(keys[0]))) for side in (left, *tables))
+    suspects = (side.where(is_one_of("_hash", frequent)) for side in hashed)
+    hot = _hot_keys(list(suspects), keys, rows_per_task) if frequent else None
+    joined = _joined(left.where(has_key), tables, keys, hot)
+    return joined.unionByName(left.where(~has_key), allowMissingColumns=True).selectExpr(*map(quoted, columns))
 
 
 def lookup(
@@ -106,6 +109,22 @@ def as_of_join(
     return lookup(left, spans, [key], in_span, key_rows, rows_per_task).drop("_until")
 
 
+def _joined(left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        return reduce(lambda rows, table: rows.join(table, list(keys), "left"), tables, left)
+
+    sides = range(len(tables) + 1)
+    sliced_keys = [*keys, *(f"_slice_{side}" for side in sides)]
+    # A fixed number of partitions, because small inputs can still multiply into a large output.
+    joined = _sliced(left, 0, hot, keys).repartition(_shuffle_partitions(left), *sliced_keys)
+    for side, table in enumerate(tables, start=1):
+        sliced = _sliced(table, side, hot, keys).drop(*(f"_slices_{other}" for other in sides))
+        joined = joined.join(sliced.withColumn(f"_found_{side}", F.lit(True)), sliced_keys, "left")
+        # A sliced table does have rows for the key, so an empty slice must not yield a row of nulls.
+        joined = joined.where(f"_found_{side} OR _slices_{side} = 1")
+    return joined
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -13,6 +13,9 @@ LOAN_KEY = ("loan_id", SNAPSHOT_DATE)
 # Late rows carry these two columns; the pair orders the deliveries of one key from old to new.
 DELIVERY_COLUMNS = {"received_at": "timestamp", "delivery_id": "bigint"}
 
+# The same two in a stored row that a merge has made, named so that a feed may have a `delivery_id` of its own.
+MERGE_COLUMNS = {f"merged_{name}": kind for name, kind in DELIVERY_COLUMNS.items()}
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -9,21 +9,21 @@ from __future__ import annotations
 
 import csv
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.csv_text import WELL_FORMED_LINE, split_csv_line, split_csv_records
-from lendmart.functions.sqltext import quoted
+from lendmart.functions.sqltext import literal, quoted
 from lendmart.operators.conform import MissingColumnsError
-from lendmart.runtime import in_parallel, local_table
-from lendmart.sources.files import first_line
+from lendmart.runtime import local_table
+from lendmart.sources.csv_chunks import whole_record_texts
+from lendmart.sources.raw_files import RawFile, read_headers
 
 # Quotes are escaped by doubling, and a backslash is an ordinary character.
 DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -39,19 +39,15 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-BYTE_ORDER_MARK = "\ufeff"
 REJECTED_FILE, MALFORMED = "rejected_file", "malformed"
 
-# A file's plain path from its URI in `_path`; `_path_key` is the same for the driver's listing.
-PATH_KEY = r"url_decode(replace(regexp_replace(_path, '^[^/]*:(//[^/]*)?', ''), '+', '%2B'))"
-
 
 @dataclass(frozen=True)
 class CsvFiles:
     """A feed's header CSV file, or folder of files, in UTF-8. Lines may end in LF, CRLF or CR, in any mix.
 
-    `multiline` declares that quoted values may span lines. Each file is then held in memory by one
-    task, so such a feed must come in files of moderate size; other files are split among tasks.
+    `multiline` declares that quoted values may span lines. Either way a large file is split among
+    tasks, but a multi-line feed passes through scratch space first.
     """
 
     path: str
@@ -59,78 +55,111 @@ class CsvFiles:
 
 
 @dataclass(frozen=True)
-class CsvRecords:
-    """All non-empty records of some files, and the names of the files that were rejected.
+class CsvReader:
+    """Reads each of the files by its own header, in which case and order don't matter.
 
-    `records` has the `columns` as text, empty being null, and `_file`, `_line`, `_is_header` and
-    `_fault`. The fault is null, `REJECTED_FILE` or `MALFORMED`. Headers are still among the records.
+    A file is rejected unless it has every `declared` column exactly once. Other columns pass
+    through, and are null for the files that lack them. A record is malformed if it has a stray or
+    unclosed quote or another number of fields than its header.
     """
 
-    records: DataFrame
-    columns: Sequence[str]
-    rejected_files: Sequence[str]
-
-    def without_headers(self, wanted: Column) -> DataFrame:
-        """The wanted records below the headers. A later line that repeats its file's header stays."""
-        same_line = Window.partitionBy("_file", "_line").orderBy("_is_header")
-        numbered = self.records.where(wanted).withColumn("_copy", F.row_number().over(same_line))
-        return numbered.where("NOT _is_header OR _copy > 1").drop("_copy")
+    spark: SparkSession
+    files: Sequence[RawFile]
+    declared: Sequence[str]
+    multiline: bool = False
 
-
-def read_records(spark: SparkSession, files: CsvFiles, declared: Sequence[str]) -> CsvRecords:
-    """Read each file by its own header, in which case and order don't matter.
-
-    A file is rejected unless it has every declared column exactly once; if all are, that is an
-    error. Other columns pass through, and are null for the files that lack them. A record is
-    malformed if it has a stray or unclosed quote or another number of fields than its header.
-    The driver reads only the first line of each file.
-    """
-    texts = spark.read.text(files.path, wholetext=files.multiline)
-    paths = sorted(texts.inputFiles())
-    lines = in_parallel(spark, lambda path: first_line(spark, unquote(path)).removeprefix(BYTE_ORDER_MARK), paths)
-    names = {line: _header_names(line) for line in lines}
-    accepted = {line: header for line, header in names.items() if _has_each_once(header, declared)}
-    if any(lines) and not accepted:
-        raise MissingColumnsError(f"no file at {files.path} has each of these columns once: {', '.join(declared)}")
-    spelled = {name.lower(): name for name in declared}
-    for header in accepted.values():
-        spelled |= {name.lower(): name for name in header if name and name.lower() not in spelled}
-
-    def layout(line: str) -> tuple[str, bool, int, list[int]]:
-        places = {name.lower(): place for place, name in reversed(list(enumerate(names[line])))}
-        return line, line in accepted, max(len(names[line]), 1), [places.get(name, -1) for name in spelled]
-
-    texts = texts.selectExpr("value", "_metadata.file_path AS _path", "_metadata.file_name AS _file")
-    if len(names) > 1:
-        # One row per file, as in the listing that the driver already holds.
-        schema = "_key string, _header string, _accepted boolean, _width int, _places array<int>"
-        layouts = local_table(spark, [(_path_key(path), *layout(line)) for path, line in zip(paths, lines)], schema)
-        texts = texts.withColumn("_key", F.expr(PATH_KEY)).join(F.broadcast(layouts), "_key", "left")
-    else:
-        line, is_accepted, width, places = layout(lines[0]) if lines else ("", False, 1, [-1] * len(spelled))
-        constants = {"_header": line, "_accepted": is_accepted, "_width": width, "_places": places}
-        texts = texts.withColumns({name: F.lit(value) for name, value in constants.items()})
-
-    fault = f"CASE WHEN _accepted IS NOT TRUE THEN '{REJECTED_FILE}' WHEN _is_malformed THEN '{MALFORMED}' END"
-    columns = tuple(spelled.values())
-    records = split_records(texts, files.multiline).selectExpr(
-        *(f"nullif(get(_fields, _places[{place}]), '') AS {quoted(name)}" for place, name in enumerate(columns)),
-        "url_decode(replace(_file, '+', '%2B')) AS _file",
-        "_line",
-        f"_line IN (_header, concat('{BYTE_ORDER_MARK}', _header)) AS _is_header",
-        f"{fault} AS _fault",
-    )
-    rejected = [_path_key(path) for path, line in zip(paths, lines) if line not in accepted]
-    return CsvRecords(records, columns, rejected)
+    @classmethod
+    def at(cls, spark: SparkSession, source: CsvFiles, declared: Sequence[str] = ()) -> CsvReader:
+        return cls(spark, read_headers(spark, [source.path]), declared, source.multiline)
+
+    @cached_property
+    def columns(self) -> tuple[str, ...]:
+        """The declared columns, and then the other ones of the accepted files."""
+        spelled = {name.lower(): name for name in self.declared}
+        for names in self._accepted.values():
+            spelled |= {name.lower(): name for name in names if name and name.lower() not in spelled}
+        return tuple(spelled.values())
+
+    def accepts(self, file: RawFile) -> bool:
+        return file.header in self._accepted
+
+    def records(self, wanted: Sequence[RawFile] | None = None) -> DataFrame:
+        """All non-empty records of the wanted files, by default all, with the headers still among them.
+
+        They have the `columns` as text, empty being null, and `_path`, `_file`, `_line`,
+        `_is_header` and `_fault`. The fault is null, `REJECTED_FILE` or `MALFORMED`.
+        """
+        files = self.files if wanted is None else wanted
+        fault = f"CASE WHEN NOT _accepted THEN '{REJECTED_FILE}' WHEN _is_malformed THEN '{MALFORMED}' END"
+        values = (f"nullif(get(_fields, _places[{n}]), '') AS {quoted(name)}" for n, name in enumerate(self.columns))
+        return split_records(self._with_layouts(self._texts(files), files), self.multiline).selectExpr(
+            *values,
+            "_path",
+            "url_decode(replace(substring_index(_path, '/', -1), '+', '%2B')) AS _file",
+            "_line",
+            "_line = _header AS _is_header",
+            f"{fault} AS _fault",
+        )
+
+    @cached_property
+    def _names(self) -> dict[str, list[str]]:
+        return {header: _header_names(header) for header in dict.fromkeys(file.header for file in self.files)}
+
+    @cached_property
+    def _accepted(self) -> dict[str, list[str]]:
+        return {header: names for header, names in self._names.items() if _has_each_once(names, self.declared)}
+
+    def _width(self, header: str) -> int:
+        return max(len(self._names.get(header, ())), 1)
+
+    def _texts(self, files: Sequence[RawFile]) -> DataFrame:
+        """Lines, or runs of whole records, as `value`. Spark's reader drops a file's byte order mark."""
+        if not files:
+            return self.spark.range(0).selectExpr("string(id) AS value", "string(id) AS _path")
+        if not self.multiline:
+            lines = self.spark.read.text([file.path for file in files])
+            return lines.selectExpr("value", "_metadata.file_path AS _path")
+        by_width = defaultdict(list)
+        for file in files:
+            by_width[self._width(file.header)].append(file.path)
+        return reduce(DataFrame.union, (whole_record_texts(self.spark, paths, n) for n, paths in by_width.items()))
+
+    def _with_layouts(self, texts: DataFrame, files: Sequence[RawFile]) -> DataFrame:
+        """Add each text's `_header`, whether it is `_accepted`, its `_width` and the `_places` of the columns."""
+
+        def layout(header: str) -> tuple[str, bool, int, list[int]]:
+            places = {name.lower(): place for place, name in reversed(list(enumerate(self._names.get(header, ()))))}
+            found = [places.get(name.lower(), -1) for name in self.columns]
+            return header, header in self._accepted, self._width(header), found
+
+        headers = Counter(file.header for file in files)
+        usual = max(headers, key=headers.get, default="")
+        *facts, places = layout(usual)
+        names = ("_header", "_accepted", "_width", "_places")
+        values = dict(zip(names, [*map(literal, facts), f"array({', '.join(map(str, places))})"]))
+        if len(headers) > 1:
+            # Only files with another header are looked up. Spark knows this table's size, and joins accordingly.
+            layouts = {header: layout(header) for header in headers}
+            others = [(file.uri, *layouts[file.header]) for file in files if file.header != usual]
+            schema = "_path string, _header string, _accepted boolean, _width int, _places array<int>"
+            texts = texts.join(local_table(self.spark, others, schema), "_path", "left")
+            values = {name: f"coalesce({name}, {value})" for name, value in values.items()}
+        return texts.withColumns({name: F.expr(value) for name, value in values.items()})
+
+
+def without_headers(records: DataFrame) -> DataFrame:
+    """The records below the headers; they are read twice. A later line that repeats its file's header stays."""
+    copy = F.row_number().over(Window.partitionBy("_path").orderBy("_line"))
+    repeats = records.where("_is_header").withColumn("_copy", copy).where("_copy > 1").drop("_copy")
+    return records.where("NOT _is_header").union(repeats)
 
 
 def split_records(texts: DataFrame, multiline: bool) -> DataFrame:
-    """For lines or whole files in `value`, each record's `_line`, `_fields` and whether it `_is_malformed`.
+    """For lines or runs of records in `value`, each record's `_line`, `_fields` and whether it `_is_malformed`.
 
     `_width` is the number of fields that a record should have. This works on streams too.
     """
-    whole_text = F.expr(f"IF(startswith(value, '{BYTE_ORDER_MARK}'), substring(value, 2), value)")
-    line = F.explode(split_csv_records(whole_text, F.col("_width"))) if multiline else F.col("value")
+    line = F.explode(split_csv_records(F.col("value"), F.col("_width"))) if multiline else F.col("value")
     return (
         texts.withColumn("_line", line)
         .where("_line <> ''")
@@ -146,11 +175,11 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multilin
     A line that repeats the header is skipped. Inferring types costs a pass over the data and
     drops leading zeros, so the datamart never asks for it.
     """
-    read = read_records(spark, CsvFiles(path, multiline), ())
+    reader = CsvReader.at(spark, CsvFiles(path, multiline))
     sound = F.expr("_fault IS NULL OR raise_error(concat('malformed record in ', _file)) IS NULL")
-    if read.rejected_files:
-        raise MissingColumnsError(f"{read.rejected_files[0]} has no readable header")
-    rows = read.records.where(sound).where("NOT _is_header").select(*map(quoted, read.columns))
+    if rejected := [file.uri for file in reader.files if not reader.accepts(file)]:
+        raise MissingColumnsError(f"{rejected[0]} has no readable header")
+    rows = reader.records().where(sound).where("NOT _is_header").select(*map(quoted, reader.columns))
     if not infer_types:
         return rows
     inferred = spark.read.options(**DIALECT).csv(path, inferSchema=True, multiLine=multiline).dtypes
@@ -170,10 +199,6 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> CsvFiles:
     return CsvFiles(path, seen.get["multiline"] > 0)
 
 
-def _path_key(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
-
-
 def _header_names(line: str) -> list[str]:
     return next(csv.reader([line])) if line and re.fullmatch(WELL_FORMED_LINE.removesuffix(r"\z"), line) else []
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,10 +14,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of what the folder holds; none if there is no such folder."""
+def literal_path(path: str) -> str:
+    """The path as a pattern that matches nothing else, since readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The paths below the folder that match the pattern, relative to it; none if there is no such folder."""
+    files, location = locate(spark, f"{literal_path(folder)}/{pattern}")
+    found = files.globStatus(location)
+    if found is None:
+        return []
+    # Joined in the JVM, because fetching the paths one by one takes several round trips each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    uris = re.split(r",(?=[\w+.-]+:/)", listed)
+    return sorted("/".join(uri.split("/")[-1 - pattern.count("/") :]) for uri in uris if uri)
+
+
+def sizes_in(spark: SparkSession, folder: str, names: Sequence[str]) -> list[int]:
+    """The bytes in or below each of the folder's named entries."""
     files, location = locate(spark, folder)
-    return sorted(status.getPath().getName() for status in files.listStatus(location)) if files.exists(location) else []
+    return [files.getContentSummary(location.suffix(f"/{name}")).getLength() for name in names]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -26,19 +47,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file, which may be compressed, without its line end."""
-    files, location = locate(spark, path)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(files.getConf())
-    codec, stream = codecs.getCodec(location), files.open(location)
-    try:
-        stream = codec.createInputStream(stream) if codec else stream
-        characters = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-        return getattr(spark._jvm, "java.io.BufferedReader")(characters).readLine() or ""
-    finally:
-        stream.close()
-
-
 def read_note(spark: SparkSession, path: str) -> str:
     """The file's text; empty if there is no such file."""
     files, location = locate(spark, path)

@@ -1,41 +1,51 @@
-"""Stored tables that are read and replaced one snapshot at a time."""
+"""Stored tables that are read and replaced one snapshot at a time. Snapshots may differ in their columns."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lendmart.functions.sqltext import literal, quoted
-from lendmart.operators.conform import is_one_of
+from lendmart.operators.conform import is_one_of, require_columns
 from lendmart.runtime import in_parallel, temporary_folder
 from lendmart.schemas import SNAPSHOT_DATE
 from lendmart.sources import csv_files
-from lendmart.sources.files import move, names_in, read_note, write_note
+from lendmart.sources.files import locate, move, names_in, read_note, sizes_in, write_note
+from lendmart.sources.manifest import UNKNOWN, Entry, Manifest
+from lendmart.sources.raw_files import read_headers
 
 Snapshot = date | str | int
 RowCounts = dict[Snapshot, int]
 
-# Months may differ in their undeclared columns, so Parquet schemas are merged.
 READ_OPTIONS = {"csv": csv_files.READ_OPTIONS, "parquet": {"mergeSchema": "true"}}
 WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "parquet": {}}
 
 FROM_TEXT = {"date": date.fromisoformat, "int": int}
 
-# A snapshot is compacted once appends have left it this many files.
+# A folder is compacted once appends have left it this many files.
 MAX_APPENDED_FILES = 200
 APPENDED_PREFIX = "batch-"
+DATA_FILES = "[^._]*"
+
+# Stands in the place of a snapshot for diverted rows. Readers pass over folders with this ending.
+DIVERTED = "diverted._COPYING_"
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
     """A CSV or Parquet table with a folder for each snapshot, normally each `snapshot_date`.
 
-    `columns` is the order in which the declared columns are read back; others follow them.
+    `columns` is the order in which the declared columns are read back; others follow them. With
+    `skip_damaged`, a file that can't be read counts as empty instead of failing the job.
     """
 
     spark: SparkSession
@@ -43,30 +53,63 @@ class SnapshotTable:
     columns: Sequence[str] = ()
     format: str = "parquet"
     partition: str = SNAPSHOT_DATE
+    skip_damaged: bool = False
 
-    def read(self, snapshots: Sequence[Snapshot] | None = None) -> DataFrame:
-        """Read the given snapshots, or the whole table.
+    def read(self, snapshots: Sequence[Snapshot] | None = None, required: Collection[str] = ()) -> DataFrame:
+        """Read the given snapshots, or the whole table, matching their columns by name.
 
-        Only their folders are listed. A snapshot that was never written is an error, so that it
-        can't pass for an empty one.
+        A column is null for the files that lack it, unless it is `required`: then that is an error.
+        Only the snapshots' folders are listed. One that was never written is an error too, so that
+        it can't pass for an empty one.
         """
-        if not snapshots:
-            rows = self._reader().load(self.path)
-            return self._ordered(rows if snapshots is None else rows.limit(0))
-        folders = [self.folder(snapshot) for snapshot in snapshots]
-        return self._ordered(self._reader().option("basePath", self.path).load(folders))
-
-    def replace(self, rows: DataFrame, snapshots: Sequence[Snapshot], rebalance: bool = True) -> RowCounts:
+        rows = self._read_folders({str(name): [self.folder(name)] for name in snapshots or self.snapshots()}, required)
+        return rows if snapshots or snapshots is None else rows.limit(0)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        snapshots: Sequence[Snapshot],
+        rebalance: bool = True,
+        recipes: Mapping[Snapshot, str] | None = None,
+    ) -> RowCounts:
         """Make the given snapshots hold exactly their part of the rows, and count what each got.
 
         Other snapshots are untouched, and one without rows becomes empty but stays readable. The
         new files appear only once all are written, so a failed run can simply be repeated.
 
         `rebalance` shuffles the rows into well-sized files, splitting large snapshots. Turn it off
-        for rows that are already grouped by snapshot.
+        for rows that are already grouped by snapshot. The `recipes` are noted for `made_otherwise`.
         """
+        if not snapshots:
+            return {}
         self.recover()
-        return self._write(rows, snapshots, rebalance)
+        with self._manifest.changing(map(str, snapshots)) as entries:
+            counts, written = self._write(rows, snapshots, rebalance)
+            written = replace(written, edition=uuid.uuid4().hex)
+            entries |= {str(name): replace(written, recipe=(recipes or {}).get(name)) for name in snapshots}
+            entries.pop(DIVERTED, None)
+        return counts
+
+    def replace_diverting(
+        self, rows: DataFrame, snapshots: Sequence[Snapshot], column: str, take: Callable[[DataFrame | None], object]
+    ) -> RowCounts:
+        """`replace`, but rows with a text in `column` stay out. `take` gets those texts, or None if there are none.
+
+        The rows are computed once: the same write puts the texts into a hidden folder, for as long
+        as `take` needs them. The table's first column must be text.
+        """
+        carrier = next(name for name in rows.columns if name not in (self.partition, column))
+        place = f"IF({quoted(column)} IS NULL, string({quoted(self.partition)}), '{DIVERTED}')"
+        routed = rows.withColumns({self.partition: F.expr(place), carrier: F.coalesce(*map(quoted, (column, carrier)))})
+        counts = self.replace(routed.drop(column), [*snapshots, DIVERTED])
+        if not counts.pop(DIVERTED):
+            take(None)
+            return counts
+        reader = self.spark.read.schema(routed.drop(column, self.partition).schema).options(**READ_OPTIONS[self.format])
+        take(reader.load(f"{self.folder(DIVERTED)}/*", self.format).select(F.col(quoted(carrier)).alias(column)))
+        files, just_written = locate(self.spark, self.folder(DIVERTED))
+        files.delete(just_written, True)
+        return counts
 
     def rewrite(self, rows: DataFrame, snapshots: Sequence[Snapshot]) -> None:
         """`replace` for rows that are computed from the very snapshots they replace.
@@ -77,101 +120,232 @@ class SnapshotTable:
         with temporary_folder(self.spark, "rewrite") as staged:
             rows.write.parquet(staged)
             note = {"staged": staged, "snapshots": [str(snapshot) for snapshot in snapshots]}
-            write_note(self.spark, self._note_path, json.dumps(note))
-            self.recover()
+            write_note(self.spark, self._rewrite_note, json.dumps(note))
+            self._finish_rewrite()
 
     def recover(self) -> None:
-        """Finish a `rewrite` that was stopped, if there is one."""
-        text = read_note(self.spark, self._note_path)
-        if text:
-            note = json.loads(text)
-            self._write(self.spark.read.parquet(note["staged"]), note["snapshots"], rebalance=True)
-            write_note(self.spark, self._note_path, "")
+        """Finish a `rewrite` or an `append` that was stopped, if there is one."""
+        self._finish_rewrite()
+        for writer in self._writers():
+            self._finish_append(writer)
 
-    def add(self, rows: DataFrame) -> None:
-        """Add the rows to their snapshots, for tables in which a row does no harm twice."""
+    def blank_working_copies(self) -> None:
+        """Empty the hidden folders in which a stopped write has left rows that never became part of the table."""
         self.recover()
-        writer = self._writer(rows.hint("rebalance", self.partition)).mode("append")
-        writer.partitionBy(self.partition).save(self.path)
+        staged = {f"{self._journal(writer)}/staged": f"*/{self._below_snapshot}" for writer in self._writers()}
+        for folder, pattern in (staged | {self.folder(DIVERTED): DATA_FILES}).items():
+            if names_in(self.spark, folder, pattern):
+                self._writer(self.spark.range(0)).save(folder)
 
-    def append(self, rows: DataFrame, writer: str, batch_id: int) -> None:
-        """Add the rows to their snapshots exactly once, however often the batch is stopped and repeated.
+    def add(self, rows: DataFrame) -> None:
+        """Add the rows to their snapshots, as often as this is called."""
+        self.append(rows, "direct", self._last_batch("direct")["batch_id"] + 1)
+
+    def append(self, rows: DataFrame, writer: str, batch_id: int, compact: bool = True) -> bool:
+        """Add the rows to their snapshots exactly once, and tell whether this was the batch's first time.
 
         Each `writer` numbers its batches in rising order. A batch is written to a hidden folder,
         noted, and then moved in file by file, so a repeat only has to finish the moves. Readers
         never see a row twice, and the files lie where `replace` would put them.
         """
         self.recover()
-        journal = f"{self.path}/_appends/{writer}"
-        noted = json.loads(read_note(self.spark, f"{journal}/last.json") or '{"batch_id": -1}')
-        if noted["batch_id"] < batch_id:
-            staging = self._writer(rows.hint("rebalance", self.partition)).option("partitionOverwriteMode", "static")
-            staging.partitionBy(self.partition).save(f"{journal}/staged")
-            write_note(self.spark, f"{journal}/last.json", json.dumps({"batch_id": batch_id}))
-
-        def move_in(folder: str) -> bool:
-            for name in names_in(self.spark, f"{journal}/staged/{folder}"):
-                move(self.spark, f"{journal}/staged/{folder}/{name}", f"{self.path}/{folder}/{APPENDED_PREFIX}{name}")
-            names = names_in(self.spark, f"{self.path}/{folder}")
-            return sum(name.startswith(APPENDED_PREFIX) for name in names) >= MAX_APPENDED_FILES
-
-        folders = [name for name in names_in(self.spark, f"{journal}/staged") if "=" in name]
-        are_full = in_parallel(self.spark, move_in, folders)
-        crowded = [folder.partition("=")[2] for folder, is_full in zip(folders, are_full) if is_full]
-        if crowded:
-            self.rewrite(self.read(crowded), crowded)
+        if self._last_batch(writer)["batch_id"] >= batch_id:
+            return False
+        journal = self._journal(writer)
+        note = {"batch_id": batch_id, "entry": asdict(self._stage(rows, f"{journal}/staged"))}
+        write_note(self.spark, f"{journal}/last.json", json.dumps(note))
+        files = self.files(self._finish_append(writer))
+        appended = Counter(path.rpartition("/")[0] for path in files if f"/{APPENDED_PREFIX}" in path)
+        if compact and (crowded := [folder for folder, count in appended.items() if count >= MAX_APPENDED_FILES]):
+            self._compact(crowded)
+        return True
+
+    def add_empty(self, rows: DataFrame, snapshots: Sequence[Snapshot]) -> None:
+        """Make those of the snapshots readable that were never written, as empty ones with the rows' columns."""
+        if absent := self.absent(snapshots):
+            with self._manifest.changing(map(str, absent)) as entries:
+                self._write_empty(rows, [self._first_folder(snapshot) for snapshot in absent])
+                entries |= dict.fromkeys(map(str, absent), Entry(self._schema_of(rows), uuid.uuid4().hex, frequent=[]))
 
     def snapshots(self) -> list[str]:
         """The stored snapshots, as their folders spell them."""
-        prefix = f"{self.partition}="
-        return [name.removeprefix(prefix) for name in names_in(self.spark, self.path) if name.startswith(prefix)]
+        found = map(snapshot_of, names_in(self.spark, self.path, f"{self.partition}=*"))
+        return [name for name in found if name != DIVERTED]
 
-    def absent(self, snapshots: Sequence[Snapshot]) -> list[Snapshot]:
+    def absent(self, snapshots: Iterable[Snapshot]) -> list[Snapshot]:
         """Those of the snapshots that were never written."""
         stored = set(self.snapshots())
         return [snapshot for snapshot in snapshots if str(snapshot) not in stored]
 
-    def add_empty(self, rows: DataFrame, snapshots: Sequence[Snapshot]) -> None:
-        """Make those of the snapshots readable that were never written, as empty ones with the rows' columns."""
-        self._write_empty(rows, self.absent(snapshots))
+    def entries(self, snapshots: Iterable[Snapshot]) -> dict[Snapshot, Entry]:
+        """What is noted of each of the snapshots."""
+        stored, noted = set(self.snapshots()), self._manifest.read()
+        return {name: noted.get(str(name), UNKNOWN) if str(name) in stored else UNKNOWN for name in snapshots}
+
+    def made_otherwise(self, recipes: Mapping[Snapshot, str]) -> list[Snapshot]:
+        """The snapshots that are not known to have been made by their recipe, the absent ones among them."""
+        return [name for name, entry in self.entries(recipes).items() if entry.recipe != recipes[name]]
+
+    def files(self, snapshots: Collection[Snapshot]) -> list[str]:
+        """The snapshots' data files, relative to the table. No two writes use the same name."""
+        return self._listed(snapshots, self._below_snapshot)
+
+    def sizes(self, snapshots: Collection[Snapshot]) -> dict[Snapshot, int]:
+        """The bytes of each of the snapshots, which are all stored."""
+        names = [f"{self.partition}={snapshot}" for snapshot in snapshots]
+        return dict(zip(snapshots, sizes_in(self.spark, self.path, names)))
 
     def folder(self, snapshot: Snapshot) -> str:
         return f"{self.path}/{self.partition}={snapshot}"
 
     @property
-    def _note_path(self) -> str:
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, f"{self.path}/_manifest.json")
+
+    @property
+    def _rewrite_note(self) -> str:
         return f"{self.path}/_rewrite.json"
 
-    def _write(self, rows: DataFrame, snapshots: Sequence[Snapshot], rebalance: bool) -> RowCounts:
-        if not snapshots:
-            return {}
-        kind = rows.schema[self.partition].dataType.simpleString()
-        snapshots_as_stored = [FROM_TEXT.get(kind, str)(str(snapshot)) for snapshot in snapshots]
-        wanted = rows.where(is_one_of(self.partition, snapshots_as_stored))
+    @property
+    def _below_snapshot(self) -> str:
+        return DATA_FILES
+
+    def _first_folder(self, snapshot: Snapshot) -> str:
+        return self.folder(snapshot)
+
+    def _listed(self, snapshots: Collection[Snapshot], pattern: str) -> list[str]:
+        wanted = ",".join(map(str, snapshots))
+        return names_in(self.spark, self.path, f"{self.partition}={{{wanted}}}/{pattern}") if snapshots else []
+
+    def _read_folders(self, folders: Mapping[str, Sequence[str]], required: Collection[str] = ()) -> DataFrame:
+        """One scan for each set of columns that the snapshots are noted with, which takes no job to plan."""
+        noted, by_schema = self._manifest.read(), defaultdict(list)
+        for snapshot, paths in folders.items():
+            by_schema[noted.get(snapshot, UNKNOWN).schema] += paths
+        unknown = by_schema.pop(None, [])
+        scans = [self._reader().schema(_parsed(schema)).load(paths) for schema, paths in by_schema.items()]
+        if unknown or not scans:
+            scans += self._inferred(unknown or [self.path])
+        for scan in scans if required else ():
+            require_columns(scan, required)
+        return self._ordered(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans))
+
+    def _inferred(self, folders: Sequence[str]) -> list[DataFrame]:
+        """Scans that take their columns from the files themselves; for CSV, one for each header."""
+        by_header = defaultdict(list)
+        for file in read_headers(self.spark, folders) if self.format == "csv" else ():
+            by_header[file.header].append(file.path)
+        return [self._reader().load(paths) for paths in by_header.values() or [folders]]
+
+    def _write(self, rows: DataFrame, snapshots: Sequence[Snapshot], rebalance: bool) -> tuple[RowCounts, Entry]:
+        values = self._as_values(rows, snapshots)
+        wanted = rows.where(is_one_of(self.partition, values))
         if rebalance:
             wanted = wanted.hint("rebalance", self.partition)
         written = Observation()
-        tallies = ", ".join(f"count_if({quoted(self.partition)} = {literal(value)})" for value in snapshots_as_stored)
-        writer = self._writer(wanted.observe(written, F.expr(f"array({tallies}) AS row_counts")))
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).save(self.path)
+        writer = self._writer(wanted.observe(written, self._tallies(values)), "dynamic")
+        writer.partitionBy(self.partition).save(self.path)
         counts = dict(zip(snapshots, written.get["row_counts"]))
 
         # A dynamic overwrite leaves a snapshot's old rows in place when there are no new ones.
-        self._write_empty(rows, [snapshot for snapshot, count in counts.items() if count == 0])
-        return counts
+        self._write_empty(rows, [self.folder(name) for name, count in counts.items() if not count and name != DIVERTED])
+        return counts, Entry(self._schema_of(rows))
 
-    def _write_empty(self, rows: DataFrame, snapshots: Sequence[Snapshot]) -> None:
-        if snapshots:
+    def _write_empty(self, rows: DataFrame, folders: Sequence[str]) -> None:
+        if folders:
             nothing = self.spark.createDataFrame([], rows.drop(self.partition).schema).limit(0)
-            in_parallel(self.spark, lambda snapshot: self._writer(nothing).save(self.folder(snapshot)), snapshots)
+            in_parallel(self.spark, lambda folder: self._writer(nothing).save(folder), folders)
+
+    def _stage(self, rows: DataFrame, folder: str) -> Entry:
+        self._writer(rows.hint("rebalance", self.partition)).partitionBy(self.partition).save(folder)
+        return Entry(self._schema_of(rows))
+
+    def _compact(self, folders: Sequence[str]) -> None:
+        snapshots = [snapshot_of(folder) for folder in folders]
+        self.rewrite(self.read(snapshots), snapshots)
+
+    def _finish_rewrite(self) -> None:
+        if text := read_note(self.spark, self._rewrite_note):
+            note = json.loads(text)
+            with self._manifest.changing(note["snapshots"]) as entries:
+                _, new = self._write(self.spark.read.parquet(note["staged"]), note["snapshots"], rebalance=True)
+                for name in note["snapshots"]:
+                    entries[name] = replace(entries.get(name, UNKNOWN), schema=new.schema, frequent=new.frequent)
+            write_note(self.spark, self._rewrite_note, "")
+
+    def _finish_append(self, writer: str) -> set[str]:
+        """Move in the files of the writer's last noted batch, and return the snapshots that got any."""
+        journal, noted = self._journal(writer), self._last_batch(writer)
+        if str(noted["batch_id"]) in ("-1", read_note(self.spark, f"{journal}/moved")):
+            return set()
+
+        def move_in(path: str) -> None:
+            folder, _, name = path.rpartition("/")
+            move(self.spark, f"{journal}/staged/{path}", f"{self.path}/{folder}/{APPENDED_PREFIX}{name}")
+
+        staged = names_in(self.spark, f"{journal}/staged", f"{self.partition}=*/{self._below_snapshot}")
+        touched, added = set(map(snapshot_of, staged)), Entry(**noted.get("entry", {}))
+        new = self.absent(touched)
+        with self._manifest.changing(touched) as entries:
+            in_parallel(self.spark, move_in, staged)
+            entries |= {name: self._extended(entries.get(name, UNKNOWN), added) for name in touched}
+            entries |= dict.fromkeys(new, replace(added, edition=uuid.uuid4().hex))
+        write_note(self.spark, f"{journal}/moved", str(noted["batch_id"]))
+        return touched
+
+    def _extended(self, old: Entry, added: Entry) -> Entry:
+        """The entry of a snapshot that has files of both kinds. Parquet files can share a wider schema; CSV can't."""
+        frequent = None if None in (old.frequent, added.frequent) else sorted({*old.frequent, *added.frequent})
+        if old.schema == added.schema:
+            return replace(old, frequent=frequent)
+        if self.format == "csv" or None in (old.schema, added.schema):
+            return replace(old, schema=None, frequent=frequent)
+        fields = {field.name.lower(): field for field in _parsed(old.schema)}
+        agree = [fields.setdefault(new.name.lower(), new).dataType == new.dataType for new in _parsed(added.schema)]
+        return replace(old, schema=StructType(list(fields.values())).json() if all(agree) else None, frequent=frequent)
+
+    def _writers(self) -> list[str]:
+        return names_in(self.spark, f"{self.path}/_appends")
+
+    def _journal(self, writer: str) -> str:
+        return f"{self.path}/_appends/{writer}"
+
+    def _last_batch(self, writer: str) -> dict:
+        return json.loads(read_note(self.spark, f"{self._journal(writer)}/last.json") or '{"batch_id": -1}')
+
+    def _as_values(self, rows: DataFrame, snapshots: Iterable[Snapshot]) -> list[Snapshot]:
+        """The snapshots in the type that the rows have for them."""
+        kind = rows.schema[self.partition].dataType.simpleString()
+        return [FROM_TEXT.get(kind, str)(str(snapshot)) for snapshot in snapshots]
+
+    def _tallies(self, values: Sequence[Snapshot]) -> Column:
+        tallies = ", ".join(f"count_if({quoted(self.partition)} = {literal(value)})" for value in values)
+        return F.expr(f"array({tallies}) AS row_counts")
+
+    def _schema_of(self, rows: DataFrame) -> str:
+        """The columns as the files hold them; those of CSV are all text."""
+        fields = [field for field in rows.schema.toNullable() if field.name != self.partition]
+        as_text = [StructField(field.name, StringType()) for field in fields]
+        return StructType(as_text if self.format == "csv" else fields).json()
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.format).options(**READ_OPTIONS[self.format])
+        lenient = {"ignoreCorruptFiles": "true"} if self.skip_damaged else {}
+        return self.spark.read.format(self.format).options(**READ_OPTIONS[self.format], **lenient, basePath=self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).options(**WRITE_OPTIONS[self.format]).mode("overwrite")
+    def _writer(self, rows: DataFrame, overwriting: str = "static") -> DataFrameWriter:
+        options = {**WRITE_OPTIONS[self.format], "partitionOverwriteMode": overwriting}
+        return rows.write.format(self.format).options(**options).mode("overwrite")
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
         position = {name.lower(): index for index, name in enumerate(self.columns)}
         names = sorted(rows.columns, key=lambda name: position.get(name.lower(), len(position)))
         return rows if names == rows.columns else rows.selectExpr(*map(quoted, names))
+
+
+def snapshot_of(path: str) -> str:
+    """The snapshot that a path, relative to its table, lies in."""
+    return path.partition("/")[0].partition("=")[2]
+
+
+def _parsed(schema: str) -> StructType:
+    return StructType.fromJson(json.loads(schema))

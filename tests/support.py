@@ -5,9 +5,10 @@ from __future__ import annotations
 import io
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that it has started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def files_under(folder: str | Path) -> dict[str, int]:
     """Every file below the folder, with the time at which it was last written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
@@ -64,6 +78,18 @@ def raw_rows(spark: SparkSession, feed: Feed, rows: Iterable[Mapping[str, object
     return local_table(spark, values, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
+def late_rows(spark: SparkSession, feed: Feed, rows: Iterable[Mapping[str, object]], first_id: int = 1) -> DataFrame:
+    """`raw_rows` as deliveries that were received at one moment and are numbered in their order."""
+    stamps = ({"received_at": datetime(2025, 1, 1), "delivery_id": n, **row} for n, row in enumerate(rows, first_id))
+    return raw_rows(spark, feed, stamps, late=True)
+
+
+def csv_text(header: Iterable[str], rows: Iterable[Mapping[str, object]]) -> str:
+    """A header CSV file of values that need no quoting; columns that a row leaves out are empty."""
+    lines = [header, *([str(row.get(name, "")) for name in header] for row in rows)]
+    return "".join(",".join(line) + "\n" for line in lines)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as a sorted list."""
     picked = rows.select(*columns) if columns else rows

@@ -22,11 +22,11 @@ from lendmart.runtime import (
     temporary_intermediates,
 )
 from lendmart.sources import snapshots
-from lendmart.sources.csv_files import CsvFiles, read_csv, read_records, write_csv
-from lendmart.sources.files import move
+from lendmart.sources.csv_files import CsvFiles, CsvReader, read_csv, without_headers, write_csv
+from lendmart.sources.files import move, write_note
 from lendmart.sources.published import publish, read_published
 from lendmart.sources.snapshots import SnapshotTable
-from tests.support import files_under, plan_of, settings, tuples
+from tests.support import files_under, plan_of, settings, started_jobs, tuples
 
 JANUARY, FEBRUARY, MARCH = MONTHS = month_starts("2023-01-01", "2023-03-01")
 COLUMNS = ("id", "snapshot_date", "note")
@@ -87,6 +87,31 @@ def test_a_stopped_rewrite_is_finished_from_its_staged_rows(spark, table, monkey
     assert tuples(table.read(), "snapshot_date", "note") == [(JANUARY, "x"), (FEBRUARY, "merged"), (MARCH, "x")]
 
 
+@pytest.mark.parametrize("manifest", ["kept", "damaged"])
+def test_snapshots_with_added_absent_and_reordered_columns_read_as_one_table(spark, table, manifest):
+    def rows(month, **values):
+        return spark.range(1).select(*map(F.lit, [*values.values(), month])).toDF(*values, "snapshot_date")
+
+    table.replace(rows(FEBRUARY, Branch="007", note="b", id="wide"), [FEBRUARY])
+    table.replace(rows(MARCH, id="narrow"), [MARCH])
+    table.append(rows(MARCH, branch="008", id="added"), "stream", 0)
+    if manifest == "damaged":
+        write_note(spark, f"{table.path}/_manifest.json", '{"cut off on purpose')
+    assert tuples(table.read(), *COLUMNS, "branch") == [
+        ("added", MARCH, None, "008"),
+        ("narrow", MARCH, None, None),
+        ("old", JANUARY, "x", None),
+        ("wide", FEBRUARY, "b", "007"),
+    ]
+    assert table.read([JANUARY]).columns == list(COLUMNS)
+
+
+def test_a_read_is_planned_without_a_job(spark, table):
+    with started_jobs(spark) as jobs:
+        table.read(MONTHS)
+    assert jobs == []
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     chance = random.Random(5)
     letters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "0", "é", "﻿", " ", "😀", "\0"]
@@ -124,9 +149,9 @@ def test_a_broken_line_costs_no_other_whatever_the_line_ends_and_the_size(spark,
     text = "\ufeffid,note\r\n" + "".join(f"{good}{line}\n\n" for line in broken) + 'e,"two\r\nlines"\r\nid,note'
     (tmp_path / "feed.csv").write_bytes(text.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        read = read_records(spark, CsvFiles(str(tmp_path), multiline), ["id", "note"])
-        assert (read.records.rdd.getNumPartitions() > 1) == (split_bytes == "1000" and not multiline)
-        records = read.without_headers(F.lit(True))
+        records = CsvReader.at(spark, CsvFiles(str(tmp_path), multiline), ["id", "note"]).records()
+        assert (records.rdd.getNumPartitions() > 1) == (split_bytes == "1000")
+        records = without_headers(records)
         sound = tuples(records.where("_fault IS NULL"), "id", "note")
         faulty = tuples(records.where("_fault IS NOT NULL"), "_line")
     spanning = [("e", "two\r\nlines")] if multiline else []
