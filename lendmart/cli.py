@@ -1,4 +1,4 @@
-"""The command line: fill, rebuild, correct or purge a datamart, or run a report or a stream."""
+"""The command line: fill, rebuild, correct, audit or purge a datamart, or run a report or a stream."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,8 @@ from lendmart.branches import jobs as branch_jobs
 from lendmart.features import jobs as feature_jobs
 from lendmart.models import jobs as model_jobs
 from lendmart.months import MonthRange, MonthsFrom, month_starts, parse_date
-from lendmart.plans import corrections, retention, silver, steps, validated
+from lendmart.plans import corrections, retention, steps, validated
+from lendmart.plans.audit import audit
 from lendmart.plans.datamart import (
     FEATURE_STORE,
     LABEL_STORE,
@@ -25,6 +27,7 @@ from lendmart.plans.datamart import (
 )
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.plans.jobs import labels_with_features, validated_features, validated_ledger
+from lendmart.plans.rules import NUMBERS, CleaningRules
 from lendmart.portfolio import jobs as portfolio_jobs
 from lendmart.quality import jobs as quality_jobs
 from lendmart.runtime import apply_session_defaults, temporary_intermediates
@@ -90,7 +93,34 @@ def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, given: argparse.Namespace) -> None:
     feeds = [feed_named(name) for name in given.feed or ()] or FEEDS
-    Datamart(spark, given.root).backfill_silver(month_starts(given.start, given.end), feeds, given.strip_underscores)
+    mart = Datamart(spark, given.root)
+    _change_rules(mart, given)
+    mart.backfill_silver(month_starts(given.start, given.end), feeds)
+
+
+def _rules(spark: SparkSession, given: argparse.Namespace) -> None:
+    mart = Datamart(spark, given.root)
+    _change_rules(mart, given)
+    for version, rules in enumerate(mart.rules.history()):
+        print(f"version {version}: {rules.to_json()}")
+    for feed in FEEDS:
+        if months := mart.outdated_months(feed, [parse_date(month) for month in mart.bronze(feed).snapshots()]):
+            print(f"{feed.name} is not yet cleaned by the last version in {', '.join(map(str, months))}")
+
+
+def _change_rules(mart: Datamart, given: argparse.Namespace) -> None:
+    named = {rule.name: getattr(given, rule.name) for rule in fields(CleaningRules)}
+    changes = {name: columns for name, columns in named.items() if columns is not None}
+    mart.rules.change(replace(mart.rules.current(), **changes))
+
+
+def _audit(spark: SparkSession, given: argparse.Namespace) -> None:
+    months, definition = month_starts(given.start, given.end), LabelDefinition(given.dpd, given.mob)
+    report = audit(Datamart(spark, given.root), months, definition, given.repair)
+    findings = report.where("missing_rows + surplus_rows > 0")
+    findings.show(6 * len(months))
+    if not given.repair and not findings.isEmpty():
+        raise SystemExit(1)
 
 
 def _gold(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -133,8 +163,12 @@ def _report(spark: SparkSession, given: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
     schedule, definition = Schedule(given.checkpoint, given.interval), LabelDefinition(given.dpd, given.mob)
     late = {feed: path for feed in (LEDGER, FINANCIALS) if (path := getattr(given, f"late_{feed.name}"))}
-    query = start_stream(spark, given.name, _feeds(given), given.path, schedule, _open_range(given), late, definition)
-    query.awaitTermination()
+    months = _open_range(given)
+    query = start_stream(spark, given.name, _feeds(given), given.path, schedule, months, late, definition, given.intake)
+    if given.interval:
+        spark.streams.awaitAnyTermination()
+    else:
+        query.awaitTermination()
 
 
 def _feeds(given: argparse.Namespace) -> dict[Feed, CsvFiles]:
@@ -155,7 +189,7 @@ def _parameters(report: str) -> set[str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    feeds, inboxes, root, labels, dates, open_dates = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    feeds, inboxes, root, labels, dates, open_dates, rules = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     feed_names = [feed.name for feed in FEEDS]
     for name in feed_names:
         feeds.add_argument(_flag(name), required=True, metavar="CSV", help="file or folder")
@@ -170,6 +204,12 @@ def _parser() -> argparse.ArgumentParser:
         group.add_argument("--start", type=parse_date, required=True, help="a day in the first month")
     dates.add_argument("--end", type=parse_date, required=True, help="a day in the last month")
     open_dates.add_argument("--end", type=parse_date, help="a day in the last month; without it there is no last")
+    for flag, name, effect in (
+        ("--strip-underscores", "also_underscored", "that lose their underscores before they are typed"),
+        ("--zero-placeholders", "also_zeroed", "in which a lone underscore means 0"),
+    ):
+        purpose = f"from now on, the further numbers {effect}; name none to end the rule"
+        rules.add_argument(flag, dest=name, nargs="*", choices=sorted(NUMBERS), metavar="COLUMN", help=purpose)
 
     parser = argparse.ArgumentParser(prog="lendmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -189,18 +229,17 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--trace", action="store_true", help="keep file names and account for every line")
     landing.set_defaults(run=_ingest)
 
-    refine = commands.add_parser("silver", parents=[root, dates], help="rebuild silver from stored bronze")
+    refine = commands.add_parser("silver", parents=[root, dates, rules], help="rebuild silver from stored bronze")
     refine.add_argument("--feed", nargs="+", choices=feed_names, help="by default all four")
-    refine.add_argument(
-        "--strip-underscores",
-        nargs="+",
-        default=(),
-        choices=sorted(silver.NUMBERS),
-        metavar="COLUMN",
-        help="further numbers that lose their underscores before they are typed",
-    )
     refine.set_defaults(run=_silver)
 
+    rule_book = commands.add_parser("rules", parents=[root, rules], help="show or change the stored cleaning rules")
+    rule_book.set_defaults(run=_rules)
+
+    auditing = commands.add_parser("audit", parents=[root, labels, dates], help="compare silver and gold with bronze")
+    auditing.add_argument("--repair", action="store_true", help="rebuild what differs, instead of exiting with 1")
+    auditing.set_defaults(run=_audit)
+
     stores = commands.add_parser("gold", parents=[root, labels, dates], help="rebuild gold from stored silver")
     stores.add_argument("--store", choices=[LABEL_STORE, FEATURE_STORE], help="by default both")
     stores.set_defaults(run=_gold)
@@ -235,5 +274,6 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(_flag(f"late_{feed.name}"), metavar="INBOX", help="where Parquet files of late rows arrive")
     stream.add_argument("--checkpoint", required=True, help="the folder in which the stream keeps its progress")
     stream.add_argument("--interval", help="such as '5 minutes'; without it the stream stops once it has caught up")
+    stream.add_argument("--intake", help="a folder through which a ledger stream takes files that may be faulty")
     stream.set_defaults(run=_stream)
     return parser

@@ -6,20 +6,19 @@ correction stands beside the row it corrects. A merge lets the newest delivery r
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lendmart.months import MonthRange, Months
 from lendmart.operators.conform import select_snapshots, with_nulls_for_absent
-from lendmart.operators.upsert import newest_per_key, upsert
-from lendmart.plans import silver
+from lendmart.plans import increments, silver
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.runtime import materialize, side_by_side, temporary_intermediates
-from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FINANCIALS, LEDGER, SNAPSHOT_DATE, Feed
-
-DELIVERY_ORDER = tuple(DELIVERY_COLUMNS)
+from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FINANCIALS, LEDGER, MERGE_COLUMNS, SNAPSHOT_DATE, Feed
 
 
 def months_of(rows: DataFrame) -> list[date]:
@@ -41,56 +40,58 @@ def rerun_late_months(
     return touched
 
 
-def newest_changes(feed: Feed, late_rows: DataFrame, months: MonthRange) -> DataFrame:
-    """Clean the late rows of the given months and keep the newest delivery of each non-null key."""
-    changes = silver.clean(feed, select_snapshots(late_rows, months)).dropna(subset=list(feed.key))
-    return newest_per_key(changes, feed.key, DELIVERY_ORDER)
-
-
-def merge_late_rows(mart: Datamart, feed: Feed, late_rows: DataFrame, months: MonthRange) -> list[date]:
-    """Merge late rows into the feed's silver table and return the months that were rewritten.
+def merge_late_rows(
+    mart: Datamart,
+    feed: Feed,
+    late_rows: DataFrame,
+    months: MonthRange,
+    then: Callable[[DataFrame, Months], object] | None = None,
+) -> list[date]:
+    """Merge late rows into the feed's silver table, by the stored rules, and return the months they touch.
 
-    Merged rows keep their `received_at` and `delivery_id`, so a delivery never overwrites a newer
-    one, however the deliveries are batched, ordered or repeated. They are also kept as delivered,
-    so that rebuilding silver applies them again. A month that was never loaded holds just its
-    late rows. Erased customers are skipped.
+    Only the buckets that hold their keys are rewritten. Merged rows remember their delivery, so
+    one never overwrites a newer one, however they are batched, ordered or repeated. They are also
+    kept as delivered, so that rebuilding silver applies them again. A month that was never loaded
+    holds just its late rows. Erased customers are skipped. `then` gets the changes and their months.
     """
-    table = mart.silver(feed)
-    table.recover()
-    with temporary_intermediates(late_rows.sparkSession):
-        delivered = materialize(mart.erasures.skip(select_snapshots(late_rows, months)), "deliveries")
-        changes = materialize(newest_changes(feed, delivered, months), "changes")
+    with temporary_intermediates(mart.spark):
+        delivered = materialize(mart.erasures.skip(select_snapshots(late_rows, months)), "deliveries", mart.spark)
+        changes = materialize(silver.newest_changes(feed, delivered, mart.rules.current()), "changes")
         touched = months_of(changes)
         if touched:
-            table.add_empty(changes, touched)
-            stored = with_nulls_for_absent(table.read(touched), DELIVERY_COLUMNS)
-            side_by_side(
-                mart.spark,
-                # A repeat stores the deliveries twice, which changes no result.
-                lambda: mart.deliveries(feed).add(delivered),
-                lambda: table.rewrite(upsert(stored, changes, feed.key, DELIVERY_ORDER), touched),
-            )
+            outdated = mart.outdated_months(feed, touched)
+            current = increments.others(touched, outdated)
+            # A repeat stores the deliveries twice, which changes no result.
+            keep_deliveries = partial(mart.deliveries(feed).add, delivered)
+            correct = partial(increments.correct_silver, mart, feed, changes, current)
+            if outdated:
+                keep_deliveries()
+                mart.refine(feed, outdated)
+                correct()
+            else:
+                side_by_side(mart.spark, keep_deliveries, correct)
+            if then:
+                then(changes, touched)
     return touched
 
 
 def refresh_labels(
     mart: Datamart, late_ledger: DataFrame, months: MonthRange, definition: LabelDefinition = STANDARD_LABEL
 ) -> list[date]:
-    """Merge late ledger rows into silver and relabel the months they touch."""
-    touched = merge_late_rows(mart, LEDGER, late_ledger, months)
-    if touched:
-        mart.publish_labels(touched, definition)
-    return touched
+    """Merge late ledger rows into silver and bring the labels of their loans up to date."""
+    relabel = partial(increments.update_labels, mart, definition=definition)
+    return merge_late_rows(mart, LEDGER, late_ledger, months, relabel)
 
 
 def refresh_features(mart: Datamart, late_financials: DataFrame, months: MonthRange) -> list[date]:
-    """Merge late financials into silver and rebuild the feature store for the months they touch."""
-    touched = merge_late_rows(mart, FINANCIALS, late_financials, months)
-    # A month that the other feeds haven't reached yet has no feature rows to refresh.
-    unloaded = {month for feed in CUSTOMER_FEEDS for month in mart.silver(feed).absent(touched)}
-    if ready := [month for month in touched if month not in unloaded]:
-        mart.publish_features(ready)
-    return touched
+    """Merge late financials into silver and bring the features of their customers up to date."""
+
+    def rejoin(changes: DataFrame, touched: Months) -> None:
+        # A month that the other feeds haven't reached yet has no feature rows to refresh.
+        unloaded = [month for feed in CUSTOMER_FEEDS for month in mart.silver(feed).absent(touched)]
+        increments.update_features(mart, changes, increments.others(touched, unloaded))
+
+    return merge_late_rows(mart, FINANCIALS, late_financials, months, rejoin)
 
 
 def refresh_gold(
@@ -105,5 +106,9 @@ def refresh_gold(
 
 
 def with_delivery_id(rows: DataFrame) -> DataFrame:
-    """Rows of a merged table with `delivery_id` last: null where no late row was merged."""
-    return with_nulls_for_absent(rows, DELIVERY_COLUMNS).drop("received_at")
+    """Rows of a merged table with `delivery_id` last: null where no late row was merged.
+
+    If the feed has a column of that name, it becomes `feed_delivery_id`.
+    """
+    rows = with_nulls_for_absent(rows, MERGE_COLUMNS).withColumnRenamed("delivery_id", "feed_delivery_id")
+    return rows.withColumn("delivery_id", rows["merged_delivery_id"]).drop(*MERGE_COLUMNS)

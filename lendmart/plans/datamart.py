@@ -4,8 +4,9 @@
     <root>/silver/<feed>/snapshot_date=<day>/    Parquet: repaired and typed
     <root>/gold/<store>/snapshot_date=<day>/     Parquet: label_store and feature_store
 
-Beside these ten tables lie the late rows that were merged (`deliveries`), the lines that could not
-be landed (`quarantine`), the ids of erased customers (`erased`) and what reports start from (`validated`).
+A month of silver or gold is split into buckets by customer or loan. Beside these ten tables lie the
+cleaning `rules`, the late rows that were merged (`deliveries`), the lines that could not be landed
+(`quarantine`), the ids of erased customers (`erased`) and what reports start from (`validated`).
 
 Each step reads its input once for the whole range of months, replaces exactly those months and
 returns the number of rows that each received.
@@ -16,37 +17,39 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.functions.casts import lenient_cast
-from lendmart.functions.sqltext import quoted
-from lendmart.months import Months, is_in_range, month_starts, parse_date
+from lendmart.months import Months, month_starts, parse_date
 from lendmart.operators.conform import select_snapshots, with_nulls_for_absent
-from lendmart.operators.upsert import newest_per_key, upsert
+from lendmart.operators.upsert import upsert
 from lendmart.plans import gold, silver
 from lendmart.plans.erasures import Erasures
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.plans.inventory import inventory
+from lendmart.plans.landing import LANDED, Landing, Quarantine, load_name
+from lendmart.plans.rules import RuleBook
 from lendmart.runtime import in_parallel
 from lendmart.schemas import (
     CUSTOMER_FEEDS,
-    DELIVERY_COLUMNS,
     FEATURE_STORE_COLUMNS,
     FEEDS,
     LABEL_COLUMNS,
     LEDGER,
+    MERGE_COLUMNS,
     SNAPSHOT_DATE,
     Feed,
     feed_named,
 )
-from lendmart.sources.csv_files import CsvFiles, read_records
+from lendmart.sources.buckets import BUCKET_BYTES, BucketedTable
+from lendmart.sources.csv_files import CsvFiles
 from lendmart.sources.files import read_note, write_note
+from lendmart.sources.raw_files import FileIndex
 from lendmart.sources.snapshots import RowCounts, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -54,7 +57,10 @@ log = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "gold")
 LABEL_STORE = "label_store"
 FEATURE_STORE = "feature_store"
-OFF_CALENDAR, LANDED = "off_calendar", "landed"
+
+# Rough ratios of sizes, from which a month's number of buckets is chosen before it is written.
+BRONZE_BYTES_PER_SILVER_BYTE = 3
+LEDGER_BYTES_PER_LABEL_BYTE = 8
 
 # A feed is given as header CSV files, just their path if no value spans lines, or as loaded rows.
 Source = CsvFiles | str | DataFrame
@@ -63,31 +69,36 @@ Steps = Mapping[str, Callable[[], RowCounts]]
 
 @dataclass(frozen=True)
 class Datamart:
-    """The ten tables under one root folder."""
+    """The ten tables under one root folder. A correction rewrites about `bucket_bytes` per key and table."""
 
     spark: SparkSession
     root: str
+    bucket_bytes: int = BUCKET_BYTES
 
     def bronze(self, feed: Feed) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/bronze/{feed.name}", tuple(feed.declared), "csv")
 
-    def silver(self, feed: Feed) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/silver/{feed.name}", tuple(feed.silver_columns))
+    def silver(self, feed: Feed) -> BucketedTable:
+        return self._bucketed(f"silver/{feed.name}", tuple(feed.silver_columns), feed.key[0], feed in CUSTOMER_FEEDS)
+
+    @property
+    def label_store(self) -> BucketedTable:
+        return self._bucketed(f"gold/{LABEL_STORE}", LABEL_COLUMNS, "loan_id")
 
     @property
-    def label_store(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/gold/{LABEL_STORE}", LABEL_COLUMNS)
+    def feature_store(self) -> BucketedTable:
+        return self._bucketed(f"gold/{FEATURE_STORE}", tuple(FEATURE_STORE_COLUMNS), "customer_id")
 
     @property
-    def feature_store(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/gold/{FEATURE_STORE}", tuple(FEATURE_STORE_COLUMNS))
+    def rules(self) -> RuleBook:
+        return RuleBook(self.spark, f"{self.root}/rules")
 
     def deliveries(self, feed: Feed) -> SnapshotTable:
         """The feed's late rows that were merged, uncleaned, so that rebuilding silver keeps them."""
         return SnapshotTable(self.spark, f"{self.root}/deliveries/{feed.name}", tuple(feed.declared))
 
     def quarantine(self, feed: Feed) -> SnapshotTable:
-        """The `file_name`, `outcome` and `raw_line` of what was not landed, by the `load`'s range of months."""
+        """The `file_name`, `outcome` and `raw_line` of what was not landed, by `load`: a range or a batch."""
         return SnapshotTable(self.spark, f"{self.root}/quarantine/{feed.name}", partition="load")
 
     @property
@@ -97,33 +108,16 @@ class Datamart:
     def land(self, feed: Feed, source: Source, months: Months, traced: bool = False) -> RowCounts:
         """Bronze: store the feed's rows that are dated on one of the months, without cleaning them.
 
-        Malformed lines of CSV files, and the lines of files with a wrong header, go to quarantine.
-        Only then are the files read a second time. `traced` accounts for every line: landed rows
-        keep their `file_name`, and lines of other dates are quarantined too. Erased customers are skipped.
+        Malformed lines of CSV files, and the lines of files with a wrong header, go to quarantine;
+        see `Landing.land`, also for `traced`. Erased customers are skipped.
         """
+        bronze = self.bronze(feed)
         if isinstance(source, DataFrame):
-            return _logged(self.bronze(feed), self.erasures.skip(select_snapshots(source, months)), months)
-        files = CsvFiles(source) if isinstance(source, str) else source
-        read, seen = read_records(self.spark, files, tuple(feed.declared) or (SNAPSHOT_DATE,)), Observation()
-        sound = read.records.observe(seen, F.count("_fault").alias("faults")).where("_fault IS NULL")
-        rows = sound.selectExpr(*map(quoted, read.columns), *["_file AS file_name"][:traced])
-        counts = _logged(self.bronze(feed), self.erasures.skip(select_snapshots(rows, months)), months)
-        if not months:
-            return counts
-
-        # Spark drops the count of faults along with a plan that turns out to be empty.
-        quarantine, load = self.quarantine(feed), load_name(months)
-        if traced or not any(counts.values()) or seen.get["faults"] or not quarantine.absent([load]):
-            dated = read.records.withColumn("_date", lenient_cast(SNAPSHOT_DATE, "date"))
-            off_calendar = F.lit(traced) & ~is_in_range("_date", months).eqNullSafe(True)
-            aside = replace(read, records=dated).without_headers(F.col("_fault").isNotNull() | off_calendar)
-            aside = aside.selectExpr(
-                "_file AS file_name", f"coalesce(_fault, '{OFF_CALENDAR}') AS outcome", "_line AS raw_line"
-            )
-            lines = quarantine.replace(self.erasures.skip_lines(aside).withColumn("load", F.lit(load)), [load])[load]
-            if lines:
-                log.warning("%s: %d lines set aside", quarantine.folder(load), lines)
-        return counts
+            return _logged(bronze, bronze.replace(self.erasures.skip(select_snapshots(source, months)), months))
+        quarantine = Quarantine(self.quarantine(feed), self.erasures)
+        index = FileIndex(self.spark, f"{self.root}/_raw_files/{feed.name}.json")
+        landing = Landing(tuple(feed.declared) or (SNAPSHOT_DATE,), bronze, quarantine, index)
+        return _logged(bronze, landing.land(CsvFiles(source) if isinstance(source, str) else source, months, traced))
 
     def landed_lines(self, feed: Feed, months: Months) -> DataFrame:
         """What became of every line of a `traced` load: its `file_name`, `outcome`, and `raw_line` or values."""
@@ -131,37 +125,71 @@ class Datamart:
         aside = self.quarantine(feed).read([load_name(months)]).drop("load")
         return aside.unionByName(landed, allowMissingColumns=True)
 
-    def refine(self, feed: Feed, months: Months, also_underscored: Collection[str] = ()) -> RowCounts:
-        """Silver: clean the feed's bronze snapshots, and let the newest merged delivery replace its key.
+    def corrected_months(self, feed: Feed, months: Months) -> list[date]:
+        """Those of the months for which late rows have been merged."""
+        return sorted(set(months) - set(self.deliveries(feed).absent(months)))
+
+    def cleaned(self, feed: Feed, months: Months) -> DataFrame:
+        """What silver should hold: bronze under the stored rules, with the newest merged delivery in its key's place.
 
-        Without deliveries, files map to files and nothing is shuffled.
+        The months may differ in their undeclared columns, but none may lack a declared one.
         """
-        rows = silver.clean(feed, self.bronze(feed).read(months), also_underscored)
-        deliveries = self.deliveries(feed)
-        corrected = sorted(set(months) - set(deliveries.absent(months)))
-        if corrected:
-            changes = silver.clean(feed, deliveries.read(corrected), also_underscored).dropna(subset=list(feed.key))
-            order = tuple(DELIVERY_COLUMNS)
-            stored = with_nulls_for_absent(rows, DELIVERY_COLUMNS)
-            rows = upsert(stored, newest_per_key(changes, feed.key, order), feed.key, order)
-        return _logged(self.silver(feed), rows, months, rebalance=bool(corrected))
+        rules = self.rules.current()
+        rows = silver.clean(feed, self.bronze(feed).read(months, required=feed.declared), rules)
+        if corrected := self.corrected_months(feed, months):
+            changes = silver.newest_changes(feed, self.deliveries(feed).read(corrected), rules)
+            return upsert(with_nulls_for_absent(rows, MERGE_COLUMNS), changes, feed.key, tuple(MERGE_COLUMNS))
+        return rows
+
+    def refine(self, feed: Feed, months: Months) -> RowCounts:
+        """Silver: store the `cleaned` months. While they fit one bucket and have no deliveries, nothing is shuffled."""
+        recipes, rows = self.silver_recipes(feed, months), self.cleaned(feed, months)
+        sizes = self.bronze(feed).sizes(months)
+        table = self.silver(feed).expecting({month: sizes[month] // BRONZE_BYTES_PER_SILVER_BYTE for month in months})
+        return _logged(table, table.replace(rows, months, bool(self.corrected_months(feed, months)), recipes))
 
     def publish_labels(self, months: Months, definition: LabelDefinition = STANDARD_LABEL) -> RowCounts:
         """Gold: label the silver ledger. A month holds one definition; earlier labels are replaced."""
-        return _logged(self.label_store, gold.label_store(self.silver(LEDGER).read(months), definition), months)
+        ledger, recipes = self.silver(LEDGER), self.label_recipes(months, definition)
+        labels, sizes = gold.label_store(ledger.read(months), definition), ledger.sizes(months)
+        store = self.label_store.expecting({month: sizes[month] // LEDGER_BYTES_PER_LABEL_BYTE for month in months})
+        return _logged(store, store.replace(labels, months, recipes=recipes))
 
     def publish_features(self, months: Months) -> RowCounts:
         """Gold: join the three silver customer tables."""
-        tables = in_parallel(self.spark, lambda feed: self.silver(feed).read(months), CUSTOMER_FEEDS)
-        return _logged(self.feature_store, gold.feature_store(*tables), months)
+        inputs, recipes = map(self.silver, CUSTOMER_FEEDS), self.feature_recipes(months)
+        tables, sizes = zip(*in_parallel(self.spark, lambda table: (table.read(months), table.sizes(months)), inputs))
+        store = self.feature_store.expecting({month: sum(size[month] for size in sizes) for month in months})
+        features = gold.feature_store(*tables, self.frequent_customers(months))
+        return _logged(store, store.replace(features, months, recipes=recipes))
+
+    def frequent_customers(self, months: Months) -> set[int] | None:
+        """The hashes of the customers with many silver rows, as noted while writing them; None if not known."""
+        noted = [self.silver(feed).frequent_keys(months) for feed in CUSTOMER_FEEDS]
+        return None if None in noted else set().union(*noted)
+
+    def silver_recipes(self, feed: Feed, months: Months) -> dict[date, str]:
+        """How each month would be made now. Only a month that was made so may be updated in part."""
+        return dict.fromkeys(months, self.rules.current().to_json(feed.declared))
+
+    def label_recipes(self, months: Months, definition: LabelDefinition) -> dict[date, str]:
+        entries = self.silver(LEDGER).entries(months)
+        return {month: f"{definition.name} of {entries[month].edition}" for month in months}
+
+    def feature_recipes(self, months: Months) -> dict[date, str]:
+        entries = [self.silver(feed).entries(months) for feed in CUSTOMER_FEEDS]
+        return {month: " with ".join(str(table[month].edition) for table in entries) for month in months}
+
+    def outdated_months(self, feed: Feed, months: Months) -> list[date]:
+        """Those of the months that bronze has, but that silver doesn't hold as cleaned by the rules in force."""
+        outdated = self.silver(feed).made_otherwise(self.silver_recipes(feed, months))
+        return sorted(set(outdated) - set(self.bronze(feed).absent(outdated)))
 
     def backfill_bronze(self, sources: Mapping[Feed, Source], months: Months) -> None:
         self._run(self._bronze_steps(sources, months))
 
-    def backfill_silver(
-        self, months: Months, feeds: Sequence[Feed] = FEEDS, also_underscored: Collection[str] = ()
-    ) -> None:
-        self._run(self._silver_steps(months, feeds, also_underscored))
+    def backfill_silver(self, months: Months, feeds: Sequence[Feed] = FEEDS) -> None:
+        self._run(self._silver_steps(months, feeds))
 
     def backfill_gold(self, months: Months, definition: LabelDefinition = STANDARD_LABEL) -> None:
         self._run(self._gold_steps(months, definition))
@@ -212,15 +240,18 @@ class Datamart:
         The columns that tell which delivery made a merged row don't count.
         """
         tables = self.tables(layers, feeds) if months else {}
-        stored = in_parallel(self.spark, lambda table: table.read(months).drop(*DELIVERY_COLUMNS), tables.values())
+        stored = in_parallel(self.spark, lambda table: table.read(months).drop(*MERGE_COLUMNS), tables.values())
         return inventory(self.spark, dict(zip(tables, stored)), months)
 
+    def _bucketed(self, name: str, columns: Sequence[str], key: str, is_joined: bool = False) -> BucketedTable:
+        options = {"key": key, "bucket_bytes": self.bucket_bytes, "notes_frequent_keys": is_joined}
+        return BucketedTable(self.spark, f"{self.root}/{name}", columns, **options)
+
     def _bronze_steps(self, sources: Mapping[Feed, Source], months: Months) -> Steps:
         return {f"bronze.{feed.name}": partial(self.land, feed, source, months) for feed, source in sources.items()}
 
-    def _silver_steps(self, months: Months, feeds: Sequence[Feed], also_underscored: Collection[str] = ()) -> Steps:
-        rule = {"also_underscored": also_underscored} if also_underscored else {}
-        return {f"silver.{feed.name}": partial(self.refine, feed, months, **rule) for feed in feeds}
+    def _silver_steps(self, months: Months, feeds: Sequence[Feed]) -> Steps:
+        return {f"silver.{feed.name}": partial(self.refine, feed, months) for feed in feeds}
 
     def _gold_steps(self, months: Months, definition: LabelDefinition) -> Steps:
         return {
@@ -305,13 +336,7 @@ def ingest_files(
     return lines.select("file_name", "outcome", "raw_line", *feed.declared) if feed.declared else lines
 
 
-def load_name(months: Months) -> str:
-    """Names a load by its range, so that repeating it replaces what it set aside before."""
-    return f"{min(months)}_to_{max(months)}"
-
-
-def _logged(table: SnapshotTable, rows: DataFrame, months: Months, rebalance: bool = True) -> RowCounts:
-    counts = table.replace(rows, months, rebalance)
+def _logged(table: SnapshotTable, counts: RowCounts) -> RowCounts:
     for month, count in counts.items():
         log.info("%s: %d rows", table.folder(month), count)
     return counts

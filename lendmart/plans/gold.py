@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -51,13 +51,16 @@ def label_store(ledger: DataFrame, definition: LabelDefinition = STANDARD_LABEL)
     return with_label(at_mob(ledger, definition.mob), definition).select(*LABEL_COLUMNS)
 
 
-def feature_store(attributes: DataFrame, financials: DataFrame, clickstream: DataFrame) -> DataFrame:
+def feature_store(
+    attributes: DataFrame, financials: DataFrame, clickstream: DataFrame, frequent: Collection[int] | None = None
+) -> DataFrame:
     """Each attributes row with the financials and the clickstream of its customer and month.
 
     Attributes decide the rows. Without a match the other table's columns are null, and repeated
-    keys multiply rows. Names and SSNs stay in clear text.
+    keys multiply rows. Names and SSNs stay in clear text. `frequent` is as in `left_join`.
     """
-    return left_join(attributes, without_name_clashes(attributes, financials, clickstream), CUSTOMER_KEY)
+    tables = without_name_clashes(attributes, financials, clickstream)
+    return left_join(attributes, tables, CUSTOMER_KEY, frequent=frequent)
 
 
 def without_name_clashes(attributes: DataFrame, financials: DataFrame, clickstream: DataFrame) -> Sequence[DataFrame]:

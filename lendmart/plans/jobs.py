@@ -7,7 +7,7 @@ training rows can also be taken from an existing datamart, for any months.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from lendmart.operators.conform import conform, is_one_of
 from lendmart.plans import corrections, retention, validation
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import LabelDefinition
+from lendmart.plans.rules import CleaningRules
 from lendmart.plans.views import Views
 from lendmart.runtime import in_parallel, scratch_folder
 from lendmart.schemas import (
@@ -31,6 +32,9 @@ from lendmart.schemas import (
 )
 from lendmart.sources.archive import Archive
 
+# Three more numbers of the financials in which stray underscores are common.
+WIDER_RULES = CleaningRules(frozenset({"monthly_inhand_salary", "num_of_delayed_payment", "monthly_balance"}))
+
 
 def new_datamart(spark: SparkSession) -> Datamart:
     """An empty datamart in the shared folder."""
@@ -144,17 +148,14 @@ def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.with_delivery_id(mart.feature_store.read(CALENDAR))
 
 
-def cleaning_rule_rebuild(
-    spark: SparkSession,
-    data_dir: str,
-    also_underscored: Collection[str] = ("monthly_inhand_salary", "num_of_delayed_payment", "monthly_balance"),
-) -> DataFrame:
+def cleaning_rule_rebuild(spark: SparkSession, data_dir: str, rules: CleaningRules = WIDER_RULES) -> DataFrame:
     """The feature store after more of the financials' numbers came to lose their underscores.
 
-    Silver financials are rebuilt from stored bronze, and then the store from stored silver.
+    The rules are stored, silver financials are rebuilt from stored bronze, and then the store from stored silver.
     """
     mart = _full_datamart(spark, data_dir)
-    mart.backfill_silver(CALENDAR, [FINANCIALS], also_underscored)
+    mart.rules.change(rules)
+    mart.backfill_silver(CALENDAR, [FINANCIALS])
     mart.publish_features(CALENDAR)
     return mart.feature_store.read(CALENDAR)
 

@@ -6,8 +6,6 @@ a range of months can be cleaned at once. Undeclared columns pass through.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 
 from lendmart.functions import delinquency
@@ -15,8 +13,20 @@ from lendmart.functions.casts import number_or
 from lendmart.functions.cleaning import replace_sentinel, sentinel_flag, strip_text, valid_or
 from lendmart.functions.text import duration_months, extract_fields, multi_hot
 from lendmart.operators.conform import conform, require_columns
+from lendmart.operators.upsert import newest_per_key
+from lendmart.plans.rules import STANDARD_RULES, CleaningRules
 from lendmart.runtime import apply_session_defaults
-from lendmart.schemas import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LEDGER, LOAN_TYPES, SNAPSHOT_DATE, Feed
+from lendmart.schemas import (
+    ATTRIBUTES,
+    CLICKSTREAM,
+    DELIVERY_COLUMNS,
+    FINANCIALS,
+    LEDGER,
+    LOAN_TYPES,
+    MERGE_COLUMNS,
+    SNAPSHOT_DATE,
+    Feed,
+)
 
 # The source systems' placeholders, and what silver stores for a value that is not known.
 NO_OCCUPATION = "_______"
@@ -37,8 +47,6 @@ PAYMENT_BEHAVIOUR_PARTS = {
 # Numbers from which stray underscores are removed. In all others they make the value unreadable.
 UNDERSCORED_NUMBERS = ("age", "annual_income", "num_of_loan", "outstanding_debt", "amount_invested_monthly")
 
-NUMBERS = {name for feed in FEEDS for name, kind in feed.declared.items() if kind in ("int", "float")}
-
 # Numbers in which the placeholder means zero.
 ZERO_PLACEHOLDER_NUMBERS = ("changed_credit_limit",)
 
@@ -119,13 +127,19 @@ CLEANERS = {
 }
 
 
-def clean(feed: Feed, rows: DataFrame, also_underscored: Collection[str] = ()) -> DataFrame:
-    """Clean raw or bronze rows by the rules of their feed.
-
-    `also_underscored` names further numbers that lose their underscores; those of other feeds are ignored.
-    """
-    if unknown := set(also_underscored) - NUMBERS:
-        raise ValueError(f"not numbers of any feed: {', '.join(sorted(unknown))}")
+def clean(feed: Feed, rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Clean raw or bronze rows by the rules of their feed, and by those of `rules` that name its columns."""
     apply_session_defaults(rows.sparkSession)
-    stripped = {name: strip_text(name, "_") for name in also_underscored if name in feed.declared}
-    return CLEANERS[feed](rows.withColumns(stripped) if stripped else rows)
+    if rules != STANDARD_RULES:
+        require_columns(rows, feed.declared)
+        zeroed = rules.also_zeroed.union(ZERO_PLACEHOLDER_NUMBERS).intersection(feed.declared)
+        stripped = rules.also_underscored.intersection(feed.declared)
+        rows = rows.withColumns({name: replace_sentinel(name, NO_VALUE, "0") for name in zeroed})
+        rows = rows.withColumns({name: strip_text(name, "_") for name in stripped})
+    return CLEANERS[feed](rows)
+
+
+def newest_changes(feed: Feed, late_rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Clean late rows and keep the newest delivery of each non-null key, with the `MERGE_COLUMNS`. This shuffles."""
+    changes = clean(feed, late_rows, rules).withColumnsRenamed(dict(zip(DELIVERY_COLUMNS, MERGE_COLUMNS)))
+    return newest_per_key(changes.dropna(subset=list(feed.key)), feed.key, tuple(MERGE_COLUMNS))

@@ -22,8 +22,8 @@ from lendmart.months import Months
 from lendmart.plans import validation
 from lendmart.plans.datamart import Datamart
 from lendmart.runtime import in_parallel
-from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FEATURE_STORE_COLUMNS, LEDGER, Feed
-from lendmart.sources.files import names_in, read_note, write_note
+from lendmart.schemas import CUSTOMER_FEEDS, FEATURE_STORE_COLUMNS, LEDGER, MERGE_COLUMNS, Feed
+from lendmart.sources.files import read_note, write_note
 from lendmart.sources.snapshots import SnapshotTable
 
 
@@ -82,12 +82,12 @@ class ValidatedStore:
         return json.loads(read_note(self.mart.spark, self._note_path) or "{}")
 
     def _version(self, month: date) -> str:
-        files = [names_in(self.mart.spark, self.mart.silver(feed).folder(month)) for feed in self.feeds]
+        files = [self.mart.silver(feed).files([month]) for feed in self.feeds]
         return hashlib.sha256(json.dumps(files).encode()).hexdigest()
 
     def _silver(self, months: Months) -> list[DataFrame]:
         tables = in_parallel(self.mart.spark, lambda feed: self.mart.silver(feed).read(months), self.feeds)
-        return [table.drop(*DELIVERY_COLUMNS) for table in tables]
+        return [table.drop(*MERGE_COLUMNS) for table in tables]
 
 
 def ledger_store(mart: Datamart) -> ValidatedStore:

@@ -15,11 +15,11 @@ from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.runtime import in_parallel, materialize, side_by_side
 from lendmart.schemas import (
     CUSTOMER_FEEDS,
-    DELIVERY_COLUMNS,
     FEATURES,
     FEEDS,
     LEDGER,
     LOAN_KEY,
+    MERGE_COLUMNS,
     NUMERIC_FEATURES,
     SNAPSHOT_DATE,
     Feed,
@@ -53,7 +53,7 @@ class Views:
         store = mart.feature_store if exists(mart.spark, mart.feature_store.path) else None
 
         def stored_silver(feed: Feed) -> DataFrame:
-            return mart.silver(feed).read(months).drop(*DELIVERY_COLUMNS)
+            return mart.silver(feed).read(months).drop(*MERGE_COLUMNS)
 
         return cls(mart.spark, months, stored_silver, store, mart)
 
@@ -76,7 +76,7 @@ class Views:
     def feature_store(self) -> DataFrame:
         """The stored feature store if there is one, or else the join of the silver tables."""
         if self.gold_features:
-            return self.gold_features.read(self.months).drop(*DELIVERY_COLUMNS)
+            return self.gold_features.read(self.months).drop(*MERGE_COLUMNS)
         return gold.feature_store(*self.customer_tables())
 
     def numeric_features(self) -> DataFrame:

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.months import CALENDAR, Months
-from lendmart.plans.corrections import newest_changes
+from lendmart.operators.conform import select_snapshots
+from lendmart.plans.corrections import with_delivery_id
+from lendmart.plans.silver import newest_changes
 from lendmart.plans.views import Views
 from lendmart.quality import feeds, identity, keys, ledger, training
 from lendmart.runtime import scratch_folder
@@ -51,7 +53,8 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str, months: Months = C
 
 def label_restatements(spark: SparkSession, data_dir: str, months: Months = CALENDAR) -> DataFrame:
     """The labels that late ledger rows add, remove or flip."""
-    changes = newest_changes(LEDGER, Archive(spark, data_dir).late_rows(LEDGER), months)
+    late_rows = select_snapshots(Archive(spark, data_dir).late_rows(LEDGER), months)
+    changes = with_delivery_id(newest_changes(LEDGER, late_rows))
     return ledger.label_restatements(Views.at(spark, data_dir, months).silver(LEDGER), changes)
 
 

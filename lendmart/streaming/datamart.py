@@ -1,5 +1,6 @@
 """Streaming counterparts of the datamart's own steps. They write the tables that batch runs read.
 
+A feed comes as a `file_stream`, or as a stream of its rows in text from any other source.
 A table has one writer at a time, so stop a stream before a batch run replaces its months.
 """
 
@@ -11,17 +12,18 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendmart.months import CALENDAR, MonthRange, months_due
-from lendmart.operators.conform import select_snapshots
-from lendmart.plans import corrections, silver
+from lendmart.months import CALENDAR, MonthRange, Months, is_in_range, months_due
+from lendmart.operators.conform import conform
+from lendmart.plans import corrections, increments, silver
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
-from lendmart.runtime import in_parallel, materialize, side_by_side, temporary_intermediates
-from lendmart.schemas import CUSTOMER_FEEDS, DELIVERY_COLUMNS, FEEDS, LEDGER, SNAPSHOT_DATE, Feed
+from lendmart.runtime import in_parallel, local_table, materialize, side_by_side
+from lendmart.schemas import CUSTOMER_FEEDS, FEEDS, LEDGER, SNAPSHOT_DATE, Feed
+from lendmart.sources.buckets import BucketedTable
 from lendmart.sources.snapshots import SnapshotTable
+from lendmart.streaming.arrivals import Arrival, Batch, for_each_batch
 from lendmart.streaming.outputs import Schedule
 
 
@@ -34,12 +36,13 @@ class BronzeStream:
     months: MonthRange = CALENDAR
 
     def start(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
-        def add_batch(batch: DataFrame, batch_id: int) -> None:
+        def add_batch(batch: Batch) -> None:
             table = self.mart.bronze(self.feed)
-            table.append(self.mart.erasures.skip(batch), schedule.query_id(self.mart.spark), batch_id)
-            table.add_empty(batch, months_due(self.months, _stored_months(table)))
+            for arrival in batch.arrivals:
+                table.append(arrival.rows, batch.query_id, batch.number)
+            table.add_empty(_no_rows(self.mart.spark, self.feed), months_due(self.months, _stored_months(table)))
 
-        return schedule.for_each_batch(select_snapshots(rows, self.months), "append", add_batch)
+        return for_each_batch(self.mart, {self.feed: rows}, {}, self.months, schedule, add_batch)
 
     def read(self) -> DataFrame:
         return self.mart.bronze(self.feed).read()
@@ -49,9 +52,9 @@ class BronzeStream:
 class DatamartStream:
     """Keeps all ten tables current while feed files and late deliveries arrive, in any order.
 
-    A batch appends its rows to bronze and to the stored deliveries, exactly once. Silver and gold
-    follow from those two, and are rebuilt for the months in which a table's inputs got rows. So a
-    batch that failed anywhere is mended by running it again.
+    A batch appends its rows to bronze and to the stored deliveries, exactly once, and then updates
+    silver and gold for just its keys. If it is repeated after a failure, it rebuilds its months from
+    bronze instead, which mends whatever was half done.
     """
 
     mart: Datamart
@@ -61,40 +64,43 @@ class DatamartStream:
     def start(
         self, feeds: Mapping[Feed, DataFrame], deliveries: Mapping[Feed, DataFrame], schedule: Schedule
     ) -> StreamingQuery:
-        inputs = [Input(self.mart.bronze(feed), feed, tuple(feed.declared)) for feed in FEEDS]
-        inputs += [Input(self.mart.deliveries(feed), feed, (*feed.declared, *DELIVERY_COLUMNS)) for feed in deliveries]
-        streams = [select_snapshots(rows, self.months) for rows in (*map(feeds.get, FEEDS), *deliveries.values())]
-
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            arrived = _append_all(self.mart, inputs, batch, schedule.query_id(self.mart.spark), batch_id)
-            self._refresh(batch, arrived)
-
-        return schedule.for_each_batch(_side_by_side_in_one(streams), "append", apply_batch)
+        return for_each_batch(self.mart, feeds, deliveries, self.months, schedule, self._apply)
 
     def read(self) -> DataFrame:
         """The rows, null cells and defaults that each table holds in each month."""
         return self.mart.inventory(months_due(self.months, _stored_months(self.mart.label_store)))
 
-    def _refresh(self, batch: DataFrame, arrived: Mapping[Feed, set[date]]) -> None:
+    def _apply(self, batch: Batch) -> None:
         mart = self.mart
-        due = months_due(self.months, sorted(set().union(*arrived.values())))
 
-        def stale(table: SnapshotTable, feeds: Sequence[Feed]) -> list[date]:
-            return sorted(set(table.absent(due)).union(*(arrived[feed] for feed in feeds)))
+        def append(arrival: Arrival) -> bool:
+            table = mart.deliveries(arrival.feed) if arrival.is_late else mart.bronze(arrival.feed)
+            return table.append(arrival.rows, batch.query_id, batch.number)
 
-        def refine(feed: Feed) -> None:
-            mart.bronze(feed).add_empty(batch.select(*feed.declared), due)
-            if months := stale(mart.silver(feed), [feed]):
-                mart.refine(feed, months)
-
-        in_parallel(mart.spark, refine, FEEDS)
-        labels, features = stale(mart.label_store, [LEDGER]), stale(mart.feature_store, CUSTOMER_FEEDS)
+        is_repeat = not all(in_parallel(mart.spark, append, batch.arrivals))
+        due = months_due(self.months, batch.months())
+        in_parallel(mart.spark, lambda feed: self._update_silver(feed, batch, due, is_repeat), FEEDS)
         side_by_side(
             mart.spark,
-            lambda: labels and mart.publish_labels(labels, self.definition),
-            lambda: features and mart.publish_features(features),
+            lambda: increments.update_labels(mart, *_changed(mart.label_store, [LEDGER], batch, due), self.definition),
+            lambda: increments.update_features(mart, *_changed(mart.feature_store, CUSTOMER_FEEDS, batch, due)),
         )
 
+    def _update_silver(self, feed: Feed, batch: Batch, due: Months, is_repeat: bool) -> None:
+        mart, touched = self.mart, batch.months([feed])
+        mart.bronze(feed).add_empty(_no_rows(mart.spark, feed), due)
+        unsure = touched if is_repeat else mart.outdated_months(feed, touched)
+        if whole := sorted({*unsure, *mart.silver(feed).absent(due)}):
+            mart.refine(feed, whole)
+        for arrival in batch.of([feed]):
+            months = increments.others(arrival.months, whole)
+            if months and arrival.is_late:
+                late_rows = arrival.rows.where(is_in_range(SNAPSHOT_DATE, months))
+                changes = materialize(silver.newest_changes(feed, late_rows, mart.rules.current()), "changes")
+                increments.correct_silver(mart, feed, changes, months)
+            elif months:
+                increments.extend_silver(mart, feed, arrival.rows, months)
+
 
 @dataclass(frozen=True)
 class FeatureStoreStream:
@@ -102,7 +108,7 @@ class FeatureStoreStream:
 
     A streaming outer join would have to give up on a match after a watermark, and could not take
     back a row that it published with nulls. So each batch appends its cleaned rows to the silver
-    tables of a datamart at `path`, and just the months that it touches are read and joined again.
+    tables of a datamart at `path`, and just the buckets of its customers are read and joined again.
     """
 
     spark: SparkSession
@@ -111,18 +117,21 @@ class FeatureStoreStream:
 
     def start(self, feeds: Mapping[Feed, DataFrame], schedule: Schedule) -> StreamingQuery:
         mart = Datamart(self.spark, self.path)
-        inputs = [Input(mart.silver(feed), feed, tuple(feed.silver_columns)) for feed in CUSTOMER_FEEDS]
-        streams = [silver.clean(feed, select_snapshots(feeds[feed], self.months)) for feed in CUSTOMER_FEEDS]
 
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            arrived = _append_all(mart, inputs, batch, schedule.query_id(self.spark), batch_id)
-            touched = set().union(*arrived.values())
-            months = sorted(touched.union(mart.feature_store.absent(months_due(self.months, sorted(touched)))))
-            in_parallel(self.spark, lambda one: one.table.add_empty(batch.select(*one.columns), months), inputs)
-            if months:
-                mart.publish_features(months)
+        def apply_batch(batch: Batch) -> None:
+            rules, due = mart.rules.current(), months_due(self.months, batch.months())
 
-        return schedule.for_each_batch(_side_by_side_in_one(streams), "append", apply_batch)
+            def append(feed: Feed) -> None:
+                table = mart.silver(feed)
+                for arrival in batch.of([feed]):
+                    table.append(silver.clean(feed, arrival.rows, rules), batch.query_id, batch.number)
+                if table.absent(due):
+                    table.add_empty(silver.clean(feed, _no_rows(self.spark, feed)), due)
+
+            in_parallel(self.spark, append, CUSTOMER_FEEDS)
+            increments.update_features(mart, *_changed(mart.feature_store, CUSTOMER_FEEDS, batch, due))
+
+        return for_each_batch(mart, feeds, {}, self.months, schedule, apply_batch)
 
     def read(self) -> DataFrame:
         return Datamart(self.spark, self.path).feature_store.read()
@@ -150,38 +159,15 @@ class CorrectionStream:
         return corrections.with_delivery_id(self.mart.silver(self.feed).read())
 
 
-@dataclass(frozen=True)
-class Input:
-    """One of the streams that share a query: the table that it is appended to, its feed and its columns."""
-
-    table: SnapshotTable
-    feed: Feed
-    columns: Sequence[str]
-
-
-def _side_by_side_in_one(streams: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all streams, each with the number of its `input`."""
-    tagged = (rows.withColumn("input", F.lit(number)) for number, rows in enumerate(streams))
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
-
-
-def _append_all(
-    mart: Datamart, inputs: Sequence[Input], batch: DataFrame, query_id: str, batch_id: int
-) -> dict[Feed, set[date]]:
-    """Append each input's rows to its table, and return the months in which each feed got rows."""
-    arrived: dict[Feed, set[date]] = {one.feed: set() for one in inputs}
-    with temporary_intermediates(mart.spark):
-        batch = materialize(mart.erasures.skip(batch), "batch", mart.spark)
-        present = batch.select("input", SNAPSHOT_DATE).distinct().collect()
-        for number, month in present:
-            arrived[inputs[number].feed].add(month)
+def _changed(store: BucketedTable, feeds: Sequence[Feed], batch: Batch, due: Months) -> tuple[DataFrame, list[date]]:
+    """The keys that the batch brings for a store's feeds, and their months together with those that the store lacks."""
+    nothing = local_table(store.spark, [], f"{store.key} string, {SNAPSHOT_DATE} date")
+    keys = reduce(DataFrame.union, (arrival.rows.select(*nothing.columns) for arrival in batch.of(feeds)), nothing)
+    return conform(keys, {store.key: "string"}), sorted({*batch.months(feeds), *store.absent(due)})
 
-        def append(number: int) -> None:
-            rows = batch.where(F.col("input") == number).select(*inputs[number].columns)
-            inputs[number].table.append(rows, query_id, batch_id)
 
-        in_parallel(mart.spark, append, {number for number, _ in present})
-    return arrived
+def _no_rows(spark: SparkSession, feed: Feed) -> DataFrame:
+    return local_table(spark, [], ", ".join(f"{name} string" for name in feed.declared))
 
 
 def _stored_months(table: SnapshotTable) -> list[date]:

@@ -11,6 +11,21 @@ from lendmart.schemas import DELIVERY_COLUMNS, SNAPSHOT_DATE, Feed
 from lendmart.sources.csv_files import CsvFiles, split_records
 
 FILES_PER_BATCH = 10_000
+BYTE_ORDER_MARK = "\ufeff"
+
+FILE_COLUMNS = ("_arrived_file", "_multiline")
+BINARY_FILE_SCHEMA = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
+
+def file_stream(spark: SparkSession, inbox: CsvFiles | str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The names of a feed's arriving header CSV files. None is opened until a job takes it.
+
+    The jobs of `streaming.datamart` read such files just as batch runs do: each by its own header,
+    split among tasks, and with the faulty lines set aside.
+    """
+    files = CsvFiles(inbox) if isinstance(inbox, str) else inbox
+    listed = folder_reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(files.path)
+    return listed.select("path", F.lit(files.multiline)).toDF(*FILE_COLUMNS)
 
 
 def feed_stream(
@@ -19,12 +34,14 @@ def feed_stream(
     """The header CSV files of a feed, as its declared columns in text. They are split as in batch runs.
 
     A malformed record, or a header that isn't the declared columns in their order, fails the batch
-    and names the file. Once that is mended in place, a restart goes on without any loss.
+    and names the file. Once that is mended in place, a restart goes on without any loss. A multi-line
+    file is held in memory. For files that can't be trusted so far, use `file_stream` or an `Intake`.
     """
     files = CsvFiles(inbox) if isinstance(inbox, str) else inbox
     names = tuple(feed.declared)
-    texts = _reader(spark, {"value": "string"}, files_per_batch).text(files.path, wholetext=files.multiline)
-    texts = texts.selectExpr("value", "_metadata.file_path AS _path", f"{len(names)} AS _width")
+    texts = folder_reader(spark, {"value": "string"}, files_per_batch).text(files.path, wholetext=files.multiline)
+    unmarked = f"IF({files.multiline} AND startswith(value, '{BYTE_ORDER_MARK}'), substring(value, 2), value)"
+    texts = texts.selectExpr(f"{unmarked} AS value", "_metadata.file_path AS _path", f"{len(names)} AS _width")
     # Only a header has the name of the date column as a field. The first test is the cheap one.
     lowered = "transform(_fields, field -> lower(field))"
     is_header = f"contains(lower(_line), '{SNAPSHOT_DATE}') AND array_contains({lowered}, '{SNAPSHOT_DATE}')"
@@ -39,10 +56,13 @@ def feed_stream(
 def delivery_stream(spark: SparkSession, feed: Feed, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files of a feed's late rows: its columns in text, with `received_at` and `delivery_id`."""
     columns = {**dict.fromkeys(feed.declared, "string"), **DELIVERY_COLUMNS}
-    return _reader(spark, columns, files_per_batch).parquet(inbox)
+    return folder_reader(spark, columns, files_per_batch).parquet(inbox)
 
 
-def _reader(spark: SparkSession, columns: dict[str, str], files_per_batch: int) -> DataStreamReader:
+def folder_reader(
+    spark: SparkSession, columns: dict[str, str], files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamReader:
+    """A reader of files with the typed columns that takes each file once, however old it is."""
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
     # By default Spark skips a file whose timestamp is a week older than the newest one's.
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lendmart.months import MonthRange
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
-from lendmart.schemas import CUSTOMER_FEEDS, FEEDS, LEDGER, Feed
+from lendmart.schemas import CUSTOMER_FEEDS, LEDGER, Feed
 from lendmart.sources.csv_files import CsvFiles
+from lendmart.streaming.arrivals import Intake
 from lendmart.streaming.datamart import BronzeStream, CorrectionStream, DatamartStream, FeatureStoreStream
 from lendmart.streaming.deliveries import LateDeliveryMonitor
-from lendmart.streaming.inputs import delivery_stream, feed_stream
+from lendmart.streaming.inputs import delivery_stream, feed_stream, file_stream
 from lendmart.streaming.ledger import ArrearsAlertStream, DelinquencyTotalsStream, LabelStream, LoanStatusStream
 from lendmart.streaming.outputs import Schedule
 
@@ -36,22 +37,36 @@ def start_stream(
     months: MonthRange,
     late_inboxes: Mapping[Feed, str] | None = None,
     definition: LabelDefinition = STANDARD_LABEL,
+    intake: str | None = None,
 ) -> StreamingQuery:
     """Start one of `STREAMS` to keep the table at `path` current.
 
     For 'datamart', 'bronze' and 'corrections', the path is a datamart's. The `inboxes` receive
     header CSV files, and the `late_inboxes` Parquet files of late rows.
+
+    The streams that keep state about the ledger stop at a faulty file, unless they are given an
+    `intake` folder. A second query then parses the files into it and sets the faulty lines aside.
     """
+
+    def ledger_rows() -> DataFrame:
+        if intake is None:
+            return feed_stream(spark, LEDGER, inboxes[LEDGER])
+        parser = Intake(spark, intake, LEDGER, months)
+        parsing = parser.start(feeds[LEDGER], Schedule(f"{intake}/checkpoint", schedule.interval))
+        if not schedule.interval:
+            parsing.awaitTermination()
+        return parser.rows()
+
     mart = Datamart(spark, path)
-    feeds = {feed: feed_stream(spark, feed, inbox) for feed, inbox in inboxes.items()}
+    feeds = {feed: file_stream(spark, inbox) for feed, inbox in inboxes.items()}
     late = {feed: delivery_stream(spark, feed, inbox) for feed, inbox in (late_inboxes or {}).items()}
-    if name == "datamart" and set(feeds) == set(FEEDS):
+    if name == "datamart" and (feeds or late):
         return DatamartStream(mart, months, definition).start(feeds, late, schedule)
     if not late:
         if name == "labels" and set(feeds) == {LEDGER}:
-            return LabelStream(spark, path, months, definition).start(feeds[LEDGER], schedule)
+            return LabelStream(spark, path, months, definition).start(ledger_rows(), schedule)
         if name in LEDGER_STREAMS and set(feeds) == {LEDGER}:
-            return LEDGER_STREAMS[name](spark, path, months).start(feeds[LEDGER], schedule)
+            return LEDGER_STREAMS[name](spark, path, months).start(ledger_rows(), schedule)
         if name == "feature_store" and set(feeds) == set(CUSTOMER_FEEDS):
             return FeatureStoreStream(spark, path, months).start(feeds, schedule)
         if name == "bronze" and len(feeds) == 1:

@@ -16,7 +16,8 @@ from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition, label_store
 from lendmart.plans.silver import clean_loans
 from lendmart.runtime import materialize, temporary_intermediates
 from lendmart.schemas import LABEL_COLUMNS, LEDGER, LOAN_KEY, SNAPSHOT_DATE
-from lendmart.sources.published import publish, read_published
+from lendmart.sources.buckets import BUCKET_BYTES, BucketedTable
+from lendmart.sources.published import CURRENT, EDITION, publish, read_published
 from lendmart.sources.snapshots import SnapshotTable
 from lendmart.streaming.outputs import BatchLog, Schedule
 from lendmart.streaming.state import first_arrivals
@@ -68,10 +69,12 @@ class LoanStatusStream(LedgerStream):
 
     Every measure is a maximum or a set of months, so order and repeats can't matter, and a late row
     for an older month never displaces the standing. The table has one row per loan and is split into
-    `buckets` by loan id; a batch rewrites only those that it touches. Their number can't change later.
+    at least so many `buckets` by loan id, and into more as it grows. So a batch rewrites no more than
+    about `bucket_bytes` for each of its loans, however many are stored.
     """
 
-    buckets: int = 16
+    buckets: int = 1
+    bucket_bytes: int = BUCKET_BYTES
 
     def start(self, rows: DataFrame, schedule: Schedule) -> StreamingQuery:
         status = (
@@ -87,29 +90,26 @@ class LoanStatusStream(LedgerStream):
                 F.expr(f"size(collect_set(IF(dpd >= {LATE_DPD}, snapshot_date, NULL))) AS late_months"),
             )
         )
-        bucket = F.expr(f"int(pmod(xxhash64(loan_id), {self.buckets}))")
-        return schedule.for_each_batch(status.withColumn("bucket", bucket), "update", self._apply_batch)
+        return schedule.for_each_batch(status.withColumn(EDITION, F.lit(CURRENT)), "update", self._apply_batch)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read().drop(EDITION)
 
-    def _apply_batch(self, changed: DataFrame, _: int) -> None:
-        self._table.recover()
+    def _apply_batch(self, changed: DataFrame, batch_id: int) -> None:
+        table = self._table
         with temporary_intermediates(self.spark):
             changed = materialize(changed, "status", self.spark)
-            touched = [row.bucket for row in changed.select("bucket").distinct().collect()]
-            if len(self._table.absent(touched)) == len(touched):
-                self._table.replace(changed, touched)
-            else:
-                self._table.add_empty(changed, touched)
-                unchanged = self._table.read(touched).join(changed, "loan_id", "left_anti")
-                self._table.rewrite(changed.unionByName(unchanged), touched)
-            # So that a table without any loan is readable too.
-            self._table.add_empty(changed, [0])
+            if not batch_id:
+                table.replace(changed, [CURRENT])
+            elif not changed.isEmpty():
+                parts = table.parts_of(changed, [CURRENT])
+                unchanged = table.read_parts(parts).join(changed, "loan_id", "left_anti")
+                table.replace_parts(changed.unionByName(unchanged), parts)
 
     @property
-    def _table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path, partition="bucket")
+    def _table(self) -> BucketedTable:
+        sizes = {"min_buckets": self.buckets, "bucket_bytes": self.bucket_bytes}
+        return BucketedTable(self.spark, self.path, partition=EDITION, key="loan_id", **sizes)
 
 
 @dataclass(frozen=True)

@@ -307,7 +307,8 @@ def test_a_changed_rule_is_applied_from_stored_tables_and_keeps_merged_rows(spar
         return tuples(mart.feature_store.read(), "customer_id", "num_of_delayed_payment", "monthly_balance")
 
     assert rebuilt("--strip-underscores", "num_of_delayed_payment", "monthly_balance") == [("A", 8, 12), ("B", 2, 0)]
-    assert rebuilt() == [("A", None, 0), ("B", None, 0)]
+    assert rebuilt() == [("A", 8, 12), ("B", 2, 0)]
+    assert rebuilt("--strip-underscores") == [("A", None, 0), ("B", None, 0)]
     assert others.items() <= files_under(tmp_path).items()
 
 

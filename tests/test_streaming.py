@@ -20,7 +20,7 @@ from lendmart.streaming.inputs import delivery_stream, feed_stream
 from lendmart.streaming.jobs import start_stream
 from lendmart.streaming.ledger import ArrearsAlertStream, DelinquencyTotalsStream, LabelStream, LoanStatusStream
 from lendmart.streaming.outputs import STATE_SETTINGS, Schedule
-from tests.support import assert_same_rows, day, files_under, raw_rows, run_sql, tuples
+from tests.support import assert_same_rows, csv_text, day, files_under, raw_rows, run_sql, tuples
 
 
 class Deliveries:
@@ -125,7 +125,7 @@ def test_a_batch_rewrites_only_the_buckets_of_its_loans(spark, tmp_path):
     assert tuples(spark.read.parquet(job.path).groupBy("months_seen").count()) == [(1, 39), (2, 1)]
 
 
-def test_a_malformed_file_fails_its_batch_until_it_is_mended(spark, tmp_path):
+def test_a_malformed_file_fails_a_strict_stream_until_it_is_mended(spark, tmp_path):
     mart, file = Datamart(spark, str(tmp_path / "mart")), tmp_path / "inbox" / "a.csv"
     file.parent.mkdir()
     header, row = ",".join(LEDGER.declared), f"L{',' * 10}2025-02-01"
@@ -133,7 +133,8 @@ def test_a_malformed_file_fails_its_batch_until_it_is_mended(spark, tmp_path):
     def run(text):
         file.write_text(text)
         schedule, months = Schedule(str(tmp_path / "checkpoint")), MonthsFrom(day("2024-12-15"))
-        start_stream(spark, "bronze", {LEDGER: str(file.parent)}, mart.root, schedule, months).awaitTermination()
+        rows = feed_stream(spark, LEDGER, str(file.parent))
+        BronzeStream(mart, LEDGER, months).start(rows, schedule).awaitTermination()
 
     with pytest.raises(Exception, match="malformed record in .*a.csv"):
         run(f'{header}\n"{row}\n')
@@ -144,6 +145,31 @@ def test_a_malformed_file_fails_its_batch_until_it_is_mended(spark, tmp_path):
     assert tuples(stored, "loan_id", "snapshot_date") == [("L", day("2025-02-01"))]
 
 
+def test_streams_of_files_land_and_quarantine_what_a_batch_run_does(spark, tmp_path):
+    row, names = {"loan_id": "L", "installment_num": 6, "snapshot_date": "2025-02-01"}, list(LEDGER.declared)
+    # Deliberately corrupted for the test.
+    files = {
+        "a [1] 100%.csv": csv_text(names, [row]) + '"unclosed\n',
+        "reordered.csv": csv_text(["branch", *names[::-1]], [{**row, "loan_id": "M", "branch": "007"}]),
+        "lacking.csv": csv_text(names[1:], [row]),
+    }
+    inbox, months = tmp_path / "inbox", [day("2025-02-01")]
+    inbox.mkdir()
+    for name, text in files.items():
+        (inbox / name).write_text(text)
+    batch, streamed, intake = (Datamart(spark, str(tmp_path / name)) for name in ("batch", "bronze", "intake"))
+    batch.land(LEDGER, str(inbox), months)
+    for name in ("bronze", "labels"):
+        where = {LEDGER: str(inbox)}, str(tmp_path / name), Schedule(str(tmp_path / f"{name}-progress"))
+        start_stream(spark, name, *where, months, intake=intake.root).awaitTermination()
+
+    assert_same_rows(streamed.bronze(LEDGER).read(), batch.bronze(LEDGER).read())
+    assert tuples(LabelStream(spark, str(tmp_path / "labels")).read(), "loan_id") == [("L",), ("M",)]
+    for mart in (batch, streamed, intake):
+        aside = tuples(mart.quarantine(LEDGER).read(), "file_name", "outcome")
+        assert aside == [("a [1] 100%.csv", "malformed"), ("lacking.csv", "rejected_file")]
+
+
 def test_the_datamart_stream_survives_a_failed_batch_and_leaves_quiet_months_alone(spark, odd_archive, tmp_path):
     archive, mart = Archive(spark, odd_archive), Datamart(spark, str(tmp_path / "mart"))
     feeds, late = archive.feeds(), {feed: archive.late_rows(feed) for feed in (LEDGER, FINANCIALS)}
