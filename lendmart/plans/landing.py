@@ -35,10 +35,10 @@ class Quarantine:
     table: SnapshotTable
     erasures: Erasures
 
-    def replace(self, load: str, records: DataFrame | None) -> None:
-        """Make the records, if there are any, all that the load has set aside."""
+    def replace(self, load: str, records: DataFrame | None, even_if_empty: bool = False) -> None:
+        """Make the records all that the load has set aside. Without any, a new load normally leaves no trace."""
         if records is None:
-            if self.table.absent([load]):
+            if not even_if_empty and self.table.absent([load]):
                 return
             records = local_table(self.table.spark, [], ASIDE_SCHEMA)
         lines = without_headers(records).selectExpr(
@@ -86,7 +86,7 @@ class Landing:
 
         def set_aside(texts: DataFrame | None) -> None:
             unpacked = F.inline(F.array(F.from_json("_aside", ASIDE_SCHEMA, {"mode": "FAILFAST"})))
-            self.quarantine.replace(load, None if texts is None else texts.select(unpacked))
+            self.quarantine.replace(load, None if texts is None else texts.select(unpacked), even_if_empty=traced)
 
         with temporary_intermediates(spark):
             records, seen = conform(reader.records(scanned), {SNAPSHOT_DATE: "date"}), Observation()
