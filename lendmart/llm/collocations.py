@@ -6,7 +6,7 @@ Nearly all n-grams of a corpus are rare, so they travel only as fingerprints of
 2. Each block fingerprints all its n-grams, adds up the equal ones, and sends them to the shard
    that owns their range, with the block's number as the pointer to their occurrences.
 3. A shard sums the counts and follows the pointers of the fingerprints that are frequent.
-4. Each block checks those against its text and spells out their phrases, which Spark sums.
+4. Each block checks those against its text and spells out their phrases, which the shards sum.
 
 Phrases that share a fingerprint can only make it look more frequent. The last step counts by the
 words themselves, so a collision costs a little work and never changes a result. Nothing is
@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 UNDETERMINED = "und"
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
+PHRASES_HELD_BY_A_TASK = 400_000
 MAX_CELLS_PER_SHARD = 1 << 22
 SHARDS_PER_PARTITION = 8
 
@@ -87,8 +89,9 @@ def frequent_phrases(
     # A block is pointed at no more often than it has n-grams.
     wanted = pointed_at.groupBy("block").agg(F.collect_list(F.struct("shard", "cells")).alias("wanted"))
     found = _verified(blocks.join(wanted.hint("merge"), "block", "left"), cells, max_words)
-    counted = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size")
-    return counted.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    size = "IF(phrase = '', 0, size(split(phrase, ' '))) AS size"
+    summed = _summed(found, min_count).withColumn("phrase", F.col("phrase").cast("string"))
+    return summed.selectExpr("lang", "phrase", size, "count")
 
 
 def collocations(phrases: DataFrame, top: int = 2_000, subsumed_percent: int = 100) -> DataFrame:
@@ -209,7 +212,7 @@ def _frequent_cells(fingerprints: DataFrame, cells: Cells, min_count: int) -> Da
 
 
 def _verified(blocks: DataFrame, cells: Cells, max_words: int) -> DataFrame:
-    """The phrases behind each block's `wanted` cells, with their counts in that block."""
+    """The `phrases` behind the blocks' `wanted` cells, as lines, and their `counts`, by `shard` and `lang`."""
 
     def phrases_of(texts: pa.BinaryScalar, by_shard: list[dict]) -> Iterator[pa.Table]:
         lists = [np.int64(one["shard"] * cells.width) + np.frombuffer(one["cells"], np.uint32) for one in by_shard]
@@ -219,12 +222,46 @@ def _verified(blocks: DataFrame, cells: Cells, max_words: int) -> DataFrame:
             found = cells.of(fingerprints)
             return wanted[np.searchsorted(wanted, found)] == found
 
-        return _ngrams(texts).phrases(max_words, is_wanted)
+        for found in _ngrams(texts).phrases(max_words, is_wanted):
+            shards = cells.of(found["fingerprint"].to_numpy()) // cells.width
+            yield found.drop_columns("fingerprint").append_column("shard", pa.array(shards))
+
+    def packed(held: Sequence[pa.Table]) -> pa.RecordBatch:
+        by_owner = _added_up(held, "shard", "lang", "phrase").group_by(["shard", "lang"], use_threads=False)
+        lists = by_owner.aggregate([("phrase", "list"), ("count", "list")]).combine_chunks().to_batches()[0]
+        counts = varints(lists["count_list"].flatten().to_numpy(), lists["count_list"].offsets.to_numpy())
+        columns = [lists["shard"], lists["lang"], pc.binary_join(lists["phrase_list"], b"\n"), counts]
+        return pa.RecordBatch.from_arrays(columns, ["shard", "lang", "phrases", "counts"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for texts, wanted in zip(batch["texts"], batch["wanted"]):
-                for counted in phrases_of(texts, wanted.as_py() or []):
-                    yield from counted.to_batches()
+                held += phrases_of(texts, wanted.as_py() or [])
+                if sum(map(len, held)) > PHRASES_HELD_BY_A_TASK:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
+
+    schema = "shard bigint, lang string, phrases binary, counts binary"
+    return map_batches(blocks.select("texts", "wanted"), verify, schema)
+
+
+def _summed(verified: DataFrame, min_count: int) -> DataFrame:
+    """The phrases that are frequent by their own text. A shard is streamed, and holds each of its phrases once."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = []
+        for batch in batches:
+            lines = pc.split_pattern(batch["phrases"], b"\n")
+            columns = [batch["lang"].take(lines.value_parent_indices()), lines.flatten(), from_varints(batch["counts"])]
+            totals = [_added_up([*totals, pa.table(columns, ["lang", "phrase", "count"])], "lang", "phrase")]
+        yield from totals[0].filter(pc.greater_equal(totals[0]["count"], min_count)).to_batches()
+
+    return verified.groupBy("shard").applyInArrow(add_up, "lang string, phrase binary, count bigint")
+
 
-    return map_batches(blocks.select("texts", "wanted"), verify, "lang string, phrase binary, size int, count bigint")
+def _added_up(tables: Sequence[pa.Table], *keys: str) -> pa.Table:
+    sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns([*keys, "count"])

@@ -43,29 +43,33 @@ class NGrams:
         return self._fingerprints_at(np.flatnonzero(self._words_left >= size), size)
 
     def phrases(self, longest: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Table]:
-        """The `lang`, `phrase`, `size` and `count` of the n-grams whose fingerprints, and their prefixes', are wanted.
+        """The `lang`, `phrase`, `fingerprint` and `count` of the n-grams that are wanted, as are all their prefixes.
 
         Occurrences are told apart by their words, so n-grams that share a fingerprint are counted
         each on its own. The phrase of no words counts all words of its language.
         """
         totals = pa.table({"lang": self._langs, "count": self._counts}).group_by("lang").aggregate([("count", "sum")])
-        yield _counted(totals["lang"], pa.repeat(b"", len(totals)), 0, totals["count_sum"])
+        nothing = pa.repeat(b"", len(totals)), np.zeros(len(totals), np.uint64)
+        yield _counted(totals["lang"], *nothing, totals["count_sum"])
 
         numbers, vocabulary = self._words.indices.to_numpy(), self._words.dictionary.cast(pa.binary())
         places = np.arange(len(numbers))
-        kinds = self._langs.dictionary_encode().indices.to_numpy().astype(np.int64)[self._owners]
+        kinds = self._langs.dictionary_encode().indices.to_numpy()[self._owners]
         for size in range(1, longest + 1):
-            fitting = np.flatnonzero(self._words_left[places] >= size)
-            chosen = fitting[is_wanted(self._fingerprints_at(places[fitting], size))]
-            places = places[chosen]
+            fits = self._words_left[places] >= size
+            places = places[fits]
             # Two occurrences are of one kind if they were before, and go on with the same word.
-            extended = kinds[chosen] * len(vocabulary) + numbers[places + size - 1]
-            _, kinds, counts = np.unique(extended, return_inverse=True, return_counts=True)
+            extended = kinds[fits].astype(np.int64) * len(vocabulary) + numbers[places + size - 1]
+            kinds = pa.array(extended).dictionary_encode().indices.to_numpy()
+            counts = np.bincount(kinds)
             examples = np.empty(len(counts), np.int64)
             examples[kinds] = places
+            fingerprints = self._fingerprints_at(examples, size)
+            chosen = is_wanted(fingerprints)
+            examples, places, kinds = examples[chosen], places[chosen[kinds]], kinds[chosen[kinds]]
             spelled = (vocabulary.take(numbers[examples + offset]) for offset in range(size))
             phrases = pc.binary_join_element_wise(*spelled, b" ")
-            yield _counted(self._langs.take(self._owners[examples]), phrases, size, counts)
+            yield _counted(self._langs.take(self._owners[examples]), phrases, fingerprints[chosen], counts[chosen])
 
     def _fingerprints_at(self, places: np.ndarray, size: int) -> np.ndarray:
         return (self._prefixes[size:][places] - self._prefixes[places]) * self._inverse_powers[places]
@@ -80,5 +84,5 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def _counted(langs: pa.Array, phrases: pa.Array, size: int, counts: pa.Array | np.ndarray) -> pa.Table:
-    return pa.table({"lang": langs, "phrase": phrases, "size": np.full(len(langs), size, np.int32), "count": counts})
+def _counted(*columns: pa.Array | np.ndarray) -> pa.Table:
+    return pa.table(list(columns), ["lang", "phrase", "fingerprint", "count"])
