@@ -115,9 +115,11 @@ class Datamart:
         if isinstance(source, DataFrame):
             return _logged(bronze, bronze.replace(self.erasures.skip(select_snapshots(source, months)), months))
         quarantine = Quarantine(self.quarantine(feed), self.erasures)
-        index = FileIndex(self.spark, f"{self.root}/_raw_files/{feed.name}.json")
+        files = CsvFiles(source) if isinstance(source, str) else source
+        # Which dates a file holds depends on whether its records may span lines.
+        index = FileIndex(self.spark, f"{self.root}/_raw_files/{feed.name}{'.multiline' * files.multiline}.json")
         landing = Landing(tuple(feed.declared) or (SNAPSHOT_DATE,), bronze, quarantine, index)
-        return _logged(bronze, landing.land(CsvFiles(source) if isinstance(source, str) else source, months, traced))
+        return _logged(bronze, landing.land(files, months, traced))
 
     def landed_lines(self, feed: Feed, months: Months) -> DataFrame:
         """What became of every line of a `traced` load: its `file_name`, `outcome`, and `raw_line` or values."""

@@ -73,7 +73,7 @@ def test_one_multi_line_file_gives_the_same_records_at_any_split_size(spark, tmp
     chance, longer_than_a_split = random.Random(1), 'long,"' + "looks,sound\r\n" * 400 + '"'
     scraps = ("".join(chance.choices(SCRAPS, k=500)) for _ in range(2))
     text = "id,note\r\n" + f'\nends"any"open"quote"\n{longer_than_a_split}\n'.join(scraps)
-    source = CsvFiles(saved(tmp_path / "feed.csv", f"﻿{text}"), multiline=True)
+    source = CsvFiles(saved(tmp_path / "feed.csv", f"\ufeff{text}"), multiline=True)
     sizes = {"files.maxPartitionBytes": split_bytes, "execution.arrow.maxRecordsPerBatch": batch_lines}
     with settings(spark, {f"spark.sql.{name}": value for name, value in sizes.items()}):
         found = [line for (line,) in tuples(CsvReader.at(spark, source, ["id", "note"]).records(), "_line")]
@@ -114,6 +114,22 @@ def test_a_monthly_load_skips_the_files_that_are_known_to_lack_its_date(spark, t
     assert mart.land(ATTRIBUTES, str(inbox), [FEBRUARY]) == {FEBRUARY: 3}
 
 
+def test_declaring_a_feed_multi_line_finds_the_dates_that_were_hidden_before(spark, tmp_path):
+    rows = [person("A", JANUARY), person("B", FEBRUARY, occupation='"two\nlines"')]
+    mart, source = Datamart(spark, str(tmp_path / "mart")), saved(tmp_path / "feed.csv", csv_text(NAMES, rows))
+    mart.land(ATTRIBUTES, source, [JANUARY])
+    assert mart.land(ATTRIBUTES, CsvFiles(source, multiline=True), [FEBRUARY]) == {FEBRUARY: 1}
+
+
+def test_undeclared_columns_of_any_name_pass_through(spark, tmp_path):
+    mart, names = Datamart(spark, str(tmp_path / "mart")), [" padded ", "a.b `c`", "é, ü"]
+    header = [f'"{name}"' for name in names]
+    text = csv_text([*header, *NAMES], [person("A", JANUARY) | dict.fromkeys(header, "x")])
+    mart.land(ATTRIBUTES, saved(tmp_path / "feed.csv", text), [JANUARY])
+    mart.refine(ATTRIBUTES, [JANUARY])
+    assert list(mart.silver(ATTRIBUTES).read().first().asDict().items())[-3:] == [(name, "x") for name in names]
+
+
 def test_a_traced_load_accounts_for_its_lines_even_if_every_file_is_rejected(spark, tmp_path):
     files = CsvFiles(saved(tmp_path / "lacking.csv", "customer_id\nC4\ncustomer_id\n"))
     lines = ingest_files(spark, ATTRIBUTES.name, files, str(tmp_path / "mart"), JANUARY, JANUARY)

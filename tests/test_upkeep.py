@@ -141,5 +141,6 @@ def test_the_audit_rebuilds_just_what_is_out_of_step_with_bronze(spark, tmp_path
     report = audit_and_repair(spark, mart.root, JANUARY, MARCH)
     assert report.count() == 18 and findings(report) == [(*expected[2], True)]
     gone = {path for path in before.keys() - files_under(mart.root).keys() if "snapshot_date=" in path}
-    assert gone == {path for name, month, *_ in expected for path in before if f"{name}/snapshot_date={month}/k" in path}
+    rebuilt = [f"{name}/snapshot_date={month}/key_bucket=" for name, month, *_ in expected]
+    assert gone == {path for path in before if any(folder in path for folder in rebuilt)}
     cli.main(["audit", mart.root, "--start", str(JANUARY), "--end", str(MARCH)])
