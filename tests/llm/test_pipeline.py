@@ -50,7 +50,8 @@ def test_every_stage_takes_an_empty_table(spark, stage):
     [
         ("exact_dedup", [1, 2, 3, 4, 4, 6, 7, 8]),
         ("near_dedup", [None, None, 0, 3, 4, 4, 5, 5, 7, 8]),
-        ("mixing", [None, None, 0, 1, 2, 3, 4, 4, 5, 5, 6, 7, 8]),
+        # Two sources have four rows and one has five, so each gives one block of four.
+        ("mixing", [None, 0, 1, 2, 3, 4, 4, 5, 5, 6, 7, 8]),
     ],
 )
 def test_the_odd_rows_that_a_stage_keeps(spark, stage, ids):
