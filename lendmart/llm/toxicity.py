@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import quoted
-from lendmart.llm.batches import as_texts, map_column, slices, summed
+from lendmart.llm.batches import as_lists, as_matrix, as_texts, map_batches, map_column, slices, summed
 from lendmart.llm.lbfgs import minimise
+from lendmart.llm.packing import from_varints, run_bounds, varints
 from lendmart.runtime import materialize
 
 THRESHOLD = 0.5
@@ -33,6 +34,10 @@ MIN_EVIDENCE = 15.0
 FIT_PASSES = 40
 FIT_TOLERANCE = 1e-3
 
+# In every pass, each task sends the driver one gradient, of at most 2 ** HASH_BITS numbers.
+NGRAMS_PER_FIT_TASK = 10_000_000
+MAX_FIT_TASKS = 16
+
 # By code point, lower-cased letters and digits as themselves and all else in the basic plane as a space.
 FOLDED = np.array([point if chr(point).isalnum() else ord(" ") for point in range(1 << 16)], np.uint32)
 
@@ -64,10 +69,14 @@ class Vocabulary:
         table[self.hashes] = True
         return table
 
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return np.cumsum(self._is_kept, dtype=np.int32) - 1
+
     def found_in(self, text: str) -> np.ndarray:
-        """The places of the kept n-grams that occur in the text, each once."""
-        hits = [hashes[self._is_kept.take(hashes)] for hashes in ngram_hashes(text)]
-        return np.searchsorted(self.hashes, np.unique(np.concatenate(hits))).astype(np.int32)
+        """The places of the kept n-grams that occur in the text, each once and in rising order."""
+        hits = np.sort(np.concatenate([hashes.compress(self._is_kept.take(hashes)) for hashes in ngram_hashes(text)]))
+        return self._places.take(hits.take(run_bounds(hits)[:-1]))
 
 
 @dataclass(frozen=True)
@@ -112,12 +121,15 @@ def fit(
     vocabulary = Vocabulary(hashes)
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        return [pa.array([vocabulary.found_in(text) for text in as_texts(column)], pa.list_(pa.int32()))]
-
-    # Texts with the same n-grams are one weighted example, and most texts have none.
-    found = map_column(examples, "text", compute, "ngrams array<int>", ["label"])
-    patterns = found.groupBy("ngrams").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-    fitted = _regression(materialize(patterns, "patterns"), ratios, counts[:, [*hashes, -1]], penalty)
+        gaps = [np.diff(vocabulary.found_in(text), prepend=0) for text in as_texts(column)]
+        sizes = [len(of_text) for of_text in gaps]
+        return [varints(np.concatenate(gaps), np.cumsum([0, *sizes])), pa.array(sizes)]
+
+    # Every pass reads these, so a text's n-grams are packed as the gaps between their places.
+    packed = map_column(examples, "text", compute, "gaps binary, ngrams bigint", ["label"])
+    tasks = min(int(counts[:, hashes].sum()) // NGRAMS_PER_FIT_TASK + 1, MAX_FIT_TASKS)
+    stored = materialize(packed.repartition(tasks), "examples").coalesce(tasks)
+    fitted = _regression(stored, ratios, counts[:, [*hashes, -1]], penalty)
     return ToxicityModel(vocabulary, ratios, fitted[:-1], float(fitted[-1]))
 
 
@@ -155,7 +167,7 @@ def _telling_ngrams(counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray,
     return seen[kept], np.log(toxic_share / clean_share)
 
 
-def _regression(patterns: DataFrame, ratios: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+def _regression(examples: DataFrame, ratios: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """The weights, and then the intercept, of least log loss plus `penalty` times half the squared weights.
 
     `counts` holds, for each label, the texts with each n-gram and then all its texts.
@@ -163,15 +175,24 @@ def _regression(patterns: DataFrame, ratios: np.ndarray, counts: np.ndarray, pen
     penalties = np.append(np.full(len(ratios), penalty), 0)
 
     def loss_and_slopes(values: np.ndarray) -> tuple[float, np.ndarray]:
-        def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-            rows, columns = batch["ngrams"].value_parent_indices().to_numpy(), batch["ngrams"].flatten().to_numpy()
-            texts, toxic = batch["texts"].to_numpy(), batch["toxic"].to_numpy()
-            log_odds = values[-1] + np.bincount(rows, (ratios * values[:-1])[columns], len(texts))
-            errors = texts * _logistic(log_odds) - toxic
-            sums[:-2] += ratios * np.bincount(columns, errors[rows], len(ratios))
-            sums[-2:] += errors.sum(), texts @ np.logaddexp(0, log_odds) - toxic @ log_odds
-
-        sums = summed(patterns, (len(values) + 1,), add)
+        effects = ratios * values[:-1]
+
+        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(values) + 1)
+            for part in slices(batches, "gaps"):
+                sizes, toxic, gaps = part["ngrams"].to_numpy(), part["label"].to_numpy(), from_varints(part["gaps"])
+                starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+                # Each text's gaps count from 0, so the running sum is set back where one begins.
+                gaps[starts[1:]] -= np.add.reduceat(gaps, starts)[:-1]
+                places, log_odds = np.cumsum(gaps), np.full(len(sizes), values[-1])
+                log_odds[sizes > 0] += np.add.reduceat(effects.take(places), starts)
+                errors = _logistic(log_odds) - toxic
+                sums[:-2] += ratios * np.bincount(places, np.repeat(errors, sizes), len(ratios))
+                sums[-2:] += errors.sum(), np.logaddexp(0, log_odds).sum() - toxic @ log_odds
+            yield pa.RecordBatch.from_pydict({"sums": as_lists(sums[None])})
+
+        by_task = map_batches(examples, task_sums, "sums array<double>").toArrow()["sums"].combine_chunks()
+        sums = as_matrix(by_task, len(values) + 1).sum(axis=0)
         return sums[-1] + penalties @ values**2 / 2, sums[:-1] + penalties * values
 
     clean, toxic = counts[:, -1]
