@@ -63,7 +63,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's class of texts that are at least 0.8 alike in their five-word shingles."""
+    """Each document's class of texts whose words are at least 0.8 alike, found by their five-word shingles."""
     return near_duplicates(table(spark, sf_dir, "documents"))
 
 

@@ -1,15 +1,16 @@
 """Classes of near-duplicate documents, from Order MinHash buckets and banded alignment.
 
-Two texts are linked if they share a bucket and are similar enough; a class is a connected set of
-links. No bucket is capped and none is expanded into all its pairs:
+A class is a connected set of links between similar texts, and similar texts that share a bucket
+always end in one class. No bucket is capped and none is expanded into all its pairs:
 
 1. Texts with the same words become one node.
 2. Each node is aligned with a few pivots: the first nodes of its buckets that it meets most often.
    That gathers a group of copies of any size with a few alignments per member.
-3. In the buckets that still hold several classes, a node leaves if it shares too few shingles with
-   other classes to be similar to any of them. That clears boilerplate in linear time.
-4. What is left of a bucket is searched exhaustively, in cells of bounded size. A cell gives back
-   only the links that join classes, and a bucket's main class is never compared with itself.
+3. The nodes of buckets that still hold several classes are regrouped by their rarest shingles, a
+   prefix filter that parts no similar texts. That clears boilerplate, which is never rare, and
+   leaves a text in a few small groups instead of one large bucket per band.
+4. Each group is searched exhaustively, in cells of bounded size. A cell gives back only the links
+   that join classes, and a group's main class is never compared with itself.
 
 Every step is stored in the shared folder, so a lost executor costs only its running tasks.
 """
@@ -26,14 +27,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.sqltext import quoted
 from lendmart.llm.batches import as_bytes, as_lists, as_texts, map_batches, map_column, slices
-from lendmart.llm.order_minhash import (
-    OrderMinHash,
-    allowed_edits,
-    are_similar,
-    joining_pairs,
-    occurrence_labelled,
-    word_hashes,
-)
+from lendmart.llm.order_minhash import OrderMinHash, are_similar, joining_pairs, rarest_shingles, word_hashes
 from lendmart.llm.salting import per_salt, salted, salts_seen, with_group_facts
 from lendmart.operators.components import connected_components
 from lendmart.runtime import materialize, materialize_counted
@@ -41,8 +35,8 @@ from lendmart.runtime import materialize, materialize_counted
 THRESHOLD = 0.8
 PIVOTS = 4
 
-# A cell holds two slices of a bucket, each of about this many shingles or texts at most.
-SLICE_SHINGLES = 500_000
+# A cell holds two slices of a group, each of about this many words or texts at most.
+SLICE_WORDS = 500_000
 SLICE_TEXTS = 500
 
 MIXED = "min(class) < max(class) AS mixed"
@@ -105,13 +99,11 @@ def _classes(members: DataFrame, texts: DataFrame, threshold: float, sketch: Ord
     classes = members.select("node").distinct().join(gathered, "node", "left")
     classes = materialize(classes.selectExpr("node", "coalesce(component, node) AS class"), "classes")
 
-    facts = (MIXED, "min_by(class, node) AS main")
-    unsettled = with_group_facts(members.join(classes, "node"), "bucket", "node", *facts, having="mixed")
-    unsettled, remaining = materialize_counted(unsettled.select("bucket", "node", "class", "main"), "members")
+    mixed = with_group_facts(members.join(classes, "node"), "bucket", "node", MIXED, having="mixed")
+    unsettled, remaining = materialize_counted(mixed.select("node", "class").distinct(), "unsettled")
     if remaining:
-        words = materialize(words.join(unsettled.select("node", "class").distinct(), "node"), "words")
-        linkable = materialize(_linkable(words, threshold, sketch), "linkable")
-        cells = _cells(unsettled.join(linkable, "node"), words.join(linkable, "node", "semi").drop("class"))
+        words = materialize(words.join(unsettled, "node"), "words")
+        cells = _cells(_rare_groups(words, threshold, sketch), words.drop("class"))
         classes = _merged(classes, _cell_links(cells, threshold, sketch))
     smallest = with_group_facts(classes, "class", "node", "min(node) AS smallest")
     return smallest.selectExpr("node", "smallest AS class")
@@ -120,26 +112,26 @@ def _classes(members: DataFrame, texts: DataFrame, threshold: float, sketch: Ord
 def _cells(members: DataFrame, words: DataFrame) -> DataFrame:
     """The members with their `words` and `slice`, each in every cell (`low`, `high`) that its slice is part of.
 
-    A bucket that fits one slice is one cell. Otherwise the slices of its main class come after the
+    A group that fits one slice is one cell. Otherwise the slices of its main class come after the
     others, and only cells with one of the others exist.
     """
-    load = f"greatest(shingles, {SLICE_SHINGLES // SLICE_TEXTS})"
+    load = f"greatest(length, {SLICE_WORDS // SLICE_TEXTS})"
     facts = (MIXED, f"sum({load}) AS whole", f"sum(IF(class = main, 0, {load})) AS others")
-    sliced = with_group_facts(members, "bucket", "node", *facts, having="mixed").selectExpr(
-        "bucket",
+    sliced = with_group_facts(members, "leader", "node", *facts, having="mixed").selectExpr(
+        "leader",
         "node",
         "class",
-        f"whole > {SLICE_SHINGLES} AS is_cut",
+        f"whole > {SLICE_WORDS} AS is_cut",
         "is_cut AND class = main AS is_main",
-        f"IF(is_cut, ceil(others / {SLICE_SHINGLES}), 1) AS other_slices",
-        f"IF(is_cut, ceil((whole - others) / {SLICE_SHINGLES}), 0) AS main_slices",
+        f"IF(is_cut, ceil(others / {SLICE_WORDS}), 1) AS other_slices",
+        f"IF(is_cut, ceil((whole - others) / {SLICE_WORDS}), 0) AS main_slices",
         "IF(is_main, other_slices + pmod(xxhash64(node), main_slices), pmod(xxhash64(node), other_slices)) AS slice",
     )
     partners = "explode(sequence(0, other_slices + IF(is_main, 0, main_slices) - 1)) AS partner"
     return (
         materialize(sliced, "slices")
         .join(words, "node")
-        .selectExpr("bucket", "class", "words", "slice", partners)
+        .selectExpr("leader", "class", "words", "slice", partners)
         .selectExpr("* EXCEPT (partner)", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
     )
 
@@ -149,12 +141,12 @@ def _cell_links(cells: DataFrame, threshold: float, sketch: OrderMinHash) -> Dat
 
     def search(cell: pa.Table) -> pa.Table:
         classes, in_slice = cell["class"].to_numpy(), cell["slice"].to_numpy()
-        shingles = [sketch.shingles(np.frombuffer(value, np.uint32)) for value in cell["words"].to_pylist()]
+        texts = _unpacked(cell["words"])
         sides = (in_slice == cell[end][0].as_py() for end in ("low", "high"))
-        a, b = classes[joining_pairs(shingles, classes, *sides, threshold)].T
+        a, b = classes[joining_pairs(texts, classes, *sides, threshold, sketch)].T
         return pa.table({"a": a, "b": b})
 
-    return cells.groupBy("bucket", "low", "high").applyInArrow(search, "a long, b long")
+    return cells.groupBy("leader", "low", "high").applyInArrow(search, "a long, b long")
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -181,16 +173,17 @@ def _words(texts: DataFrame) -> DataFrame:
     return map_column(texts, "text", compute, "words binary", keep=["node"])
 
 
+def _unpacked(words: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(value, np.uint32) for value in as_bytes(words)]
+
+
 def _pivot_links(members: DataFrame, words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
     """The nodes `a` and their pivots `b` that the alignment confirms. One meeting makes no pivot."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (
-                (sketch.shingles(np.frombuffer(value, np.uint32)) for value in as_bytes(batch[name]))
-                for name in ("words", "pivot_words")
-            )
-            similar = [are_similar(a, b, threshold) for a, b in zip(*sides)]
+            pairs = zip(_unpacked(batch["words"]), _unpacked(batch["pivot_words"]))
+            similar = [are_similar(a, b, threshold, sketch) for a, b in pairs]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     meetings = "transform(array_distinct(firsts), pivot -> struct(-size(filter(firsts, x -> x = pivot)) AS n, pivot))"
@@ -203,20 +196,43 @@ def _pivot_links(members: DataFrame, words: DataFrame, threshold: float, sketch:
     return map_batches(both.selectExpr("node AS a", "pivot AS b", "words", "pivot_words"), align, "a long, b long")
 
 
-def _linkable(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
-    """The nodes that share enough with other classes to be similar to one of their nodes, and how many `shingles`."""
+def _rare_groups(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
+    """Groups of nodes such that any two similar nodes of different classes are together in one.
+
+    The nodes that chose a shingle as one of their rarest join the group of the smallest of them, the
+    `leader`, whose class is the `main` one. So the many shingles of one passage make just one group.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "shared"):
+            ends = np.cumsum(part["shared"].value_lengths().to_numpy())[:-1]
+            fields = (np.split(field.to_numpy(), ends) for field in part["shared"].flatten().flatten())
+            rarest = [rarest_shingles(*text, threshold, sketch) for text in zip(part["length"].to_pylist(), *fields)]
+            owners = np.repeat(np.arange(len(part)), [len(shingles) for shingles in rarest])
+            yield part.drop_columns("shared").take(owners).append_column("shingle", pa.array(np.concatenate(rarest)))
+
+    shared = with_group_facts(_shingles(words, sketch), "shingle", "node", MIXED, "count(*) AS count", having="mixed")
+    # A node's list is no longer than its text.
+    listed = shared.groupBy("node", "class", "length", "version").agg(
+        F.expr("collect_list(struct(place, shingle, count)) AS shared")
+    )
+    chosen = map_batches(listed.drop("version"), choose, "node long, class long, length long, shingle long")
+    facts = (MIXED, "min(node) AS leader", "min_by(class, node) AS main")
+    grouped = with_group_facts(materialize(chosen, "rarest"), "shingle", "node", *facts, having="mixed")
+    return materialize(grouped.groupBy("leader", "main", "node", "class").agg(F.max("length").alias("length")), "groups")
+
+
+def _shingles(words: DataFrame, sketch: OrderMinHash) -> DataFrame:
+    """Every shingle of every text with its `place`. The `version` tells apart texts that share a node."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "words"):
-            texts = (np.frombuffer(value, np.uint32) for value in as_bytes(part["words"]))
-            shingles = [occurrence_labelled(sketch.shingles(text)) for text in texts]
-            sizes = np.array([len(hashes) for hashes in shingles])
-            needed = sizes - allowed_edits(sizes, threshold)
-            owners = {"node": part["node"].to_numpy(), "class": part["class"].to_numpy(), "needed": needed}
-            columns = {name: np.repeat(values, sizes) for name, values in owners.items()}
-            yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(shingles).view(np.int64), **columns})
-
-    shingles = map_batches(words, spell_out, "shingle long, node long, class long, needed long")
-    shared = with_group_facts(shingles, "shingle", "node", MIXED, having="mixed")
-    by_node = shared.groupBy("node").agg(F.count("*").alias("shingles"), F.min("needed").alias("needed"))
-    return by_node.where("shingles >= needed").drop("needed")
+            shingles = [sketch.shingles(text) for text in _unpacked(part["words"])]
+            sizes = [len(hashes) for hashes in shingles]
+            owners = part.drop_columns("words").take(np.repeat(np.arange(len(part)), sizes))
+            places = pa.array(np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]))
+            hashes = pa.array(np.concatenate(shingles).view(np.int64))
+            yield owners.append_column("place", places).append_column("shingle", hashes)
+
+    texts = words.selectExpr("node", "class", "length(words) DIV 4 AS length", "xxhash64(words) AS version", "words")
+    return map_batches(texts, spell_out, "node long, class long, length long, version long, place int, shingle long")

@@ -1,9 +1,15 @@
 """Order MinHash sketches of texts, and the banded alignment that verifies what they suggest.
 
-A text is the sequence of its shingles, which are runs of consecutive lower-cased words. The
-similarity of two texts is one minus the edit distance of their shingle sequences, divided by the
-length of the longer. See Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for
-the edit distance", 2019, and Ukkonen, "Algorithms for approximate string matching", 1985.
+A text is a sequence of lower-cased words, and its shingles are runs of consecutive words. Two
+texts are similar at a threshold if both of these are at least that share of the longer one's words:
+
+- the words that remain when their edit distance, in words, is taken off;
+- in each text, the anchored words: those in or next to a shingle that the other text has too.
+
+So a changed word costs one edit. Scattered edits leave nearly all words anchored, while boilerplate
+anchors only itself, which lets shingles rule out pairs without aligning them. See Marçais, DeBlasio,
+Pandey and Kingsford, "Locality-sensitive hashing for the edit distance", 2019, and Ukkonen,
+"Algorithms for approximate string matching", 1985.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ SHINGLE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LABEL_MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 
 MAX_HASHES_AT_ONCE = 1 << 21
+FEW_DIAGONALS = 4
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -46,13 +53,13 @@ class OrderMinHash:
     """Sketches of `bands` buckets, each named after the `minima` smallest shingles in text order.
 
     Texts whose alignment keeps a share s of all their shingles meet in a band with a chance of
-    about s ** minima. At a similarity of 0.8, s is at least 2/3, so the defaults miss about one in
-    5,000 of the least similar pairs, and one in 30 million at s = 0.8.
+    about s ** minima. With a tenth of the words changed at random, s is about 0.42 and the defaults
+    miss one pair in 20; with a twentieth changed, or a fifth replaced in one piece, under one in 50,000.
     """
 
     shingle_words: int = 5
     minima: int = 3
-    bands: int = 24
+    bands: int = 40
     seed: int = 0
 
     @cached_property
@@ -85,49 +92,87 @@ class OrderMinHash:
             names ^= names >> np.uint64(29)
         return names.view(np.int64)
 
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        """Given a value of 0 or more for each shingle, each word's largest among the shingles that anchor it."""
+        margin = np.zeros(self.shingle_words, values.dtype)
+        padded = np.concatenate([margin, values, margin])
+        largest = padded[: len(values) + self.shingle_words - 1].copy()
+        for offset in range(1, self.shingle_words + 2):
+            np.maximum(largest, padded[offset : offset + len(largest)], out=largest)
+        return largest
+
 
 def allowed_edits(lengths: np.ndarray | int, threshold: float) -> np.ndarray:
     """The most edits that leave sequences of these lengths at least `threshold` similar."""
     return np.floor((1 - threshold) * lengths + 1e-9).astype(np.int64)
 
 
-def are_similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
-    """Whether two shingle sequences have at least the given similarity."""
+def are_similar(a: np.ndarray, b: np.ndarray, threshold: float, sketch: OrderMinHash) -> bool:
+    """Whether two word sequences are similar at the threshold."""
     longer = max(len(a), len(b))
     limit = int(allowed_edits(longer, threshold))
-    # Every shingle without a counterpart costs an edit, which rules most pairs out cheaply.
-    shared = np.intersect1d(occurrence_labelled(a), occurrence_labelled(b), assume_unique=True)
-    return longer - len(shared) <= limit and banded_distance(a, b, limit) is not None
+    if abs(len(a) - len(b)) > limit:
+        return False
+    of_a, of_b = sketch.shingles(a), sketch.shingles(b)
+    for own, other in ((of_a, np.sort(of_b)), (of_b, np.sort(of_a))):
+        is_shared = other.take(np.searchsorted(other, own), mode="clip") == own
+        if np.count_nonzero(sketch.per_word(is_shared)) < longer - limit:
+            return False
+    return banded_distance(a, b, limit) is not None
+
+
+def rarest_shingles(
+    length: int, places: np.ndarray, shingles: np.ndarray, counts: np.ndarray, threshold: float, sketch: OrderMinHash
+) -> np.ndarray:
+    """The fewest rarest shingles of a text without which too few of its `length` words can be anchored.
+
+    The arrays describe those of its shingles that other texts have, with their `counts` in all texts.
+    Every text ranks shingles alike, so the rarest one that two similar texts share is chosen by both.
+    None is chosen for a text that can't be similar to any.
+    """
+    order = np.lexsort((shingles, counts))
+    ranks = np.zeros(max(1, length - sketch.shingle_words + 1), np.int64)
+    ranks[places[order]] = np.arange(1, len(order) + 1)
+    spare = int(allowed_edits(length, threshold))
+    return np.unique(shingles[order[: np.sort(sketch.per_word(ranks)).take(spare, mode="clip")]])
 
 
 def joining_pairs(
-    texts: Sequence[np.ndarray], classes: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, threshold: float
+    texts: Sequence[np.ndarray],
+    classes: np.ndarray,
+    is_left: np.ndarray,
+    is_right: np.ndarray,
+    threshold: float,
+    sketch: OrderMinHash,
 ) -> np.ndarray:
-    """Similar pairs of a left and a right shingle sequence, just enough to join all classes that such pairs join.
+    """Similar pairs of a left and a right word sequence, just enough to join all classes that such pairs join.
 
     The two sides are the same or disjoint. Only sequences of classes that are still apart, and with
-    enough shingles in common, are aligned.
+    enough anchored words, are aligned.
     """
     pairs, classes, rights = [], classes.copy(), np.flatnonzero(is_right)
     if not len(rights):
         return np.empty((0, 2), np.int64)
-    sizes = np.array([len(text) for text in texts])
-    distinct, numbers = np.unique(np.concatenate([occurrence_labelled(text) for text in texts]), return_inverse=True)
-    numbers = np.split(numbers, np.cumsum(sizes)[:-1])
-    of_rights, starts = np.concatenate([numbers[right] for right in rights]), np.cumsum(sizes[rights]) - sizes[rights]
-    marks = np.zeros(len(distinct), np.int32)
+    sizes, shingles = np.array([len(text) for text in texts]), [sketch.shingles(text) for text in texts]
+    distinct, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum([len(hashes) for hashes in shingles])[:-1])
+    # The right texts lie end to end, one place per word. A neighbour may anchor a word too many, but none is missed.
+    filler = np.full(sketch.shingle_words - 1, len(distinct))
+    spans = np.array([len(numbers[right]) + len(filler) for right in rights])
+    of_rights = np.concatenate([part for right in rights for part in (numbers[right], filler)])
+    starts, marks = np.cumsum(spans) - spans, np.zeros(len(distinct) + 1, np.uint8)
     for left in np.flatnonzero(is_left):
+        longer = np.maximum(sizes[rights], sizes[left])
+        needed = longer - allowed_edits(longer, threshold)
         is_open = (classes[rights] != classes[left]) & ((rights > left) | ~is_right[left])
+        is_open &= np.minimum(sizes[rights], sizes[left]) >= needed
         if not is_open.any():
             continue
         marks[numbers[left]] = 1
-        shared = np.add.reduceat(marks[of_rights], starts)
+        anchored = np.add.reduceat(sketch.per_word(marks.take(of_rights)), starts, dtype=np.int32)
         marks[numbers[left]] = 0
-        longer = np.maximum(sizes[rights], sizes[left])
-        limits = allowed_edits(longer, threshold)
-        for place in np.flatnonzero(is_open & (longer - shared <= limits)):
-            right, limit = rights[place], int(limits[place])
-            if classes[right] != classes[left] and banded_distance(texts[left], texts[right], limit) is not None:
+        for right in rights[is_open & (anchored >= needed)]:
+            if classes[right] != classes[left] and are_similar(texts[left], texts[right], threshold, sketch):
                 pairs.append((left, right))
                 classes[classes == classes[right]] = classes[left]
     return np.array(pairs, np.int64).reshape(-1, 2)
@@ -155,14 +200,25 @@ def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
     ends = np.minimum(len(a), len(b) - diagonals)
     reach = np.full(len(diagonals), -2 * centre)
     reach[centre] = 0
+
+    def matching(places: np.ndarray) -> np.ndarray:
+        at = reach[places]
+        return places[(a.take(at, mode="clip") == b.take(at + diagonals[places], mode="clip")) & (at < ends[places])]
+
     for edits in range(1, limit + 1):
         low = centre + max(-edits, -len(a), goal - (limit - edits))
         high = centre + min(edits, len(b), goal + (limit - edits)) + 1
         band = slice(low, high)
         moved = np.maximum(np.maximum(reach[band], reach[low + 1 : high + 1]) + 1, reach[low - 1 : high - 1])
-        reach[band] = moved = np.minimum(moved, ends[band])
-        matches = a.take(moved, mode="clip") == b.take(moved + diagonals[band], mode="clip")
-        for place in low + np.flatnonzero(matches & (moved < ends[band])):
+        reach[band] = np.minimum(moved, ends[band])
+        # Frequent words match by chance on many diagonals, which advance together while that thins them out.
+        running = matching(np.arange(low, high))
+        while len(running) > FEW_DIAGONALS:
+            reach[running] += 1
+            before, running = len(running), matching(running)
+            if 2 * len(running) > before:
+                break
+        for place in running:
             reach[place] += _common_length(a[reach[place] :], b[reach[place] + diagonals[place] :])
         if reach[centre + goal] == len(a):
             return edits

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 
 from lendmart.llm import near_dedup
 from lendmart.llm.near_dedup import drop_near_duplicates, near_duplicates
-from lendmart.llm.order_minhash import OrderMinHash, are_similar, banded_distance, occurrence_labelled, word_hashes
+from lendmart.llm.order_minhash import (
+    OrderMinHash,
+    are_similar,
+    banded_distance,
+    occurrence_labelled,
+    rarest_shingles,
+    word_hashes,
+)
 from tests.llm.corpus import documents, odd_documents, words
 from tests.support import tuples
 
@@ -26,15 +33,24 @@ def edit_distance(a, b) -> int:
     return row[-1]
 
 
+def anchored_words(text: list[str], other: list[str]) -> int:
+    theirs = {tuple(other[n : n + 5]) for n in range(len(other))}
+    shared = [n for n in range(len(text) - 4) if tuple(text[n : n + 5]) in theirs]
+    return len({place for n in shared for place in range(max(0, n - 1), min(len(text), n + 6))})
+
+
+def plainly_similar(a: list[str], b: list[str]) -> bool:
+    longer = max(len(a), len(b))
+    return 5 * min(anchored_words(a, b), anchored_words(b, a)) >= 4 * longer and 5 * edit_distance(a, b) <= longer
+
+
 def classes_by_all_pairs(texts: list[str]) -> list[int]:
     split = [text.lower().split() for text in texts]
-    shingles = [[tuple(text[n : n + 5]) for n in range(max(1, len(text) - 4))] for text in split]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and 2 * len(set(shingles[a]) & set(shingles[b])) >= len(set(shingles[a])):
-            if 5 * edit_distance(shingles[a], shingles[b]) <= max(len(shingles[a]), len(shingles[b])):
-                low, high = sorted((classes[a], classes[b]))
-                classes = [low if found == high else found for found in classes]
+        if classes[a] != classes[b] and plainly_similar(split[a], split[b]):
+            low, high = sorted((classes[a], classes[b]))
+            classes = [low if found == high else found for found in classes]
     return classes
 
 
@@ -62,17 +78,18 @@ def test_the_sketch_sees_order_and_not_just_content():
     text = words(random.Random(2), 2_000)
     original, swapped = word_hashes(" ".join(text)), word_hashes(" ".join(text[1_000:] + text[:1_000]))
     assert (SKETCH.buckets(original) == SKETCH.buckets(swapped)).mean() < 0.6
-    assert not are_similar(SKETCH.shingles(original), SKETCH.shingles(swapped), 0.8)
+    assert not are_similar(original, swapped, 0.8, SKETCH)
 
 
 def test_pairs_at_the_threshold_meet_in_a_bucket():
     chance = random.Random(3)
     for _ in range(200):
-        text = words(chance, 254)
-        other = [f"new{place}" if place % 25 == 12 else word for place, word in enumerate(text[:250])] + text[250:]
+        # A whole shingle stays at either end, so that every unchanged word is anchored.
+        text, start = words(chance, 250), chance.randrange(5, 196)
+        other = [f"new{place}" if start <= place < start + 50 else word for place, word in enumerate(text)]
         a, b = word_hashes(" ".join(text)), word_hashes(" ".join(other))
-        assert are_similar(SKETCH.shingles(a), SKETCH.shingles(b), 0.8)
-        assert not are_similar(SKETCH.shingles(a), SKETCH.shingles(b), 0.81)
+        assert are_similar(a, b, 0.8, SKETCH)
+        assert not are_similar(a, b, 0.81, SKETCH)
         assert (SKETCH.buckets(a) == SKETCH.buckets(b)).any()
 
 
@@ -96,6 +113,43 @@ def test_the_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, pivots
     assert tuples(found) == [(n, smallest, n == smallest) for n, smallest in enumerate(expected)]
 
 
+def test_texts_with_a_tenth_of_their_words_changed_are_found(spark):
+    chance, rows = random.Random(5), []
+    for pair in range(400):
+        text = words(chance, 10 * chance.randint(6, 40))
+        changed = set(chance.sample(range(len(text)), len(text) // 10))
+        other = [f"new{place}" if place in changed else word for place, word in enumerate(text)]
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(other))]
+    dropped = tuples(near_duplicates(documents(spark, rows)).where("NOT kept"), "doc_id", "class_id")
+    assert all(doc_id % 2 and class_id == doc_id - 1 for doc_id, class_id in dropped)
+    assert len(dropped) >= 0.9 * 400
+
+
+def test_similar_texts_always_share_one_of_their_rarest_shingles():
+    chance = random.Random(6)
+    passages = [words(chance, 12) for _ in range(3)]
+    texts = [edited(chance, sum(chance.choices(passages, k=3), []), chance.randint(0, 4)) for _ in range(150)]
+    shingles = [SKETCH.shingles(word_hashes(" ".join(text))) for text in texts]
+    distinct, counts = np.unique(np.concatenate(shingles), return_counts=True)
+    rarest = [
+        set(rarest_shingles(len(text), np.arange(len(own)), own, counts[np.searchsorted(distinct, own)], 0.8, SKETCH))
+        for text, own in zip(texts, shingles)
+    ]
+    similar = [(a, b) for a, b in combinations(range(len(texts)), 2) if plainly_similar(texts[a], texts[b])]
+    assert len(similar) > 100 and all(rarest[a] & rarest[b] for a, b in similar)
+
+
+def test_templated_texts_are_copied_to_few_cells(spark, monkeypatch):
+    copies, search = [], near_dedup._cell_links
+    monkeypatch.setattr(near_dedup, "_cell_links", lambda cells, *rest: copies.append(cells) or search(cells, *rest))
+    chance = random.Random(7)
+    boilerplate, passages = words(chance, 60), [words(chance, 40) for _ in range(60)]
+    choices = [tuple(chance.sample(range(60), 2)) for _ in range(3_000)]
+    texts = [" ".join(boilerplate + passages[first] + passages[second]) for first, second in choices]
+    assert near_duplicates(documents(spark, list(enumerate(texts)))).where("kept").count() == len(set(choices))
+    assert copies[0].count() < 4 * len(set(choices))
+
+
 def test_odd_rows(spark):
     corpus = odd_documents(spark)
     assert tuples(near_duplicates(corpus), "doc_id", "class_id") == [
