@@ -1,8 +1,9 @@
 """Writing deduplicated WARC archives, reading them, and resolving their revisit records.
 
-Equal payloads are found by shuffling headers only. One page of each payload is stored as a
-response, and the others as revisit records that refer to it. Spark's own file writer stores the
-archives, so they can lie on any file system it reaches and a failed task leaves nothing behind.
+Equal payloads are found by shuffling headers only, and the decisions go back to the input splits.
+One page of each payload is stored as a response, and the others as revisit records that refer to
+it. Spark's own reader and writer handle the archives, so they can lie on any file system it
+reaches and a failed task leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +23,9 @@ from pyspark.sql.types import StructType
 from lendmart.functions.sqltext import quoted
 from lendmart.llm import warc_format
 from lendmart.llm.batches import BATCH_BYTES, map_batches, slices
+from lendmart.llm.in_place import with_decisions
 from lendmart.llm.salting import per_salt, salted, salts_seen, with_group_facts
-from lendmart.runtime import in_parallel, materialize
+from lendmart.runtime import in_parallel
 from lendmart.sources.files import move, names_in
 
 RECORD_SCHEMA = (
@@ -29,6 +33,9 @@ RECORD_SCHEMA = (
     "refers_to_record string, payload_digest string, payload_bytes bigint, payload binary"
 )
 
+# Records are written in runs of about this size, so that a number of rows per file is a number of bytes.
+RUN_BYTES = 1 << 20
+
 
 def write_archives(
     pages: DataFrame,
@@ -39,7 +46,7 @@ def write_archives(
     min_bytes: int = 0,
     content_type: str = "text/html; charset=utf-8",
     date: datetime | None = None,
-    records_per_file: int = 5_000,
+    file_bytes: int = 128 << 20,
     level: int = 4,
 ) -> None:
     """Write one record with fresh headers per row, as `.warc.gz` files in a folder that doesn't exist yet.
@@ -49,6 +56,7 @@ def write_archives(
     UTF-8, or binary; null is empty. A null URL becomes `about:blank`. A null id ranks lowest and
     is left out of the header. Rows that tie for the largest id are all responses, and identical
     rows give identical records. An empty table gives no records. The date defaults to now.
+    A task starts a new file after about `file_bytes`; records of over a megabyte make a file larger.
     """
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.selectExpr(
@@ -57,20 +65,21 @@ def write_archives(
         f"coalesce(binary({quoted(payload_column)}), X'') AS payload",
     )
     # SHA-1 is what the format names, but it has known collisions, so SHA-256 decides what is equal.
-    rows = rows.selectExpr("*", "unhex(sha2(payload, 256)) AS content", "length(payload) AS size")
-    rows = rows.withColumn("record_id", _record_id(stamp))
-    headers = rows.where(F.col("size") >= min_bytes).withColumn("digest", F.unhex(F.sha1("payload"))).drop("payload")
-    original = "max(struct(page_id, record_id, url)) AS original"
-    copies = with_group_facts(
-        materialize(headers, "headers"), "content", "page_id", original, "count(*) AS pages", having="pages > 1"
-    )
-    revisits = materialize(copies.where("NOT page_id <=> original.page_id").drop("content", "pages"), "revisits")
-
-    responses = rows.drop("content").join(revisits, "record_id", "anti")
-    records = responses.unionByName(revisits, allowMissingColumns=True)
-    # The text writer ends every row with a separator, so each member's last byte serves as that.
-    members = _members(records, stamp, content_type, level).selectExpr("string(member)")
-    members.write.options(lineSep="\0", compression="none", maxRecordsPerFile=records_per_file).text(folder)
+    content = F.unhex(F.sha2("payload", 256)).alias("content")
+    record_id = _record_id(stamp, content).alias("record_id")
+
+    def find_originals(headers: DataFrame) -> DataFrame:
+        facts = ("max(struct(page_id, record_id, url)) AS original", "count(*) AS pages")
+        large = headers.where(F.col("size") >= min_bytes)
+        copies = with_group_facts(large, "content", "place", *facts, having="pages > 1")
+        return copies.where("NOT page_id <=> original.page_id").select("place", "original")
+
+    header = ["page_id", "url", content, record_id, F.length("payload").alias("size")]
+    records = with_decisions(rows, header, find_originals).select("*", record_id)
+    run_bytes = min(file_bytes, RUN_BYTES)
+    # The text writer ends every row with a separator, so each run's last byte serves as that.
+    runs = _member_runs(records, stamp, content_type, level, run_bytes).selectExpr("string(run)")
+    runs.write.options(lineSep="\0", compression="none", maxRecordsPerFile=file_bytes // run_bytes).text(folder)
     _name_as_archives(pages.sparkSession, folder)
 
 
@@ -78,28 +87,32 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """The records of all `.warc` and `.warc.gz` files at the path, with the columns of `RECORD_SCHEMA`.
 
     Digest and size are measured from the payload; a revisit has the digest that it states and
-    neither size nor payload. A file is read by one task and must be under 2 GB. A damaged file, or
-    a payload that contradicts its stated SHA-1, fails the job.
+    neither size nor payload. A compressed file of any size streams through one task; a plain one is
+    read whole and must be under 2 GB. A damaged file, or a payload that contradicts its stated
+    SHA-1, fails the job.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, held = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                try:
-                    for fields, block in warc_format.parse_records(content.as_py()):
-                        records.append(_described(name, fields, block, payloads))
-                        held += len(block) + len(name)
-                        if held > BATCH_BYTES:
-                            yield pa.RecordBatch.from_pylist(records, schema)
-                            records, held = [], 0
-                except ValueError as error:
-                    raise ValueError(f"{name}: {error}") from error
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["piece"].to_pylist()))
+        for name, of_file in groupby(rows, itemgetter(0)):
+            try:
+                for fields, block in warc_format.parse_pieces(piece for _, piece in of_file):
+                    records.append(_described(name, fields, block, payloads))
+                    held += len(block) + len(name)
+                    if held > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(records, schema)
+                        records, held = [], 0
+            except ValueError as error:
+                raise ValueError(f"{name}: {error}") from error
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return map_batches(files.select("path", "content"), parse, RECORD_SCHEMA)
+    # Spark never splits a gzip file, so the pieces of one arrive together and in order.
+    compressed = spark.read.text(path, lineSep=warc_format.BOUNDARY.decode(), pathGlobFilter="*.warc.gz")
+    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(path)
+    pieces = compressed.selectExpr("_metadata.file_path AS path", "binary(value) AS piece")
+    return map_batches(pieces.union(plain.select("_metadata.file_path", "content")), parse, RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -107,41 +120,44 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     The original is the response that the revisit names, or if it names none, the response with
     its digest and the largest page id. A revisit whose original is missing stays, with those
-    three null. Other kinds of record are left out. The records are read several times.
+    three null. Other kinds of record are left out. The records are read several times, and only
+    the payloads that a revisit asks for are shuffled.
     """
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload", "payload_bytes")
     wanted = "coalesce(refers_to_record, payload_digest, '')"
     revisits = salted(revisits.withColumn("wanted", F.expr(wanted)), "record_id")
 
-    offered = responses.selectExpr(
-        "explode(array(record_id, payload_digest)) AS wanted", "page_id AS refers_to", "payload_bytes", "payload"
-    )
-    asked = revisits.groupBy("wanted").agg(salts_seen())
-    best = F.expr("max(struct(refers_to, payload_bytes, payload)) AS original")
-    originals = offered.groupBy("wanted").agg(best).join(asked, "wanted").select("wanted", "salts", "original.*")
+    def find_requests(headers: DataFrame) -> DataFrame:
+        offered = headers.selectExpr("explode(array(record_id, payload_digest)) AS wanted", "page_id", "place")
+        best = offered.groupBy("wanted").agg(F.expr("max(struct(page_id, place)).place AS place"))
+        asked = revisits.groupBy("wanted").agg(salts_seen()).join(best, "wanted")
+        # A response is asked for by its id and by its digest at most.
+        return asked.groupBy("place").agg(F.expr("collect_list(struct(wanted, salts)) AS requests"))
+
+    marked = with_decisions(responses, ["record_id", "payload_digest", "page_id"], find_requests)
+    originals = marked.selectExpr("inline(requests)", "page_id AS refers_to", "payload_bytes", "payload")
     resolved = revisits.join(per_salt(originals), ["wanted", "salt"], "left").drop("wanted", "salt")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _record_id(stamp: str) -> Column:
+def _record_id(stamp: str, content: Column) -> Column:
     """A UUID of the custom version 8 that follows from the row, so that a retried task repeats it."""
-    digits = F.sha2(F.to_json(F.struct(F.lit(stamp), "page_id", "url", "content")), 256)
+    digits = F.sha2(F.to_json(F.struct(F.lit(stamp), "page_id", "url", content)), 256)
     return F.regexp_replace(digits, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
-def _members(records: DataFrame, stamp: str, content_type: str, level: int) -> DataFrame:
-    """Each record compressed, without its last byte."""
+def _member_runs(records: DataFrame, stamp: str, content_type: str, level: int, run_bytes: int) -> DataFrame:
+    """The records, each compressed on its own, in runs of about `run_bytes` that lack their last byte."""
 
     def member(row: dict) -> bytes:
-        original, payload = row["original"], row["payload"] or b""
-        digest = base64.b32encode(row["digest"]).decode() if original else warc_format.base32_sha1(payload)
+        original, payload = row["original"], row["payload"]
         fields = {
             "WARC-Type": "revisit" if original else "response",
             "WARC-Record-ID": row["record_id"],
             "WARC-Date": stamp,
             "WARC-Target-URI": warc_format.header_uri(row["url"]),
-            "WARC-Payload-Digest": f"sha1:{digest}",
+            "WARC-Payload-Digest": f"sha1:{warc_format.base32_sha1(payload)}",
             warc_format.PAGE_ID_FIELD: row["page_id"],
         }
         if original:
@@ -151,14 +167,21 @@ def _members(records: DataFrame, stamp: str, content_type: str, level: int) -> D
                 "WARC-Refers-To-Target-URI": warc_format.header_uri(original["url"]),
                 "WARC-Refers-To-Date": stamp,
             }
-        block = warc_format.http_head(content_type, row["size"]) + payload
-        return warc_format.gzip_member(warc_format.record_bytes(fields, block), level)[:-1]
+        block = warc_format.http_head(content_type, len(payload)) + (b"" if original else payload)
+        return warc_format.gzip_member(warc_format.record_bytes(fields, block), level)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = bytearray()
         for part in slices(batches, "payload"):
-            yield pa.RecordBatch.from_pydict({"member": pa.array(map(member, part.to_pylist()), pa.binary())})
-
-    return map_batches(records, compress, "member binary")
+            for compressed in map(member, part.to_pylist()):
+                if run and len(run) + len(compressed) > run_bytes:
+                    yield pa.RecordBatch.from_pydict({"run": [bytes(run[:-1])]})
+                    run.clear()
+                run += compressed
+        if run:
+            yield pa.RecordBatch.from_pydict({"run": [bytes(run[:-1])]})
+
+    return map_batches(records, compress, "run binary")
 
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:

@@ -8,7 +8,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import quote
 
 VERSION = b"WARC/1.1"
@@ -17,6 +17,9 @@ PAGE_ID_FIELD = "Page-ID"
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
+# Stands between any two records, but may also occur within one.
+BOUNDARY = b"\r\n\r\nWARC/"
+
 UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -59,8 +62,13 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
     A damaged or cut-off archive raises ValueError, so that no record is lost unnoticed.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(GZIP_MAGIC):
+    return parse_pieces([archive])
+
+
+def parse_pieces(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """`parse_records` for an archive that was cut at `BOUNDARY`. It holds one piece and one record at a time."""
+    stream = io.BufferedReader(_Rejoined(pieces))
+    if stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
@@ -78,6 +86,24 @@ def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
     return block[end.end() :] if end else b""
 
 
+class _Rejoined(io.RawIOBase):
+    """A stream of the pieces with `BOUNDARY` between them."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = iter(pieces)
+        self._current = io.BytesIO(next(self._pieces, b""))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = self._current.readinto(buffer)
+        if not count and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(BOUNDARY + piece)
+            count = self._current.readinto(buffer)
+        return count
+
+
 def _record(first_line: bytes, stream: io.BufferedIOBase) -> tuple[dict[str, str], bytes]:
     if not first_line.startswith(b"WARC/"):
         raise ValueError(f"expected a record, found {first_line[:40]!r}")

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import gzip
+import random
 import zlib
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendmart.llm import definitions, jobs, warc, warc_format
+from lendmart.llm.in_place import with_decisions
 from lendmart.runtime import local_table
 from tests.llm.corpus import CLASHING_NAMES
-from tests.support import assert_same_rows, data_dir, run_sql, tuples
+from tests.support import assert_same_rows, data_dir, run_sql, settings, tuples
 
 # Made up: a page that looks like the end of its record and the start of another.
 TRICKY = "é\0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
@@ -24,6 +27,13 @@ def resolved(spark, folder):
     return warc.resolve_revisits(warc.read_archives(spark, str(folder)))
 
 
+def shuffle_files(spark) -> dict[str, int]:
+    """The size of each file that holds shuffled rows."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    paths = (path for folder in blocks.localDirsString() for path in Path(folder).glob("*/shuffle_*.data"))
+    return {path.name: spark._jvm.java.io.File(str(path)).length() for path in paths}
+
+
 def test_the_job_returns_the_rows_of_its_statement(spark, tmp_path):
     given = jobs.table(spark, data_dir("sf0.001"), "pages")
     copies = given.where("page_id < 9").withColumn("page_id", F.col("page_id") * 1_000 - 3_500)
@@ -53,10 +63,11 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
 def test_each_record_is_a_gzip_member_and_a_payload_is_stored_once(spark, tmp_path):
     rows = [(n, f"http://a/{n}", "tiny" if n < 2 else "the same payload") for n in range(300)]
     day = datetime(2024, 5, 6, tzinfo=timezone.utc)
-    warc.write_archives(pages(spark, rows), str(tmp_path / "out"), min_bytes=5, date=day, records_per_file=50)
+    warc.write_archives(pages(spark, rows), str(tmp_path / "out"), min_bytes=5, date=day, file_bytes=4_000)
     records = []
     for path in (tmp_path / "out").glob("*.warc.gz"):
         rest = path.read_bytes()
+        assert len(rest) <= 4_000
         while rest:
             member = zlib.decompressobj(warc_format.GZIP_WINDOW)
             records.append(member.decompress(rest))
@@ -66,6 +77,37 @@ def test_each_record_is_a_gzip_member_and_a_payload_is_stored_once(spark, tmp_pa
     assert [sum(text in record for record in records) for text in (b"tiny", b"the same", b"revisit\r\n")] == [2, 1, 297]
 
 
+def test_writing_shuffles_no_payload(spark, tmp_path):
+    payloads = [random.Random(n).randbytes(50_000) for n in range(100)]
+    rows = [(n, f"http://a/{n}", payloads[n % 100]) for n in range(200)]
+    local_table(spark, rows, "page_id bigint, url string, html binary").write.parquet(str(tmp_path / "pages"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        earlier = shuffle_files(spark)
+        warc.write_archives(spark.read.parquet(str(tmp_path / "pages")), str(tmp_path / "out"))
+        assert 0 < sum(size for name, size in shuffle_files(spark).items() if name not in earlier) < 200_000
+        found = tuples(resolved(spark, tmp_path / "out"), "page_id", "refers_to", "payload")
+    assert found == [(n, n + 100 if n < 100 else None, payloads[n % 100]) for n in range(200)]
+
+
+def test_decisions_find_shuffled_rows_and_refuse_changing_ones(spark):
+    def doubled(headers):
+        return headers.where("id % 2 = 0").selectExpr("place", "2 * id AS twice")
+
+    decided = with_decisions(spark.range(50).repartition(7), ["id"], doubled)
+    assert tuples(decided) == [(n, None if n % 2 else 2 * n) for n in range(50)]
+    changing = spark.range(5).selectExpr("id", "reflect('java.lang.System', 'nanoTime') AS moment")
+    with pytest.raises(Exception, match="changed between two scans"):
+        with_decisions(changing, ["id"], doubled).collect()
+
+
+def test_a_cut_off_file_fails_the_read(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    whole = gzip.compress(warc_format.record_bytes({}, bytes(range(200))))
+    (tmp_path / "a.warc.gz").write_bytes(whole + whole[:-30])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|cut off"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 def test_another_writer_s_revisits_are_resolved_by_digest(spark, tmp_path):
     def record(kind: str, number: int, payload: bytes, stored: bytes) -> bytes:
         fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{number}>"}
