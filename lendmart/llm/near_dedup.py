@@ -117,8 +117,8 @@ def _cells(members: DataFrame, words: DataFrame) -> DataFrame:
     """
     load = f"greatest(length, {SLICE_WORDS // SLICE_TEXTS})"
     facts = (MIXED, f"sum({load}) AS whole", f"sum(IF(class = main, 0, {load})) AS others")
-    sliced = with_group_facts(members, "leader", "node", *facts, having="mixed").selectExpr(
-        "leader",
+    sliced = with_group_facts(members, "main", "node", *facts, having="mixed").selectExpr(
+        "main",
         "node",
         "class",
         f"whole > {SLICE_WORDS} AS is_cut",
@@ -131,7 +131,7 @@ def _cells(members: DataFrame, words: DataFrame) -> DataFrame:
     return (
         materialize(sliced, "slices")
         .join(words, "node")
-        .selectExpr("leader", "class", "words", "slice", partners)
+        .selectExpr("main", "class", "words", "slice", partners)
         .selectExpr("* EXCEPT (partner)", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
     )
 
@@ -146,7 +146,7 @@ def _cell_links(cells: DataFrame, threshold: float, sketch: OrderMinHash) -> Dat
         a, b = classes[joining_pairs(texts, classes, *sides, threshold, sketch)].T
         return pa.table({"a": a, "b": b})
 
-    return cells.groupBy("leader", "low", "high").applyInArrow(search, "a long, b long")
+    return cells.groupBy("main", "low", "high").applyInArrow(search, "a long, b long")
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -199,8 +199,8 @@ def _pivot_links(members: DataFrame, words: DataFrame, threshold: float, sketch:
 def _rare_groups(words: DataFrame, threshold: float, sketch: OrderMinHash) -> DataFrame:
     """Groups of nodes such that any two similar nodes of different classes are together in one.
 
-    The nodes that chose a shingle as one of their rarest join the group of the smallest of them, the
-    `leader`, whose class is the `main` one. So the many shingles of one passage make just one group.
+    The nodes that chose a shingle as one of their rarest join the group of the heaviest class among
+    them, its `main` one. So the many shingles of a passage, or of a large class, make just one group.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,9 +217,10 @@ def _rare_groups(words: DataFrame, threshold: float, sketch: OrderMinHash) -> Da
         F.expr("collect_list(struct(place, shingle, count)) AS shared")
     )
     chosen = map_batches(listed.drop("version"), choose, "node long, class long, length long, shingle long")
-    facts = (MIXED, "min(node) AS leader", "min_by(class, node) AS main")
-    grouped = with_group_facts(materialize(chosen, "rarest"), "shingle", "node", *facts, having="mixed")
-    return materialize(grouped.groupBy("leader", "main", "node", "class").agg(F.max("length").alias("length")), "groups")
+    weighed = with_group_facts(materialize(chosen, "rarest"), "class", "node", "count(*) AS weight")
+    facts = (MIXED, "max(struct(weight, class)).class AS main")
+    grouped = with_group_facts(weighed, "shingle", "node", *facts, having="mixed")
+    return materialize(grouped.groupBy("main", "node", "class").agg(F.max("length").alias("length")), "groups")
 
 
 def _shingles(words: DataFrame, sketch: OrderMinHash) -> DataFrame:
