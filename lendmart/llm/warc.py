@@ -8,7 +8,6 @@ reaches and a failed task leaves nothing behind.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import groupby
