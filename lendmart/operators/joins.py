@@ -32,6 +32,9 @@ MAX_HOT_KEYS = 10_000
 # A hot key is cut into at most this many pieces for each shuffle partition.
 PIECES_PER_PARTITION = 8
 
+# `sieve` deals each key over this many slices, which adaptive execution can split further.
+SIEVE_SLICES = 32
+
 
 def left_join(
     left: DataFrame,
@@ -109,6 +112,19 @@ def as_of_join(
     return lookup(left, spans, [key], in_span, key_rows, rows_per_task).drop("_until")
 
 
+def sieve(rows: DataFrame, listed: DataFrame, matches: Column, how: str) -> DataFrame:
+    """A 'left_semi' or 'left_anti' join with a list of keys that is too long to broadcast.
+
+    The rows are read once and nothing is counted: their input splits are dealt into slices, and
+    each slice gets a copy of the list. So the list should be much smaller than the rows.
+    """
+    dealt = rows.withColumn("_slice", F.spark_partition_id() % SIEVE_SLICES)
+    copies = listed.withColumn("_listed_slice", F.expr(f"explode(sequence(0, {SIEVE_SLICES - 1}))"))
+    same_slice = F.col("_slice") == F.col("_listed_slice")
+    # Spark's size estimate overlooks the copies, so without the hint it might broadcast them.
+    return dealt.join(copies.hint("merge"), matches & same_slice, how).drop("_slice")
+
+
 def _joined(left: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
     if hot is None:
         return reduce(lambda rows, table: rows.join(table, list(keys), "left"), tables, left)

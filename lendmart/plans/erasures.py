@@ -8,7 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.sources.files import exists
+from lendmart.operators.joins import sieve
+from lendmart.sources.files import exists, locate
+
+# The list is broadcast while its files are no larger than this.
+BROADCAST_BYTES = 10 << 20
 
 
 def person(customer_id: Column) -> Column:
@@ -18,7 +22,11 @@ def person(customer_id: Column) -> Column:
 
 @dataclass(frozen=True)
 class Erasures:
-    """A Parquet table with the single column `person`. It only ever grows."""
+    """A Parquet table with the single column `person`. It only ever grows.
+
+    While it is small, rows are matched with it where they lie. Beyond that they are shuffled in
+    slices, so that neither a pooled account nor the rows without an id end up in one task.
+    """
 
     spark: SparkSession
     path: str
@@ -45,9 +53,16 @@ class Erasures:
         if not exists(self.spark, self.path):
             return lines
         fields = lines.select("raw_line", F.explode(F.split("raw_line", '[,"]')).alias("customer_id"))
-        erased = self.rows_of_erased(fields).selectExpr("raw_line AS _erased_line")
+        erased = self.rows_of_erased(fields).selectExpr("raw_line AS _erased_line").distinct()
         return lines.join(erased, F.col("raw_line") == F.col("_erased_line"), "left_anti")
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         erased = self.read().toDF("_erased_person")
-        return rows.join(erased, person(F.col("customer_id")) == F.col("_erased_person"), how)
+        is_erased = person(F.col("customer_id")) == F.col("_erased_person")
+        if self._stored_bytes() <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(erased), is_erased, how)
+        return sieve(rows, erased, is_erased, how)
+
+    def _stored_bytes(self) -> int:
+        files, location = locate(self.spark, self.path)
+        return files.getContentSummary(location).getLength() if files.exists(location) else 0
