@@ -166,7 +166,7 @@ def test_plain_traced_and_streamed_loads_with_changing_headers_are_one_table(spa
 
 
 def test_a_purge_reaches_the_rows_that_stopped_writes_have_staged(spark, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("stopped")
 
     mart, rows = Datamart(spark, str(tmp_path / "mart")), [person("gone", JANUARY), person("stays", FEBRUARY)]
