@@ -22,6 +22,7 @@ from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.runtime import in_parallel, local_table, materialize, side_by_side
 from lendmart.schemas import CUSTOMER_FEEDS, FEEDS, LEDGER, SNAPSHOT_DATE, Feed
 from lendmart.sources.buckets import BucketedTable
+from lendmart.sources.files import read_note, write_note
 from lendmart.sources.snapshots import SnapshotTable
 from lendmart.streaming.arrivals import Arrival, Batch, for_each_batch
 from lendmart.streaming.outputs import Schedule
@@ -54,7 +55,7 @@ class DatamartStream:
 
     A batch appends its rows to bronze and to the stored deliveries, exactly once, and then updates
     silver and gold for just its keys. If it is repeated after a failure, it rebuilds its months from
-    bronze instead, which mends whatever was half done.
+    bronze in the silver tables that it had not finished, which mends whatever was half done.
     """
 
     mart: Datamart
@@ -89,10 +90,12 @@ class DatamartStream:
     def _update_silver(self, feed: Feed, batch: Batch, due: Months, is_repeat: bool) -> None:
         mart, touched = self.mart, batch.months([feed])
         mart.bronze(feed).add_empty(_no_rows(mart.spark, feed), due)
-        unsure = touched if is_repeat else mart.outdated_months(feed, touched)
+        note = f"{mart.root}/_runs/{batch.query_id}/silver.{feed.name}"
+        is_finished = is_repeat and read_note(mart.spark, note) == str(batch.number)
+        unsure = touched if is_repeat and not is_finished else mart.outdated_months(feed, touched)
         if whole := sorted({*unsure, *mart.silver(feed).absent(due)}):
             mart.refine(feed, whole)
-        for arrival in batch.of([feed]):
+        for arrival in () if is_finished else batch.of([feed]):
             months = increments.others(arrival.months, whole)
             if months and arrival.is_late:
                 late_rows = arrival.rows.where(is_in_range(SNAPSHOT_DATE, months))
@@ -100,6 +103,7 @@ class DatamartStream:
                 increments.correct_silver(mart, feed, changes, months)
             elif months:
                 increments.extend_silver(mart, feed, arrival.rows, months)
+        write_note(mart.spark, note, str(batch.number))
 
 
 @dataclass(frozen=True)

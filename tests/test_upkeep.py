@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lendmart import cli
@@ -97,6 +98,25 @@ def test_one_key_s_change_rewrites_one_file_of_each_table(spark, tmp_path):
     assert findings(audit(mart, months)) == []
 
 
+def test_a_repeated_batch_rebuilds_only_the_silver_that_it_had_not_finished(spark, tmp_path, monkeypatch):
+    mart, months = Datamart(spark, str(tmp_path / "mart")), [JANUARY]
+    mart.backfill(feeds_of(spark, [row(name, JANUARY) for name in "AB"]), months)
+    late = late_rows(spark, FINANCIALS, [row("A", JANUARY, num_of_loan=3)])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr("lendmart.plans.increments.update_features", lambda *_: 1 / 0)
+        stream(mart, tmp_path, months, [row("B", JANUARY, num_of_loan=4)], late)
+    finished = mart.silver(FINANCIALS).files(months)
+    stream(mart, tmp_path, months, [], late.limit(0))
+    assert mart.silver(FINANCIALS).files(months) == finished
+    assert tuples(mart.feature_store.read().agg(F.count("*"), F.sum("num_of_loan"))) == [(3, 7)]
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr("lendmart.plans.increments.extend_silver", lambda *_: 1 / 0)
+        stream(mart, tmp_path, months, [row("B", JANUARY, num_of_loan=5)], late.limit(0))
+    stream(mart, tmp_path, months, [], late.limit(0))
+    assert tuples(mart.feature_store.read().agg(F.count("*"), F.sum("num_of_loan"))) == [(4, 12)]
+
+
 def test_a_merge_under_another_definition_relabels_its_months_whole(spark, tmp_path):
     mart = Datamart(spark, str(tmp_path), bucket_bytes=3_000)
     mart.reload_ledger(raw_rows(spark, LEDGER, [row(n, JANUARY) for n in range(2_000)]), [JANUARY])
