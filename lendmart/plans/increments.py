@@ -1,15 +1,19 @@
 """Bringing silver and gold up to date with a few rows, at a cost that follows those rows.
 
 New feed rows are appended to silver. A correction rewrites the one bucket that holds its key, and
-gold is derived again only for the buckets whose keys changed. A month is rebuilt whole only if it
+gold is derived again only for the buckets whose keys changed. While those keys are few, only their
+own rows are merged and joined, and the others are copied. A month is rebuilt whole only if it
 would otherwise mix two ways of making it, as after a change of the cleaning rules or of the label.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.months import Months, is_in_range
 from lendmart.operators.conform import with_nulls_for_absent
@@ -18,7 +22,37 @@ from lendmart.plans import gold, silver
 from lendmart.plans.datamart import Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
 from lendmart.runtime import in_parallel
-from lendmart.schemas import CUSTOMER_FEEDS, LEDGER, MERGE_COLUMNS, SNAPSHOT_DATE, Feed
+from lendmart.schemas import CUSTOMER_FEEDS, CUSTOMER_KEY, LEDGER, MERGE_COLUMNS, SNAPSHOT_DATE, Feed
+
+# Up to this many changed keys are broadcast, as one number each. Beyond that, their buckets are shuffled.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+@dataclass(frozen=True)
+class ChangedKeys:
+    """Parts the rows of a few keys, null ones included, from all others without a shuffle.
+
+    Keys are known by their hashes. One that shares the hash of a changed key counts as changed in
+    every table, so its rows are merely made again.
+    """
+
+    names: Sequence[str]
+    hashes: DataFrame
+
+    @classmethod
+    def of(cls, changed: DataFrame, names: Sequence[str]) -> ChangedKeys | None:
+        """The keys of the changed rows; None if there are too many to broadcast."""
+        hashes = changed.select(F.xxhash64(*names).alias("_changed"))
+        return cls(names, hashes) if hashes.count() <= MAX_BROADCAST_KEYS else None
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.hashes), F.xxhash64(*self.names) == F.col("_changed"), how)
 
 
 def extend_silver(mart: Datamart, feed: Feed, landed: DataFrame, months: Months) -> None:
@@ -42,7 +76,9 @@ def correct_silver(mart: Datamart, feed: Feed, changes: DataFrame, months: Month
     table.add_empty(changes, months)
     parts = table.parts_of(changes, months)
     stored = with_nulls_for_absent(table.read_parts(parts), MERGE_COLUMNS)
-    table.replace_parts(upsert(stored, changes, feed.key, tuple(MERGE_COLUMNS)), parts)
+    keys = ChangedKeys.of(changes, feed.key)
+    contested, kept = (keys.within(stored), keys.outside(stored)) if keys else (stored, None)
+    table.replace_parts(upsert(contested, changes, feed.key, tuple(MERGE_COLUMNS)), parts, kept)
 
 
 def update_labels(
@@ -65,7 +101,15 @@ def update_features(mart: Datamart, changed: DataFrame, months: Months) -> None:
     if rest := others(months, whole):
         parts = store.parts_of(changed, rest)
         tables = in_parallel(mart.spark, lambda feed: mart.silver(feed).read_parts(parts), CUSTOMER_FEEDS)
-        store.replace_parts(gold.feature_store(*tables, mart.frequent_customers(rest)), parts)
+        keys, kept = ChangedKeys.of(changed, CUSTOMER_KEY), None
+        if keys and parts and _keeps_its_names(tables):
+            tables, kept = [keys.within(table) for table in tables], keys.outside(store.read_parts(parts))
+        store.replace_parts(gold.feature_store(*tables, mart.frequent_customers(rest)), parts, kept)
+
+
+def _keeps_its_names(tables: Sequence[DataFrame]) -> bool:
+    """Whether no column is renamed in the feature store. Rows that were stored earlier might lack the new name."""
+    return [table.columns for table in gold.without_name_clashes(*tables)] == [table.columns for table in tables[1:]]
 
 
 def others(months: Months, without: Months) -> list[date]:

@@ -53,6 +53,20 @@ def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the size of each file of shuffled rows that it has written."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes_now() -> dict[str, int]:
+        paths = (path for folder in blocks.localDirsString() for path in Path(folder).glob("*/shuffle_*.data"))
+        return {path.name: spark._jvm.java.io.File(str(path)).length() for path in paths}
+
+    earlier, sizes = sizes_now(), []
+    yield sizes
+    sizes += [size for name, size in sizes_now().items() if name not in earlier]
+
+
 def files_under(folder: str | Path) -> dict[str, int]:
     """Every file below the folder, with the time at which it was last written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
