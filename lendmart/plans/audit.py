@@ -22,7 +22,7 @@ from lendmart.months import Months, is_in_range, month_starts
 from lendmart.plans import gold
 from lendmart.plans.datamart import FEATURE_STORE, LABEL_STORE, Datamart
 from lendmart.plans.gold import STANDARD_LABEL, LabelDefinition
-from lendmart.runtime import in_parallel, local_table
+from lendmart.runtime import in_parallel, local_table, materialize, temporary_intermediates
 from lendmart.schemas import CUSTOMER_FEEDS, FEEDS, LEDGER, SNAPSHOT_DATE, Feed
 from lendmart.sources.snapshots import SnapshotTable, snapshot_of
 
@@ -68,7 +68,8 @@ def audit(
 
     def features() -> DataFrame:
         frequent = mart.frequent_customers(months) if repair else None
-        return gold.feature_store(*map(sound_silver, CUSTOMER_FEEDS), frequent)
+        # Both the checksums and the matching read these rows, and storing them costs less than a second join.
+        return materialize(gold.feature_store(*map(sound_silver, CUSTOMER_FEEDS), frequent), "expected-features")
 
     def examine_layer(layer: str, derivations: Mapping[str, Derivation]) -> list[tuple]:
         def examine(name: str) -> list[tuple]:
@@ -93,7 +94,9 @@ def audit(
         ),
         FEATURE_STORE: Derivation(features, mart.publish_features),
     }
-    return local_table(spark, examine_layer("silver", silver_tables) + examine_layer("gold", gold_tables), SCHEMA)
+    with temporary_intermediates(spark):
+        report = examine_layer("silver", silver_tables) + examine_layer("gold", gold_tables)
+    return local_table(spark, report, SCHEMA)
 
 
 def audit_and_repair(

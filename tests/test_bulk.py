@@ -71,3 +71,15 @@ def test_a_merge_shuffles_only_the_rows_of_its_keys(spark, tmp_path):
     features = mart.feature_store.read(MONTHS)
     assert sum(shuffled) < 50_000 and features.where("num_of_loan = 3").count() == 2
     assert_same_rows(features, joined_silver(mart).select(*features.columns))
+
+
+def test_an_audit_joins_the_features_once_although_they_differ(spark, tmp_path):
+    mart = silver_mart(spark, tmp_path, 2_000, FEEDS)
+    mart.backfill_gold(MONTHS)
+    mart.feature_store.replace(joined_silver(mart).limit(0), MONTHS)
+    with settings(spark, NO_BROADCASTS):
+        with shuffled_bytes(spark) as one_join:
+            joined_silver(mart).repartition(4).write.format("noop").mode("overwrite").save()
+        with shuffled_bytes(spark) as shuffled:
+            report = audit(mart, MONTHS)
+    assert report.agg(F.sum("missing_rows")).first()[0] == 4_000 and sum(shuffled) < 1.25 * sum(one_join)
