@@ -83,3 +83,14 @@ def test_an_audit_joins_the_features_once_although_they_differ(spark, tmp_path):
         with shuffled_bytes(spark) as shuffled:
             report = audit(mart, MONTHS)
     assert report.agg(F.sum("missing_rows")).first()[0] == 4_000 and sum(shuffled) < 1.25 * sum(one_join)
+
+
+def test_large_csv_files_land_compressed_and_their_faulty_lines_are_set_aside(spark, tmp_path):
+    mart, rows = Datamart(spark, str(tmp_path / "mart")), noisy_rows(spark, ATTRIBUTES, 15_000, tmp_path)
+    files = write_csv(rows, str(tmp_path / "feed"))
+    Path(files.path, "broken.csv").write_text(",".join(ATTRIBUTES.declared) + "\ntoo,short\n")
+    with shuffled_bytes(spark) as shuffled:
+        assert mart.land(ATTRIBUTES, files, MONTHS) == {JANUARY: 15_000, FEBRUARY: 15_000}
+    assert sum(shuffled) < 50_000 and mart.bronze(ATTRIBUTES).compressed(MONTHS) == list(MONTHS)
+    assert [line.raw_line for line in mart.quarantine(ATTRIBUTES).read().collect()] == ["too,short"]
+    assert_same_rows(mart.bronze(ATTRIBUTES).read(), rows.withColumn("snapshot_date", F.to_date("snapshot_date")))
