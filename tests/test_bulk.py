@@ -94,3 +94,18 @@ def test_large_csv_files_land_compressed_and_their_faulty_lines_are_set_aside(sp
     assert sum(shuffled) < 50_000 and mart.bronze(ATTRIBUTES).compressed(MONTHS) == list(MONTHS)
     assert [line.raw_line for line in mart.quarantine(ATTRIBUTES).read().collect()] == ["too,short"]
     assert_same_rows(mart.bronze(ATTRIBUTES).read(), rows.withColumn("snapshot_date", F.to_date("snapshot_date")))
+
+
+def test_the_feature_store_is_built_in_one_shuffle_and_a_file_per_bucket(spark, tmp_path):
+    mart = Datamart(spark, silver_mart(spark, tmp_path, 2_000).root, bucket_bytes=200_000)
+    with settings(spark, NO_BROADCASTS):
+        with shuffled_bytes(spark) as one_join:
+            gold.feature_store(*(mart.silver(feed).read() for feed in CUSTOMER_FEEDS), set()).write.parquet(
+                str(tmp_path / "joined")
+            )
+        with shuffled_bytes(spark) as shuffled:
+            mart.publish_features(MONTHS)
+    folders = [path.rpartition("/")[0] for path in mart.feature_store.files(MONTHS)]
+    assert sum(shuffled) < 1.25 * sum(one_join) and len(folders) == len(set(folders)) > 2
+    features = mart.feature_store.read(MONTHS)
+    assert_same_rows(features, joined_silver(mart).select(*features.columns))
