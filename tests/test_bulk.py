@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendmart.months import month_starts
@@ -14,7 +15,7 @@ from lendmart.plans.datamart import Datamart
 from lendmart.schemas import ATTRIBUTES, CUSTOMER_FEEDS, FEEDS, FINANCIALS
 from lendmart.sources.csv_files import write_csv
 from lendmart.sources.snapshots import SnapshotTable
-from tests.support import assert_same_rows, files_under, late_rows, settings, shuffled_bytes
+from tests.support import assert_same_rows, files_under, late_rows, settings, shuffled_bytes, tuples
 
 JANUARY, FEBRUARY = MONTHS = month_starts("2024-01-01", "2024-02-01")
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -109,3 +110,35 @@ def test_the_feature_store_is_built_in_one_shuffle_and_a_file_per_bucket(spark,
     assert sum(shuffled) < 1.25 * sum(one_join) and len(folders) == len(set(folders)) > 2
     features = mart.feature_store.read(MONTHS)
     assert_same_rows(features, joined_silver(mart).select(*features.columns))
+
+
+@pytest.mark.parametrize(("buckets", "is_shuffled"), [(4, False), (16, True)])
+def test_silver_months_of_a_few_buckets_are_written_without_a_shuffle(spark, tmp_path, buckets, is_shuffled):
+    mart = Datamart(spark, str(tmp_path / "mart"))
+    mart.land(ATTRIBUTES, noisy_rows(spark, ATTRIBUTES, 20_000, tmp_path), MONTHS)
+    mart = Datamart(spark, mart.root, max(mart.bronze(ATTRIBUTES).sizes(MONTHS).values()) // buckets + 1)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}), shuffled_bytes(spark) as shuffled:
+        assert mart.refine(ATTRIBUTES, MONTHS) == {JANUARY: 20_000, FEBRUARY: 20_000}
+    silver = mart.silver(ATTRIBUTES)
+    assert (sum(shuffled) > 0) == is_shuffled and len(silver.files(MONTHS)) == 2 * buckets
+    stored = spark.read.parquet(silver.path)
+    assert stored.where(f"key_bucket <> pmod(xxhash64(customer_id), {buckets})").count() == 0
+    assert_same_rows(silver.read(MONTHS), mart.cleaned(ATTRIBUTES, MONTHS))
+
+
+def test_months_that_are_read_apart_share_no_task(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "table"), format="csv")
+    table.replace(noisy_rows(spark, ATTRIBUTES, 10, tmp_path), MONTHS)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        for apart, months_per_task in (([], [(2,)]), ([JANUARY], [(1,), (1,)])):
+            rows = table.read(MONTHS, apart=apart).withColumn("task", F.spark_partition_id())
+            assert tuples(rows.groupBy("task").agg(F.count_distinct("snapshot_date")).drop("task")) == months_per_task
+
+
+@pytest.mark.parametrize("name", ["plain", 'two\r\n"lines",'], ids=["plain", "multiline"])
+def test_a_compressed_export_lands_with_the_same_rows(spark, tmp_path, name):
+    rows = noisy_rows(spark, ATTRIBUTES, 1_000, tmp_path).withColumn("name", F.lit(name))
+    mart, files = Datamart(spark, str(tmp_path / "mart")), write_csv(rows, str(tmp_path / "feed"), 500, "snappy")
+    assert len(list(Path(files.path).glob("part-*.csv.snappy"))) == 4
+    assert mart.land(ATTRIBUTES, files, MONTHS) == {JANUARY: 1_000, FEBRUARY: 1_000}
+    assert_same_rows(mart.bronze(ATTRIBUTES).read(), rows.withColumn("snapshot_date", F.to_date("snapshot_date")))
