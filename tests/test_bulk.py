@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import gzip
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +144,19 @@ def test_a_compressed_export_lands_with_the_same_rows(spark, tmp_path, name):
     assert len(list(Path(files.path).glob("part-*.csv.snappy"))) == 4
     assert mart.land(ATTRIBUTES, files, MONTHS) == {JANUARY: 1_000, FEBRUARY: 1_000}
     assert_same_rows(mart.bronze(ATTRIBUTES).read(), rows.withColumn("snapshot_date", F.to_date("snapshot_date")))
+
+
+def test_the_rows_that_one_task_joins_do_not_grow_with_the_feature_store(spark, tmp_path):
+    few_partitions = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    largest = []
+    for count in (1_000, 8_000):
+        mart = Datamart(spark, silver_mart(spark, tmp_path / str(count), count).root, bucket_bytes=300_000)
+        with settings(spark, NO_BROADCASTS | few_partitions):
+            mart.publish_features(MONTHS)
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+        store, rows_by_task = mart.feature_store, Counter()
+        for path in store.files(MONTHS):
+            rows_by_task[Path(path).name.split("-")[1]] += pq.read_metadata(f"{store.path}/{path}").num_rows
+        assert rows_by_task.total() == 2 * count
+        largest.append(max(rows_by_task.values()))
+    assert largest[1] < 3 * largest[0]
